@@ -1,5 +1,7 @@
 """Calendar arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def year_start(year: int) -> Column:
     return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
 
 
+def load_time() -> Column:
+    """This moment in UTC, fixed so that every task and every retry of a load stamps its rows alike."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def in_years(timestamp: Column, years: range) -> Column:
     """Whether a timestamp lies in the years, as a plain range test that reaches the scan and crosses joins."""
     return (timestamp >= year_start(years.start)) & (timestamp < year_start(years.stop))

@@ -20,6 +20,10 @@ class Folder:
         """The entry of that name inside this folder, whether or not it exists."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, so that it means the same to a session started elsewhere."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
@@ -34,8 +38,9 @@ class Folder:
         return self
 
     def names(self) -> list[str]:
-        """The names of the entries directly inside."""
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+        """The names of the entries directly inside; none if the folder does not exist."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def size_bytes(self) -> int:
         """The total size of the files below."""
