@@ -12,9 +12,9 @@ class Assumptions:
     """What the model takes as given. Every operator that depends on one of these accepts an instance."""
 
     # Marginal cost of gas generation, in dollars per MWh.
-    gas_cost: int = 95
-    gas_cost_low: int = 70
-    gas_cost_high: int = 120
+    gas_cost: float = 95
+    gas_cost_low: float = 70
+    gas_cost_high: float = 120
 
     # Life-cycle emissions, in kg of CO2 per MWh.
     gas_co2: int = 490

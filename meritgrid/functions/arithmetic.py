@@ -4,8 +4,6 @@ Prices have four decimal places, so they are whole numbers of ten-thousandths of
 exact, independent of the order of summation, and cheaper than dividing decimals.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,21 +18,20 @@ def price_units(price: Column) -> Column:
     return (price * UNITS_PER_DOLLAR).cast("long")
 
 
-def to_decimal(whole: Column, scale: int) -> Column:
-    """Read a whole number's last ``scale`` digits as decimal places: 12345 at scale 2 is 123.45."""
-    return (whole.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(18,{scale})")
-
-
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
     """Integer division, truncated toward zero."""
     return F.call_function("div", numerator, denominator)
 
 
-def rounded_quotient(numerator: Column, denominator: Column, offset: Column | int = 0) -> Column:
-    """``offset + numerator / denominator`` for whole numbers, rounded once, with exact halves away from zero."""
-    whole = whole_quotient(numerator, denominator) + offset
-    fraction = (numerator % denominator) / denominator
-    return whole + F.when(whole + fraction >= 0, F.floor(fraction + 0.5)).otherwise(F.ceil(fraction - 0.5))
+def rounded_decimal(numerator: str, denominator: str | int, places: int, offset: str | int = 0) -> Column:
+    """``offset + numerator / denominator`` as a decimal, rounded once with exact halves away from zero.
+
+    The arguments are SQL for whole numbers, and their result counts units of the last of the decimal ``places``.
+    """
+    whole = f"({offset} + ({numerator}) DIV ({denominator}))"
+    fraction = f"(({numerator}) % ({denominator}) / ({denominator}))"
+    units = f"{whole} + IF({whole} + {fraction} >= 0, FLOOR({fraction} + 0.5D), CEIL({fraction} - 0.5D))"
+    return F.expr(f"CAST(CAST({units} AS DECIMAL(18,0)) * 1E-{places}BD AS DECIMAL(18,{places}))")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -9,9 +9,8 @@ _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *\z"
 
-# A comma and the field behind it: either quoted as a whole, or everything up to the next comma.
-_CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
-_QUOTED = r'(?s)\A"(.*)"\z'
+# A comma and the field behind it: the inside of a pair of quotes that ends the field, or all up to the next comma.
+_CSV_FIELD = r',"?((?<=")(?:[^"]|"")*+(?="(?:,|\z))|(?<=,)[^,]*)'
 
 
 def parse_day(text: Column) -> Column:
@@ -32,6 +31,5 @@ def parse_price(text: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line without their enclosing quotes. Only lines with a quote pay for the full pattern."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -32,4 +32,4 @@ def refresh_all(
         publish_lookup(rows, data_dir, name)
         marts.namespace.publish_view(name, data_dir, name)
     marts.build()
-    return write_export(marts.table(COUNTERFACTUAL).read(), export_path)
+    return write_export(marts.read(COUNTERFACTUAL), export_path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
-from meritgrid.functions.arithmetic import KG_PER_TONNE, UNITS_PER_DOLLAR, price_units, rounded_quotient, to_decimal
+from meritgrid.functions.arithmetic import KG_PER_TONNE, UNITS_PER_DOLLAR, price_units, rounded_decimal
 from meritgrid.operators.merit_order import with_fills, with_hydro_ceiling
 from meritgrid.schemas import FACT_COUNTERFACTUAL
 
@@ -34,13 +34,13 @@ def with_prices(filled: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataF
     All are null unless the hour ``can_reprice``.
     """
     hours = filled.withColumn("price_units", F.when(can_reprice(), price_units(F.col("actual_price"))))
-    price, demand = F.col("price_units"), F.when(F.col("demand_mw") != 0, F.col("demand_mw").cast("long"))
+    demand = "NULLIF(demand_mw, 0)"
 
-    def extra_cost(gas_cost: int) -> Column:
-        return F.col("gas_fill_mw") * (round(gas_cost * UNITS_PER_DOLLAR) - price)
+    def extra_cost(gas_cost: float) -> str:
+        return f"gas_fill_mw * ({round(gas_cost * UNITS_PER_DOLLAR)} - price_units)"
 
-    def repriced(gas_cost: int) -> Column:
-        return to_decimal(rounded_quotient(extra_cost(gas_cost), demand, offset=price), 4)
+    def repriced(gas_cost: float) -> Column:
+        return rounded_decimal(extra_cost(gas_cost), demand, places=4, offset="price_units")
 
     cost = extra_cost(assumptions.gas_cost)
     return hours.withColumns(
@@ -48,8 +48,8 @@ def with_prices(filled: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataF
             "counterfactual_price": repriced(assumptions.gas_cost),
             "counterfactual_price_low": repriced(assumptions.gas_cost_low),
             "counterfactual_price_high": repriced(assumptions.gas_cost_high),
-            "price_delta": to_decimal(rounded_quotient(cost, demand), 4),
-            "cost_delta_dollars": to_decimal(rounded_quotient(cost, F.lit(UNITS_PER_DOLLAR // 100)), 2),
+            "price_delta": rounded_decimal(cost, demand, places=4),
+            "cost_delta_dollars": rounded_decimal(cost, UNITS_PER_DOLLAR // 100, places=2),
         }
     ).drop("price_units")
 
@@ -57,8 +57,8 @@ def with_prices(filled: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataF
 def with_co2(filled: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Add the CO2 that nuclear output avoided, which needs neither demand nor price."""
     kg = net_co2_kg(F.col("gas_fill_mw"), F.col("nuclear_gap_mw"), assumptions.gas_co2, assumptions.nuclear_co2)
-    tonnes = to_decimal(rounded_quotient(kg, F.lit(KG_PER_TONNE // 100)), 2)
-    return filled.withColumns({"co2_avoided_kg": kg, "co2_avoided_tonnes": tonnes})
+    tonnes = rounded_decimal("co2_avoided_kg", KG_PER_TONNE // 100, places=2)
+    return filled.withColumn("co2_avoided_kg", kg).withColumn("co2_avoided_tonnes", tonnes)
 
 
 def with_counterfactual(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:

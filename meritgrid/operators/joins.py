@@ -24,11 +24,7 @@ def join_hours(left: DataFrame, right: DataFrame, how: str = "left") -> DataFram
     Both sides grow, so neither is ever broadcast: a merge join spills instead of running out of memory.
     """
     other = by_grid_month(right).withColumnsRenamed({"grid_id": "other_grid", "datetime": "other_hour"})
-    same_hour = [
-        F.col("grid_id") == F.col("other_grid"),
-        F.month("datetime") == F.month("other_hour"),
-        F.col("datetime") == F.col("other_hour"),
-    ]
+    same_hour = F.expr("grid_id = other_grid AND datetime = other_hour AND month(datetime) = month(other_hour)")
     return left.join(other.hint("merge"), same_hour, how).drop("other_grid", "other_hour")
 
 
@@ -49,9 +45,10 @@ class Reach:
     as the table's whole history. Like ``prefilter`` it may keep rows that turn out not to match.
     """
 
-    def __init__(self, batch: DataFrame):
+    def __init__(self, batch: DataFrame, first: str = "datetime", last: str = "datetime"):
+        """Measure a batch whose rows each cover a grid from the hour in column ``first`` to that in ``last``."""
         self._spans = batch.groupBy(F.col("grid_id").alias("span_grid")).agg(
-            F.min("datetime").alias("span_first"), F.max("datetime").alias("span_last")
+            F.min(first).alias("span_first"), F.max(last).alias("span_last")
         )
         self._bounds = self._spans.agg(
             F.count("*").alias("grids"),

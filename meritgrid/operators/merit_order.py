@@ -42,7 +42,7 @@ def join_by_month(hours: DataFrame, monthly: DataFrame) -> DataFrame:
 
     Such a table grows with the number of grids, so Spark decides from its size whether to broadcast it.
     """
-    same_month = [F.col("grid_id") == F.col("month_grid"), F.month("datetime") == F.col("month_no")]
+    same_month = F.expr("grid_id = month_grid AND month(datetime) = month_no")
     joined = hours.join(monthly.withColumnRenamed("grid_id", "month_grid"), same_month, "left")
     return joined.drop("month_grid", "month_no")
 

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritgrid.functions.arithmetic import mean_price
+from meritgrid.functions.arithmetic import mean_price, price_units
+from meritgrid.functions.timestamps import hour_number
 
 QUANTILES = {"q10": 0.10, "q25": 0.25, "q50": 0.50, "q75": 0.75, "q90": 0.90}
 SPIKE_PRICE = 1_000
+HOURS_PER_LEAP_YEAR = 8_784
 
 
 def _quantile_columns() -> list[Column]:
@@ -50,7 +52,8 @@ def approx_price_distribution(hours: DataFrame, accuracy: int = 1_000) -> DataFr
 def price_extremes(hours: DataFrame, spike: int = SPIKE_PRICE) -> DataFrame:
     """Each year's hours with a negative, zero or spike price, its price range, and when it first peaked."""
     price = F.col("price")
-    peak = F.min(F.when(price.isNotNull(), F.struct((-price).alias("dearest_first"), "datetime")))
+    # One number that rises with the price and then with earliness; ordering by a struct would force a sort.
+    peak_order = price_units(price) * HOURS_PER_LEAP_YEAR - hour_number(F.col("datetime"))
     return hours.groupBy("grid_id", "year").agg(
         F.count(price).alias("priced_hours"),
         F.count_if(price < 0).alias("negative_hours"),
@@ -58,7 +61,7 @@ def price_extremes(hours: DataFrame, spike: int = SPIKE_PRICE) -> DataFrame:
         F.count_if(price > spike).alias("spike_hours"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        peak["datetime"].alias("max_price_at"),
+        F.max_by("datetime", peak_order).alias("max_price_at"),
     )
 
 

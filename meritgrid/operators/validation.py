@@ -14,6 +14,7 @@ from meritgrid.functions.arithmetic import mean_price
 from meritgrid.schemas import REPORT_KEY
 
 ACCEPTED = "accepted"
+_SUMMARY = [*REPORT_KEY, "source_year", "first_hour", "last_hour", "row_count", "malformed_lines"]
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,16 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def _summarise(reports: DataFrame, records: DataFrame, counts: dict[str, Column], *profile: Column) -> DataFrame:
-    """One row per report, also one without lines, with a count of the records that meet each condition."""
-    counts = {"row_count": F.col("datetime").isNotNull(), "malformed_lines": F.col("fault").isNotNull(), **counts}
-    totals = records.groupBy(REPORT_KEY).agg(*[F.count_if(test).alias(name) for name, test in counts.items()], *profile)
-    return reports.select(*REPORT_KEY, "source_year").join(totals, REPORT_KEY, "left").fillna(0, list(counts))
+def _summarise(reports: DataFrame, records: DataFrame, tests: dict[str, Column], *profile: Column) -> DataFrame:
+    """One row per report, also one without lines, with a count of the records that pass each test."""
+    tests = {"row_count": F.col("datetime").isNotNull(), "malformed_lines": F.col("fault").isNotNull(), **tests}
+    totals = records.groupBy(REPORT_KEY).agg(
+        *[F.count_if(test).alias(name) for name, test in tests.items()],
+        F.min("datetime").alias("first_hour"),
+        F.max("datetime").alias("last_hour"),
+        *profile,
+    )
+    return reports.select(*REPORT_KEY, "source_year").join(totals, REPORT_KEY, "left").fillna(0, list(tests))
 
 
 def _of_hours(column: str) -> Column:
@@ -51,9 +57,6 @@ def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-_SUMMARY = [*REPORT_KEY, "source_year", "row_count", "malformed_lines"]
-
-
 def validate_generation(reports: DataFrame, records: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Reject malformed and short reports, and warn of hours without nuclear output."""
     means = {f"avg_{column}": F.avg(column) for column in ("nuclear_mw", "hydro_mw", "gas_mw")}
@@ -125,5 +128,5 @@ _VALIDATORS = {GENERATION: validate_generation, DEMAND: validate_demand, PRICE:
 def validate(
     dataset: Dataset, reports: DataFrame, records: DataFrame, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per report with its ``verdict``, ``row_count``, warnings and profile."""
+    """One row per report with its ``verdict``, ``row_count``, range of hours, warnings and profile."""
     return _VALIDATORS[dataset](reports, records, rules)

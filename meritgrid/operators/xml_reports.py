@@ -2,6 +2,10 @@
 
 A day holds ``HourlyData`` records, and a record holds a ``FuelTotal`` entry for each fuel. An entry counts if it names
 one of the six fuels exactly and has an output. The last counting entry of a fuel wins, and a fuel without one is 0.
+
+Nearly every record is regular: the six fuels in order, with plain numbers. Each run of those is packed into a single
+attribute before the line is parsed, which makes parsing several times faster. Anything else reaches the XML parser
+untouched, so the parser alone decides what is well formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,64 +18,78 @@ from meritgrid.schemas import FUEL_COLUMNS, FUELS, REPORT_KEY
 DAY_TAG = "<DailyData"
 FUEL_NAMES = [fuel.upper() for fuel in FUELS]
 
-# A line is parsed inside a wrapper element, because the parser stops at the end of the root and would miss what follows.
+# Leaves are read as text, so that a missing value can be told from a malformed one.
 LINE_SCHEMA = """
     DailyData ARRAY<STRUCT<
         Day: STRING,
         HourlyData: ARRAY<STRUCT<
-            _packedHour: STRING,
+            _packedHours: STRING,
             Hour: STRING,
             FuelTotal: ARRAY<STRUCT<Fuel: STRING, EnergyValue: STRUCT<Output: STRING>>>>>>>,
     _VALUE STRING,
     _corrupt_record STRING
 """
 
-# Nearly every record lists the six fuels in order with plain numbers. Rewriting those into one attribute before the
-# line is parsed leaves the XML parser a thirtieth of the elements, and irregular records reach it untouched.
 _NUMBER = r"(-?\d{1,9}+)"
-_ENTRY = r"<FuelTotal><Fuel>{}</Fuel><EnergyValue><OutputQuality>-?\d++</OutputQuality><Output>{}</Output></EnergyValue>"
-_ENTRIES = "".join(_ENTRY.format(name, _NUMBER) + "</FuelTotal>" for name in FUEL_NAMES)
-_REGULAR_RECORD = f"<HourlyData><Hour>{_NUMBER}</Hour>{_ENTRIES}</HourlyData>".replace("><", r">\s*+<")
-_PACKED_RECORD = '<HourlyData packedHour="$1,$2,$3,$4,$5,$6,$7"/>'
+_ENERGY = rf"<EnergyValue><OutputQuality>-?\d++</OutputQuality><Output>{_NUMBER}</Output></EnergyValue>"
+_ENTRIES = "".join(f"<FuelTotal><Fuel>{name}</Fuel>{_ENERGY}</FuelTotal>" for name in FUEL_NAMES)
+_REGULAR_RECORD = f"<HourlyData><Hour>{_NUMBER}</Hour>{_ENTRIES}</HourlyData>"
+_PACK_START, _PACK_END = '<HourlyData packedHours="', '" packed=""/>'
 
 
-def _read_record(record: Column) -> Column:
-    """Type one ``HourlyData``: its hour and six outputs as ``numbers``, and the ``entries`` of an irregular one."""
-    entries = F.transform(
-        F.coalesce(record["FuelTotal"], F.array()),
-        lambda entry: F.struct(entry["Fuel"].alias("fuel"), entry["EnergyValue"]["Output"].alias("output")),
-    )
+def _parse_xml(line: Column) -> Column:
+    packed = F.regexp_replace(line, _REGULAR_RECORD, f"{_PACK_START}$1,$2,$3,$4,$5,$6,$7{_PACK_END}")
+    runs = F.replace(packed, F.lit(_PACK_END + _PACK_START), F.lit(";"))
+    # The parser stops at the end of the root, so it takes a wrapper for it to see what follows the day.
+    wrapped = F.concat(F.lit("<Line>"), runs, F.lit("</Line>"))
+    return F.from_xml(wrapped, LINE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+
+
+def _output(entry: Column) -> Column:
+    return entry["EnergyValue"]["Output"]
+
+
+def _counts(entry: Column) -> Column:
+    return entry["Fuel"].isin(FUEL_NAMES) & _output(entry).isNotNull()
 
-    def last_output(name: str) -> Column:
-        counting = F.filter(entries, lambda entry: (entry["fuel"] == name) & entry["output"].isNotNull())
-        return F.coalesce(F.try_element_at(counting, F.lit(-1))["output"].try_cast("int"), F.lit(0))
 
-    hour, packed = parse_int(record["Hour"]), record["_packedHour"]
-    bad_output = F.exists(entries, lambda entry: _counts(entry) & parse_int(entry["output"]).isNull())
+def _record(numbers: Column, fault: Column, entries: Column) -> Column:
+    """A record's hour and six outputs as ``numbers``, what is wrong with them, and its ``entries`` if irregular."""
+    return F.struct(numbers.alias("numbers"), fault.alias("fault"), entries.alias("entries"))
+
+
+def _irregular_record(element: Column) -> Column:
+    hour, entries = parse_int(element["Hour"]), F.coalesce(element["FuelTotal"], F.array())
+    counting = F.filter(entries, _counts)
+
+    def last_output(fuel: Column) -> Column:
+        last = F.try_element_at(F.filter(counting, lambda entry: entry["Fuel"] == fuel), F.lit(-1))
+        return F.coalesce(_output(last).try_cast("int"), F.lit(0))
+
+    numbers = F.concat(F.array(hour), F.transform(F.lit(FUEL_NAMES), last_output))
+    bad_output = F.exists(counting, lambda entry: parse_int(_output(entry)).isNull())
     fault = F.when(hour.isNull(), "Hour is not an integer").when(bad_output, "Output is not an integer")
+    return F.when(element["Hour"].isNotNull(), _record(numbers, fault, entries))
 
-    def typed(numbers: Column, fault: Column, entries: Column) -> Column:
-        return F.struct(numbers.alias("numbers"), fault.alias("fault"), entries.alias("entries"))
 
-    return F.when(packed.isNotNull(), typed(F.split(packed, ",").cast("array<int>"), F.lit(None), F.lit(None))).when(
-        record["Hour"].isNotNull(), typed(F.array(hour, *map(last_output, FUEL_NAMES)), fault, entries)
-    )
+def _records_of(element: Column) -> Column:
+    """The records in one ``HourlyData`` element: a packed run of regular ones, or a single irregular one."""
 
+    def regular_record(numbers: Column) -> Column:
+        return _record(F.split(numbers, ",").try_cast("array<int>"), fault=F.lit(None), entries=F.lit(None))
 
-def _counts(entry: Column) -> Column:
-    return entry["fuel"].isin(FUEL_NAMES) & entry["output"].isNotNull()
+    packed = F.transform(F.split(element["_packedHours"], ";"), regular_record)
+    return F.coalesce(packed, F.array(_irregular_record(element)))
 
 
 def _read_days(lines: DataFrame) -> DataFrame:
-    """One row per day line with its ``day``, its ``records`` (null where they lack an hour) and its first ``fault``."""
-    packed = F.regexp_replace("line_text", _REGULAR_RECORD, _PACKED_RECORD)
-    xml = F.from_xml(F.concat(F.lit("<Line>"), packed, F.lit("</Line>")), LINE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+    """One row per day line with its ``day``, its ``records`` (null where they lack an hour) and any ``fault``."""
     element = F.get("DailyData", 0)
-    one_element = (F.array_size("DailyData") == 1) & ~F.coalesce("_VALUE", F.lit("")).rlike(r"\S")
+    well_formed = F.expr(r"_corrupt_record IS NULL AND array_size(DailyData) = 1 AND nvl(_VALUE, '') NOT RLIKE r'\S'")
     typed = F.struct(
-        F.coalesce(F.col("_corrupt_record").isNull() & one_element, F.lit(False)).alias("well_formed"),
+        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
         parse_day(element["Day"]).alias("day"),
-        F.transform(element["HourlyData"], _read_record).alias("records"),
+        F.flatten(F.transform(element["HourlyData"], _records_of)).alias("records"),
     )
     fault = (
         F.when(~F.col("well_formed"), "not a well-formed DailyData element")
@@ -81,7 +99,7 @@ def _read_days(lines: DataFrame) -> DataFrame:
     # Each step sits in a generator, so filters further on cannot be pushed into it and repeat its work.
     return (
         lines.where(F.col("line_text").contains(DAY_TAG))
-        .select(*lines.columns, F.inline(F.array(xml)))
+        .select(*lines.columns, F.inline(F.array(_parse_xml(F.col("line_text")))))
         .select(*lines.columns, F.inline(F.array(typed)))
         .withColumn("fault", fault)
     )
@@ -89,17 +107,16 @@ def _read_days(lines: DataFrame) -> DataFrame:
 
 def generation_records(lines: DataFrame) -> DataFrame:
     """One row per hourly record, and one for each malformed line. See ``parsing.parse_lines``."""
-    records = F.when(F.col("fault").isNull(), F.col("records")).otherwise(F.array(F.lit(None)))
-    numbers = F.col("record.numbers")
+    records = F.when(F.col("fault").isNull(), F.col("records.numbers")).otherwise(F.array(F.lit(None)))
     return (
         _read_days(lines)
-        .select(*lines.columns, "day", "fault", F.posexplode(records).alias("position", "record"))
+        .select(*lines.columns, "day", "fault", F.posexplode(records).alias("position", "numbers"))
         .select(
             *lines.columns,
             "fault",
             (F.col("position") + 1).alias("record_no"),
-            hour_start(F.col("day"), numbers[0]).alias("datetime"),
-            *[numbers[position].alias(column) for position, column in enumerate(FUEL_COLUMNS, start=1)],
+            hour_start(F.col("day"), F.get("numbers", 0)).alias("datetime"),
+            *[F.get("numbers", position).alias(column) for position, column in enumerate(FUEL_COLUMNS, start=1)],
         )
     )
 
@@ -111,10 +128,10 @@ def fuel_entry_outcomes(lines: DataFrame) -> DataFrame:
     def outcome(entry: Column, position: Column) -> Column:
         later = F.slice(entries, position + 2, F.size(entries))
         return (
-            F.when(entry["fuel"].isNull(), "no_fuel")
-            .when(~entry["fuel"].isin(FUEL_NAMES), "unknown_fuel")
-            .when(entry["output"].isNull(), "no_output")
-            .when(F.exists(later, lambda other: _counts(other) & (other["fuel"] == entry["fuel"])), "overridden")
+            F.when(entry["Fuel"].isNull(), "no_fuel")
+            .when(~entry["Fuel"].isin(FUEL_NAMES), "unknown_fuel")
+            .when(_output(entry).isNull(), "no_output")
+            .when(F.exists(later, lambda other: _counts(other) & (other["Fuel"] == entry["Fuel"])), "overridden")
             .otherwise("used")
         )
 

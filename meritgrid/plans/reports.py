@@ -20,6 +20,10 @@ def _parsed(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[Datas
     return dataset, reports, parsing.parse_lines(dataset, reports, lines)
 
 
+def _verdicts(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    return validation.validate(*_parsed(spark, data_dir, dataset)).drop("first_hour", "last_hour")
+
+
 def reports_sql(dataset: Dataset) -> str:
     """SQL for the landed reports of a dataset."""
     return f"""
@@ -184,7 +188,7 @@ GROUP BY report_id, grid_id, source_year, bad_lines, skipped
 
 def validate_generation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each generation report, with its warning and mean output."""
-    return validation.validate(*_parsed(spark, data_dir, GENERATION))
+    return _verdicts(spark, data_dir, GENERATION)
 
 
 VALIDATE_DEMAND_REPORTS_SQL = f"""
@@ -201,7 +205,7 @@ USING (report_id) GROUP BY report_id, grid_id, source_year
 
 def validate_demand_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each demand report, with its profile and a stricter test for non-positive demand."""
-    return validation.validate(*_parsed(spark, data_dir, DEMAND))
+    return _verdicts(spark, data_dir, DEMAND)
 
 
 VALIDATE_PRICE_REPORTS_SQL = f"""
@@ -219,7 +223,7 @@ USING (report_id) GROUP BY report_id, grid_id, source_year
 
 def validate_price_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each price report, with its range and null warnings and its profile."""
-    return validation.validate(*_parsed(spark, data_dir, PRICE))
+    return _verdicts(spark, data_dir, PRICE)
 
 
 _QUARANTINED = "report_id, grid_id, dataset, source_year, line_no, line_text"

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Report text compresses about a hundredfold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "128k",
+    # A load compiles more generated classes than the default cache holds, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -70,7 +70,8 @@ def read_report_lines(
     )
     if separator is None:
         return lines
-    day = F.concat(F.lit(DAY_TAG), F.regexp_replace("line_text", r"(?s)</DailyData>.+", "</DailyData>"))
+    # Drop the line breaks between a day's elements, and whatever lies between its end and the next day.
+    day = F.concat(F.lit(DAY_TAG), F.regexp_replace("line_text", r"(?s)(</DailyData>).*|(>)\s*\n\s*(?=<)", "$1$2"))
     return lines.withColumn("line_text", F.when(F.col("line_no") > 1, day).otherwise(F.col("line_text")))
 
 
