@@ -66,7 +66,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Write the malformed lines of the landed reports to a table."""
-    quarantine_lines(_report_source(spark, args), args.to, args.years).groupBy("dataset", "reason").count().show(truncate=False)
+    lines = quarantine_lines(_report_source(spark, args), args.to, args.years)
+    lines.groupBy("dataset", "reason").count().show(truncate=False)
 
 
 def _load_lookup(spark: SparkSession, args: Arguments) -> None:
@@ -185,8 +186,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Arguments], None], *parents: ArgumentParser, **details) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=[data, *parents], help=run.__doc__, description=run.__doc__, **details)
+        name, summary = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=[data, *parents], help=summary, description=summary, **details)
         added.set_defaults(run=run)
         return added
 

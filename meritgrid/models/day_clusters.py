@@ -33,8 +33,11 @@ def daily_mixes(generation: DataFrame) -> DataFrame:
 
 def _distances(centres: Centres) -> Column:
     """A day's squared distance to each of the centres, as an array."""
-    to_centres = [" + ".join(f"pow({fuel} - {at!r}D, 2)" for fuel, at in zip(FUELS, centre, strict=True)) for centre in centres]
-    return F.expr(f"CAST(array({', '.join(to_centres)}) AS ARRAY<DOUBLE>)")
+
+    def distance_to(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({fuel} - {fraction!r}D, 2)" for fuel, fraction in zip(FUELS, centre, strict=True))
+
+    return F.expr(f"CAST(array({', '.join(map(distance_to, centres))}) AS ARRAY<DOUBLE>)")
 
 
 def _assign(days: DataFrame, centres: Centres) -> DataFrame:
@@ -43,7 +46,7 @@ def _assign(days: DataFrame, centres: Centres) -> DataFrame:
     return days.withColumn("distances", _distances(centres)).withColumns({"cluster_id": cluster, "distance": nearest})
 
 
-def _settle(days: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
+def settle_clusters(days: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, Centres]:
     """Replace empty or missing clusters by the worst-fitting days. Returns the final centres and their days' means."""
     while True:
         summary = (
@@ -67,7 +70,8 @@ def mix_day_clusters(generation: DataFrame, clusters: int = 5, seed: int = 0) ->
     days = materialize(daily_mixes(generation))
     centres = means = []
     if not days.isEmpty():
-        model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(days.select(array_to_vector(F.array(*FUELS)).alias("features")))
-        centres, means = _settle(days, [centre.tolist() for centre in model.clusterCenters()], clusters)
+        mixes = days.select(array_to_vector(F.array(*FUELS)).alias("features"))
+        model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(mixes)
+        centres, means = settle_clusters(days, [centre.tolist() for centre in model.clusterCenters()], clusters)
     to_own_mean = F.get(_distances(means), "cluster_id").alias("squared_distance")
     return _assign(days, centres).select("grid_id", "mix_date", "cluster_id", to_own_mean)

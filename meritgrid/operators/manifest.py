@@ -18,7 +18,8 @@ def landed_reports(dataset: Dataset, files: DataFrame, years: Sequence[int] = RE
     """
     names = [f"{dataset.file_prefix}{year}.{dataset.file_format}" for year in years]
     year = F.substring("file_name", len(dataset.file_prefix) + 1, 4).try_cast("smallint")
-    return files.where(F.col("file_name").isin(names)).select(*REPORT_KEY, year.alias("source_year"), "landed_at").distinct()
+    matching = files.where(F.col("file_name").isin(names))
+    return matching.select(*REPORT_KEY, year.alias("source_year"), "landed_at").distinct()
 
 
 def _expected(grids: DataFrame, years: Sequence[int]) -> DataFrame:

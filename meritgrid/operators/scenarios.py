@@ -155,7 +155,8 @@ def _overflow_steps(hours: DataFrame, assumptions: Assumptions) -> DataFrame:
     Beyond ``covered_pct`` an hour's overflow is linear in the percentage lost, so the sums give it exactly.
     """
     headroom, nuclear, limit = F.col("hydro_headroom_mw"), F.col("nuclear_gap_mw"), F.col("limit")
-    limits = hours.select("*", F.posexplode(F.array(headroom, headroom + gas_headroom(assumptions))).alias("n", "limit"))
+    both_limits = F.array(headroom, headroom + gas_headroom(assumptions))
+    limits = hours.select("*", F.posexplode(both_limits).alias("position", "limit"))
     weights = {
         "all": F.lit(1),
         "billed": F.when(can_reprice(), 1),
@@ -164,7 +165,7 @@ def _overflow_steps(hours: DataFrame, assumptions: Assumptions) -> DataFrame:
     return limits.groupBy(
         "grid_id",
         "year",
-        (F.col("n") == 1).alias("with_gas"),
+        (F.col("position") == 1).alias("with_gas"),
         F.signum(nuclear).cast("int").alias("direction"),
         F.when(nuclear != 0, whole_quotient(limit * 100, F.abs(nuclear))).alias("covered_pct"),
     ).agg(

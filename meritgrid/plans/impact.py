@@ -12,7 +12,8 @@ from meritgrid.sources.tables import read_table
 
 def _summary_sql(period: str) -> str:
     return f"""
-SELECT *, (gas_fill_mw * 410 - nuclear_mw * 12) / 1000 AS co2_low, (gas_fill_mw * 650 - nuclear_mw * 12) / 1000 AS co2_high
+SELECT *, (gas_fill_mw * 410 - nuclear_mw * 12) / 1000 AS co2_low,
+       (gas_fill_mw * 650 - nuclear_mw * 12) / 1000 AS co2_high
 FROM (
     SELECT grid_id, {period}, count(*) AS hours,
            avg(actual_price) AS actual_price, avg(gas_fill_mw) AS gas_fill_mw,

@@ -27,7 +27,8 @@ def _namespace_in(scratch: Scratch) -> Namespace:
 
 
 def _copy_raw_tables(data_dir: str, scratch: Scratch) -> None:
-    side_by_side(scratch.spark, partial(loads.writable_copy, scratch.spark, data_dir, target_dir=scratch.path), DATASETS)
+    copy = partial(loads.writable_copy, scratch.spark, data_dir, target_dir=scratch.path)
+    side_by_side(scratch.spark, copy, DATASETS)
 
 
 def _exported(spark: SparkSession, data_dir: str) -> str:

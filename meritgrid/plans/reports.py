@@ -176,7 +176,8 @@ VALIDATE_GENERATION_REPORTS_SQL = f"""
 )
 SELECT report_id, grid_id, source_year, count(datetime) AS row_count, coalesce(bad_lines, 0) AS malformed_lines,
        coalesce(skipped, 0) AS skipped_records,
-       CASE WHEN bad_lines > 0 THEN 'malformed' WHEN row_count < 8352 THEN 'too_few_rows' ELSE 'accepted' END AS verdict,
+       CASE WHEN bad_lines > 0 THEN 'malformed'
+            WHEN row_count < 8352 THEN 'too_few_rows' ELSE 'accepted' END AS verdict,
        coalesce(bool_or(nuclear_mw <= 0), false) AS nuclear_warning,
        avg(nuclear_mw) AS avg_nuclear_mw, avg(hydro_mw) AS avg_hydro_mw, avg(gas_mw) AS avg_gas_mw
 FROM ({reports_sql(GENERATION)})

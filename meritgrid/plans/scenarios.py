@@ -143,7 +143,8 @@ WITH RECURSIVE hours AS MATERIALIZED (
         FROM bisection JOIN hours USING (grid_id) WHERE low < high GROUP BY grid_id, generation_mwh, low, high
     )
 )
-SELECT grid_id, generation_mwh, low AS max_loss_mw, sum(greatest(least(low, nuclear_mw) - spare, 0))::BIGINT AS import_mwh
+SELECT grid_id, generation_mwh, low AS max_loss_mw,
+       sum(greatest(least(low, nuclear_mw) - spare, 0))::BIGINT AS import_mwh
 FROM bisection JOIN hours USING (grid_id) WHERE low = high GROUP BY ALL
 """
 
@@ -186,4 +187,5 @@ FROM (
 def derived_ceilings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the yearly results move when the listed hydro ceilings give way to ones derived from history."""
     listed = read_table(spark, data_dir, "hydro_seasonal_capacity")
-    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir), listed, derive_hydro_ceilings(spark, data_dir))
+    derived = derive_hydro_ceilings(spark, data_dir)
+    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir), listed, derived)

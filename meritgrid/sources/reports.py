@@ -35,7 +35,7 @@ def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_i
     """The dataset's report files anywhere below a folder.
 
     A file belongs to the grid named by a ``grid_id=<n>`` folder on its path, or else to ``grid_id``. Its modification
-    time is its landing time, and a file that is written again counts as a new issue.
+    time is its landing time, so a file written again counts as a new issue. A file of zero bytes has not landed.
     """
     files = list_report_files(spark.read, folder, dataset, grid_id).drop("path")
     return Reports(files, read_report_lines(spark, [folder], dataset, grid_id))
@@ -46,12 +46,8 @@ def list_report_files(
 ) -> DataFrame:
     """List report files, with their ``path``, without opening them. Works on a batch or a stream reader."""
     listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).options(**_search(dataset)).load(str(folder))
-    return listing.select(
-        *_report_key(grid_id),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)").alias("landed_at"),
-        "path",
-    )
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
+    return listing.select(*_report_key(grid_id), "_metadata.file_name", in_utc.alias("landed_at"), "path")
 
 
 def read_report_lines(

@@ -32,8 +32,8 @@ def counterfactual_stream(
     """
     spark = fact.spark
     known = PartitionedTable(spark, f"{checkpoint}/known_hours", FACT_GRID_DEMAND, fact.grid_buckets())
-    streams = [stage(dataset, stream_table(spark, data_dir, dataset.raw_table, files_per_batch)) for dataset in DATASETS]
-    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams).select(FACT_GRID_DEMAND.names)
+    parts = [stage(dataset, stream_table(spark, data_dir, dataset.raw_table, files_per_batch)) for dataset in DATASETS]
+    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(FACT_GRID_DEMAND.names)
 
     def update(batch: DataFrame, _: int) -> None:
         touched = known.merge(batch, assemble_hours)

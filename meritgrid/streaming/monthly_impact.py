@@ -73,4 +73,5 @@ def monthly_impact_stream(
             arrived = scratch.keep(monthly_totals(hours).withColumn("last_batch", F.lit(batch_id).cast(LONG)))
             totals.merge(arrived, add_once)
 
-    return for_each_batch(stream_table(spark, data_dir, "raw_generation", files_per_batch), update, checkpoint, interval)
+    arrivals = stream_table(spark, data_dir, "raw_generation", files_per_batch)
+    return for_each_batch(arrivals, update, checkpoint, interval)

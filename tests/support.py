@@ -85,6 +85,15 @@ def csv_line(at, *values):
     return ",".join(map(str, [at.date(), at.hour + 1, *values]))
 
 
+def write_report(folder, dataset, lines, year=2020, newline="\n"):
+    """Write a report file, with its preamble or its enclosing elements."""
+    wrapped = ['<?xml version="1.0"?>', '<Document xmlns="urn:example">', "<DocBody>", *lines, "</DocBody></Document>"]
+    path = Path(folder) / f"{dataset.file_prefix}{year}.{dataset.file_format}"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([*PREAMBLE, *lines] if dataset.file_format == "csv" else wrapped) + "\n", newline=newline)
+    return path
+
+
 class Landing:
     """Reports as rows of ``report_files`` and the two tables of lines."""
 

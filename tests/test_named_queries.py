@@ -20,23 +20,28 @@ def data_dir(request, sample_dir, tmp_path_factory):
     return make(tmp_path_factory.mktemp(request.param))
 
 
+def check(spark, data_dir, name):
+    run, sql = QUERIES[name]
+    result = run(spark, data_dir).toArrow()
+    for column in result.columns:
+        if pa.types.is_floating(column.type):
+            assert pc.all(pc.is_finite(column), min_count=0).as_py()
+    if name == "quarantine_report_lines":
+        assert all(result["reason"].to_pylist())
+        result, sql = result.drop_columns("reason"), MALFORMED_LINES_SQL
+    if sql:
+        assert_same_table(result, run_sql(sql, data_dir))
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The results of the selected queries. Planning takes most of the time on tables this small, so several run at once."""
+def checks(request, spark, data_dir):
+    """The checks of the selected queries, several at a time: on tables this small, one would leave most cores idle."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_query]
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), QUERIES[name].run) for name in dict.fromkeys(selected)}
+        yield {name: pool.submit(check, spark, data_dir, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(results, data_dir, name):
-    result = results[name].result()
-    for column in result.columns:
-        if pa.types.is_floating(column.type):
-            assert pc.all(pc.is_finite(column), min_count=0).as_py()
-    if QUERIES[name].sql:
-        assert_same_table(result, run_sql(QUERIES[name].sql, data_dir))
-    if name == "quarantine_report_lines":
-        assert_same_table(result.drop_columns("reason"), run_sql(MALFORMED_LINES_SQL, data_dir))
-        assert all(result["reason"].to_pylist())
+def test_query(checks, name):
+    checks[name].result()
