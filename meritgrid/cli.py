@@ -123,7 +123,7 @@ def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
-    table = partial(PartitionedTable, spark, args.to, grid_buckets=args.grid_buckets)
+    table = partial(PartitionedTable, spark, args.to, buckets=args.buckets)
     progress = {"checkpoint": args.checkpoint, "interval": args.interval}
     if args.result == "counterfactual":
         return counterfactual_stream(args.data, table(FACT_COUNTERFACTUAL), **progress)
@@ -206,7 +206,7 @@ def build_parser() -> ArgumentParser:
     command(_stream_ingest, dataset, landing, progress)
     stream = command(_stream, target, progress)
     stream.add_argument("result", choices=["counterfactual", "monthly-impact", "price-warnings", "surplus-episodes"])
-    stream.add_argument("--grid-buckets", type=int, default=1, help="for a new table: about one per 500 grids")
+    stream.add_argument("--buckets", type=int, default=1, help="for a new table: about one per 500 grids")
 
     queries = named_queries()
     listing = "\n".join(f"  {name:30} {query.run.__doc__}" for name, query in queries.items())

@@ -29,7 +29,10 @@ def parse_price(text: Column) -> Column:
     return F.when(digits.rlike(_NUMBER), digits.try_cast(PRICE))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line without their enclosing quotes. Only lines with a quote pay for the full pattern."""
+def csv_fields(line: Column, wanted: int) -> Column:
+    """The first ``wanted`` fields of a CSV line without their enclosing quotes, and at least one more if it goes on.
+
+    Only lines with a quote pay for the full pattern.
+    """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", wanted + 1))

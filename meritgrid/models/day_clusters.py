@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritgrid.functions.timestamps import day_of
 from meritgrid.schemas import FUELS
 from meritgrid.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def daily_mixes(generation: DataFrame) -> DataFrame:
     """Each fuel's fraction of a day's generation, for the days that have all their hours and a positive total."""
     total = F.sum("total_mw")
     return (
-        generation.groupBy("grid_id", F.col("datetime").cast("date").alias("mix_date"))
+        generation.groupBy("grid_id", day_of("datetime").alias("mix_date"))
         .agg(
             ((F.count("*") == HOURS_PER_DAY) & (total > 0)).alias("usable"),
             *[F.try_divide(F.sum(f"{fuel}_mw"), total).alias(fuel) for fuel in FUELS],

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritgrid.functions.arithmetic import clamp
+from meritgrid.functions.timestamps import day_of, month_of, year_of
 from meritgrid.models.features import cheap_cover, gas_reliance
 from meritgrid.schemas import HOUR_KEY
 from meritgrid.sources.scratch import materialize
@@ -25,7 +26,7 @@ STAGES = (("gas_level",), ("gas_level", "cover_level"), ("year", "gas_band"), ("
 
 def every_fifth_day() -> Column:
     """The hours held out by default. Whole days are left out, because neighbouring hours give each other away."""
-    return F.dayofmonth("datetime") % 5 == 0
+    return F.dayofmonth(day_of("datetime")) % 5 == 0
 
 
 def _pooled_curve(hours: DataFrame) -> Column:
@@ -58,8 +59,8 @@ def estimate_prices(grid_demand: DataFrame, held_out: Column | None = None) -> D
         {
             "known": F.when(F.col("role").isNull(), price.cast("double")),
             "gas_band": F.floor(F.col("gas_level") / 4),
-            "year": F.year("datetime"),
-            "month": F.month("datetime"),
+            "year": year_of("datetime"),
+            "month": month_of("datetime"),
         }
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.datasets import GENERATION, Dataset
-from meritgrid.functions.timestamps import from_hour_number, hour_number
+from meritgrid.functions.timestamps import from_hour_number, hour_number, year_of
 
 BLOCK_HOURS = 64
 
@@ -23,7 +23,7 @@ def _hour_blocks(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
         table.select(F.lit(dataset.name).alias("dataset"), "grid_id", "datetime", "source_year", "loaded_at")
         for dataset, table in raw.items()
     ]
-    number = hour_number(F.col("datetime"))
+    number = hour_number("datetime")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(BLOCK_HOURS)).cast("int"))
     return (
         reduce(DataFrame.union, tagged)
@@ -32,7 +32,7 @@ def _hour_blocks(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
             F.bit_or(bit).alias("present"),
             F.min("datetime").alias("first_hour"),
             F.max("datetime").alias("last_hour"),
-            F.count_if(F.col("source_year") != F.year("datetime")).alias("other_year_rows"),
+            F.count_if(F.col("source_year") != year_of("datetime")).alias("other_year_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
@@ -45,16 +45,16 @@ def coverage_summary(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     """
     present = F.col("present")
     generated = F.max(F.when(F.col("dataset") == GENERATION.name, present)).over(Window.partitionBy("grid_id", "block"))
-    rows, first, last = F.sum(F.bit_count(present)), F.min("first_hour"), F.max("last_hour")
+    rows, span = F.sum(F.bit_count(present)), F.max(hour_number("last_hour")) - F.min(hour_number("first_hour")) + 1
     return (
         _hour_blocks(raw)
         .withColumn("unmatched", present.bitwiseAND(F.bitwise_not(F.coalesce(generated, F.lit(0)))))
         .groupBy("dataset", "grid_id")
         .agg(
             rows.alias("row_count"),
-            first.alias("first_hour"),
-            last.alias("last_hour"),
-            (hour_number(last) - hour_number(first) + 1 - rows).alias("missing_hours"),
+            F.min("first_hour").alias("first_hour"),
+            F.max("last_hour").alias("last_hour"),
+            (span - rows).alias("missing_hours"),
             F.sum(F.bit_count("unmatched")).alias("unmatched_hours"),
             F.sum("other_year_rows").alias("other_year_rows"),
             F.max("last_loaded_at").alias("last_loaded_at"),
@@ -107,6 +107,6 @@ def mart_quality_profile(filled: DataFrame, assumptions: Assumptions = DEFAULTS)
         "gas_over_ceiling": F.col("gas_mw") > assumptions.gas_ceiling_mw,
         "fill_over_demand": (demand > 0) & (F.col("gas_fill_mw") > demand),
     }
-    return filled.groupBy("grid_id", F.year("datetime").alias("year")).agg(
+    return filled.groupBy("grid_id", year_of("datetime").alias("year")).agg(
         F.count("*").alias("hours"), *[F.count_if(doubt).alias(name) for name, doubt in doubts.items()]
     )

@@ -1,5 +1,7 @@
 """Demand and price reports: CSV with three lines of preamble, a header, and then a date and an hour on each line."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,17 @@ from meritgrid.functions.fields import csv_fields, parse_day, parse_int, parse_p
 from meritgrid.functions.timestamps import hour_start
 
 HEADER_LINES = 4
-DEMAND_FIELDS = 4
-
 
-def _field(position: int) -> Column:
-    return F.get("fields", position)
+# A report's schema: its fields by position, and how each is read. A price line goes on with forecasts and reserves.
+LineSchema = Mapping[str, Callable[[Column], Column]]
+DEMAND_SCHEMA: LineSchema = {"day": parse_day, "hour": parse_int, "market_demand_mw": parse_int, "demand_mw": parse_int}
+PRICE_SCHEMA: LineSchema = {"day": parse_day, "hour": parse_int, "price": parse_price}
 
 
-def _records(lines: DataFrame, values: dict[str, Column], value_fault: Column) -> DataFrame:
-    """Type the dated lines. ``values`` come from the fields, and ``value_fault`` names what is wrong with them."""
+def _records(lines: DataFrame, schema: LineSchema, value_fault: Column) -> DataFrame:
+    """Type the dated lines. ``value_fault`` names what is wrong with a line whose day and hour are sound."""
+    typed = [parse(F.get("fields", position)).alias(name) for position, (name, parse) in enumerate(schema.items())]
     day, hour = F.col("day"), F.col("hour")
-    typed = {"day": parse_day(_field(0)), "hour": parse_int(_field(1)), **values}
     fault = (
         F.when(day.isNull(), "date is not a real yyyy-MM-dd date")
         .when(hour.isNull(), "hour is not an integer")
@@ -26,26 +28,22 @@ def _records(lines: DataFrame, values: dict[str, Column], value_fault: Column) -
     # Each step sits in a generator, so filters further on cannot be pushed into it and repeat its work.
     return (
         lines.where(F.col("line_no") > HEADER_LINES)
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
-        .where(_field(0) != "")
-        .select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in typed.items()]))))
-        .select(
-            *lines.columns,
-            fault.alias("fault"),
-            F.when(fault.isNull(), hour_start(day, hour)).alias("datetime"),
-            *values,
-        )
+        .withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text"), len(schema)))))
+        .where(F.get("fields", 0) != "")
+        .select("*", F.inline(F.array(F.struct(*typed))))
+        .withColumns({"fault": fault, "datetime": F.when(fault.isNull(), hour_start(day, hour))})
+        .drop("fields", "day", "hour")
     )
 
 
 def demand_records(lines: DataFrame) -> DataFrame:
-    """One row per dated line of date, hour, market demand and the grid's own demand. See ``parsing.parse_lines``."""
-    fault = F.when(F.size("fields") != DEMAND_FIELDS, "line does not have four fields").when(
+    """One row per dated line, which must have exactly its four fields. See ``parsing.parse_lines``."""
+    fault = F.when(F.size("fields") != len(DEMAND_SCHEMA), "line does not have four fields").when(
         F.col("demand_mw").isNull() | F.col("market_demand_mw").isNull(), "demand is not an integer"
     )
-    return _records(lines, {"demand_mw": parse_int(_field(3)), "market_demand_mw": parse_int(_field(2))}, fault)
+    return _records(lines, DEMAND_SCHEMA, fault)
 
 
 def price_records(lines: DataFrame) -> DataFrame:
     """One row per dated line. An unreadable price is null, not a fault, and later fields are ignored."""
-    return _records(lines, {"price": parse_price(_field(2))}, F.lit(None))
+    return _records(lines, PRICE_SCHEMA, F.lit(None))

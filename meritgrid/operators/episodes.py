@@ -1,11 +1,15 @@
-"""Episodes: unbroken runs of hours. Only a missing or unqualified hour ends one; the end of a year does not."""
+"""Episodes: unbroken runs of hours. Only a missing or unqualified hour ends one; the end of a year does not.
+
+Runs are found month by month, as pieces. Only the pieces at the edge of a month then meet to be joined, so no task
+ever sorts a grid's whole history.
+"""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritgrid.functions.timestamps import hour_number
+from meritgrid.functions.timestamps import hour_number, month_of
 
 # How each measure of two adjoining spans combines into that of the longer span.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -13,20 +17,16 @@ Measures = Mapping[str, Callable[[str], Column]]
 IMPORT_MEASURES: Measures = {"hours": F.sum, "import_mwh": F.sum, "peak_import_mw": F.max}
 SURPLUS_MEASURES: Measures = {"hours": F.sum, "min_price": F.min, "price_sum": F.sum}
 
+_ONE_HOUR_SPAN = ["grid_id", "datetime AS start_hour", "datetime AS end_hour", "1L AS hours"]
 
-def join_spans(spans: DataFrame, measures: Measures, within: Column | None = None) -> DataFrame:
-    """Join a grid's spans (``start_hour`` to ``end_hour``) that follow each other without a break.
 
-    Only spans with the same value of ``within`` are joined. A span that lies inside another is taken to be part of it
-    already and is dropped, so offering the same hours again changes nothing.
-    """
-    first, last = hour_number(F.col("start_hour")), hour_number(F.col("end_hour"))
+def _join_spans(spans: DataFrame, measures: Measures, within: Column) -> DataFrame:
+    first, last = hour_number("start_hour"), hour_number("end_hour")
     in_order = Window.partitionBy("grid_id", "part").orderBy("start_hour", F.desc("end_hour"))
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     types = dict(spans.dtypes)
     return (
-        spans.withColumn("part", F.lit(0) if within is None else within)
-        .withColumn("reached", reached)
+        spans.withColumn("part", within)
+        .withColumn("reached", F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("reached").isNull() | (last > F.col("reached")))
         .withColumn("breaks", F.count_if(first > F.col("reached") + 1).over(in_order))
         .groupBy("grid_id", "part", "breaks")
@@ -39,28 +39,33 @@ def join_spans(spans: DataFrame, measures: Measures, within: Column | None = Non
     )
 
 
-def _episodes(hours: DataFrame, measures: Measures, **values: Column) -> DataFrame:
-    """Find runs month by month, then join only those at the edge of a month, so no task sorts a grid's history."""
-    spans = hours.select(
-        "grid_id",
-        F.col("datetime").alias("start_hour"),
-        F.col("datetime").alias("end_hour"),
-        F.lit(1).cast("long").alias("hours"),
-        *[value.alias(name) for name, value in values.items()],
-    )
-    start, end, hour = F.col("start_hour"), F.col("end_hour"), F.expr("INTERVAL 1 HOUR")
-    pieces = join_spans(spans, measures, within=F.month(start))
-    inside_month = F.month(start - hour) == F.month(end + hour)
-    return join_spans(pieces, measures, within=F.when(inside_month, start))
+def join_within_months(spans: DataFrame, measures: Measures) -> DataFrame:
+    """Join the spans (``start_hour`` to ``end_hour``) of a grid and month that follow each other without a break.
+
+    A span that lies inside another is taken to be part of it already, so offering the same hours again changes nothing.
+    """
+    return _join_spans(spans, measures, within=month_of("start_hour"))
+
+
+def join_across_months(pieces: DataFrame, measures: Measures) -> DataFrame:
+    """Turn the result of ``join_within_months`` into whole episodes."""
+    inside_month = F.expr("month(start_hour - INTERVAL 1 HOUR) = month(end_hour + INTERVAL 1 HOUR)")
+    return _join_spans(pieces, measures, within=F.when(inside_month, F.col("start_hour")))
 
 
 def import_episodes(filled: DataFrame) -> DataFrame:
     """The runs of hours in which hydro and gas could not replace nuclear output, with the imports they need."""
-    imports = F.col("import_fill_mw")
-    return _episodes(filled.where(imports > 0), IMPORT_MEASURES, import_mwh=imports, peak_import_mw=imports)
+    importing = filled.where("import_fill_mw > 0")
+    spans = importing.selectExpr(*_ONE_HOUR_SPAN, "import_fill_mw AS import_mwh", "import_fill_mw AS peak_import_mw")
+    return join_across_months(join_within_months(spans, IMPORT_MEASURES), IMPORT_MEASURES)
+
+
+def surplus_hours(prices: DataFrame) -> DataFrame:
+    """Each hour priced at zero or less, as a span with ``SURPLUS_MEASURES``."""
+    surplus = prices.where("price <= 0")
+    return surplus.selectExpr(*_ONE_HOUR_SPAN, "price AS min_price", "CAST(price AS DECIMAL(20,4)) AS price_sum")
 
 
 def surplus_episodes(prices: DataFrame) -> DataFrame:
     """The runs of hours priced at zero or less, with their lowest price and the sum of their prices."""
-    price = F.col("price")
-    return _episodes(prices.where(price <= 0), SURPLUS_MEASURES, min_price=price, price_sum=price.cast("decimal(20,4)"))
+    return join_across_months(join_within_months(surplus_hours(prices), SURPLUS_MEASURES), SURPLUS_MEASURES)

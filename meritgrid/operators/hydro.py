@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meritgrid.assumptions import DEFAULTS, REPORT_YEARS, Assumptions
 from meritgrid.functions.arithmetic import sum_or_zero
 from meritgrid.functions.labels import month_name
-from meritgrid.functions.timestamps import in_years
+from meritgrid.functions.timestamps import in_years, month_of
 from meritgrid.operators.counterfactual import with_counterfactual
 from meritgrid.operators.merit_order import join_by_month, monthly_ceilings
 
@@ -18,8 +18,8 @@ CEILING_FRACTION = 0.95
 
 
 def _by_calendar_month(generation: DataFrame, years: range) -> GroupedData:
-    history = generation.where(in_years(F.col("datetime"), years))
-    return history.groupBy("grid_id", F.month("datetime").alias("month_no"))
+    history = generation.where(in_years("datetime", years))
+    return history.groupBy("grid_id", month_of("datetime").alias("month_no"))
 
 
 def derive_hydro_ceilings(

@@ -20,6 +20,7 @@ from meritgrid.functions.arithmetic import (
 )
 from meritgrid.functions.timestamps import month_start
 from meritgrid.operators.counterfactual import net_co2_kg, price_rise
+from meritgrid.operators.joins import join_by_year
 from meritgrid.operators.ranking import with_descending_rank
 from meritgrid.schemas import FUELS
 
@@ -90,7 +91,7 @@ def annual_impact(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> Data
 def with_real_cost(annual: DataFrame, deflators: DataFrame) -> DataFrame:
     """Add the year's ``cpi`` and ``cost_real``, its cost in constant dollars; both null for a year not listed."""
     by_year = deflators.select(F.col("cpi_year").alias("year"), "cpi")
-    return annual.join(by_year, "year", "left").withColumn("cost_real", F.col("cost_delta") * F.col("cpi"))
+    return join_by_year(annual, by_year, "left").withColumn("cost_real", F.col("cost_delta") * F.col("cpi"))
 
 
 def cumulative_savings(annual: DataFrame, deflators: DataFrame) -> DataFrame:
@@ -174,8 +175,9 @@ def grid_impact_ranking(annual: DataFrame, grids: DataFrame) -> DataFrame:
     """Rank the grids of each year by CO2 and by cost avoided. ``annual`` is read several times, so store it first."""
     totals = annual.groupBy("year").agg(F.sum("co2_base").alias("co2_of_year"))
     ranked = with_descending_rank(annual, "year", {"co2_base": "co2_rank", "cost_delta": "cost_rank"})
+    # The totals have one row for each year, whatever the number of grids.
     return (
-        ranked.join(totals, "year")
+        ranked.join(F.broadcast(totals), "year")
         .join(grids, "grid_id", "left")
         .select(
             "grid_id",

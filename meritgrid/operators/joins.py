@@ -1,31 +1,48 @@
-"""How tables that grow are joined: co-partitioned merge joins, and size-checked filters that spare them a shuffle."""
+"""How tables that grow are joined: by co-partitioned merge joins, or by a broadcast whose size has been checked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritgrid.functions.timestamps import from_hour_number, hour_number
+from meritgrid.functions.timestamps import from_hour_number, hour_number, month_of
 
-# A list of keys is broadcast only after being counted at this many rows or fewer, which is some tens of megabytes.
+# A narrow table is broadcast only after being counted at this many rows or fewer, which is some tens of megabytes.
 BROADCAST_ROWS = 500_000
+YEAR_SALTS = 64
 
 
-def by_grid_month(hours: DataFrame) -> DataFrame:
+def by_grid_month(hours: DataFrame, grid: str = "grid_id", hour: str = "datetime") -> DataFrame:
     """Partition an hourly table by grid and calendar month.
 
     That is the key of the hydro ceilings, and it keeps a month's hours together for later totals. It cannot be hot:
     a key has at most 744 rows for each year of history.
     """
-    return hours.repartition("grid_id", F.month("datetime"))
+    return hours.repartition(grid, month_of(hour))
 
 
 def join_hours(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Join two hourly tables on grid and hour, keeping a ``by_grid_month`` partitioning of ``left``.
 
-    Both sides grow, so neither is ever broadcast: a merge join spills instead of running out of memory.
+    Both sides grow, so neither is ever broadcast: a merge join spills instead of running out of memory. A session that
+    insists on all join keys for co-partitioning (see ``session.SETTINGS``) shuffles by grid and hour instead.
     """
-    other = by_grid_month(right).withColumnsRenamed({"grid_id": "other_grid", "datetime": "other_hour"})
-    same_hour = F.expr("grid_id = other_grid AND datetime = other_hour AND month(datetime) = month(other_hour)")
-    return left.join(other.hint("merge"), same_hour, how).drop("other_grid", "other_hour")
+    renamed = right.withColumnsRenamed({"grid_id": "other_grid", "datetime": "other_hour"})
+    other = by_grid_month(renamed, "other_grid", "other_hour")
+    same_hour = F.expr("grid_id = other_grid AND datetime = other_hour")
+    same_month = month_of("datetime") == month_of("other_hour")
+    return left.join(other.hint("merge"), same_hour & same_month, how).drop("other_grid", "other_hour")
+
+
+def join_by_year(annual: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows per grid and year to a lookup that all grids share.
+
+    A plain shuffle would put each year's grids in one task. So the lookup is broadcast if it is counted small enough,
+    and otherwise copied to each of several slices of the grids.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return annual.join(F.broadcast(lookup), "year", how)
+    sliced = annual.withColumn("salt", F.pmod(F.hash("grid_id"), F.lit(YEAR_SALTS)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(YEAR_SALTS - 1))))
+    return sliced.join(copies, ["year", "salt"], how).drop("salt")
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -54,8 +71,8 @@ class Reach:
             F.count("*").alias("grids"),
             F.min("span_grid").alias("first_grid"),
             F.max("span_grid").alias("last_grid"),
-            hour_number(F.min("span_first")).alias("first_hour"),
-            hour_number(F.max("span_last")).alias("last_hour"),
+            F.min(hour_number("span_first")).alias("first_hour"),
+            F.max(hour_number("span_last")).alias("last_hour"),
         ).first()
 
     def restrict(self, table: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import at_least_zero, whole_quotient
+from meritgrid.functions.timestamps import month_of
 from meritgrid.schemas import HOUR_KEY
 
 FILL_COLUMNS = ("nuclear_gap_mw", "hydro_headroom_mw", "hydro_fill_mw", "gas_fill_mw", "import_fill_mw")
@@ -42,7 +43,7 @@ def join_by_month(hours: DataFrame, monthly: DataFrame) -> DataFrame:
 
     Such a table grows with the number of grids, so Spark decides from its size whether to broadcast it.
     """
-    same_month = F.expr("grid_id = month_grid AND month(datetime) = month_no")
+    same_month = [F.col("grid_id") == F.col("month_grid"), month_of("datetime") == F.col("month_no")]
     joined = hours.join(monthly.withColumnRenamed("grid_id", "month_grid"), same_month, "left")
     return joined.drop("month_grid", "month_no")
 

@@ -20,20 +20,13 @@ _PARSERS = {GENERATION: generation_records, DEMAND: demand_records, PRICE: price
 SKETCH_BITS = 14
 
 
-def _lines_to_parse(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """Skip other reports' lines where that is cheap, and keep all cores busy if the input has too few splits."""
-    wanted = prefilter(lines, reports.select(REPORT_KEY))
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return wanted.repartition(cores, "report_id", "line_no") if lines.rdd.getNumPartitions() * 2 < cores else wanted
-
-
 def parse_lines(dataset: Dataset, reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse lines into records, each of which is one of three things.
 
     An hour has a ``datetime`` and the dataset's values. A malformed line has a ``fault`` and gives no hours. A
     generation record without an hour has neither. Records of files outside ``reports`` may remain.
     """
-    return _PARSERS[dataset](_lines_to_parse(reports, lines))
+    return _PARSERS[dataset](prefilter(lines, reports.select(REPORT_KEY)))
 
 
 def position_columns(dataset: Dataset) -> list[str]:
@@ -67,7 +60,7 @@ def malformed_lines(dataset: Dataset, reports: DataFrame, records: DataFrame) ->
 
 def fuel_entry_audit(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Per generation report and outcome, the fuel entries that parsing uses, overrides or silently ignores."""
-    return fuel_entry_outcomes(_lines_to_parse(reports, lines)).join(reports, REPORT_KEY, "left_semi")
+    return fuel_entry_outcomes(prefilter(lines, reports.select(REPORT_KEY))).join(reports, REPORT_KEY, "left_semi")
 
 
 def approx_distinct_hours(dataset: Dataset, reports: DataFrame, records: DataFrame) -> DataFrame:
@@ -75,7 +68,7 @@ def approx_distinct_hours(dataset: Dataset, reports: DataFrame, records: DataFra
     per_report = (
         records.where(F.col("datetime").isNotNull())
         .groupBy(REPORT_KEY)
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(hour_number(F.col("datetime")), SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(hour_number("datetime"), SKETCH_BITS).alias("sketch"))
     )
     rows = F.sum("rows")
     return (

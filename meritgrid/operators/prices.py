@@ -53,7 +53,7 @@ def price_extremes(hours: DataFrame, spike: int = SPIKE_PRICE) -> DataFrame:
     """Each year's hours with a negative, zero or spike price, its price range, and when it first peaked."""
     price = F.col("price")
     # One number that rises with the price and then with earliness; ordering by a struct would force a sort.
-    peak_order = price_units(price) * HOURS_PER_LEAP_YEAR - hour_number(F.col("datetime"))
+    peak_order = price_units(price) * HOURS_PER_LEAP_YEAR - hour_number("datetime")
     return hours.groupBy("grid_id", "year").agg(
         F.count(price).alias("priced_hours"),
         F.count_if(price < 0).alias("negative_hours"),

@@ -20,6 +20,7 @@ from meritgrid.functions.arithmetic import (
 from meritgrid.functions.layers import stacked_layers
 from meritgrid.functions.timestamps import years_between
 from meritgrid.operators.counterfactual import can_reprice, net_co2_kg, price_rise
+from meritgrid.operators.joins import join_by_year
 from meritgrid.operators.merit_order import gas_headroom
 from meritgrid.schemas import HOUR_KEY
 
@@ -73,9 +74,10 @@ def scenario_basis(hours: DataFrame) -> DataFrame:
     )
 
 
-def _by_year(settings: DataFrame, years: range) -> DataFrame:
-    """One row per setting and year of its range, which turns the range match into an equi-join."""
-    return settings.withColumn("year", F.explode(years_between(F.col("first_year"), F.col("last_year"), years)))
+def _with_settings(annual: DataFrame, settings: DataFrame, years: range) -> DataFrame:
+    """Pair each year's rows with the settings that cover it. Unrolling the settings' ranges makes that an equi-join."""
+    covered = years_between(F.col("first_year"), F.col("last_year"), years)
+    return join_by_year(annual, settings.withColumn("year", F.explode(covered)))
 
 
 def _lost() -> Column:
@@ -105,8 +107,7 @@ def scenario_kpis(
     year_count = F.count("*")
     # Bringing a grid's years together before they are multiplied by the settings keeps the product out of the shuffle.
     return (
-        basis.repartition("grid_id")
-        .join(_by_year(scenarios, years), "year")
+        _with_settings(basis.repartition("grid_id"), scenarios, years)
         .groupBy("scenario_id", "grid_id")
         .agg(
             year_count.cast("int").alias("years"),
@@ -129,7 +130,7 @@ def scenario_annual(
         total = F.col("repriced_price_units") / UNITS_PER_DOLLAR + _price_rise_sum(gas_cost)
         return ratio(total, F.col("repriced_hours"))
 
-    return basis.join(_by_year(scenarios, years), "year").select(
+    return _with_settings(basis, scenarios, years).select(
         "scenario_id",
         "grid_id",
         "year",
@@ -145,7 +146,7 @@ def scenario_fill_layers(filled: DataFrame, scenarios: DataFrame, years: range =
     """The mean fills of each setting, grid and year as stacked chart layers. Needs no demand or price."""
     layers = stacked_layers({f"{source.capitalize()} fill": _mean_fill(source) for source in SOURCES}, "fill_label")
     annual = filled.groupBy("grid_id", "year").agg(*_fill_sums())
-    return annual.join(_by_year(scenarios, years), "year").select("scenario_id", "grid_id", "year", F.inline(layers))
+    return _with_settings(annual, scenarios, years).select("scenario_id", "grid_id", "year", F.inline(layers))
 
 
 def _overflow_steps(hours: DataFrame, assumptions: Assumptions) -> DataFrame:
@@ -197,10 +198,9 @@ def scenario_redispatch(
         return F.sum(F.when(with_gas, F.col(column)))
 
     outage = ["reduction_pct", "first_year", "last_year"]
+    steps = _overflow_steps(hours, assumptions).repartition("grid_id")
     totals = (
-        _overflow_steps(hours, assumptions)
-        .repartition("grid_id")
-        .join(_by_year(scenarios.select(outage).distinct(), years), "year")
+        _with_settings(steps, scenarios.select(outage).distinct(), years)
         .groupBy("grid_id", *outage)
         .agg(
             once("hours").alias("hours"),

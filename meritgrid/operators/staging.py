@@ -47,12 +47,12 @@ def priced_generation(generation: DataFrame, price: DataFrame) -> DataFrame:
 
 def with_calendar(hours: DataFrame) -> DataFrame:
     """Add ``year``, ``month`` and ``hour``, always from the hour itself and never from the report it came in."""
-    return hours.withColumns(date_parts(F.col("datetime")))
+    return hours.withColumns(date_parts("datetime"))
 
 
 def for_analysis(hours: DataFrame, years: range = ANALYSIS_YEARS) -> DataFrame:
     """Keep the hours of the given years and add their calendar fields."""
-    return with_calendar(hours.where(in_years(F.col("datetime"), years)))
+    return with_calendar(hours.where(in_years("datetime", years)))
 
 
 def with_shares(hours: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:

@@ -27,6 +27,8 @@ class QualityRules:
     min_price_rows_by_year: Mapping[int, int] = field(default_factory=lambda: {2025: 2_800})
     lowest_plausible_price: int = -200
     highest_plausible_price: int = 2_000
+    # Whether a single zero or negative demand rejects a report, rather than only a year of zeros.
+    strict_demand: bool = False
 
 
 DEFAULT_RULES = QualityRules()
@@ -78,7 +80,12 @@ def validate_generation(reports: DataFrame, records: DataFrame, rules: QualityRu
 def validate_demand(reports: DataFrame, records: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Reject malformed, short and all-zero reports. ``strict_pass`` also asks that every demand be positive."""
     demand, lowest, highest = _of_hours("demand_mw"), F.col("min_demand_mw"), F.col("max_demand_mw")
-    verdict = _rejection(rules.min_rows).when((lowest == 0) & (highest == 0), "all_zero").otherwise(ACCEPTED)
+    verdict = (
+        _rejection(rules.min_rows)
+        .when((lowest == 0) & (highest == 0), "all_zero")
+        .when((lowest <= 0) & rules.strict_demand, "nonpositive_demand")
+        .otherwise(ACCEPTED)
+    )
     return _summarise(
         reports,
         records,

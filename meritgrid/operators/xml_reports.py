@@ -3,9 +3,9 @@
 A day holds ``HourlyData`` records, and a record holds a ``FuelTotal`` entry for each fuel. An entry counts if it names
 one of the six fuels exactly and has an output. The last counting entry of a fuel wins, and a fuel without one is 0.
 
-Nearly every record is regular: the six fuels in order, with plain numbers. Each run of those is packed into a single
-attribute before the line is parsed, which makes parsing several times faster. Anything else reaches the XML parser
-untouched, so the parser alone decides what is well formed.
+Nearly every record is regular: the six fuels in order, with plain numbers. Each run of those is packed into one
+attribute, as a JSON array, before the line is parsed, which makes parsing several times faster. Anything else reaches
+the XML parser untouched, so the parser alone decides what is well formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +34,13 @@ _NUMBER = r"(-?\d{1,9}+)"
 _ENERGY = rf"<EnergyValue><OutputQuality>-?\d++</OutputQuality><Output>{_NUMBER}</Output></EnergyValue>"
 _ENTRIES = "".join(f"<FuelTotal><Fuel>{name}</Fuel>{_ENERGY}</FuelTotal>" for name in FUEL_NAMES)
 _REGULAR_RECORD = f"<HourlyData><Hour>{_NUMBER}</Hour>{_ENTRIES}</HourlyData>"
-_PACK_START, _PACK_END = '<HourlyData packedHours="', '" packed=""/>'
+_PACK_START, _PACK_END = '<HourlyData packedHours="[', ']" packed=""/>'
+_PACK_OPTIONS = {"allowNumericLeadingZeros": "true"}
 
 
 def _parse_xml(line: Column) -> Column:
-    packed = F.regexp_replace(line, _REGULAR_RECORD, f"{_PACK_START}$1,$2,$3,$4,$5,$6,$7{_PACK_END}")
-    runs = F.replace(packed, F.lit(_PACK_END + _PACK_START), F.lit(";"))
+    packed = F.regexp_replace(line, _REGULAR_RECORD, f"{_PACK_START}[$1,$2,$3,$4,$5,$6,$7]{_PACK_END}")
+    runs = F.replace(packed, F.lit(_PACK_END + _PACK_START), F.lit(","))
     # The parser stops at the end of the root, so it takes a wrapper for it to see what follows the day.
     wrapped = F.concat(F.lit("<Line>"), runs, F.lit("</Line>"))
     return F.from_xml(wrapped, LINE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
@@ -49,8 +50,16 @@ def _output(entry: Column) -> Column:
     return entry["EnergyValue"]["Output"]
 
 
+def _is_named(entry: Column) -> Column:
+    return entry["Fuel"].isNotNull()
+
+
+def _is_known(entry: Column) -> Column:
+    return entry["Fuel"].isin(FUEL_NAMES)
+
+
 def _counts(entry: Column) -> Column:
-    return entry["Fuel"].isin(FUEL_NAMES) & _output(entry).isNotNull()
+    return _is_known(entry) & _output(entry).isNotNull()
 
 
 def _record(numbers: Column, fault: Column, entries: Column) -> Column:
@@ -74,11 +83,8 @@ def _irregular_record(element: Column) -> Column:
 
 def _records_of(element: Column) -> Column:
     """The records in one ``HourlyData`` element: a packed run of regular ones, or a single irregular one."""
-
-    def regular_record(numbers: Column) -> Column:
-        return _record(F.split(numbers, ",").try_cast("array<int>"), fault=F.lit(None), entries=F.lit(None))
-
-    packed = F.transform(F.split(element["_packedHours"], ";"), regular_record)
+    run = F.from_json(element["_packedHours"], "ARRAY<ARRAY<INT>>", _PACK_OPTIONS)
+    packed = F.transform(run, lambda numbers: _record(numbers, fault=F.lit(None), entries=F.lit(None)))
     return F.coalesce(packed, F.array(_irregular_record(element)))
 
 
@@ -124,28 +130,22 @@ def generation_records(lines: DataFrame) -> DataFrame:
 def fuel_entry_outcomes(lines: DataFrame) -> DataFrame:
     """Per report, how many fuel entries of its parsed hours were used, overridden, or ignored and why."""
     entries = F.col("record.entries")
-
-    def outcome(entry: Column, position: Column) -> Column:
-        later = F.slice(entries, position + 2, F.size(entries))
-        return (
-            F.when(entry["Fuel"].isNull(), "no_fuel")
-            .when(~entry["Fuel"].isin(FUEL_NAMES), "unknown_fuel")
-            .when(_output(entry).isNull(), "no_output")
-            .when(F.exists(later, lambda other: _counts(other) & (other["Fuel"] == entry["Fuel"])), "overridden")
-            .otherwise("used")
-        )
-
-    regular = entries.isNull()
+    named, known, counting = (F.array_size(F.filter(entries, test)) for test in (_is_named, _is_known, _counts))
+    used = F.array_size(F.array_distinct(F.filter(entries, _counts)["Fuel"]))
+    outcomes = {
+        "no_fuel": F.array_size(entries) - named,
+        "unknown_fuel": named - known,
+        "no_output": known - counting,
+        "overridden": counting - used,
+        "used": F.coalesce(used, F.lit(len(FUELS))),
+    }
     return (
         _read_days(lines)
         .where(F.col("fault").isNull())
         .select(*REPORT_KEY, F.explode("records").alias("record"))
         .where(F.col("record").isNotNull())
-        .select(
-            *REPORT_KEY,
-            F.when(regular, len(FUELS)).otherwise(1).alias("entries"),
-            F.explode(F.when(regular, F.lit(["used"])).otherwise(F.transform(entries, outcome))).alias("outcome"),
-        )
-        .groupBy(*REPORT_KEY, "outcome")
-        .agg(F.sum("entries").alias("entries"))
+        .groupBy(REPORT_KEY)
+        .agg(*[F.sum(count).alias(outcome) for outcome, count in outcomes.items()])
+        .unpivot(REPORT_KEY, list(outcomes), "outcome", "entries")
+        .where(F.col("entries") > 0)
     )

@@ -1,11 +1,13 @@
 """Fitted models. Most have no single right answer, so the tests hold them to their accuracy instead of to SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritgrid.models import day_clusters, gas_cost, price_estimates, price_regression, surplus_classifier
 from meritgrid.models.overhaul_effects import overhaul_effects
+from meritgrid.operators import sensitivity
 from meritgrid.plans.inputs import generation_hours, observed_hours, priced_hours
-from meritgrid.plans.marts import fact_grid_demand
+from meritgrid.plans.marts import fact_counterfactual, fact_grid_demand
 from meritgrid.sources.tables import read_table
 
 
@@ -24,6 +26,12 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_estimates.estimate_prices(fact_grid_demand(spark, data_dir))
 
 
+def unpriced_hours_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly savings that the totals miss because hours have no price, valued at estimated prices."""
+    estimates = price_estimates.estimate_prices(fact_grid_demand(spark, data_dir), held_out=F.lit(False))
+    return sensitivity.unpriced_hours_cost(fact_counterfactual(spark, data_dir), estimates)
+
+
 def surplus_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a zero or negative price in each hour from 2024 on, learnt from the earlier hours."""
     return surplus_classifier.score_later_hours(fact_grid_demand(spark, data_dir))

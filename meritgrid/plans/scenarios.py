@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.assumptions import DEFAULTS
-from meritgrid.operators import episodes, hydro, merit_order, scenarios
+from meritgrid.operators import episodes, hydro, merit_order, scenarios, sensitivity
 from meritgrid.plans.inputs import filled_hours, modelled_hours, observed_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL
 from meritgrid.sources.tables import read_table
@@ -106,6 +106,28 @@ def scenario_redispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_redispatch(modelled_hours(spark, data_dir), read_table(spark, data_dir, "scenarios"))
 
 
+ASSUMPTION_SENSITIVITY_SQL = f"""
+SELECT grid_id, variant, coalesce(sum(gas * (cost - actual_price)) FILTER (demand_mw <> 0), 0)::DOUBLE AS cost_delta,
+       sum(gas * co2 - nuclear_gap_mw * 12) / 1000 AS co2_tonnes,
+       sum(nuclear_gap_mw - hydro_fill_mw - gas)::BIGINT AS import_mwh
+FROM (
+    SELECT *, least(nuclear_gap_mw - hydro_fill_mw, greatest(fleet - gas_mw, 0)) AS gas
+    FROM (
+        SELECT *, unnest(['base', 'low_gas_cost', 'high_gas_cost', 'low_gas_co2', 'high_gas_co2',
+                          'smaller_gas_fleet', 'larger_gas_fleet']) AS variant,
+               unnest([95, 70, 120, 95, 95, 95, 95]) AS cost, unnest([490, 490, 490, 410, 650, 490, 490]) AS co2,
+               unnest([10500, 10500, 10500, 10500, 10500, 8400, 12600]) AS fleet
+        FROM ({ANALYSIS_HOURS_SQL})
+    )
+) GROUP BY ALL
+"""
+
+
+def assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each grid's total cost, CO2 and imports move when one assumption at a time is changed."""
+    return sensitivity.assumption_sensitivity(modelled_hours(spark, data_dir), sensitivity.one_at_a_time())
+
+
 def runs_sql(hours_sql: str, measures: str) -> str:
     """SQL for the unbroken runs among some hours: within a run, an hour less its row number is constant."""
     return f"""

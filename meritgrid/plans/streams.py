@@ -9,13 +9,19 @@ from meritgrid.plans.loads import inserted_hours_sql, loaded_columns, writable_c
 from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL
 from meritgrid.plans.scenarios import runs_sql
 from meritgrid.schemas import FACT_COUNTERFACTUAL
-from meritgrid.sources.partitioned_table import PartitionedTable, grid_buckets_for
+from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for
 from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.counterfactual import counterfactual_stream
 from meritgrid.streaming.ingest import ingest_stream, watch_tables
-from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream
-from meritgrid.streaming.prices import PRICE_WARNINGS, SURPLUS_EPISODES, price_warning_stream, surplus_episode_stream
+from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream, read_monthly_totals
+from meritgrid.streaming.prices import (
+    PRICE_WARNINGS,
+    SURPLUS_EPISODES,
+    price_warning_stream,
+    read_surplus_episodes,
+    surplus_episode_stream,
+)
 
 _LANDING_ORDER = "landed_at, report_id"
 
@@ -54,7 +60,7 @@ def stream_ingest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _target(spark: SparkSession, data_dir: str, source: Dataset, schema: StructType) -> tuple[PartitionedTable, str]:
     """A new table with buckets to suit the size of its source, and a checkpoint folder for it."""
-    scratch, buckets = Scratch(spark), grid_buckets_for(read_table(spark, data_dir, source.raw_table).count())
+    scratch, buckets = Scratch(spark), buckets_for(read_table(spark, data_dir, source.raw_table).count())
     return PartitionedTable(spark, scratch.child("table").path, schema, buckets), scratch.child("checkpoint").path
 
 
@@ -81,7 +87,7 @@ def stream_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of avoided cost and CO2, as kept current from a stream of generation hours."""
     totals, checkpoint = _target(spark, data_dir, GENERATION, MONTHLY_TOTALS)
     monthly_impact_stream(data_dir, totals, checkpoint).awaitTermination()
-    return totals.read().drop("last_batch")
+    return read_monthly_totals(totals)
 
 
 STREAM_PRICE_WARNINGS_SQL = """
@@ -107,6 +113,6 @@ STREAM_SURPLUS_EPISODES_SQL = runs_sql(
 
 def stream_surplus_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of zero or negative prices, as kept current from a stream of prices."""
-    episodes, checkpoint = _target(spark, data_dir, PRICE, SURPLUS_EPISODES)
-    surplus_episode_stream(stream_table(spark, data_dir, "raw_price"), episodes, checkpoint).awaitTermination()
-    return episodes.read()
+    pieces, checkpoint = _target(spark, data_dir, PRICE, SURPLUS_EPISODES)
+    surplus_episode_stream(stream_table(spark, data_dir, "raw_price"), pieces, checkpoint).awaitTermination()
+    return read_surplus_episodes(pieces)

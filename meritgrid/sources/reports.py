@@ -28,7 +28,11 @@ ReportSource = Callable[[Dataset], Reports]
 
 def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset) -> Reports:
     """The reports in a data folder's ``report_files`` table and the dataset's table of lines."""
-    return Reports(read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, dataset.lines_table))
+    lines, cores = read_table(spark, data_dir, dataset.lines_table), spark.sparkContext.defaultParallelism
+    # Report text compresses so well that a table with plenty to parse can be too small for Spark to split.
+    if lines.rdd.getNumPartitions() * 2 < cores:
+        lines = lines.repartition(cores, "report_id", "line_no")
+    return Reports(read_table(spark, data_dir, "report_files"), lines)
 
 
 def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None) -> Reports:

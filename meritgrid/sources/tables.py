@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from meritgrid.schemas import TABLES
 
@@ -17,11 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files, oldest first. By default Spark would skip one that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table's files as a stream, with its declared schema."""
+    reader = file_stream(spark, files_per_batch).schema(TABLES[name]).option("recursiveFileLookup", True)
     # A file stream insists on a folder unless it is given a pattern, so name the table by one that only it matches.
     folder = re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", str(data_dir))
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -31,13 +31,12 @@ def counterfactual_stream(
     beside the checkpoint. A batch is merged into that, and the partitions it touched are then modelled afresh.
     """
     spark = fact.spark
-    known = PartitionedTable(spark, f"{checkpoint}/known_hours", FACT_GRID_DEMAND, fact.grid_buckets())
+    known = PartitionedTable(spark, f"{checkpoint}/known_hours", FACT_GRID_DEMAND, fact.buckets())
     parts = [stage(dataset, stream_table(spark, data_dir, dataset.raw_table, files_per_batch)) for dataset in DATASETS]
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(FACT_GRID_DEMAND.names)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = known.merge(batch, assemble_hours)
-        generated = known.read(touched).where(F.col("total_mw").isNotNull())
+        generated = known.merge(batch, assemble_hours).where(F.col("total_mw").isNotNull())
         ceilings = read_table(spark, data_dir, "hydro_seasonal_capacity")
         fact.replace_partitions(fact_counterfactual(generated, ceilings, assumptions))
 

@@ -12,8 +12,8 @@ from meritgrid.jobs.ingest import load_reports
 from meritgrid.operators.loading import Precedence
 from meritgrid.operators.validation import DEFAULT_RULES, QualityRules
 from meritgrid.sources.raw_table import RawTable
-from meritgrid.sources.reports import Reports, list_report_files, read_report_lines
-from meritgrid.sources.tables import read_table, stream_table
+from meritgrid.sources.reports import Reports, list_report_files, read_report_lines, reports_in_tables
+from meritgrid.sources.tables import file_stream, stream_table
 from meritgrid.streaming.runner import for_each_batch
 
 
@@ -29,7 +29,7 @@ def watch_tables(
 ) -> ReportStream:
     """Follow a data folder's ``report_files``. A report's lines must be in their table before it is listed."""
     files = stream_table(spark, data_dir, "report_files", files_per_batch)
-    return ReportStream(files, lambda _: read_table(spark, data_dir, dataset.lines_table))
+    return ReportStream(files, lambda _: reports_in_tables(spark, data_dir, dataset).lines)
 
 
 def watch_folder(
@@ -40,8 +40,7 @@ def watch_folder(
     def lines_of(batch: DataFrame) -> DataFrame:
         return read_report_lines(spark, [row.path for row in batch.select("path").collect()], dataset, grid_id)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return ReportStream(list_report_files(reader, folder, dataset, grid_id), lines_of)
+    return ReportStream(list_report_files(file_stream(spark, files_per_batch), folder, dataset, grid_id), lines_of)
 
 
 def ingest_stream(

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DateType, DecimalType
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import sum_or_zero
+from meritgrid.functions.timestamps import day_of
 from meritgrid.operators.counterfactual import fact_counterfactual
 from meritgrid.operators.joins import Reach
-from meritgrid.operators.staging import fact_grid_demand, with_calendar
-from meritgrid.schemas import INT, LONG, schema_of
+from meritgrid.operators.staging import fact_grid_demand
+from meritgrid.schemas import LONG, schema_of
 from meritgrid.sources.partitioned_table import PartitionedTable
 from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.runner import for_each_batch
 
-MONTH_KEY = ["grid_id", "year", "month"]
+MONTH_KEY = ["grid_id", "period"]
 _MEASURES = {
     "hours": LONG,
     "priced_hours": LONG,
@@ -24,21 +25,17 @@ _MEASURES = {
     "cost_delta_dollars": DecimalType(28, 2),
     "co2_avoided_tonnes": DecimalType(28, 2),
 }
-MONTHLY_TOTALS = schema_of(grid_id=LONG, year=INT, month=INT, **_MEASURES, last_batch=LONG)
+MONTHLY_TOTALS = schema_of(grid_id=LONG, period=DateType(), **_MEASURES, last_batch=LONG)
 
 
 def monthly_totals(hours: DataFrame) -> DataFrame:
     """The totals of counterfactual hours by grid and month. Totals of different hours simply add up."""
-    return (
-        with_calendar(hours)
-        .groupBy(MONTH_KEY)
-        .agg(
-            F.count("*").alias("hours"),
-            F.count("cost_delta_dollars").alias("priced_hours"),
-            F.sum("gas_fill_mw").alias("gas_fill_mwh"),
-            sum_or_zero("cost_delta_dollars").alias("cost_delta_dollars"),
-            sum_or_zero("co2_avoided_tonnes").alias("co2_avoided_tonnes"),
-        )
+    return hours.groupBy("grid_id", F.trunc(day_of("datetime"), "month").alias("period")).agg(
+        F.count("*").alias("hours"),
+        F.count("cost_delta_dollars").alias("priced_hours"),
+        F.sum("gas_fill_mw").alias("gas_fill_mwh"),
+        sum_or_zero("cost_delta_dollars").alias("cost_delta_dollars"),
+        sum_or_zero("co2_avoided_tonnes").alias("co2_avoided_tonnes"),
     )
 
 
@@ -75,3 +72,8 @@ def monthly_impact_stream(
 
     arrivals = stream_table(spark, data_dir, "raw_generation", files_per_batch)
     return for_each_batch(arrivals, update, checkpoint, interval)
+
+
+def read_monthly_totals(totals: PartitionedTable) -> DataFrame:
+    """The totals so far by ``year`` and ``month``, the newest month included."""
+    return totals.read().select("grid_id", F.year("period").alias("year"), F.month("period").alias("month"), *_MEASURES)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, ShortType
 
-from meritgrid.operators.episodes import SURPLUS_MEASURES, join_spans, surplus_episodes
+from meritgrid.operators.episodes import SURPLUS_MEASURES, join_across_months, join_within_months, surplus_hours
 from meritgrid.operators.validation import DEFAULT_RULES, QualityRules
 from meritgrid.schemas import LONG, PRICE, TEXT, TIME, schema_of
 from meritgrid.sources.partitioned_table import PartitionedTable
-from meritgrid.sources.scratch import Scratch
 from meritgrid.streaming.runner import for_each_batch, start
 
 PRICE_WARNINGS = schema_of(grid_id=LONG, datetime=TIME, warning=TEXT, price=PRICE, source_year=ShortType())
@@ -37,18 +36,21 @@ def price_warning_stream(
     return start(writer, checkpoint, interval)
 
 
-def extend_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Stored episodes with new ones added; those that a late hour links become one."""
-    return join_spans(stored.unionByName(arrived), SURPLUS_MEASURES)
-
-
 def surplus_episode_stream(
-    prices: DataFrame, episodes: PartitionedTable, checkpoint: str, interval: str | None = None
+    prices: DataFrame, pieces: PartitionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``episodes``, a ``SURPLUS_EPISODES`` table, current. The episodes are the only state; no hour is kept."""
+    """Track the runs of zero or negative prices in ``pieces``, a ``SURPLUS_EPISODES`` table; no hour is kept.
+
+    Runs are stored cut at the ends of months, so a late hour extends or links runs within its own partition only.
+    ``read_surplus_episodes`` gives them whole.
+    """
+
+    def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return join_within_months(stored.unionByName(arrived), SURPLUS_MEASURES)
+
+    return for_each_batch(surplus_hours(prices), lambda batch, _: pieces.merge(batch, extend), checkpoint, interval)
 
-    def update(batch: DataFrame, _: int) -> None:
-        with Scratch(episodes.spark) as scratch:
-            episodes.merge(scratch.keep(surplus_episodes(batch)), extend_episodes)
 
-    return for_each_batch(prices.select("grid_id", "datetime", "price"), update, checkpoint, interval)
+def read_surplus_episodes(pieces: PartitionedTable) -> DataFrame:
+    """The episodes that ``surplus_episode_stream`` has seen so far, including those that are still open."""
+    return join_across_months(pieces.read(), SURPLUS_MEASURES)

@@ -13,7 +13,7 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``apply``. After a stop the last batch comes again, under the same id."""
     return start(stream.writeStream.foreachBatch(apply), checkpoint, interval)

@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -150,6 +151,18 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
+@contextmanager
+def session_settings(spark, settings):
+    usual = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -7,9 +7,17 @@ from decimal import Decimal
 import pytest
 
 from meritgrid.datasets import PRICE
-from meritgrid.operators import coverage, episodes, fleet, hydro, staging
+from meritgrid.operators import coverage, episodes, fleet, hydro, joins, staging
 from meritgrid.operators.ranking import with_descending_rank
-from tests.support import HOUR, START, frame, generation, hours, price, rows
+from meritgrid.plans.index import named_queries
+from tests.support import HOUR, START, assert_matches_sql, frame, generation, hours, price, rows
+
+
+def test_calendar_fields_ignore_clock_changes_and_hold_before_1970(spark):
+    days = [datetime(1969, 12, 31), datetime(2016, 2, 28), datetime(2019, 3, 10), datetime(2019, 11, 3)]
+    times = [at for day in days for at in hours(50, day)]
+    dated = staging.with_calendar(frame(spark, "raw_price", [price(at, 1) for at in times]))
+    assert rows(dated, "datetime", "year", "month", "hour") == [(at, at.year, at.month, at.hour) for at in times]
 
 
 def test_ranks_equal_counting_the_higher_values(spark):
@@ -57,3 +65,10 @@ def test_hydro_ceilings_round_exact_halves_away_from_zero(spark):
     outputs = {1: [0, 10], 2: [-10, 0], 3: [0, 0, 5], 4: [0] * 6 + [5]}
     ceilings = hydro.derive_hydro_ceilings(generating(spark, "hydro", outputs))
     assert rows(ceilings, "grid_id", "hydro_seasonal_max_mw") == [(1, 10), (2, -1), (3, 5), (4, 4)]
+
+
+@pytest.mark.parametrize("name", ["scenario_kpis", "cumulative_savings"])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_result(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    run, sql = named_queries()[name]
+    assert_matches_sql(run(spark, sample_dir), sql, sample_dir)

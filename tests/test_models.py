@@ -105,6 +105,17 @@ def test_an_hour_with_nothing_to_go_on_gets_the_overall_median_price(spark, tmp_
     assert rows(estimates, "grid_id", "role", "estimated_price") == [(2, "missing", 30)]
 
 
+def test_unpriced_hours_are_valued_like_priced_hours_with_the_same_mix(spark, tmp_path):
+    slack, tight = {"nuclear": 100, "wind": 900}, {"nuclear": 200, "gas": 800}
+    priced = [(slack, 1000, 15), (tight, 1000, 65)] * 3
+    unpriced = [(slack, 1000, None), (tight, 1000, None), (tight, 0, None), (tight, None, None)]
+    times = hours(10, datetime(2025, 4, 30, 18))
+    history = [(at, 1, *hour) for at, hour in zip(times, priced + unpriced, strict=True)]
+    pair_cost = 100 * (95 - 15) + 200 * (95 - 65)
+    costs = models.unpriced_hours_cost(spark, folder_of(tmp_path, history))
+    assert rows(costs) == [(1, 2025, 6, 3 * pair_cost, 2, pair_cost)]
+
+
 def test_surplus_hours_score_above_the_others(spark, larger_sample_dir):
     scored = models.surplus_price_classifier(spark, larger_sample_dir).toPandas()
     assert scored.probability.between(0, 1).all() and (scored.datetime.dt.year >= 2024).all()

@@ -82,6 +82,9 @@ def test_generation_lines(spark):
         regular: one_hour,
         f"\t  {regular} <!-- checked -->": one_hour,
         regular.replace("><", "> <"): one_hour,
+        day_xml(DAY, regular_record_xml("01", ["001", "02", 3, 4, 5, 6])): one_hour,
+        day_xml(DAY, regular_record_xml(1, ["-0", "-08", "00", 4, 5, 6])): [(START, 0, -8, 0, 4, 5, 6)],
+        day_xml(DAY, regular_record_xml(1, [2**31 - 1, "+2", 3, 4, 5, 6])): [(START, 2**31 - 1, 2, 3, 4, 5, 6)],
         regular.replace("<DailyData>", '<DailyData xmlns="urn:example">').replace("GAS", "<![CDATA[GAS]]>"): one_hour,
         day_xml(DAY, regular_record_xml(1), f"<!--{regular_record_xml(2)}-->"): one_hour,
         day_xml(DAY, record_xml(None, [("GAS", "n/a")]), "<HourlyData/>", regular_record_xml(1)): one_hour,

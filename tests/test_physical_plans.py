@@ -5,28 +5,28 @@ import re
 import pytest
 
 from meritgrid.plans.index import named_queries
+from tests.support import session_settings
 
 QUERIES = named_queries()
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNTUNED = {"spark.sql.requireAllClusterKeysForCoPartition": "true"}
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    """Gives a query's plan as it is when no table is small enough for Spark to broadcast by itself."""
-
-    def explain(name):
-        QUERIES[name].run(spark, sample_dir).explain()
+    def explain(name, settings=NOTHING_IS_SMALL):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", **settings}):
+            QUERIES[name].run(spark, sample_dir).explain()
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield explain
-    for key in settings:
-        spark.conf.unset(key)
+    return explain
 
 
 def shuffles(plan):
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+    """The keys of each shuffle, with a join's renamed columns under their own names and the month as ``month()``."""
+    plain = re.sub(r"#\d+L?", "", plan).replace("other_grid", "grid_id").replace("other_hour", "datetime")
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plain)
+    return [re.sub(r"month\(.*datetime.*\)", "month(datetime)", key) for key in keys]
 
 
 @pytest.mark.parametrize(
@@ -45,15 +45,21 @@ def shuffles(plan):
         "tolerable_nuclear_loss",
     ],
 )
-def test_generation_is_read_once_with_no_broadcast_cross_join_single_task_or_python(plan_of, name):
+def test_generation_is_read_once_with_no_cross_join_single_task_or_python(plan_of, name):
     plan = plan_of(name)
     assert plan.count("raw_generation.parquet") == 1
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", plan)
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+L?[],]", plan)) <= {"year"}
 
 
 def test_monthly_results_need_one_shuffle_of_each_table(plan_of):
     keys = shuffles(plan_of("monthly_impact"))
-    assert sorted(keys) == [*["grid_id, month(cast(datetime as date))"] * 3, "grid_id, month_no"]
+    assert sorted(keys) == [*["grid_id, month(datetime)"] * 3, "grid_id, month_no"]
+
+
+@pytest.mark.parametrize(("name", "tables"), [("fact_grid_demand", 3), ("annual_impact", 3), ("heatmap_matrix", 2)])
+def test_an_untuned_session_does_not_shuffle_a_table_twice_to_join_it(plan_of, name, tables):
+    assert sum("datetime" in keys for keys in shuffles(plan_of(name, UNTUNED))) == tables
 
 
 def test_scans_get_the_year_filter_and_read_only_the_columns_needed(plan_of):
@@ -66,9 +72,8 @@ def test_reading_an_export_skips_the_folders_of_other_years(plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ <= 2024", plan_of("analysis_hours"))
 
 
-def test_settings_are_multiplied_in_after_the_last_shuffle(spark, sample_dir, capsys):
-    QUERIES["scenario_kpis"].run(spark, sample_dir).explain()
-    assert not any("scenario_id" in keys for keys in shuffles(capsys.readouterr().out))
+def test_settings_are_multiplied_in_after_the_last_shuffle(plan_of):
+    assert not any("scenario_id" in keys for keys in shuffles(plan_of("scenario_kpis")))
 
 
 def test_each_line_is_parsed_once(plan_of):

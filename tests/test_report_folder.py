@@ -9,14 +9,23 @@ from meritgrid.datasets import DEMAND, GENERATION
 from meritgrid.jobs.ingest import ingest
 from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import reports_in_folder
-from tests.support import ANY_LENGTH, PREAMBLE, csv_line, day_xml, hours, regular_record_xml, rows, write_report
+from tests.support import (
+    ANY_LENGTH,
+    PREAMBLE,
+    csv_line,
+    day_xml,
+    hours,
+    regular_record_xml,
+    rows,
+    session_settings,
+    write_report,
+)
 
 
 @pytest.fixture
 def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        yield
 
 
 @pytest.mark.usefixtures("small_splits")

@@ -13,7 +13,7 @@ from meritgrid.plans.publishing import DASHBOARD_TABLES_SQL
 from meritgrid.schemas import HOUR_KEY, RAW_PRICE
 from meritgrid.sources import lookups
 from meritgrid.sources.export import read_export, write_export
-from meritgrid.sources.partitioned_table import PartitionedTable, grid_buckets_for, replace_by_key
+from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for, replace_by_key
 from meritgrid.sources.scratch import Scratch, shared_folder
 from meritgrid.sources.tables import read_table
 from tests.support import START, Landing, Stop, assert_matches_sql, frame, price, rows
@@ -27,15 +27,25 @@ def prices(spark, dollars, grids, at=START):
 
 def test_a_merge_rewrites_only_its_partitions_and_keeps_the_saved_layout(spark, tmp_path):
     history = prices(spark, 1, range(20)).union(prices(spark, 1, range(20), datetime(2016, 1, 1)))
-    PartitionedTable(spark, tmp_path, RAW_PRICE, grid_buckets=3).replace(history)
+    PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=3 * 12).replace(history)
     before = set(tmp_path.glob("year=*/*/*.parquet"))
-    reopened = PartitionedTable(spark, tmp_path, RAW_PRICE, grid_buckets=7)
+    reopened = PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=7)
     reopened.merge(prices(spark, 2, [5]), UPSERT)
     assert (len(before), len(before - set(tmp_path.glob("year=*/*/*.parquet")))) == (6, 1)
     assert reopened.read().count() == 40
     assert rows(reopened.read().where("price = 2"), *HOUR_KEY) == [(5, START)]
 
 
+def test_a_month_of_all_grids_or_a_year_of_one_grid_touches_few_buckets(spark, tmp_path):
+    year = frame(spark, "raw_price", [price(datetime(2020, m, 9), 1, grid) for m in range(1, 13) for grid in range(20)])
+    table = PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=2 * 12)
+    table.replace(year)
+    may = year.where("month(datetime) = 5")
+    assert rows(table.read(table.partitions_of(may))) == rows(may)
+    neighbours = table.read(table.partitions_of(year.where("grid_id = 3"))).groupBy("grid_id").count()
+    assert (3, 12) in rows(neighbours) and neighbours.count() < 20
+
+
 def test_a_merge_that_stops_with_a_partition_half_swapped_loses_nothing(spark, tmp_path, monkeypatch):
     table, write = PartitionedTable(spark, tmp_path, RAW_PRICE), PartitionedTable._write
     table.replace(prices(spark, 1, [1, 2]))
@@ -54,7 +64,7 @@ def test_a_merge_that_stops_with_a_partition_half_swapped_loses_nothing(spark, t
 
 
 def test_buckets_grow_with_the_data_up_to_a_limit():
-    assert [grid_buckets_for(hours) for hours in (0, 10**6, 10**9, 10**13)] == [1, 1, 20, 4096]
+    assert [buckets_for(hours) for hours in (0, 10**6, 10**9, 10**13)] == [1, 1, 20, 4096]
 
 
 def test_an_export_replaces_the_last_and_feeds_every_dashboard_table(spark, sample_dir, tmp_path):

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 from meritgrid.datasets import DEMAND, GENERATION, PRICE
 from meritgrid.operators.manifest import landed_reports
 from meritgrid.operators.parsing import parse_lines
@@ -49,6 +51,8 @@ def test_only_all_zero_demand_rejects_and_the_strict_test_asks_for_more(spark):
         ("all_zero", False, 0),
         ("malformed", False, 4),
     ]
+    strict = replace(ANY_LENGTH, strict_demand=True)
+    assert judged(spark, DEMAND, issues[:2], "verdict", rules=strict) == [("accepted",), ("nonpositive_demand",)]
 
 
 def test_records_without_an_hour_and_idle_reactors_do_not_reject(spark):
