@@ -32,17 +32,17 @@ from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import ReportSource, reports_in_folder, reports_in_tables
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.counterfactual import counterfactual_stream
-from meritgrid.streaming.ingest import ingest_stream, watch_folder, watch_tables
+from meritgrid.streaming.ingest import ingest_stream
 from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream
 from meritgrid.streaming.prices import SURPLUS_EPISODES, price_warning_stream, surplus_episode_stream
 
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
 
-def _report_source(spark: SparkSession, args: Arguments) -> ReportSource:
+def _report_source(spark: SparkSession, args: Arguments, follow: bool = False) -> ReportSource:
     if args.reports:
-        return partial(reports_in_folder, spark, args.reports, grid_id=args.grid_id)
-    return partial(reports_in_tables, spark, args.report_tables or args.data)
+        return partial(reports_in_folder, spark, args.reports, grid_id=args.grid_id, follow=follow)
+    return partial(reports_in_tables, spark, args.report_tables or args.data, follow=follow)
 
 
 def _marts(spark: SparkSession, args: Arguments) -> Marts:
@@ -114,11 +114,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Load reports as they land."""
     dataset = _DATASETS[args.dataset]
-    if args.reports:
-        landing = watch_folder(spark, args.reports, dataset, args.grid_id)
-    else:
-        landing = watch_tables(spark, args.report_tables or args.data, dataset)
-    table = RawTable(spark, args.data, dataset)
+    landing, table = _report_source(spark, args, follow=True)(dataset), RawTable(spark, args.data, dataset)
     ingest_stream(landing, table, args.checkpoint, args.years, interval=args.interval).awaitTermination()
 
 

@@ -10,7 +10,7 @@ _INTEGER = r"\A *[+-]?\d+ *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *\z"
 
 # A comma and the field behind it: the inside of a pair of quotes that ends the field, or all up to the next comma.
-_CSV_FIELD = r',"?((?<=")(?:[^"]|"")*+(?="(?:,|\z))|(?<=,)[^,]*)'
+_CSV_FIELD = r',"?((?<=")(?:[^"]|"")*+(?=" *(?:,|\z))|(?<=,)[^,]*)'
 
 
 def parse_day(text: Column) -> Column:

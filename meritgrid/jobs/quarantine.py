@@ -17,9 +17,9 @@ def quarantine_lines(source: ReportSource, path: str, years: Sequence[int] = REP
     """Replace the quarantine table with the malformed lines of all landed reports, and return it as stored."""
 
     def malformed(dataset: Dataset) -> DataFrame:
-        files, lines = source(dataset)
+        files, lines_of = source(dataset)
         reports = landed_reports(dataset, files, years)
-        return malformed_lines(dataset, reports, parse_lines(dataset, reports, lines))
+        return malformed_lines(dataset, reports, parse_lines(dataset, reports, lines_of(reports)))
 
     lines = reduce(DataFrame.union, map(malformed, DATASETS))
     replace_table(lines, path)

@@ -72,7 +72,7 @@ def mix_day_clusters(generation: DataFrame, clusters: int = 5, seed: int = 0) ->
     centres = means = []
     if not days.isEmpty():
         mixes = days.select(array_to_vector(F.array(*FUELS)).alias("features"))
-        model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(mixes)
+        model = KMeans(k=clusters, seed=seed).fit(mixes)
         centres, means = settle_clusters(days, [centre.tolist() for centre in model.clusterCenters()], clusters)
     to_own_mean = F.get(_distances(means), "cluster_id").alias("squared_distance")
     return _assign(days, centres).select("grid_id", "mix_date", "cluster_id", to_own_mean)

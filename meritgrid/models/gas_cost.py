@@ -3,7 +3,7 @@
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ MIN_HOURS = 100
 # The search ends once the mean error is certain to be within this many dollars of the lowest possible.
 TOLERANCE = 1e-7
 _GOLDEN = (5**0.5 - 1) / 2
-_RESULT = {"grid_id": "long", "n": "long", "base_price": "double", "gas_cost": "double", "mean_abs_error": "double"}
+_RESULT = "grid_id long, n long, base_price double, gas_cost double, mean_abs_error double"
 
 
 def _spread(values: np.ndarray) -> float:
@@ -54,17 +54,18 @@ def calibrate_gas_cost(hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFram
     One shuffle thus does what iterating over the whole table would need dozens for.
     """
 
-    def fit_grid(grid: pd.DataFrame) -> pd.DataFrame:
+    def fit_grid(grid: pa.Table) -> pa.Table:
         share, price = grid["share"].to_numpy(), grid["price"].to_numpy()
         if len(grid) < min_hours or share.min() == share.max():
-            return pd.DataFrame(columns=list(_RESULT))
+            return pa.table({})
         base, slope = fit_median_line(share, price)
         error = np.abs(price - base - slope * share).mean()
-        return pd.DataFrame([(grid["grid_id"].iat[0], len(grid), base, base + slope, error)], columns=list(_RESULT))
+        fit = {"n": [len(grid)], "base_price": [base], "gas_cost": [base + slope], "mean_abs_error": [error]}
+        return pa.table({"grid_id": grid["grid_id"][:1], **fit})
 
     return (
         hours.where((F.col("total_mw") > 0) & F.col("price").isNotNull())
         .select("grid_id", (F.col("gas_mw") / F.col("total_mw")).alias("share"), F.col("price").cast("double"))
         .groupBy("grid_id")
-        .applyInPandas(fit_grid, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+        .applyInArrow(fit_grid, _RESULT)
     )

@@ -12,14 +12,14 @@ as independent, so they are on the low side.
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritgrid.assumptions import ANALYSIS_YEARS, DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import KG_PER_TONNE
-from meritgrid.operators.refurbishments import OVERHAUL_KEY, covered_years, distinct_overhauls, overhaul_years
+from meritgrid.operators.refurbishments import OVERHAUL_KEY, covered_years, distinct_overhauls, with_baseline_flag
 from meritgrid.sources.scratch import materialize
 
 # The fit travels to the executors whole, so they need not have this package installed.
@@ -35,8 +35,7 @@ _RESULT = "grid_id long, first_year int, last_year int, months long, " + ", ".jo
 
 def _monthly_panel(hours: DataFrame, refurbishments: DataFrame, years: range) -> DataFrame:
     """The outcomes and controls of each grid and month: at most twelve rows a year for a grid."""
-    quiet_price = F.when(F.col("overhauled").isNull(), F.col("price"))
-    months = materialize(
+    means = (
         hours.where(F.col("demand_mw") > 0)
         .groupBy("grid_id", "year", "month")
         .agg(
@@ -44,9 +43,10 @@ def _monthly_panel(hours: DataFrame, refurbishments: DataFrame, years: range) ->
             F.avg(F.col("price").cast("double")).alias("price"),
             (F.avg("wind_mw") + F.avg("solar_mw")).alias("wind_and_solar"),
         )
-        .join(overhaul_years(refurbishments, years).withColumn("overhauled", F.lit(True)), ["grid_id", "year"], "left")
-        .withColumn("unusual", quiet_price - F.avg(quiet_price).over(Window.partitionBy("grid_id")))
     )
+    quiet_price = F.when(F.col("is_baseline"), F.col("price"))
+    unusual = quiet_price - F.avg(quiet_price).over(Window.partitionBy("grid_id"))
+    months = materialize(with_baseline_flag(means, refurbishments, years).withColumn("unusual", unusual))
     market = months.groupBy("year", "month").agg(F.sum("unusual").alias("total"), F.count("unusual").alias("grids"))
     own = F.col("unusual")
     elsewhere = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0)), F.col("grids") - own.isNotNull().cast("int"))
@@ -67,23 +67,26 @@ def _least_squares(design: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray,
     return np.where(identified, coefficients, np.nan), np.where(identified, errors, np.nan)
 
 
-def _fit_grid(panel: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+def _fit_grid(panel: pa.Table, spans: pa.Table) -> pa.Table:
+    """Fit one grid: twelve rows for each year, and a row for each different span of years that overhauls cover."""
     year = panel["year"].to_numpy()[:, None]
     under_way = (spans["first_year"].to_numpy() <= year) & (year <= spans["last_year"].to_numpy())
     if not under_way.any():
-        return pd.DataFrame()
+        return pa.table({})
     # Overhauls that cover exactly the same observed months share their joint effect equally.
     patterns, pattern_of = np.unique(under_way, axis=1, return_inverse=True)
-    units_out = patterns * np.bincount(pattern_of, weights=spans["units"])
-    season = np.outer(panel["month"], [1, 2]) * 2 * np.pi / 12
-    controls = panel[CONTROLS] / panel[CONTROLS].abs().max().replace(0, 1)
-    design = np.column_stack([units_out, np.ones(len(panel)), controls, np.sin(season), np.cos(season)])
+    units_out = patterns * np.bincount(pattern_of, weights=spans["units"].to_numpy())
+    season = np.outer(panel["month"].to_numpy(), [1, 2]) * 2 * np.pi / 12
+    controls = np.column_stack([panel[name].to_numpy() for name in CONTROLS])
+    scaled = controls / np.abs(controls).max(axis=0).clip(min=1)
+    design = np.column_stack([units_out, np.ones(len(panel)), scaled, np.sin(season), np.cos(season)])
 
-    result = spans[_SPAN].assign(months=under_way.sum(axis=0))
+    result = {**{name: spans[name] for name in _SPAN}, "months": under_way.sum(axis=0)}
     for outcome in OUTCOMES:
-        effects, errors = _least_squares(design, panel[outcome].to_numpy(float))
-        result[f"{outcome}_effect"], result[f"{outcome}_error"] = effects[pattern_of], errors[pattern_of]
-    return result
+        effects, errors = _least_squares(design, panel[outcome].to_numpy())
+        result[f"{outcome}_effect"] = pa.array(np.ma.masked_invalid(effects[pattern_of]))
+        result[f"{outcome}_error"] = pa.array(np.ma.masked_invalid(errors[pattern_of]))
+    return pa.table(result)
 
 
 def overhaul_effects(
@@ -100,7 +103,7 @@ def overhaul_effects(
     )
     spans = overhauls.where(covered.isNotNull()).groupBy(_SPAN).agg(F.count("*").alias("units"))
     panel = _monthly_panel(hours, refurbishments, years)
-    fits = panel.groupBy("grid_id").cogroup(spans.groupBy("grid_id")).applyInPandas(_fit_grid, _RESULT)
+    fits = panel.groupBy("grid_id").cogroup(spans.groupBy("grid_id")).applyInArrow(_fit_grid, _RESULT)
 
     months, gas = F.coalesce("months", F.lit(0)), F.col("gas_effect")
     return overhauls.join(fits, _SPAN, "left").select(

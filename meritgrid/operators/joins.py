@@ -32,6 +32,14 @@ def join_hours(left: DataFrame, right: DataFrame, how: str = "left") -> DataFram
     return left.join(other.hint("merge"), same_hour & same_month, how).drop("other_grid", "other_hour")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join for broadcast if it is counted small enough, and else for a merge join.
+
+    Spark's own estimate cannot be trusted with unrolled rows, since it takes no account of ``explode``.
+    """
+    return rows.hint("broadcast" if rows.count() <= BROADCAST_ROWS else "merge")
+
+
 def join_by_year(annual: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows per grid and year to a lookup that all grids share.
 
@@ -46,13 +54,16 @@ def join_by_year(annual: DataFrame, lookup: DataFrame, how: str = "inner") -> Da
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match none of ``keys``, if there are few enough keys to do so without a shuffle.
+    """Drop rows that match none of ``keys``, as far as that can be done without a shuffle.
 
-    With more keys all rows stay, so this only saves work: the caller must still join exactly afterwards.
+    The range of the keys always reaches the scan, and the keys themselves are broadcast if they are few enough. So this
+    only saves work: the caller must still join exactly afterwards.
     """
-    if keys.count() > BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
+    count, *bounds = keys.agg(F.count("*"), *ranges).first()
+    for name, (low, high) in zip(keys.columns, bounds, strict=True):
+        rows = rows.where(F.col(name).between(low, high))
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if count <= BROADCAST_ROWS else rows
 
 
 class Reach:

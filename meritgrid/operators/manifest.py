@@ -14,12 +14,11 @@ from meritgrid.schemas import REPORT_KEY
 def landed_reports(dataset: Dataset, files: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """The files whose whole name is that of the dataset's report for one of the years, each once.
 
-    ``source_year`` is the year in the name, whatever dates the report holds.
+    ``file_name`` gives way to ``source_year``, the year in that name, whatever dates the report holds.
     """
     names = [f"{dataset.file_prefix}{year}.{dataset.file_format}" for year in years]
     year = F.substring("file_name", len(dataset.file_prefix) + 1, 4).try_cast("smallint")
-    matching = files.where(F.col("file_name").isin(names))
-    return matching.select(*REPORT_KEY, year.alias("source_year"), "landed_at").distinct()
+    return files.where(F.col("file_name").isin(names)).withColumn("source_year", year).drop("file_name").distinct()
 
 
 def _expected(grids: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -12,6 +12,7 @@ from meritgrid.functions.arithmetic import KG_PER_TONNE, UNITS_PER_DOLLAR, price
 from meritgrid.functions.labels import span_label
 from meritgrid.functions.timestamps import years_between
 from meritgrid.operators.counterfactual import can_reprice, price_rise
+from meritgrid.operators.joins import broadcast_if_small
 from meritgrid.operators.merit_order import dispatch, gas_headroom
 
 OVERHAUL_KEY = ["grid_id", "unit_name", "start_year", "end_year"]
@@ -27,9 +28,11 @@ def covered_years(years: range) -> Column:
     return years_between(F.col("start_year"), F.col("end_year") - 1, years)
 
 
-def overhaul_years(refurbishments: DataFrame, years: range = ANALYSIS_YEARS) -> DataFrame:
-    """The grids and years with at least one overhaul."""
-    return refurbishments.select("grid_id", F.explode(covered_years(years)).alias("year")).distinct()
+def with_baseline_flag(rows: DataFrame, refurbishments: DataFrame, years: range = ANALYSIS_YEARS) -> DataFrame:
+    """Add ``is_baseline`` to rows that have a ``grid_id`` and a ``year``."""
+    overhauled = refurbishments.select("grid_id", F.explode(covered_years(years)).alias("year")).distinct()
+    flags = overhauled.withColumn("is_baseline", F.lit(False))
+    return rows.join(flags.hint("merge"), ["grid_id", "year"], "left").fillna({"is_baseline": True})
 
 
 def refurbishment_timeline(refurbishments: DataFrame, years: range = ANALYSIS_YEARS) -> DataFrame:
@@ -54,7 +57,7 @@ def refurbishment_months(timeline: DataFrame, refurbishments: DataFrame, years:
         .withColumn("year", F.explode(covered_years(years[:-1])))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     )
-    return timeline.join(shaded, ["grid_id", "year", "month"], "left").select(
+    return timeline.join(shaded.hint("merge"), ["grid_id", "year", "month"], "left").select(
         "grid_id", "year", "month", "unit_name", "start_year", "end_year", "period", "nuclear_mw", "gas_mw"
     )
 
@@ -66,16 +69,12 @@ def refurbishment_impact(
 
     ``hours`` is priced generation with calendar fields. It is reduced to yearly sums before it meets the overhauls.
     """
-    annual = (
-        hours.groupBy("grid_id", "year")
-        .agg(
-            F.count("*").alias("hour_count"),
-            F.sum("nuclear_mw").alias("nuclear_mwh"),
-            F.sum("gas_mw").alias("gas_mwh"),
-            F.count("price").alias("priced_hours"),
-            F.sum(price_units(F.col("price"))).alias("price_units"),
-        )
-        .join(overhaul_years(refurbishments, years).withColumn("overhauled", F.lit(True)), ["grid_id", "year"], "left")
+    annual = hours.groupBy("grid_id", "year").agg(
+        F.count("*").alias("hour_count"),
+        F.sum("nuclear_mw").alias("nuclear_mwh"),
+        F.sum("gas_mw").alias("gas_mwh"),
+        F.count("price").alias("priced_hours"),
+        F.sum(price_units(F.col("price"))).alias("price_units"),
     )
 
     def means(prefix: str, included: Column) -> list[Column]:
@@ -95,9 +94,9 @@ def refurbishment_impact(
     return (
         distinct_overhauls(refurbishments)
         .withColumn("year", F.explode(F.lit(list(years))))
-        .join(annual, ["grid_id", "year"], "left")
+        .join(with_baseline_flag(annual, refurbishments, years), ["grid_id", "year"], "left")
         .groupBy(OVERHAUL_KEY)
-        .agg(*means("", during), *means("baseline_", F.col("overhauled").isNull()))
+        .agg(*means("", during), *means("baseline_", F.col("is_baseline")))
     )
 
 
@@ -116,15 +115,11 @@ def refurbishment_backtest(
         (F.col("price") - F.col("baseline_price")).alias("observed_change"),
     )
     fill = dispatch(F.col("shortfall_mw"), F.col("hydro_headroom_mw"), gas_headroom(assumptions))
-    trials = (
-        observed.select("grid_id", "shortfall_mw")
-        .distinct()
-        .withColumn("year", F.explode(F.lit(list(years))))
-        .join(overhaul_years(impact, years), ["grid_id", "year"], "left_anti")
-    )
+    shortfalls = observed.select("grid_id", "shortfall_mw").distinct().withColumn("year", F.explode(F.lit(list(years))))
+    trials = with_baseline_flag(shortfalls, impact, years).where("is_baseline")
     predicted = (
         hours.where(can_reprice())
-        .join(trials, ["grid_id", "year"])
+        .join(broadcast_if_small(trials), ["grid_id", "year"])
         .groupBy("grid_id", "shortfall_mw")
         .agg(F.avg(price_rise(fill.gas, assumptions.gas_cost)).alias("predicted_change"))
     )

@@ -18,7 +18,8 @@ from meritgrid.schemas import FUEL_COLUMNS, FUELS, REPORT_KEY
 DAY_TAG = "<DailyData"
 FUEL_NAMES = [fuel.upper() for fuel in FUELS]
 
-# Leaves are read as text, so that a missing value can be told from a malformed one.
+# Leaves are read as text, so that a missing value can be told from a malformed one. The last three columns catch other
+# elements beside the day, text beside it, and a line that cannot be parsed.
 LINE_SCHEMA = """
     DailyData ARRAY<STRUCT<
         Day: STRING,
@@ -26,6 +27,7 @@ LINE_SCHEMA = """
             _packedHours: STRING,
             Hour: STRING,
             FuelTotal: ARRAY<STRUCT<Fuel: STRING, EnergyValue: STRUCT<Output: STRING>>>>>>>,
+    xs_any STRING,
     _VALUE STRING,
     _corrupt_record STRING
 """
@@ -91,9 +93,10 @@ def _records_of(element: Column) -> Column:
 def _read_days(lines: DataFrame) -> DataFrame:
     """One row per day line with its ``day``, its ``records`` (null where they lack an hour) and any ``fault``."""
     element = F.get("DailyData", 0)
-    well_formed = F.expr(r"_corrupt_record IS NULL AND array_size(DailyData) = 1 AND nvl(_VALUE, '') NOT RLIKE r'\S'")
+    nothing_else = r"xs_any IS NULL AND nvl(_VALUE, '') NOT RLIKE r'\S'"
+    well_formed = F.expr(f"_corrupt_record IS NULL AND array_size(DailyData) <=> 1 AND {nothing_else}")
     typed = F.struct(
-        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
+        well_formed.alias("well_formed"),
         parse_day(element["Day"]).alias("day"),
         F.flatten(F.transform(element["HourlyData"], _records_of)).alias("records"),
     )

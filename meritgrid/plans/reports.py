@@ -15,9 +15,9 @@ from meritgrid.sources.tables import read_table
 
 def _parsed(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[Dataset, DataFrame, DataFrame]:
     """The dataset, its landed reports and their records: what the parsing and validation operators take."""
-    files, lines = reports_in_tables(spark, data_dir, dataset)
+    files, lines_of = reports_in_tables(spark, data_dir, dataset)
     reports = manifest.landed_reports(dataset, files)
-    return dataset, reports, parsing.parse_lines(dataset, reports, lines)
+    return dataset, reports, parsing.parse_lines(dataset, reports, lines_of(reports))
 
 
 def _verdicts(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -260,8 +260,9 @@ FROM (
 
 def fuel_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per generation report, the fuel entries that parsing uses, overrides or silently ignores."""
-    files, lines = reports_in_tables(spark, data_dir, GENERATION)
-    return parsing.fuel_entry_audit(manifest.landed_reports(GENERATION, files), lines)
+    files, lines_of = reports_in_tables(spark, data_dir, GENERATION)
+    reports = manifest.landed_reports(GENERATION, files)
+    return parsing.fuel_entry_audit(reports, lines_of(reports))
 
 
 def approx_distinct_report_hours(spark: SparkSession, data_dir: str) -> DataFrame:

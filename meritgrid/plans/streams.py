@@ -10,10 +10,11 @@ from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL
 from meritgrid.plans.scenarios import runs_sql
 from meritgrid.schemas import FACT_COUNTERFACTUAL
 from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for
+from meritgrid.sources.reports import reports_in_tables
 from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.counterfactual import counterfactual_stream
-from meritgrid.streaming.ingest import ingest_stream, watch_tables
+from meritgrid.streaming.ingest import ingest_stream
 from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream, read_monthly_totals
 from meritgrid.streaming.prices import (
     PRICE_WARNINGS,
@@ -29,8 +30,8 @@ _LANDING_ORDER = "landed_at, report_id"
 def _streamed_in(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     scratch = Scratch(spark)
     table = writable_copy(spark, data_dir, dataset, scratch.path)
-    copied = table.last_load()
-    ingest_stream(watch_tables(spark, data_dir, dataset), table, scratch.child("checkpoint").path).awaitTermination()
+    copied, landing = table.last_load(), reports_in_tables(spark, data_dir, dataset, follow=True)
+    ingest_stream(landing, table, scratch.child("checkpoint").path).awaitTermination()
     return table.read().where(F.col("load_id") > copied).select(loaded_columns(dataset))
 
 

@@ -42,13 +42,17 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def holds_only(self, *prefixes: str) -> bool:
+        """Whether every entry that readers would see has a name that starts with one of the prefixes."""
+        return all(name.startswith((*prefixes, "_", ".")) for name in self.names())
+
     def size_bytes(self) -> int:
         """The total size of the files below."""
         return self._files.getContentSummary(self._location).getLength()
 
     def read_note(self, name: str) -> Any:
         """A small value saved by ``write_note``; None if there is none or its writing was cut short."""
-        note = self.child(f"_{name}.json")
+        note = self.child(f".{name}.json")
         if not note.exists() or note.size_bytes() == 0:
             return None
         stream = self._files.open(note._location)
@@ -59,7 +63,7 @@ class Folder:
 
     def write_note(self, name: str, value: Any) -> None:
         """Save a small JSON value in a file that Parquet readers of this folder ignore."""
-        stream = self._files.create(self.child(f"_{name}.json")._location, True)
+        stream = self._files.create(self.child(f".{name}.json")._location, True)
         try:
             stream.write(json.dumps(value).encode())
         finally:

@@ -1,82 +1,70 @@
-"""Landed reports, from tables of their lines or straight from a folder of XML and CSV files."""
+"""Landed reports, from tables of their lines or from a folder of XML and CSV files, in batch or as a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from meritgrid.datasets import GENERATION, Dataset
-from meritgrid.operators.xml_reports import DAY_TAG
-from meritgrid.schemas import REPORT_KEY
-from meritgrid.sources.tables import read_table
+from meritgrid.schemas import REPORT_FILES, REPORT_KEY
+from meritgrid.sources.tables import file_stream, literal_path, read_table, stream_table
 
-_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Up to this many files are opened by name. For more, the whole folder is read and filtered.
+MAX_NAMED_FILES = 10_000
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 class Reports(NamedTuple):
-    """A list of landed files (``REPORT_FILES``) and their text (``REPORT_LINES``)."""
+    """Landed ``files``, and a function from some of those rows to their text, which may hold other reports' too."""
 
     files: DataFrame
-    lines: DataFrame
+    lines_of: Callable[[DataFrame], DataFrame]
 
 
 # Where a job finds the reports of each dataset.
 ReportSource = Callable[[Dataset], Reports]
 
 
-def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset) -> Reports:
-    """The reports in a data folder's ``report_files`` table and the dataset's table of lines."""
-    lines, cores = read_table(spark, data_dir, dataset.lines_table), spark.sparkContext.defaultParallelism
-    # Report text compresses so well that a table with plenty to parse can be too small for Spark to split.
-    if lines.rdd.getNumPartitions() * 2 < cores:
-        lines = lines.repartition(cores, "report_id", "line_no")
-    return Reports(read_table(spark, data_dir, "report_files"), lines)
+def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset, follow: bool = False) -> Reports:
+    """The reports in a data folder's ``report_files`` table and the dataset's table of lines.
 
+    To ``follow`` them makes ``files`` a stream. A report's lines must be in their table before it is listed.
+    """
+
+    def lines_of(_: DataFrame) -> DataFrame:
+        lines, cores = read_table(spark, data_dir, dataset.lines_table), spark.sparkContext.defaultParallelism
+        # Report text compresses so well that a table with plenty to parse can be too small for Spark to split.
+        return lines.repartition(cores, "report_id", "line_no") if lines.rdd.getNumPartitions() * 2 < cores else lines
+
+    files = (stream_table if follow else read_table)(spark, data_dir, "report_files")
+    return Reports(files.select(REPORT_FILES.names), lines_of)
 
-def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None) -> Reports:
+
+def reports_in_folder(
+    spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None, follow: bool = False
+) -> Reports:
     """The dataset's report files anywhere below a folder.
 
     A file belongs to the grid named by a ``grid_id=<n>`` folder on its path, or else to ``grid_id``. Its modification
-    time is its landing time, so a file written again counts as a new issue. A file of zero bytes has not landed.
+    time is its landing time, so a file written again counts as a new issue. A file of zero bytes has not landed. To
+    ``follow`` the folder makes ``files`` a stream, which sees a path once: revisions then need a new subfolder.
     """
-    files = list_report_files(spark.read, folder, dataset, grid_id).drop("path")
-    return Reports(files, read_report_lines(spark, [folder], dataset, grid_id))
+    search = {"recursiveFileLookup": "true", "pathGlobFilter": f"{dataset.file_prefix}????.{dataset.file_format}"}
+    reader = file_stream(spark, MAX_NAMED_FILES) if follow else spark.read
+    listing = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**search).load(literal_path(folder))
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
+    key = _report_key(grid_id)
 
+    def lines_of(reports: DataFrame) -> DataFrame:
+        named = [row.path for row in reports.select("path").limit(MAX_NAMED_FILES + 1).collect()]
+        paths = named if 0 < len(named) <= MAX_NAMED_FILES else [folder]
+        # A file holds one year of one grid, some megabytes, so the work is spread over files rather than within them.
+        texts = spark.read.options(**search).text(list(map(literal_path, paths)), wholetext=True)
+        lines = texts.select(*key, F.posexplode(_lines(dataset, F.col("value"))).alias("position", "line_text"))
+        return lines.select(*REPORT_KEY, (F.col("position") + 1).alias("line_no"), "line_text")
 
-def list_report_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, dataset: Dataset, grid_id: int | None = None
-) -> DataFrame:
-    """List report files, with their ``path``, without opening them. Works on a batch or a stream reader."""
-    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).options(**_search(dataset)).load(str(folder))
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
-    return listing.select(*_report_key(grid_id), "_metadata.file_name", in_utc.alias("landed_at"), "path")
-
-
-def read_report_lines(
-    spark: SparkSession, paths: Sequence[str], dataset: Dataset, grid_id: int | None = None
-) -> DataFrame:
-    """The numbered lines of report files. XML is cut at each day, so it may be laid out over any number of lines."""
-    separator = DAY_TAG if dataset == GENERATION else None
-    pieces = spark.read.options(**_search(dataset)).text([str(path) for path in paths], lineSep=separator)
-    lines = _numbered(
-        pieces.select(
-            *_report_key(grid_id),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    if separator is None:
-        return lines
-    # Drop the line breaks between a day's elements, and whatever lies between its end and the next day.
-    day = F.concat(F.lit(DAY_TAG), F.regexp_replace("line_text", r"(?s)(</DailyData>).*|(>)\s*\n\s*(?=<)", "$1$2"))
-    return lines.withColumn("line_text", F.when(F.col("line_no") > 1, day).otherwise(F.col("line_text")))
-
-
-def _search(dataset: Dataset) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{dataset.file_prefix}????.{dataset.file_format}"}
+    return Reports(listing.select(*key, "_metadata.file_name", in_utc.alias("landed_at"), "path"), lines_of)
 
 
 def _report_key(grid_id: int | None) -> list[Column]:
@@ -89,14 +77,8 @@ def _report_key(grid_id: int | None) -> list[Column]:
     ]
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Number a file's lines across its splits. Only the sizes of the splits meet, so a file is never sorted whole."""
-    earlier = Window.partitionBy("report_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    shifts = (
-        pieces.groupBy("report_id", "split")
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
-        .select("report_id", "split", (lines_before - F.col("first") + 1).alias("shift"))
-    )
-    line_no = (F.col("read_order") + F.col("shift")).cast("int")
-    return pieces.join(shifts, ["report_id", "split"]).select(*REPORT_KEY, line_no.alias("line_no"), "line_text")
+def _lines(dataset: Dataset, text: Column) -> Column:
+    """A file's lines. XML may be laid out in any way, so it is unwrapped and then cut before and after each day."""
+    if dataset != GENERATION:
+        return F.split(text, r"\r?\n")
+    return F.split(F.regexp_replace(text, r">[ \t\r]*+\n\s*+<", "><"), "(?=<DailyData)|(?<=</DailyData>)")

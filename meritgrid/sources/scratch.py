@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.sources.folders import Folder, NewFolder
+from meritgrid.sources.tables import PARQUET_OPTIONS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ class Scratch(NewFolder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, with their lineage cut and their true size known to the planner."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

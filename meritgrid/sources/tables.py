@@ -1,11 +1,16 @@
 """Tables in a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from meritgrid.schemas import TABLES
+from meritgrid.sources.folders import Folder
+
+# Neighbouring hours differ little, so delta encoding makes files half the size of dictionary encoding, and faster.
+PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Partition folders, if it has any, follow as further columns."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
@@ -28,10 +38,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a table's files as a stream, with its declared schema."""
     reader = file_stream(spark, files_per_batch).schema(TABLES[name]).option("recursiveFileLookup", True)
     # A file stream insists on a folder unless it is given a pattern, so name the table by one that only it matches.
-    folder = re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(table_path(literal_path(data_dir), f"{{{name}}}"))
+
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> None:
+    """Replace a Parquet table ``whole``, or only the partitions that the rows fall into.
 
-def replace_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a Parquet table whole, even in a session that overwrites partitions dynamically by default."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    A path that holds anything but an earlier version of such a table is refused, so a mistyped one destroys nothing.
+    """
+    if not Folder(rows.sparkSession, path).holds_only("part-", *[f"{column}=" for column in partition_by[:1]]):
+        raise FileExistsError(f"{path} holds something other than the table that was to be replaced")
+    writer = rows.write.options(**PARQUET_OPTIONS, partitionOverwriteMode="static" if whole else "dynamic")
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(str(path))

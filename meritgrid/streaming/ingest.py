@@ -1,63 +1,34 @@
 """Ingest reports as they land. The earliest landed offer of an hour wins, however old the hour is."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meritgrid.assumptions import REPORT_YEARS
-from meritgrid.datasets import Dataset
 from meritgrid.jobs.ingest import load_reports
 from meritgrid.operators.loading import Precedence
 from meritgrid.operators.validation import DEFAULT_RULES, QualityRules
 from meritgrid.sources.raw_table import RawTable
-from meritgrid.sources.reports import Reports, list_report_files, read_report_lines, reports_in_tables
-from meritgrid.sources.tables import file_stream, stream_table
+from meritgrid.sources.reports import Reports
 from meritgrid.streaming.runner import for_each_batch
 
 
-class ReportStream(NamedTuple):
-    """A stream of newly landed files, and the way to the text of a batch of them."""
-
-    files: DataFrame
-    lines_of: Callable[[DataFrame], DataFrame]
-
-
-def watch_tables(
-    spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None
-) -> ReportStream:
-    """Follow a data folder's ``report_files``. A report's lines must be in their table before it is listed."""
-    files = stream_table(spark, data_dir, "report_files", files_per_batch)
-    return ReportStream(files, lambda _: reports_in_tables(spark, data_dir, dataset).lines)
-
-
-def watch_folder(
-    spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None, files_per_batch: int = 10_000
-) -> ReportStream:
-    """Follow a folder of report files. A path is seen once, so a revised report must land in a new subfolder."""
-
-    def lines_of(batch: DataFrame) -> DataFrame:
-        return read_report_lines(spark, [row.path for row in batch.select("path").collect()], dataset, grid_id)
-
-    return ReportStream(list_report_files(file_stream(spark, files_per_batch), folder, dataset, grid_id), lines_of)
-
-
 def ingest_stream(
-    landing: ReportStream,
+    landing: Reports,
     table: RawTable,
     checkpoint: str,
     years: Sequence[int] = REPORT_YEARS,
     rules: QualityRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Validate each batch of new reports and add its unseen hours to the table as one load.
+    """Validate each batch of the reports being followed, and add its unseen hours to the table as one load.
 
     The table's audit knows which reports it has judged, so a batch that comes again, or a report that is listed
     twice, adds nothing.
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        load_reports(table, Reports(batch, landing.lines_of(batch)), years, Precedence.EARLIEST_LANDED, rules)
+        load_reports(table, Reports(batch, landing.lines_of), years, Precedence.EARLIEST_LANDED, rules)
 
     return for_each_batch(landing.files, load, checkpoint, interval)

@@ -12,7 +12,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows up."""
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Toronto",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",

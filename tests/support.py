@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meritgrid.operators.manifest import landed_reports
+from meritgrid.operators.parsing import parse_lines
 from meritgrid.operators.validation import QualityRules
 from meritgrid.schemas import FUELS, TABLES
 from meritgrid.sources.reports import Reports
@@ -111,7 +113,14 @@ class Landing:
         return report_id
 
     def reports(self, spark, dataset):
-        return Reports(*(frame(spark, table, self.tables[table]) for table in ("report_files", dataset.lines_table)))
+        files, lines = (frame(spark, table, self.tables[table]) for table in ("report_files", dataset.lines_table))
+        return Reports(files, lambda _: lines)
+
+    def parsed(self, spark, dataset):
+        """The landed reports and their records."""
+        files, lines_of = self.reports(spark, dataset)
+        reports = landed_reports(dataset, files)
+        return reports, parse_lines(dataset, reports, lines_of(reports))
 
 
 def _in_order(table):

@@ -20,9 +20,7 @@ def outcomes(spark, dataset, lines):
     """For each line: ``MALFORMED``, ``SKIPPED``, or its hours as tuples of a time and the dataset's values."""
     landing = Landing()
     line_of = {landing.add(dataset, [line]): line for line in lines}
-    files, text = landing.reports(spark, dataset)
-    reports = landed_reports(dataset, files)
-    records = parsing.parse_lines(dataset, reports, text)
+    reports, records = landing.parsed(spark, dataset)
     found = {}
     for hour in sorted(parsing.report_hours(dataset, reports, records).collect()):
         values = [hour[name] for name in dataset.value_columns]
@@ -51,6 +49,7 @@ def test_demand_lines(spark):
 def test_price_lines(spark):
     prices = {
         '"1,402.50",9,9': "1402.5",
+        '"1,402.50" ,9': "1402.5",
         " -4.5 ": "-4.5",
         "-3.00005": "-3.0001",
         "0.00004999": "0",
@@ -73,6 +72,7 @@ def test_generation_lines(spark):
         regular.replace("WIND", "WIND & RAIN"),
         regular + "trailing text",
         regular + regular,
+        regular + "<Note/>",
         regular.replace(f"<Day>{DAY}</Day>", ""),
         day_xml("2020-02-30"),
         *[day_xml(DAY, record_xml(hour, [])) for hour in ("", "1B", 2**31)],
@@ -127,9 +127,7 @@ def test_only_whole_names_of_wanted_years_are_reports(spark):
 def test_other_files_give_no_hours_however_long_the_list_of_reports(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     landing = Landing()
-    landing.add(DEMAND, [f"{DAY},1,20,10"])
-    wanted = landing.add(PRICE, [f"{DAY},1,5"])
-    files, lines = landing.reports(spark, PRICE)
-    reports = landed_reports(PRICE, files)
-    parsed = parsing.report_hours(PRICE, reports, parsing.parse_lines(PRICE, reports, lines))
-    assert rows(parsed, "report_id", "price") == [(wanted, 5)]
+    for dataset in (PRICE, DEMAND, PRICE):
+        landing.add(dataset, [f"{DAY},1,20,10"])
+    parsed = parsing.report_hours(PRICE, *landing.parsed(spark, PRICE))
+    assert rows(parsed, "report_id", "price") == [(1, 20), (3, 20)]

@@ -7,42 +7,30 @@ from pyspark.errors import SparkRuntimeException
 
 from meritgrid.datasets import DEMAND, GENERATION
 from meritgrid.jobs.ingest import ingest
+from meritgrid.sources import reports
 from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import reports_in_folder
-from tests.support import (
-    ANY_LENGTH,
-    PREAMBLE,
-    csv_line,
-    day_xml,
-    hours,
-    regular_record_xml,
-    rows,
-    session_settings,
-    write_report,
-)
+from tests.support import ANY_LENGTH, PREAMBLE, csv_line, day_xml, hours, regular_record_xml, rows, write_report
 
 
-@pytest.fixture
-def small_splits(spark):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        yield
-
-
-@pytest.mark.usefixtures("small_splits")
-def test_lines_keep_their_order_across_splits(spark, tmp_path):
+@pytest.mark.parametrize(("max_named_files", "files_opened"), [(2, 2), (1, 3)])
+def test_the_lines_of_the_wanted_files_keep_their_order(spark, tmp_path, monkeypatch, max_named_files, files_opened):
+    monkeypatch.setattr(reports, "MAX_NAMED_FILES", max_named_files)
     lines = [csv_line(at, 20, number) for number, at in enumerate(hours(5000))]
     lines[70] = ""
-    write_report(tmp_path / "grid_id=3" / "first issue", DEMAND, lines, newline="\r\n")
+    write_report(tmp_path / "grid_id=3" / "issue [1]", DEMAND, lines, newline="\r\n")
+    write_report(tmp_path / "grid_id=4", DEMAND, lines)
     write_report(tmp_path, DEMAND, lines[:1])
-    files, text = reports_in_folder(spark, tmp_path, DEMAND, grid_id=8)
-    listed = text.join(files, ["report_id", "grid_id"])
-    assert rows(listed, "grid_id", "line_no", "line_text") == [
-        *[(3, number, line) for number, line in enumerate([*PREAMBLE, *lines], 1)],
-        *[(8, number, line) for number, line in enumerate([*PREAMBLE, lines[0]], 1)],
+    files, lines_of = reports_in_folder(spark, tmp_path, DEMAND, grid_id=8)
+    wanted = files.where("grid_id <> 4")
+    text = lines_of(wanted)
+    assert len(text.inputFiles()) == files_opened
+    assert rows(text.join(wanted, ["report_id", "grid_id"]), "grid_id", "line_no", "line_text") == [
+        *[(3, number, line) for number, line in enumerate([*PREAMBLE, *lines, ""], 1)],
+        *[(8, number, line) for number, line in enumerate([*PREAMBLE, lines[0], ""], 1)],
     ]
 
 
-@pytest.mark.usefixtures("small_splits")
 def test_indented_xml_loads_and_damaged_files_do_not(spark, tmp_path):
     days = [day_xml(date(2020, 1, day), *map(regular_record_xml, range(1, 25))) for day in range(1, 6)]
     indented = [day.replace("><", ">\n    <") for day in days]

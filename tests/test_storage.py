@@ -10,13 +10,13 @@ from meritgrid.jobs.dashboard import publish_dashboard
 from meritgrid.jobs.quarantine import quarantine_lines
 from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL, fact_counterfactual
 from meritgrid.plans.publishing import DASHBOARD_TABLES_SQL
-from meritgrid.schemas import HOUR_KEY, RAW_PRICE
+from meritgrid.schemas import FACT_COUNTERFACTUAL, HOUR_KEY, RAW_PRICE
 from meritgrid.sources import lookups
 from meritgrid.sources.export import read_export, write_export
 from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for, replace_by_key
 from meritgrid.sources.scratch import Scratch, shared_folder
 from meritgrid.sources.tables import read_table
-from tests.support import START, Landing, Stop, assert_matches_sql, frame, price, rows
+from tests.support import START, Landing, Stop, assert_matches_sql, data_folder, frame, price, rows
 
 UPSERT = replace_by_key(HOUR_KEY)
 
@@ -50,11 +50,11 @@ def test_a_merge_that_stops_with_a_partition_half_swapped_loses_nothing(spark, t
     table, write = PartitionedTable(spark, tmp_path, RAW_PRICE), PartitionedTable._write
     table.replace(prices(spark, 1, [1, 2]))
 
-    def stop_while_swapping(self, new_rows, target, overwrite_mode):
-        if overwrite_mode == "dynamic":
-            write(self, new_rows.where("grid_id = 2"), target, overwrite_mode)
+    def stop_while_swapping(self, new_rows, target, whole):
+        if not whole:
+            write(self, new_rows.where("grid_id = 2"), target, whole)
             raise Stop
-        write(self, new_rows, target, overwrite_mode)
+        write(self, new_rows, target, whole)
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
         patched.setattr(PartitionedTable, "_write", stop_while_swapping)
@@ -84,6 +84,13 @@ def test_an_export_replaces_the_last_and_feeds_every_dashboard_table(spark, samp
         assert_matches_sql(tables[name], sql, sample_dir)
 
 
+def test_an_export_does_not_overwrite_a_folder_that_holds_something_else(spark, tmp_path):
+    data_dir = data_folder(tmp_path, raw_price=[price(START, 1)])
+    with pytest.raises(FileExistsError):
+        write_export(spark.createDataFrame([], FACT_COUNTERFACTUAL), data_dir)
+    assert read_table(spark, data_dir, "raw_price").count() == 1
+
+
 def test_quarantining_twice_doubles_nothing(spark, tmp_path):
     landing = Landing()
     # A made-up broken line.

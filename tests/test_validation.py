@@ -1,8 +1,6 @@
 from dataclasses import replace
 
 from meritgrid.datasets import DEMAND, GENERATION, PRICE
-from meritgrid.operators.manifest import landed_reports
-from meritgrid.operators.parsing import parse_lines
 from meritgrid.operators.validation import DEFAULT_RULES, validate
 from tests.support import ANY_LENGTH, START, Landing, csv_line, day_xml, record_xml, regular_record_xml, rows
 
@@ -12,9 +10,7 @@ def judged(spark, dataset, issues, *columns, rules=ANY_LENGTH):
     landing = Landing()
     for year, lines in issues:
         landing.add(dataset, lines, year)
-    files, lines = landing.reports(spark, dataset)
-    reports = landed_reports(dataset, files)
-    verdicts = validate(dataset, reports, parse_lines(dataset, reports, lines), rules)
+    verdicts = validate(dataset, *landing.parsed(spark, dataset), rules)
     return [row[1:] for row in rows(verdicts, "report_id", *columns)]
 
 
