@@ -64,6 +64,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def mean_from_sums(total: str, count: str) -> Column:
+    """Aggregate: the overall mean from columns of partial totals and counts; null if they count nothing."""
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
 def mean_price(price: Column) -> Column:
     """The unrounded mean of a decimal price. Equal means come out as equal doubles, so ties can be trusted."""
     return F.avg(price_units(price)) / UNITS_PER_DOLLAR

@@ -1,7 +1,5 @@
 """The result tables behind the four dashboard pages: impact, grid profile, what-if and fleet."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.assumptions import ANALYSIS_YEARS, DEFAULTS, Assumptions
@@ -23,40 +21,38 @@ def publish_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace the fourteen dashboard tables in ``target_dir`` from one export, and return them as stored.
 
-    A table that follows from another is made from that one, and the rest each scan only their columns of the export.
+    Twelve of them come from four small summaries of the export. Only the exact percentiles need the hours again.
     """
     hours = read_analysis_hours(spark, export_path, years)
     priced = hours.withColumnRenamed("actual_price", "price")
+    summaries = [
+        impact.impact_sums(hours, "year", "month"),
+        mix.fuel_sums(hours, "year", "month", "hour"),
+        profiles.month_hour_profile(priced),
+        scenarios.scenario_basis(hours),
+    ]
+    with Scratch(spark) as scratch:
+        impact_sums, fuel_sums, cells, basis = side_by_side(spark, scratch.keep, summaries)
+        annual = impact.annual_impact(impact_sums, assumptions)
+        tables = {
+            "price_distribution": prices.price_distribution(priced),
+            "seasonal_nuclear_output": fleet.seasonal_nuclear_output(hours),
+            "monthly_impact": impact.monthly_impact(impact_sums, assumptions),
+            "annual_impact": annual,
+            "cumulative_savings": impact.cumulative_savings(annual, deflators),
+            "headline_totals": impact.headline_totals(impact_sums, deflators, assumptions),
+            "month_hour_profile": cells,
+            "share_correlations": profiles.share_correlations(cells),
+            "scenario_kpis": scenarios.scenario_kpis(basis, settings, years, assumptions),
+            "scenario_annual": scenarios.scenario_annual(basis, settings, years, assumptions),
+            "mix_by_hour": mix.mix_by_hour(fuel_sums),
+            "mix_by_month": mix.mix_by_month(fuel_sums),
+            "mix_timeline": mix.mix_timeline(fuel_sums),
+            "capacity_factor": fleet.capacity_factor(fuel_sums, assumptions),
+        }
 
-    def publish(makers: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        def write(name: str) -> DataFrame:
-            rows, path = makers[name](), table_path(target_dir, name)
-            replace_table(rows, path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        return dict(zip(makers, side_by_side(spark, write, makers), strict=True))
+        def publish(name: str) -> DataFrame:
+            replace_table(tables[name], table_path(target_dir, name))
+            return spark.read.schema(tables[name].schema).parquet(table_path(target_dir, name))
 
-    tables = publish(
-        {
-            "monthly_impact": lambda: impact.monthly_impact(hours, assumptions),
-            "annual_impact": lambda: impact.annual_impact(hours, assumptions),
-            "headline_totals": lambda: impact.headline_totals(hours, deflators, assumptions),
-            "month_hour_profile": lambda: profiles.month_hour_profile(priced),
-            "price_distribution": lambda: prices.price_distribution(priced),
-            "mix_by_hour": lambda: mix.mix_by_hour(hours),
-            "mix_by_month": lambda: mix.mix_by_month(hours),
-            "mix_timeline": lambda: mix.mix_timeline(hours),
-            "capacity_factor": lambda: fleet.capacity_factor(hours, assumptions),
-            "seasonal_nuclear_output": lambda: fleet.seasonal_nuclear_output(hours),
-        }
-    )
-    with Scratch(spark) as scratch:
-        basis = scratch.keep(scenarios.scenario_basis(hours))
-        return tables | publish(
-            {
-                "cumulative_savings": lambda: impact.cumulative_savings(tables["annual_impact"], deflators),
-                "share_correlations": lambda: profiles.share_correlations(tables["month_hour_profile"]),
-                "scenario_kpis": lambda: scenarios.scenario_kpis(basis, settings, years, assumptions),
-                "scenario_annual": lambda: scenarios.scenario_annual(basis, settings, years, assumptions),
-            }
-        )
+        return dict(zip(tables, side_by_side(spark, publish, tables), strict=True))

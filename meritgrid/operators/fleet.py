@@ -1,19 +1,23 @@
-"""How the nuclear fleet performs. ``generation`` is hourly generation with calendar fields."""
+"""How the nuclear fleet performs.
+
+``generation`` is hourly generation with calendar fields, and ``sums`` is its ``mix.fuel_sums``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
+from meritgrid.functions.arithmetic import mean_from_sums
 from meritgrid.functions.labels import value_label
 
 
-def capacity_factor(generation: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def capacity_factor(sums: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each year's mean nuclear output as a percentage of nameplate, to one place with exact halves going to even."""
-    produced = (F.sum("nuclear_mw") * 100).cast("decimal(18,0)")
-    possible = (F.count("*") * assumptions.nuclear_nameplate_mw).cast("decimal(14,0)")
+    produced = (F.sum("nuclear_mwh") * 100).cast("decimal(18,0)")
+    possible = (F.sum("hours") * assumptions.nuclear_nameplate_mw).cast("decimal(14,0)")
     factor = F.bround(produced / possible, 1).cast("decimal(10,1)")
-    return generation.groupBy("grid_id", "year").agg(
-        F.avg("nuclear_mw").alias("nuclear_mw"),
+    return sums.groupBy("grid_id", "year").agg(
+        mean_from_sums("nuclear_mwh", "hours").alias("nuclear_mw"),
         factor.alias("capacity_factor_pct"),
         value_label(factor, "%").alias("factor_label"),
         F.lit(assumptions.benchmark_capacity_pct).alias("benchmark_pct"),

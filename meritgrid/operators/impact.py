@@ -1,7 +1,7 @@
 """What nuclear output saved, in dollars and CO2, by month, by year and in total.
 
-``hours`` is always the counterfactual table with calendar fields. Means skip their own nulls, and money and tonnes
-are exact sums of the rounded hourly values.
+``hours`` is the counterfactual table with calendar fields, and ``sums`` is its ``impact_sums``. Means skip their own
+nulls, and money and tonnes are exact sums of the rounded hourly values.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,12 @@ from meritgrid.functions.arithmetic import (
     BILLION,
     KG_PER_TONNE,
     MILLION,
+    UNITS_PER_DOLLAR,
     in_units,
+    mean_from_sums,
     mean_price,
     percentage,
+    price_units,
     ratio,
     sum_or_zero,
 )
@@ -25,45 +28,53 @@ from meritgrid.operators.ranking import with_descending_rank
 from meritgrid.schemas import FUELS
 
 
-def _means() -> list[Column]:
-    return [
-        mean_price(F.col("actual_price")).alias("actual_price"),
-        *[F.avg(column).alias(column) for column in ("gas_fill_mw", "demand_mw", "nuclear_mw")],
-    ]
+def impact_sums(hours: DataFrame, *period: str) -> DataFrame:
+    """Sums per grid and period. They add up to any longer period, so one scan by month can serve every summary."""
+    share = percentage(F.col("nuclear_mw"), F.col("total_mw"))
+    return hours.groupBy("grid_id", *period).agg(
+        F.count("*").alias("hours"),
+        F.count("actual_price").alias("priced_hours"),
+        F.count("demand_mw").alias("demand_hours"),
+        F.count(share).alias("share_hours"),
+        F.sum(price_units(F.col("actual_price"))).alias("price_units"),
+        F.sum(share).alias("share_sum"),
+        *[F.sum(f"{name}_mw").alias(f"{name}_mwh") for name in ("gas_fill", "demand", "nuclear")],
+        *[F.sum(name).alias(name) for name in ("co2_avoided_tonnes", "cost_delta_dollars")],
+    )
 
 
-def _co2_range(assumptions: Assumptions) -> dict[str, Column]:
-    """Aggregates: CO2 at the low and high gas factor, in tonnes per hour and, as ``_total``, in tonnes."""
-    factors = {"co2_low": assumptions.gas_co2_low, "co2_high": assumptions.gas_co2_high}
-    tonnes = {
-        name: net_co2_kg(F.sum("gas_fill_mw"), F.sum("nuclear_mw"), factor, assumptions.nuclear_co2) / KG_PER_TONNE
-        for name, factor in factors.items()
+def _with_co2_range(summary: DataFrame, assumptions: Assumptions) -> DataFrame:
+    """Add the CO2 at the low and high gas factor: from the mean MW in tonnes per hour, and as ``_total`` in tonnes."""
+    gas_fill, nuclear = F.col("gas_fill_mw"), F.col("nuclear_mw")
+    hourly = {
+        name: net_co2_kg(gas_fill, nuclear, factor, assumptions.nuclear_co2) / KG_PER_TONNE
+        for name, factor in (("co2_low", assumptions.gas_co2_low), ("co2_high", assumptions.gas_co2_high))
     }
-    return {
-        **{name: (total / F.count("*")).alias(name) for name, total in tonnes.items()},
-        **{f"{name}_total": total.alias(f"{name}_total") for name, total in tonnes.items()},
-    }
-
-
-def _annual_measures(assumptions: Assumptions) -> list[Column]:
-    return [
-        F.count("*").alias("hours"),
-        *_means(),
-        sum_or_zero("co2_avoided_tonnes").alias("co2_base"),
-        sum_or_zero("cost_delta_dollars").alias("cost_delta"),
-        *_co2_range(assumptions).values(),
-    ]
+    return summary.withColumns(hourly | {f"{name}_total": rate * F.col("hours") for name, rate in hourly.items()})
+
+
+def _summarise(sums: DataFrame, period: list[str], assumptions: Assumptions, *more: Column) -> DataFrame:
+    summary = sums.groupBy("grid_id", *period).agg(
+        F.sum("hours").alias("hours"),
+        (mean_from_sums("price_units", "priced_hours") / UNITS_PER_DOLLAR).alias("actual_price"),
+        mean_from_sums("gas_fill_mwh", "hours").alias("gas_fill_mw"),
+        mean_from_sums("demand_mwh", "demand_hours").alias("demand_mw"),
+        mean_from_sums("nuclear_mwh", "hours").alias("nuclear_mw"),
+        F.sum("co2_avoided_tonnes").cast("decimal(28,2)").alias("co2_base"),
+        sum_or_zero("cost_delta_dollars").cast("decimal(28,2)").alias("cost_delta"),
+        *more,
+    )
+    return _with_co2_range(summary, assumptions)
 
 
-def monthly_impact(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def monthly_impact(sums: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each month's actual price, no-nuclear price band, and cost and CO2 avoided.
 
     The band applies the price model to the month's means, so it differs from a mean of hourly prices.
     """
     price, gas_fill = F.col("actual_price"), F.col("gas_fill_mw")
     costs = {"base": assumptions.gas_cost, "low": assumptions.gas_cost_low, "high": assumptions.gas_cost_high}
-    months = hours.groupBy("grid_id", "year", "month").agg(*_annual_measures(assumptions))
-    return months.select(
+    return _summarise(sums, ["year", "month"], assumptions).select(
         "grid_id",
         "year",
         "month",
@@ -80,12 +91,12 @@ def monthly_impact(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> Dat
     )
 
 
-def annual_impact(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def annual_impact(sums: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each year's cost and CO2 avoided. Incomplete years are not scaled up.
 
     ``co2_low`` and ``co2_high`` are tonnes per hour; their ``_total`` forms compare with ``co2_base``.
     """
-    return hours.groupBy("grid_id", "year").agg(*_annual_measures(assumptions))
+    return _summarise(sums, ["year"], assumptions)
 
 
 def with_real_cost(annual: DataFrame, deflators: DataFrame) -> DataFrame:
@@ -109,12 +120,10 @@ def cumulative_savings(annual: DataFrame, deflators: DataFrame) -> DataFrame:
     )
 
 
-def headline_totals(hours: DataFrame, deflators: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def headline_totals(sums: DataFrame, deflators: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each grid's megatonnes of CO2 avoided, billions saved, and mean hourly nuclear share of generation."""
-    share = percentage(F.col("nuclear_mw"), F.col("total_mw"))
-    annual = hours.groupBy("grid_id", "year").agg(
-        *_annual_measures(assumptions), F.sum(share).alias("share_sum"), F.count(share).alias("share_hours")
-    )
+    shares = [F.sum(name).alias(name) for name in ("share_sum", "share_hours")]
+    annual = _summarise(sums, ["year"], assumptions, *shares)
     co2_columns = ("co2_base", "co2_low", "co2_high", "co2_low_total", "co2_high_total")
     return (
         with_real_cost(annual, deflators)
@@ -123,7 +132,7 @@ def headline_totals(hours: DataFrame, deflators: DataFrame, assumptions: Assumpt
             *[in_units(F.sum(column), MILLION).alias(f"{column}_mt") for column in co2_columns],
             in_units(F.sum("cost_delta"), BILLION).alias("savings_nominal_bn"),
             in_units(sum_or_zero("cost_real"), BILLION).alias("savings_real_bn"),
-            ratio(F.sum("share_sum"), F.sum("share_hours")).alias("nuclear_share_pct"),
+            mean_from_sums("share_sum", "share_hours").alias("nuclear_share_pct"),
         )
     )
 
@@ -135,7 +144,10 @@ def co2_error_bars(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> Dat
     ``_total`` bars are in like units and are the ones to quote.
     """
     annual = hours.groupBy("grid_id", "year").agg(
-        F.sum("co2_avoided_tonnes").cast("double").alias("co2_base"), *_co2_range(assumptions).values()
+        F.count("*").alias("hours"),
+        F.avg("gas_fill_mw").alias("gas_fill_mw"),
+        F.avg("nuclear_mw").alias("nuclear_mw"),
+        F.sum("co2_avoided_tonnes").cast("double").alias("co2_base"),
     )
     base = F.col("co2_base")
     bars = {
@@ -145,7 +157,8 @@ def co2_error_bars(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> Dat
         "error_plus_total": F.col("co2_high_total") - base,
         "error_minus_total": base - F.col("co2_low_total"),
     }
-    return annual.select("grid_id", "year", *[in_units(bar, MILLION).alias(name) for name, bar in bars.items()])
+    megatonnes = [in_units(bar, MILLION).alias(name) for name, bar in bars.items()]
+    return _with_co2_range(annual, assumptions).select("grid_id", "year", *megatonnes)
 
 
 def key_findings(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:

@@ -1,38 +1,51 @@
-"""The mean output of each fuel over time. ``generation`` is hourly generation with calendar fields."""
+"""The mean output of each fuel over time.
+
+``generation`` is hourly generation with calendar fields, and ``sums`` is its ``fuel_sums``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritgrid.functions.arithmetic import mean_from_sums
 from meritgrid.functions.labels import month_label
 from meritgrid.functions.layers import stacked_layers
 from meritgrid.functions.timestamps import fractional_year
-from meritgrid.schemas import FUEL_COLUMNS
+from meritgrid.schemas import FUELS
 
 # Stacking orders, bottom first: the daily and seasonal charts rest on baseload, the timeline is topped by nuclear.
 PROFILE_STACK = ("nuclear", "hydro", "wind", "solar", "biofuel", "gas")
 TIMELINE_STACK = ("biofuel", "solar", "wind", "gas", "hydro", "nuclear")
 
 
+def _energy() -> list[Column]:
+    return [F.count("*").alias("hours"), *[F.sum(f"{fuel}_mw").alias(f"{fuel}_mwh") for fuel in FUELS]]
+
+
+def fuel_sums(generation: DataFrame, *period: str) -> DataFrame:
+    """Hours and each fuel's MWh per grid and period. One scan by year, month and hour can serve every mix."""
+    return generation.groupBy("grid_id", *period).agg(*_energy())
+
+
 def _fuel_means() -> list[Column]:
-    return [F.avg(column).alias(column) for column in FUEL_COLUMNS]
+    return [mean_from_sums(f"{fuel}_mwh", "hours").alias(f"{fuel}_mw") for fuel in FUELS]
 
 
-def mix_by_hour(generation: DataFrame) -> DataFrame:
+def mix_by_hour(sums: DataFrame) -> DataFrame:
     """Mean MW of each fuel by hour of the day."""
-    return generation.groupBy("grid_id", "hour").agg(*_fuel_means())
+    return sums.groupBy("grid_id", "hour").agg(*_fuel_means())
 
 
-def mix_by_month(generation: DataFrame) -> DataFrame:
+def mix_by_month(sums: DataFrame) -> DataFrame:
     """Mean MW of each fuel by calendar month, pooling all years."""
-    return generation.groupBy("grid_id", "month").agg(month_label(F.col("month")).alias("month_label"), *_fuel_means())
+    return sums.groupBy("grid_id", "month").agg(month_label(F.col("month")).alias("month_label"), *_fuel_means())
 
 
-def mix_timeline(generation: DataFrame) -> DataFrame:
+def mix_timeline(sums: DataFrame) -> DataFrame:
     """Mean MW of each fuel month by month, with ``period`` placing the month on an axis of years."""
     period = fractional_year(F.col("year"), F.col("month")).alias("period")
-    return generation.groupBy("grid_id", "year", "month").agg(period, *_fuel_means())
+    return sums.groupBy("grid_id", "year", "month").agg(period, *_fuel_means())
 
 
 def stacked_mix_layers(generation: DataFrame) -> DataFrame:
@@ -42,12 +55,13 @@ def stacked_mix_layers(generation: DataFrame) -> DataFrame:
     """
 
     def layers(fuels: Sequence[str]) -> Column:
-        return stacked_layers({fuel.capitalize(): F.col(f"{fuel}_mw") for fuel in fuels}, "fuel_label")
+        means = {fuel.capitalize(): F.try_divide(f"{fuel}_mwh", "hours") for fuel in fuels}
+        return stacked_layers(means, "fuel_label")
 
     charts = [["grid_id", "hour"], ["grid_id", "month"], ["grid_id", "year", "month"]]
-    means = generation.groupingSets(charts, "grid_id", "year", "month", "hour").agg(*_fuel_means())
+    sums = generation.groupingSets(charts, "grid_id", "year", "month", "hour").agg(*_energy())
     year, month, hour = F.col("year"), F.col("month"), F.col("hour")
-    return means.select(
+    return sums.select(
         "grid_id",
         F.when(year.isNotNull(), "timeline").when(month.isNotNull(), "month").otherwise("hour").alias("chart"),
         F.coalesce(year * 100 + month, month, hour).alias("bucket"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritgrid.operators import fleet, refurbishments
+from meritgrid.operators import fleet, mix, refurbishments
 from meritgrid.plans.inputs import generation_hours, modelled_hours, priced_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL, OBSERVED_HOURS_SQL
 from meritgrid.plans.profiles import MIX_TIMELINE_SQL, mix_timeline
@@ -19,7 +19,7 @@ FROM ({OBSERVED_HOURS_SQL}) hours GROUP BY grid_id, year
 
 def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly nuclear capacity factor against nameplate capacity and the industry benchmark."""
-    return fleet.capacity_factor(generation_hours(spark, data_dir))
+    return fleet.capacity_factor(mix.fuel_sums(generation_hours(spark, data_dir), "year"))
 
 
 SEASONAL_NUCLEAR_OUTPUT_SQL = f"""

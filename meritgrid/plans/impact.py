@@ -38,7 +38,7 @@ FROM ({_summary_sql("year, month")})
 
 def monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's actual price against the no-nuclear price band, with the cost and CO2 avoided."""
-    return impact.monthly_impact(modelled_hours(spark, data_dir))
+    return impact.monthly_impact(impact.impact_sums(modelled_hours(spark, data_dir), "year", "month"))
 
 
 ANNUAL_IMPACT_SQL = f"""
@@ -48,7 +48,7 @@ SELECT *, co2_low * hours AS co2_low_total, co2_high * hours AS co2_high_total F
 
 def annual_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much consumer cost and CO2 nuclear output avoided in each year."""
-    return impact.annual_impact(modelled_hours(spark, data_dir))
+    return impact.annual_impact(impact.impact_sums(modelled_hours(spark, data_dir), "year"))
 
 
 CUMULATIVE_SAVINGS_SQL = f"""
@@ -81,7 +81,8 @@ SELECT * FROM (
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's CO2 avoided with its range, consumer savings, and nuclear share of generation."""
-    return impact.headline_totals(modelled_hours(spark, data_dir), read_table(spark, data_dir, "cpi_deflators"))
+    sums = impact.impact_sums(modelled_hours(spark, data_dir), "year")
+    return impact.headline_totals(sums, read_table(spark, data_dir, "cpi_deflators"))
 
 
 CO2_ERROR_BARS_SQL = f"""

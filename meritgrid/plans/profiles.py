@@ -96,7 +96,7 @@ MIX_BY_HOUR_SQL = f"SELECT grid_id, hour, {_FUEL_MEANS_SQL} FROM ({OBSERVED_HOUR
 
 def mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean output of each fuel by hour of the day."""
-    return mix.mix_by_hour(generation_hours(spark, data_dir))
+    return mix.mix_by_hour(mix.fuel_sums(generation_hours(spark, data_dir), "hour"))
 
 
 MIX_BY_MONTH_SQL = f"""
@@ -107,7 +107,7 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 
 def mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean output of each fuel by month of the year."""
-    return mix.mix_by_month(generation_hours(spark, data_dir))
+    return mix.mix_by_month(mix.fuel_sums(generation_hours(spark, data_dir), "month"))
 
 
 MIX_TIMELINE_SQL = f"""
@@ -118,7 +118,7 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 
 def mix_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean output of each fuel, month by month."""
-    return mix.mix_timeline(generation_hours(spark, data_dir))
+    return mix.mix_timeline(mix.fuel_sums(generation_hours(spark, data_dir), "year", "month"))
 
 
 STACKED_MIX_LAYERS_SQL = f"""

@@ -41,8 +41,8 @@ def _day_sql(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({text} AS DATE) END"
 
 
-def _elements_sql(xml: str, tag: str) -> str:
-    return f"regexp_extract_all({xml}, '<{tag}>(.*?)</{tag}>', 1)"
+def _text_sql(tag: str) -> str:
+    return f"string_split(string_split(xml, '<{tag}>')[2], '</{tag}>')[1]"
 
 
 def _issues_sql(dataset: Dataset) -> str:
@@ -81,20 +81,20 @@ _DAY_PATTERN = (
 _GENERATION_PARTS_SQL = f"""
 WITH days AS MATERIALIZED (
     SELECT *, regexp_replace(line_text, '<([A-Za-z]+)/>', '<\\1></\\1>', 'g') AS xml,
-           {_elements_sql("xml", "Day")}[1] AS day_text
+           {_text_sql("Day")} AS day_text
     FROM xml_lines JOIN ({reports_sql(GENERATION)}) USING (report_id, grid_id) WHERE contains(line_text, '<DailyData')
 ), records AS MATERIALIZED (
-    SELECT *, {_elements_sql("xml", "Hour")}[1] AS hour_text
+    SELECT *, {_text_sql("Hour")} AS hour_text
     FROM (
         SELECT report_id, line_no, generate_subscripts(parts, 1)::INT AS record_no, unnest(parts) AS xml
-        FROM (SELECT report_id, line_no, {_elements_sql("xml", "HourlyData")} AS parts FROM days)
+        FROM (SELECT report_id, line_no, string_split(xml, '<HourlyData>')[2:] AS parts FROM days)
     )
 ), entries AS MATERIALIZED (
-    SELECT * EXCLUDE (xml), {_elements_sql("xml", "Fuel")}[1] AS fuel, {_elements_sql("xml", "Output")}[1] AS output,
+    SELECT * EXCLUDE (xml), {_text_sql("Fuel")} AS fuel, {_text_sql("Output")} AS output,
            coalesce(fuel IN {FUEL_NAMES} AND output IS NOT NULL, false) AS counts
     FROM (
         SELECT report_id, line_no, record_no, generate_subscripts(parts, 1) AS entry_no, unnest(parts) AS xml
-        FROM (SELECT *, {_elements_sql("xml", "FuelTotal")} AS parts FROM records WHERE hour_text IS NOT NULL)
+        FROM (SELECT *, string_split(xml, '<FuelTotal>')[2:] AS parts FROM records WHERE hour_text IS NOT NULL)
     )
 ), malformed AS MATERIALIZED (
     SELECT report_id, line_no FROM days WHERE NOT regexp_full_match(xml, '{_DAY_PATTERN}')

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from meritgrid.datasets import PRICE
-from meritgrid.operators import coverage, episodes, fleet, hydro, joins, staging
+from meritgrid.operators import coverage, episodes, fleet, hydro, joins, mix, staging
 from meritgrid.operators.ranking import with_descending_rank
 from meritgrid.plans.index import named_queries
 from tests.support import HOUR, START, assert_matches_sql, frame, generation, hours, price, rows
@@ -52,7 +52,7 @@ def generating(spark, fuel, outputs):
 
 def test_capacity_factors_round_exact_halves_to_even(spark):
     outputs = {1: [11_468] * 3 + [11_469], 2: [11_482] * 3 + [11_481], 3: [11_454], 4: [-1]}
-    factors = fleet.capacity_factor(staging.for_analysis(generating(spark, "nuclear", outputs)))
+    factors = fleet.capacity_factor(mix.fuel_sums(staging.for_analysis(generating(spark, "nuclear", outputs)), "year"))
     assert rows(factors, "grid_id", "factor_label", "meets_benchmark") == [
         (1, "85.0%", True),
         (2, "85.0%", True),
