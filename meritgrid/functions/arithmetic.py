@@ -26,11 +26,11 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
 def rounded_decimal(numerator: str, denominator: str | int, places: int, offset: str | int = 0) -> Column:
     """``offset + numerator / denominator`` as a decimal, rounded once with exact halves away from zero.
 
-    The arguments are SQL for whole numbers, and their result counts units of the last of the decimal ``places``.
+    The arguments are SQL for whole numbers, and their result counts units of the last of the decimal ``places``. Below
+    a numerator of 2^50, far beyond any hour's cost, a quotient of doubles is a half only if the true quotient is.
     """
-    whole = f"({offset} + ({numerator}) DIV ({denominator}))"
-    fraction = f"(({numerator}) % ({denominator}) / ({denominator}))"
-    units = f"{whole} + IF({whole} + {fraction} >= 0, FLOOR({fraction} + 0.5D), CEIL({fraction} - 0.5D))"
+    quotient = f"({numerator}) / ({denominator})"
+    units = f"{offset} + IF({offset} + {quotient} >= 0, FLOOR({quotient} + 0.5D), CEIL({quotient} - 0.5D))"
     return F.expr(f"CAST(CAST({units} AS DECIMAL(18,0)) * 1E-{places}BD AS DECIMAL(18,{places}))")
 
 

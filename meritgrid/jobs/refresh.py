@@ -27,9 +27,12 @@ def refresh_all(
     Every stage either adds only what is missing or replaces its output whole, so after a stop, simply run it again.
     """
     spark, data_dir = marts.spark, marts.data_dir
-    side_by_side(spark, lambda dataset: ingest(source(dataset), RawTable(spark, data_dir, dataset), years), DATASETS)
-    for name, rows in lookups.items():
-        publish_lookup(rows, data_dir, name)
+
+    def load_lookup(name: str) -> None:
+        publish_lookup(lookups[name], data_dir, name)
         marts.namespace.publish_view(name, data_dir, name)
+
+    side_by_side(spark, lambda dataset: ingest(source(dataset), RawTable(spark, data_dir, dataset), years), DATASETS)
+    side_by_side(spark, load_lookup, lookups)
     marts.build()
     return write_export(marts.read(COUNTERFACTUAL), export_path)

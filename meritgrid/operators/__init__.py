@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and write nothing."""
+"""Transformations from DataFrames to DataFrames. They know no paths and write nothing.
+
+They are lazy, except that a few count a small table first to decide whether it may be broadcast.
+"""

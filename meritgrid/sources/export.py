@@ -3,12 +3,12 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meritgrid.assumptions import ANALYSIS_YEARS
-from meritgrid.functions.timestamps import month_of, year_of
+from meritgrid.functions.timestamps import date_parts, year_of
 from meritgrid.schemas import FACT_COUNTERFACTUAL, HOUR_KEY, INT, schema_of
 from meritgrid.sources.folders import Folder
 from meritgrid.sources.tables import replace_table
@@ -27,11 +27,9 @@ class ExportSize(NamedTuple):
 
 def write_export(fact: DataFrame, path: str) -> ExportSize:
     """Write the counterfactual table in folders by year, replacing any earlier export, finished or not."""
-    written = Observation()
-    by_year = fact.select(*FACT_COUNTERFACTUAL.names, year_of("datetime").alias("year"))
-    counted = by_year.observe(written, F.count("*").alias("rows"))
-    replace_table(counted.sortWithinPartitions("year", *HOUR_KEY), path, partition_by=("year",))
-    size = ExportSize(written.get["rows"], Folder(fact.sparkSession, path).size_bytes())
+    spark, by_year = fact.sparkSession, fact.select(*FACT_COUNTERFACTUAL.names, year_of("datetime").alias("year"))
+    replace_table(by_year.sortWithinPartitions("year", *HOUR_KEY), path, partition_by=["year"])
+    size = ExportSize(read_export(spark, path).count(), Folder(spark, path).size_bytes())
     logger.info("Exported %d rows (%d bytes) to %s", *size, path)
     return size
 
@@ -44,4 +42,4 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_analysis_hours(spark: SparkSession, path: str, years: range = ANALYSIS_YEARS) -> DataFrame:
     """The export's rows for the given years with calendar fields. Other years' folders are not read."""
     hours = read_export(spark, path).where(F.col("year").between(years.start, years.stop - 1))
-    return hours.withColumns({"month": month_of("datetime"), "hour": F.hour("datetime")})
+    return hours.withColumns({name: part for name, part in date_parts("datetime").items() if name != "year"})

@@ -28,9 +28,9 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob pattern, matches any file."""
-        return bool(self._files.globStatus(self._location))
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        return [match.getPath().toString() for match in self._files.globStatus(self.child(pattern)._location) or []]
 
     def create(self) -> Self:
         """Make the folder and its parents, unless they exist."""

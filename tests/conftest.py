@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from meritgrid.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_folder
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,13 @@ def sample_dir():
 def larger_sample_dir():
     """Sample tables with enough hours to judge estimates and fitted models by."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))

@@ -6,7 +6,18 @@ import pytest
 
 from meritgrid.cli import build_parser, main
 from meritgrid.datasets import DEMAND, GENERATION, PRICE
-from tests.support import csv_line, day_xml, hours, regular_record_xml, rows, write_report
+from tests.support import (
+    START,
+    csv_line,
+    data_folder,
+    day_xml,
+    generation,
+    hours,
+    price,
+    regular_record_xml,
+    rows,
+    write_report,
+)
 
 
 def run(command, **paths):
@@ -34,6 +45,13 @@ def test_one_grid_from_report_files_to_results(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(paths["out"])), "year", "cost_delta") == [(2020, len(year) * 10_000 * 80)]
 
 
+@pytest.mark.parametrize("result", ["counterfactual", "monthly-impact", "price-warnings", "surplus-episodes"])
+def test_each_stream_writes_its_table(spark, tmp_path, result):
+    data = data_folder(tmp_path / "data", raw_generation=[generation(START)], raw_price=[price(START, -500)])
+    run(f"stream {result} --data {{data}} --to {{root}}/out --checkpoint {{root}}/progress", data=data, root=tmp_path)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
 @pytest.mark.parametrize("command", ["query no_such_query --data d", "ingest price --data d --years 2020-2015"])
 def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit):

@@ -1,5 +1,7 @@
 """Sketch-based results against the exact values that they stand for."""
 
+import pytest
+
 from meritgrid.operators.prices import QUANTILES
 from meritgrid.plans import marts, profiles, reports, scenarios
 from tests.support import rows, run_sql
@@ -7,6 +9,11 @@ from tests.support import rows, run_sql
 RANK_ERROR = 0.002
 
 
+@pytest.fixture(params=["larger_sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def assert_near_rank(estimate, fraction, values):
     assert min(values) <= estimate <= max(values)
     assert sum(value < estimate for value in values) <= (fraction + RANK_ERROR) * len(values) + 1
@@ -18,9 +25,9 @@ def grouped(sql, data_dir):
     return {tuple(key): last for *key, last in map(dict.values, run_sql(sql, data_dir).to_pylist())}
 
 
-def test_pooled_price_percentiles(spark, larger_sample_dir):
+def test_pooled_price_percentiles(spark, data_dir):
     sql = f"SELECT hour, list(price::DOUBLE) FROM ({marts.OBSERVED_HOURS_SQL}) WHERE price IS NOT NULL GROUP BY ALL"
-    prices, estimates = grouped(sql, larger_sample_dir), profiles.approx_price_distribution(spark, larger_sample_dir)
+    prices, estimates = grouped(sql, data_dir), profiles.approx_price_distribution(spark, data_dir)
     for hour in estimates.collect():
         values = prices.pop((hour.hour,))
         assert (hour.n, float(hour.min_price), float(hour.max_price)) == (len(values), min(values), max(values))
@@ -29,24 +36,24 @@ def test_pooled_price_percentiles(spark, larger_sample_dir):
     assert not prices
 
 
-def test_hydro_ceilings(spark, larger_sample_dir):
-    sql = "SELECT grid_id, month(datetime), list(hydro_mw) FROM raw_generation WHERE year(datetime) < 2026 GROUP BY ALL"
-    outputs = grouped(sql, larger_sample_dir)
-    for grid, month, count, ceiling in rows(scenarios.approx_hydro_ceilings(spark, larger_sample_dir)):
+def test_hydro_ceilings(spark, data_dir):
+    history = "raw_generation WHERE year(datetime) BETWEEN 2015 AND 2025"
+    outputs = grouped(f"SELECT grid_id, month(datetime), list(hydro_mw) FROM {history} GROUP BY ALL", data_dir)
+    for grid, month, count, ceiling in rows(scenarios.approx_hydro_ceilings(spark, data_dir)):
         values = outputs.pop((grid, month))
         assert count == len(values)
         assert_near_rank(ceiling, 0.95, values)
     assert not outputs
 
 
-def test_distinct_report_hours(spark, larger_sample_dir):
+def test_distinct_report_hours(spark, data_dir):
     parsed = {"demand": reports.PARSE_DEMAND_REPORTS_SQL, "price": reports.PARSE_PRICE_REPORTS_SQL}
     sql = " UNION ALL ".join(
         f"SELECT grid_id, '{dataset}', [count(*), count(DISTINCT datetime)] FROM ({hours}) GROUP BY ALL"
         for dataset, hours in parsed.items()
     )
-    exact = grouped(sql, larger_sample_dir)
-    for grid, dataset, count, estimate in rows(reports.approx_distinct_report_hours(spark, larger_sample_dir)):
+    exact = grouped(sql, data_dir)
+    for grid, dataset, count, estimate in rows(reports.approx_distinct_report_hours(spark, data_dir)):
         row_count, distinct = exact.pop((grid, dataset))
         assert count == row_count and 1 <= estimate <= count
         assert abs(estimate - distinct) <= 0.03 * distinct

@@ -54,9 +54,11 @@ def test_calibration_ignores_spikes_and_skips_grids_that_cannot_be_fitted(spark,
     assert fit == pytest.approx((1, 100, 10, 110, 97.5), abs=1e-4)
 
 
-def test_regression_equals_least_squares_on_the_hours(spark, larger_sample_dir):
-    usable = observed(larger_sample_dir, "price IS NOT NULL AND total_mw > 0 AND demand_mw > 0")
-    fits = {fit[0]: fit[1:] for fit in rows(models.price_share_regression(spark, larger_sample_dir))}
+@pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir"])
+def test_regression_equals_least_squares_on_the_hours(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    usable = observed(data_dir, "price IS NOT NULL AND total_mw > 0 AND demand_mw > 0")
+    fits = {fit[0]: fit[1:] for fit in rows(models.price_share_regression(spark, data_dir))}
     grids = {grid: of_grid for grid, of_grid in usable.groupby("grid_id") if len(of_grid) >= 100}
     assert grids and set(fits) == set(grids)
     for grid, of_grid in grids.items():

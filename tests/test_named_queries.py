@@ -8,16 +8,14 @@ import pytest
 
 from meritgrid.plans.index import named_queries
 from meritgrid.plans.reports import MALFORMED_LINES_SQL
-from tests.awkward import awkward_folder
-from tests.support import assert_same_table, data_folder, run_sql
+from tests.support import assert_same_table, run_sql
 
 QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory):
-    make = {"sample": lambda _: sample_dir, "awkward": awkward_folder, "empty": data_folder}[request.param]
-    return make(tmp_path_factory.mktemp(request.param))
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 def check(spark, data_dir, name):
