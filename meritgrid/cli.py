@@ -49,6 +49,12 @@ def _marts(spark: SparkSession, args: Arguments) -> Marts:
     return Marts(args.data, Namespace(spark, args.namespace, f"{args.data}/{args.namespace}"))
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Start the raw tables from the hours stored in another data folder."""
+    for dataset in DATASETS:
+        RawTable(spark, args.data, dataset).start_from(read_table(spark, args.history, dataset.raw_table))
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate landed reports and load their new hours."""
     dataset = _DATASETS[args.dataset]
@@ -187,6 +193,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    command(_adopt).add_argument("--history", required=True, help="the data folder to copy from")
     command(_ingest, dataset, landing, database)
     command(_quarantine, landing, target)
     lookup = command(_load_lookup)

@@ -44,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> None:
     """Replace a Parquet table ``whole``, or only the partitions that the rows fall into.
 
-    A path that holds anything but an earlier version of such a table is refused, so a mistyped one destroys nothing.
+    A path that is not laid out like such a table, a data folder for instance, is refused rather than overwritten.
     """
     if not Folder(rows.sparkSession, path).holds_only("part-", *[f"{column}=" for column in partition_by[:1]]):
         raise FileExistsError(f"{path} holds something other than the table that was to be replaced")

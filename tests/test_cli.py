@@ -52,6 +52,13 @@ def test_each_stream_writes_its_table(spark, tmp_path, result):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
+def test_adopting_twice_copies_the_history_once(spark, tmp_path):
+    history = data_folder(tmp_path / "old", raw_price=[price(START, 7)])
+    for _ in range(2):
+        run("adopt --data {data} --history {history}", data=tmp_path, history=history)
+    assert rows(spark.read.parquet(str(tmp_path / "raw_price.parquet")), "price", "load_id") == [(7, 1)]
+
+
 @pytest.mark.parametrize("command", ["query no_such_query --data d", "ingest price --data d --years 2020-2015"])
 def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit):

@@ -13,10 +13,11 @@ from meritgrid.plans.publishing import DASHBOARD_TABLES_SQL
 from meritgrid.schemas import FACT_COUNTERFACTUAL, HOUR_KEY, RAW_PRICE
 from meritgrid.sources import lookups
 from meritgrid.sources.export import read_export, write_export
+from meritgrid.sources.folders import Folder
 from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for, replace_by_key
 from meritgrid.sources.scratch import Scratch, shared_folder
 from meritgrid.sources.tables import read_table
-from tests.support import START, Landing, Stop, assert_matches_sql, data_folder, frame, price, rows
+from tests.support import START, Landing, Stop, assert_matches_sql, data_folder, frame, price, rows, stop
 
 UPSERT = replace_by_key(HOUR_KEY)
 
@@ -63,6 +64,14 @@ def test_a_merge_that_stops_with_a_partition_half_swapped_loses_nothing(spark, t
     assert rows(table.read(), "grid_id", "price") == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_nothing_is_merged_into_a_table_whose_layout_was_never_saved(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Folder, "write_note", stop)
+        PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=36).replace(prices(spark, 1, [1, 2]))
+    with pytest.raises(RuntimeError, match="cut short"):
+        PartitionedTable(spark, tmp_path, RAW_PRICE).merge(prices(spark, 2, [2]), UPSERT)
+
+
 def test_buckets_grow_with_the_data_up_to_a_limit():
     assert [buckets_for(hours) for hours in (0, 10**6, 10**9, 10**13)] == [1, 1, 20, 4096]
 
