@@ -61,6 +61,14 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(shuffle_partitions(rows))))
 
 
+def _join_salted(salted: DataFrame, copies: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    # A session may let a join reuse a partitioning by the keys alone, which would undo the salt. Passing them through a
+    # generator makes Spark forget that it has one.
+    both = [*keys, "salt"]
+    renewed = copies.select(F.inline(F.array(F.struct(*both))), *[name for name in copies.columns if name not in both])
+    return salted.join(renewed.hint("merge"), both, how).drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], having: str = "true", **totals: Column
 ) -> DataFrame:
@@ -72,7 +80,7 @@ def with_group_totals(
     salted = _salted(rows, spread_by)
     named = [total.alias(name) for name, total in totals.items()]
     groups = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"), *named).where(having)
-    return salted.join(groups.withColumn("salt", F.explode("salt")).hint("merge"), [*keys, "salt"]).drop("salt")
+    return _join_salted(salted, groups.withColumn("salt", F.explode("salt")), keys)
 
 
 def look_up(
@@ -81,4 +89,4 @@ def look_up(
     """Join rows to a lookup of any size with one row per key. The rows of a hot key are salted by ``spread_by``."""
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return _join_salted(salted, copies, keys, how)
