@@ -26,7 +26,7 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 @dataclass(frozen=True)
 class GraphShape:
-    """About ``shard_size`` vectors to a graph, with ``degree`` edges each, chosen in ``rounds`` of searches of ``beam``.
+    """About ``shard_size`` vectors to a graph, with ``degree`` edges each, from ``rounds`` of searches of ``beam``.
 
     An edge is pruned if a kept neighbour is ``relaxation`` times nearer to its end than its start is.
     """
@@ -117,7 +117,7 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
         both_ways = np.hstack([edges, _incoming(edges[:, :-1])])
         for nodes in batches:
             edges[nodes, :-1] = robust_prune(points, nodes, both_ways[nodes], shape)
-    return edges
+    return np.hstack([np.where(edges[:, :-1] == ring, -1, edges[:, :-1]), ring])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -185,7 +185,7 @@ def _dealt(vectors: DataFrame, parts: DataFrame, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, groups: int | None, *keys: str) -> DataFrame:
-    """Give most groups a task of their own. They are small for the work they take, so Spark would pack them together."""
+    """Give most groups a task of their own. They are small for their work, so Spark would pack them together."""
     return rows.repartition(4 * (groups or 1), *keys)
 
 
