@@ -8,8 +8,8 @@ Unrelated texts all lie at a distance of almost 1, where the triangle inequality
 drawn from the whole corpus, everything would be a guest everywhere. So the first level has a pivot in every inhabited
 part of the space, and uses the exact bounds of ``shingles`` to measure a document against the pivots near it only.
 
-Inside a region, a set is carried as its ``delta``, the shingles by which it differs from the first-level pivot. Two sets
-differ by exactly what their deltas differ by, and the deltas of near copies are short.
+Inside a region, a set is carried as its ``delta``, the shingles by which it differs from the first-level pivot. Two
+sets differ by exactly what their deltas differ by, and the deltas of near copies are short.
 """
 
 from collections.abc import Iterator

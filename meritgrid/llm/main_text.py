@@ -65,7 +65,7 @@ def _content_slots(term: Term, in_article: bool = False, in_heading: bool = Fals
 
 
 def _slot_weights(wrapper: Term) -> dict[Term, float]:
-    """The usual length of each content slot that is not template text. Only differing articles can expose a template."""
+    """The usual length of each content slot that is not template text. Only differing articles expose a template."""
     slots = dict(_content_slots(wrapper))
     weights = {slot: slot.characters / (slot.pages + 1) for slot in slots}
     if not slots or (body := max(weights, key=weights.get)).constant is not None:

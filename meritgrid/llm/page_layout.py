@@ -1,4 +1,4 @@
-"""One HTML page as the token stream that wrappers align: its block elements, properly nested, and its blocks of text."""
+"""One HTML page as the token stream that wrappers align: its block elements, properly nested, and their texts."""
 
 import html
 import re

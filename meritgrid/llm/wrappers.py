@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over the tags and texts of pages, inferred by aligning them.
 
-The method is that of Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). One page is already a wrapper. Aligning it with
-another generalises it: where the texts differ, the place becomes a variable slot; where the tags differ, the extra part
-becomes a repeated group if it copies what precedes it, and otherwise an optional one.
+The method is that of Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). One page is already a wrapper. Aligning it
+with another generalises it: where the texts differ, the place becomes a variable slot; where the tags differ, the extra
+part becomes a repeated group if it copies what precedes it, and otherwise an optional one.
 """
 
 import json
