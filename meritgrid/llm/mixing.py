@@ -93,11 +93,11 @@ def fly(
         chances[triples] = _step(chances[triples], directions, random)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
-    """Decide all chances of one source in place. The last two are rounded to come nearest to its expected words."""
-    fly(chances, sizes, np.zeros(len(sizes)), random, LAST_DOCUMENTS)
-    while len(undecided := np.flatnonzero(_is_undecided(chances))) > 2:
-        constraints, _ = np.linalg.qr(np.column_stack([np.ones(len(undecided)), sizes[undecided]]))
+def _landed(chances: np.ndarray, sizes: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Chances decided largest first while keeping the columns of ``totals``, and the last rounded for nearest words."""
+    chances = chances.copy()
+    while len(undecided := np.flatnonzero(_is_undecided(chances))) > totals.shape[1]:
+        constraints, _ = np.linalg.qr(totals[undecided])
         movable = (constraints**2).sum(axis=1) < 1 - _TOLERANCE
         largest = np.where(movable, sizes[undecided], -1).argmax()
         direction = -constraints @ constraints[largest]
@@ -106,6 +106,19 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     roundings = np.array(list(product((0, 1), repeat=len(undecided))))
     errors = roundings - chances[undecided]
     chances[undecided] = roundings[np.lexsort([np.abs(errors).sum(axis=1), np.abs(errors @ sizes[undecided])])[0]]
+    return chances
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+    """Decide all chances of one source in place.
+
+    One outsize document can make the two totals irreconcilable. The number of documents is then given up for the words.
+    """
+    fly(chances, sizes, np.zeros(len(sizes)), random, LAST_DOCUMENTS)
+    decided = _landed(chances, sizes, np.column_stack([sizes, np.ones(len(sizes))]), random)
+    if abs((decided - chances) @ sizes) > np.median(sizes) / 2:
+        decided = _landed(chances, sizes, sizes[:, None], random)
+    chances[:] = decided
 
 
 def _decide(documents: pa.Table, seed: int, landing: bool) -> pa.Table:
@@ -126,9 +139,9 @@ def mix_sources(
 
     ``weights`` names the sources (others get nothing), or is dealt out in a cycle over the sources in code-point order.
     Null is a source of its own, the last. A null or empty text has size 0, and a source without words gives nothing.
-    Each source's words miss its target by at most half of one document, and its count of documents misses the expected
-    one by less than two. The result depends only on the rows and the ``seed``. Rows without an id are left out, and
-    rows that share one count once, with their greatest text and then source.
+    Each source's words miss its target by at most half of one document. Its count of documents misses the expected one
+    by less than two, unless an outsize document forbids it. The result depends only on the rows and the ``seed``. Rows
+    without an id are left out, and rows that share one count once, with their greatest text and then source.
     """
     unique = one_per_id(documents.select("doc_id", "text", "source"), "doc_id", "text", "source")
     with Workspace(documents.sparkSession) as workspace:
