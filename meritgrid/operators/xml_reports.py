@@ -39,13 +39,27 @@ _REGULAR_RECORD = f"<HourlyData><Hour>{_NUMBER}</Hour>{_ENTRIES}</HourlyData>"
 _PACK_START, _PACK_END = '<HourlyData packedHours="[', ']" packed=""/>'
 _PACK_OPTIONS = {"allowNumericLeadingZeros": "true"}
 
+# XML allows only white space, comments and instructions beside the root, and before it a declaration and a document
+# type. A document type that declares anything is not accepted, so that no entity is ever expanded.
+_BESIDE = r"(?:[ \t\r\n]++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+_QUOTED = """(?:"[^"]*+"|'[^']*+')"""
+_DECLARATION = rf"<\?xml\s++version\s*=\s*{_QUOTED}(?:\s++(?:encoding|standalone)\s*=\s*{_QUOTED}){{0,2}}\s*\?>"
+_DOCUMENT_TYPE = rf"<!DOCTYPE\s++[\w:.-]++(?:\s++(?:SYSTEM|PUBLIC\s++{_QUOTED})\s++{_QUOTED})?\s*+(?:\[\s*]\s*)?>"
+_PROLOG = rf"\A(?:{_DECLARATION})?({_BESIDE})(?:{_DOCUMENT_TYPE})?({_BESIDE})(?={DAY_TAG})"
+_EPILOG = rf"</DailyData\s*>{_BESIDE}\z"
+
 
 def _parse_xml(line: Column) -> Column:
-    packed = F.regexp_replace(line, _REGULAR_RECORD, f"{_PACK_START}[$1,$2,$3,$4,$5,$6,$7]{_PACK_END}")
+    # Every name added here starts with "packed". Marking that word wherever the line has it keeps them apart.
+    own = F.replace(line, F.lit("packed"), F.lit("packed_"))
+    packed = F.regexp_replace(own, _REGULAR_RECORD, f"{_PACK_START}[$1,$2,$3,$4,$5,$6,$7]{_PACK_END}")
     runs = F.replace(packed, F.lit(_PACK_END + _PACK_START), F.lit(","))
-    # The parser stops at the end of the root, so it takes a wrapper for it to see what follows the day.
-    wrapped = F.concat(F.lit("<Line>"), runs, F.lit("</Line>"))
-    return F.from_xml(wrapped, LINE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+    # The parser stops at the end of the root, so it takes a wrapper for it to see what follows the day. A line that
+    # does not begin or end as a document must gets no start or end tag, and so fails to parse.
+    opened = F.regexp_replace(runs, _PROLOG, "<packedLine>$1$2")
+    wrapped = F.regexp_replace(opened, _EPILOG, "$0</packedLine>")
+    document = F.regexp_extract(wrapped, r"(?s)\A<packedLine>.*+", 0)
+    return F.from_xml(document, LINE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
 
 
 def _output(entry: Column) -> Column:
