@@ -1,13 +1,18 @@
 """How tables that grow are joined: by co-partitioned merge joins, or by a broadcast whose size has been checked."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.functions.timestamps import from_hour_number, hour_number, month_of
 
 # A narrow table is broadcast only after being counted at this many rows or fewer, which is some tens of megabytes.
 BROADCAST_ROWS = 500_000
-YEAR_SALTS = 64
+SALTS = 64
+# Wanted ids reach a scan as at most this many ranges, which it tests against the statistics of its files and pages.
+SCAN_RANGES = 64
 
 
 def by_grid_month(hours: DataFrame, grid: str = "grid_id", hour: str = "datetime") -> DataFrame:
@@ -40,62 +45,86 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if rows.count() <= BROADCAST_ROWS else "merge")
 
 
-def join_by_year(annual: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows per grid and year to a lookup that all grids share.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup on keys that very many of them may share.
 
-    A plain shuffle would put each year's grids in one task. So the lookup is broadcast if it is counted small enough,
-    and otherwise copied to each of several slices of the grids.
+    A plain shuffle would put all rows of a key in one task. So the lookup is broadcast if it is counted small enough,
+    and otherwise copied to each of several slices of the rows, which are cut by ``spread_by``.
     """
     if lookup.count() <= BROADCAST_ROWS:
-        return annual.join(F.broadcast(lookup), "year", how)
-    sliced = annual.withColumn("salt", F.pmod(F.hash("grid_id"), F.lit(YEAR_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(YEAR_SALTS - 1))))
-    return sliced.join(copies, ["year", "salt"], how).drop("salt")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, spread_by, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    sliced = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Left alone, Spark may reuse a partitioning of the lookup by its keys, which would undo the salt.
+    return sliced.join(copies.repartition(*keys, "salt").hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def join_by_year(annual: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows per grid and year to a lookup that all grids share."""
+    return join_lookup(annual, lookup, ["year"], "grid_id", how)
+
+
+def _any_of(tests: Sequence[str]) -> str:
+    half = len(tests) // 2
+    return f"({_any_of(tests[:half])} OR {_any_of(tests[half:])})" if half else tests[0]
+
+
+def _covering(column: str, ids: Sequence[int]) -> Column:
+    """A test that all the ids pass, made of ranges that leave out the widest gaps between them."""
+    ids = np.unique(ids)
+    if not len(ids):
+        return F.lit(False)
+    gaps = np.diff(ids).astype(np.uint64)
+    widest = np.argsort(gaps)[::-1][: SCAN_RANGES - 1]
+    runs = np.split(ids, np.sort(widest[gaps[widest] > 1]) + 1)
+    return F.expr(_any_of([f"{column} >= {run[0]} AND {column} <= {run[-1]}" for run in runs]))
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match none of ``keys``, as far as that can be done without a shuffle.
+def only_wanted(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
+    """Exactly the rows that match a row of ``wanted`` in all its columns, the first of which is an id.
 
-    The range of the keys always reaches the scan, and the keys themselves are broadcast if they are few enough. So this
-    only saves work: the caller must still join exactly afterwards.
+    A list that is counted small enough reaches the scan, which then skips the files and pages of other ids however the
+    wanted ones are scattered, and is broadcast. A longer one takes a salted join.
     """
-    ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
-    count, *bounds = keys.agg(F.count("*"), *ranges).first()
-    for name, (low, high) in zip(keys.columns, bounds, strict=True):
-        rows = rows.where(F.col(name).between(low, high))
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if count <= BROADCAST_ROWS else rows
+    id_column = wanted.columns[0]
+    ids = wanted.select(id_column).limit(BROADCAST_ROWS + 1).toArrow()[id_column]
+    if len(ids) > BROADCAST_ROWS:
+        return _salted_join(rows, wanted, wanted.columns, spread_by, "left_semi")
+    return rows.where(_covering(id_column, ids)).join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 class Reach:
-    """The grids and the stretch of time that a batch of hours touches.
+    """The grids that a batch of hours touches, and the stretch of time that it touches of each.
 
     Restricting a stored table to the reach of a batch makes their join cost about as much as the batch, not as much
-    as the table's whole history. Like ``prefilter`` it may keep rows that turn out not to match.
+    as the table's whole history.
     """
 
     def __init__(self, batch: DataFrame, first: str = "datetime", last: str = "datetime"):
         """Measure a batch whose rows each cover a grid from the hour in column ``first`` to that in ``last``."""
-        self._spans = batch.groupBy(F.col("grid_id").alias("span_grid")).agg(
-            F.min(first).alias("span_first"), F.max(last).alias("span_last")
+        spans = batch.groupBy(F.col("grid_id").alias("span_grid")).agg(
+            F.min(hour_number(first)).alias("span_first"), F.max(hour_number(last)).alias("span_last")
         )
-        self._bounds = self._spans.agg(
-            F.count("*").alias("grids"),
-            F.min("span_grid").alias("first_grid"),
-            F.max("span_grid").alias("last_grid"),
-            F.min(hour_number("span_first")).alias("first_hour"),
-            F.max(hour_number("span_last")).alias("last_hour"),
-        ).first()
-
-    def restrict(self, table: DataFrame) -> DataFrame:
-        """The rows of an hourly table that the batch could match. ``year`` partitions beyond it are not read."""
-        bounds = self._bounds
-        if not bounds.grids:
-            return table.where(F.lit(False))
-        first, last = from_hour_number(F.lit(bounds.first_hour)), from_hour_number(F.lit(bounds.last_hour))
-        near = F.col("grid_id").between(bounds.first_grid, bounds.last_grid) & F.col("datetime").between(first, last)
+        listed = spans.limit(BROADCAST_ROWS + 1).toArrow()
+        if len(listed) > BROADCAST_ROWS:
+            self._spans, self._grids = spans.hint("merge"), F.lit(True)
+            self._hours = spans.agg(F.min("span_first"), F.max("span_last")).first()
+        else:
+            self._spans = F.broadcast(batch.sparkSession.createDataFrame(listed))
+            self._grids = _covering("grid_id", listed["span_grid"])
+            self._hours = (np.min(listed["span_first"]), np.max(listed["span_last"])) if len(listed) else (0, 0)
+
+    def restrict(self, table: DataFrame, time: str = "datetime") -> DataFrame:
+        """The rows of a table that lie within reach. ``year`` partitions beyond it are not read."""
+        first, last = (from_hour_number(F.lit(int(hour))) for hour in self._hours)
+        near = self._grids & F.col(time).between(first, last)
         if "year" in table.columns:
             near &= F.col("year").between(F.year(first), F.year(last))
-        if bounds.grids > BROADCAST_ROWS:
-            return table.where(near)
-        in_span = F.expr("grid_id = span_grid AND datetime BETWEEN span_first AND span_last")
-        return table.where(near).join(F.broadcast(self._spans), in_span, "left_semi")
+        in_span = F.expr("grid_id = span_grid") & hour_number(time).between(F.col("span_first"), F.col("span_last"))
+        return table.where(near).join(self._spans, in_span, "left_semi")

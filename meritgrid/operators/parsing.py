@@ -1,8 +1,8 @@
 """From the text of landed reports to typed hours, for any dataset.
 
-``reports`` is the result of ``manifest.landed_reports`` and ``lines`` is their text. Lines are parsed where they are
-read, and whatever can be is summed per report before it meets the list of reports, so text is never shuffled and one
-huge report never ends up in one task.
+``reports`` is the result of ``manifest.landed_reports`` and ``lines`` is their text. Only those reports' lines are
+parsed. Whatever can be is summed per report before it meets the list of reports, and rows meet it by a counted
+broadcast or a salted join, so one huge report never ends up in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meritgrid.datasets import DEMAND, GENERATION, PRICE, Dataset
 from meritgrid.functions.timestamps import hour_number
 from meritgrid.operators.csv_reports import demand_records, price_records
-from meritgrid.operators.joins import prefilter
+from meritgrid.operators.joins import join_lookup, only_wanted
 from meritgrid.operators.xml_reports import fuel_entry_outcomes, generation_records
 from meritgrid.schemas import REPORT_KEY
 
@@ -20,13 +20,17 @@ _PARSERS = {GENERATION: generation_records, DEMAND: demand_records, PRICE: price
 SKETCH_BITS = 14
 
 
+def _lines_of(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    return only_wanted(lines, reports.select(REPORT_KEY), spread_by="line_no")
+
+
 def parse_lines(dataset: Dataset, reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse lines into records, each of which is one of three things.
 
     An hour has a ``datetime`` and the dataset's values. A malformed line has a ``fault`` and gives no hours. A
-    generation record without an hour has neither. Records of files outside ``reports`` may remain.
+    generation record without an hour has neither.
     """
-    return _PARSERS[dataset](prefilter(lines, reports.select(REPORT_KEY)))
+    return _PARSERS[dataset](_lines_of(reports, lines))
 
 
 def position_columns(dataset: Dataset) -> list[str]:
@@ -37,9 +41,8 @@ def position_columns(dataset: Dataset) -> list[str]:
 def report_hours(dataset: Dataset, reports: DataFrame, records: DataFrame) -> DataFrame:
     """The hours among the records, repeats included, with their report's ``source_year`` and ``landed_at``."""
     hours = records.where(F.col("datetime").isNotNull())
-    return hours.select(*REPORT_KEY, *position_columns(dataset), "datetime", *dataset.value_columns).join(
-        reports.select(*REPORT_KEY, "source_year", "landed_at"), REPORT_KEY
-    )
+    values = hours.select(*REPORT_KEY, *position_columns(dataset), "datetime", *dataset.value_columns)
+    return join_lookup(values, reports.select(*REPORT_KEY, "source_year", "landed_at"), REPORT_KEY, "line_no")
 
 
 def malformed_lines(dataset: Dataset, reports: DataFrame, records: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def malformed_lines(dataset: Dataset, reports: DataFrame, records: DataFrame) ->
 
 def fuel_entry_audit(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Per generation report and outcome, the fuel entries that parsing uses, overrides or silently ignores."""
-    return fuel_entry_outcomes(prefilter(lines, reports.select(REPORT_KEY))).join(reports, REPORT_KEY, "left_semi")
+    return fuel_entry_outcomes(_lines_of(reports, lines)).join(reports, REPORT_KEY, "left_semi")
 
 
 def approx_distinct_hours(dataset: Dataset, reports: DataFrame, records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritgrid.operators.joins import SALTS
+
 # Each band spans 0.1% of its values' size, so a group has some thousands of bands however many rows it has.
 BANDS_PER_E_FOLD = 1_000
 
@@ -14,22 +16,24 @@ def with_descending_rank(rows: DataFrame, group: str, ranks: Mapping[str, str])
 
     This equals ``rank()`` over the group, but no task ever sees a whole group. Equal values are counted together
     first, the distinct values are ranked within narrow bands, and only the sizes of the bands meet in one window.
-    Measures must not be null.
+    The ranks return by a salted join, since many rows can share a value such as 0. Measures must not be null.
     """
-    ranked = rows
+    ranked = salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     for measure, name in ranks.items():
-        ranked = ranked.join(_ranks_of_values(rows, group, measure, name), [group, measure])
-    return ranked
+        ranks_by_salt = _ranks_of_values(salted, group, measure, name).withColumn("salt", F.explode("salt"))
+        ranked = ranked.join(ranks_by_salt.repartition(group, measure, "salt"), [group, measure, "salt"])
+    return ranked.drop("salt")
 
 
 def _ranks_of_values(rows: DataFrame, group: str, measure: str, name: str) -> DataFrame:
     value = F.col(measure).cast("double")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
-    values = rows.groupBy(group, measure).count().withColumn("band", band)
+    counted = rows.groupBy(group, measure).agg(F.count("*").alias("count"), F.collect_set("salt").alias("salt"))
+    values = counted.withColumn("band", band)
     bands = values.groupBy(group, "band").agg(F.sum("count").alias("count"))
     offsets = bands.select(group, "band", _count_above("band", group).alias("in_higher_bands"))
     rank = 1 + F.col("in_higher_bands") + _count_above(measure, group, "band")
-    return values.join(offsets, [group, "band"]).select(group, measure, rank.cast("int").alias(name))
+    return values.join(offsets, [group, "band"]).select(group, measure, "salt", rank.cast("int").alias(name))
 
 
 def _count_above(column: str, *within: str) -> Column:

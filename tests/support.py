@@ -172,6 +172,28 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def parquet_rows(folder):
+    """The number of rows in each Parquet file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet")}
+
+
+def rows_scanned(result, table):
+    """Compute a result, and return how many rows its scans of a table read."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet") and table in node.relation().location().rootPaths().toString():
+            total += node.metrics().apply("numOutputRows").value()
+        else:
+            pending += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -10,7 +10,8 @@ from meritgrid.datasets import DEMAND, GENERATION, PRICE
 from meritgrid.operators import joins, parsing
 from meritgrid.operators.manifest import landed_reports, missing_reports
 from meritgrid.operators.xml_reports import FUEL_NAMES
-from tests.support import HOUR, START, Landing, day_xml, record_xml, regular_record_xml, rows
+from meritgrid.sources.reports import reports_in_tables
+from tests.support import HOUR, START, Landing, add_file, day_xml, record_xml, regular_record_xml, rows, rows_scanned
 
 MALFORMED, SKIPPED = "malformed", "skipped"
 DAY = "2020-01-01"
@@ -73,6 +74,11 @@ def test_generation_lines(spark):
         regular + "trailing text",
         regular + regular,
         regular + "<Note/>",
+        *[f"{regular}</{name}>{junk}" for name in ("Line", "packedLine") for junk in ("junk", "</DailyData>")],
+        *[line for space in ("&#32;", "<![CDATA[ ]]>") for line in (space + regular, regular + space)],
+        f' <?xml version="1.0"?>{regular}',
+        f"<!-- not -- a comment -->{regular}",
+        f'<!DOCTYPE DailyData [<!ENTITY fuel "GAS">]>{regular.replace("GAS", "&fuel;")}',
         regular.replace(f"<Day>{DAY}</Day>", ""),
         day_xml("2020-02-30"),
         *[day_xml(DAY, record_xml(hour, [])) for hour in ("", "1B", 2**31)],
@@ -82,6 +88,9 @@ def test_generation_lines(spark):
         regular: one_hour,
         f"\t  {regular} <!-- checked -->": one_hour,
         regular.replace("><", "> <"): one_hour,
+        f'<?xml version="1.0" encoding="UTF-8"?><!DOCTYPE DailyData><?style none?>{regular}': one_hour,
+        day_xml(DAY, regular_record_xml(1), '<HourlyData packedHours="[[5,1,2,3,4,5,6]]" packed=""/>'): one_hour,
+        day_xml(DAY, '<HourlyData packedHours="[[5,1,2,3,4,5,6]]"/>'): SKIPPED,
         day_xml(DAY, regular_record_xml("01", ["001", "02", 3, 4, 5, 6])): one_hour,
         day_xml(DAY, regular_record_xml(1, ["-0", "-08", "00", 4, 5, 6])): [(START, 0, -8, 0, 4, 5, 6)],
         day_xml(DAY, regular_record_xml(1, [2**31 - 1, "+2", 3, 4, 5, 6])): [(START, 2**31 - 1, 2, 3, 4, 5, 6)],
@@ -124,10 +133,23 @@ def test_only_whole_names_of_wanted_years_are_reports(spark):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_other_files_give_no_hours_however_long_the_list_of_reports(spark, monkeypatch, broadcast_rows):
+def test_other_files_are_not_parsed_however_long_the_list_of_reports(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     landing = Landing()
     for dataset in (PRICE, DEMAND, PRICE):
         landing.add(dataset, [f"{DAY},1,20,10"])
-    parsed = parsing.report_hours(PRICE, *landing.parsed(spark, PRICE))
-    assert rows(parsed, "report_id", "price") == [(1, 20), (3, 20)]
+    reports, records = landing.parsed(spark, PRICE)
+    assert rows(records, "report_id") == [(1,), (3,)]
+    assert rows(parsing.report_hours(PRICE, reports, records), "report_id", "price") == [(1, 20), (3, 20)]
+
+
+@pytest.mark.parametrize("wanted", [[], [1, 200], list(range(3, 200, 7))])
+def test_the_lines_read_follow_the_batch_however_its_ids_are_scattered(spark, tmp_path, wanted):
+    for report_id in range(1, 201):
+        landing = Landing()
+        landing.add(PRICE, [f"{DAY},1,20"] * 6, report_id=report_id)
+        for table in ("report_files", "csv_lines"):
+            add_file(tmp_path, table, landing.tables[table])
+    files, lines_of = reports_in_tables(spark, tmp_path, PRICE)
+    batch = landed_reports(PRICE, files.where(files.report_id.isin(wanted)))
+    assert rows_scanned(parsing.parse_lines(PRICE, batch, lines_of(batch)), "csv_lines") == 10 * len(wanted)
