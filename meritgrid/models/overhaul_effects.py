@@ -3,7 +3,7 @@
 Comparing an overhaul's years with the others also picks up whatever else differed. Here each grid's monthly means are
 regressed on all its overhauls at once, which separates overlapping ones, together with controls for demand, wind and
 solar output, the season, and fuel costs. Fuel costs are not observed, so their stand-in is how far prices lay from
-usual that month in the other grids that had no overhaul under way.
+usual that month in the other grids that had no overhaul under way. A month weighs as much as it has hours.
 
 The estimates are causal only as far as these controls capture what else moved, and the standard errors treat months
 as independent, so they are on the low side.
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUTCOMES = ("nuclear", "gas", "price")
 CONTROLS = ["demand", "wind_and_solar", "market"]
 _SPAN = ["grid_id", "first_year", "last_year"]
-_RESULT = "grid_id long, first_year int, last_year int, months long, " + ", ".join(
+_RESULT = "grid_id long, first_year int, last_year int, months long, units long, " + ", ".join(
     f"{outcome}_effect double, {outcome}_error double" for outcome in OUTCOMES
 )
 
@@ -42,6 +42,8 @@ def _monthly_panel(hours: DataFrame, refurbishments: DataFrame, years: range) ->
             *[F.avg(f"{name}_mw").alias(name) for name in ("nuclear", "gas", "demand")],
             F.avg(F.col("price").cast("double")).alias("price"),
             (F.avg("wind_mw") + F.avg("solar_mw")).alias("wind_and_solar"),
+            F.count("*").alias("hours"),
+            F.count("price").alias("priced_hours"),
         )
     )
     quiet_price = F.when(F.col("is_baseline"), F.col("price"))
@@ -52,12 +54,13 @@ def _monthly_panel(hours: DataFrame, refurbishments: DataFrame, years: range) ->
     elsewhere = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0)), F.col("grids") - own.isNotNull().cast("int"))
     # The market table has one row for each month of the years, whatever the number of grids.
     panel = months.join(F.broadcast(market), ["year", "month"]).withColumn("market", F.coalesce(elsewhere, F.lit(0.0)))
-    return panel.select("grid_id", "year", "month", *OUTCOMES, *CONTROLS)
+    return panel.select("grid_id", "year", "month", "hours", "priced_hours", *OUTCOMES, *CONTROLS)
 
 
-def _least_squares(design: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _least_squares(design: np.ndarray, outcome: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and their standard errors; NaN for a column that cannot be told apart from the others."""
-    design, outcome = design[~np.isnan(outcome)], outcome[~np.isnan(outcome)]
+    observed, scale = hours > 0, np.sqrt(hours)
+    design, outcome = (design * scale[:, None])[observed], (outcome * scale)[observed]
     inverse = np.linalg.pinv(design, rcond=1e-9)
     coefficients, resolution = inverse @ outcome, np.diag(inverse @ design)
     freedom = len(outcome) - round(resolution.sum())
@@ -73,17 +76,18 @@ def _fit_grid(panel: pa.Table, spans: pa.Table) -> pa.Table:
     under_way = (spans["first_year"].to_numpy() <= year) & (year <= spans["last_year"].to_numpy())
     if not under_way.any():
         return pa.table({})
-    # Overhauls that cover exactly the same observed months share their joint effect equally.
+    # Overhauls that cover exactly the same observed months have only a joint effect.
     patterns, pattern_of = np.unique(under_way, axis=1, return_inverse=True)
-    units_out = patterns * np.bincount(pattern_of, weights=spans["units"].to_numpy())
+    units = np.bincount(pattern_of, weights=spans["units"].to_numpy()).astype(int)
     season = np.outer(panel["month"].to_numpy(), [1, 2]) * 2 * np.pi / 12
     controls = np.column_stack([panel[name].to_numpy() for name in CONTROLS])
     scaled = controls / np.abs(controls).max(axis=0).clip(min=1)
-    design = np.column_stack([units_out, np.ones(len(panel)), scaled, np.sin(season), np.cos(season)])
+    design = np.column_stack([patterns, np.ones(len(panel)), scaled, np.sin(season), np.cos(season)])
 
-    result = {**{name: spans[name] for name in _SPAN}, "months": under_way.sum(axis=0)}
+    result = {**{name: spans[name] for name in _SPAN}, "months": under_way.sum(axis=0), "units": units[pattern_of]}
     for outcome in OUTCOMES:
-        effects, errors = _least_squares(design, panel[outcome].to_numpy())
+        hours = panel["priced_hours" if outcome == "price" else "hours"].to_numpy()
+        effects, errors = _least_squares(design, panel[outcome].to_numpy(), hours)
         result[f"{outcome}_effect"] = pa.array(np.ma.masked_invalid(effects[pattern_of]))
         result[f"{outcome}_error"] = pa.array(np.ma.masked_invalid(errors[pattern_of]))
     return pa.table(result)
@@ -94,8 +98,15 @@ def overhaul_effects(
 ) -> DataFrame:
     """One row per overhaul with its mean hourly effects and their standard errors.
 
-    ``status`` is ``estimated``, ``no_data`` if no observed month lies in the overhaul, or ``not_separable`` if the data
-    cannot tell it from the grid's usual level or its other overhauls. ``hours`` is ``fact_grid_demand`` for analysis.
+    ``hours`` is ``fact_grid_demand`` for analysis. ``status`` says what the effects are:
+
+    - ``estimated``: the overhaul's own.
+    - ``joint``: the total of all ``units`` overhauls that cover the same observed months. The data cannot divide it,
+      and each of their rows repeats it.
+    - ``not_separable``: null, as the data cannot tell the overhaul from the grid's usual level or its other overhauls.
+    - ``no_data``: null, as no observed month lies in the overhaul.
+
+    ``price_status`` says the same of the price effect, and is ``too_few_prices`` where only that one is null.
     """
     covered = covered_years(years)
     overhauls = distinct_overhauls(refurbishments).withColumns(
@@ -106,14 +117,18 @@ def overhaul_effects(
     fits = panel.groupBy("grid_id").cogroup(spans.groupBy("grid_id")).applyInArrow(_fit_grid, _RESULT)
 
     months, gas = F.coalesce("months", F.lit(0)), F.col("gas_effect")
+    status = F.when(months == 0, "no_data").when(gas.isNull(), "not_separable")
+    shared = F.when(F.col("units") > 1, "joint").otherwise("estimated")
     return overhauls.join(fits, _SPAN, "left").select(
         *OVERHAUL_KEY,
         months.alias("months"),
-        F.when(months == 0, "no_data").when(gas.isNull(), "not_separable").otherwise("estimated").alias("status"),
+        status.otherwise(shared).alias("status"),
+        F.when(gas.isNotNull(), F.col("units")).alias("units"),
         F.col("nuclear_effect").alias("nuclear_effect_mw"),
         gas.alias("gas_effect_mw"),
         F.col("gas_error").alias("gas_error_mw"),
         (gas * assumptions.gas_co2 / KG_PER_TONNE).alias("co2_effect_tonnes_per_hour"),
+        status.when(F.col("price_effect").isNull(), "too_few_prices").otherwise(shared).alias("price_status"),
         "price_effect",
         "price_error",
     )
