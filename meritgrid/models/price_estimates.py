@@ -8,7 +8,6 @@ training hours changes nothing, so a new grid or month simply gets the coarser e
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritgrid.functions.arithmetic import clamp
 from meritgrid.functions.timestamps import day_of, month_of, year_of
 from meritgrid.models.features import cheap_cover, gas_reliance
 from meritgrid.schemas import HOUR_KEY
@@ -16,8 +15,6 @@ from meritgrid.sources.scratch import materialize
 
 GAS_LEVELS = 40
 COVER_STEP = 0.05
-# The pooled curve is read from a histogram of whole dollars within this distance of zero.
-CURVE_DOLLARS = 10_000
 # A correction from n training hours counts n / (n + DAMPING_HOURS).
 DAMPING_HOURS = 5
 # The hours that share a correction, within a grid. Each refines the one before, so the stages need two shuffles.
@@ -31,7 +28,7 @@ def every_fifth_day() -> Column:
 
 def _pooled_curve(hours: DataFrame) -> Column:
     """The median training price at an hour's gas level, or over all hours where that level was never seen."""
-    dollars = clamp(F.rint("known"), -CURVE_DOLLARS, CURVE_DOLLARS).alias("dollars")
+    dollars = F.rint("known").alias("dollars")
     histogram = hours.where(F.col("known").isNotNull()).groupBy("gas_level", dollars).count()
     levels = histogram.rollup("gas_level").agg(F.percentile("dollars", 0.5, F.col("count")))
     medians = dict(levels.collect())
@@ -39,21 +36,21 @@ def _pooled_curve(hours: DataFrame) -> Column:
     return F.lit(curve).cast("array<double>")[F.col("gas_level")]
 
 
-def estimate_prices(grid_demand: DataFrame, held_out: Column | None = None) -> DataFrame:
-    """An ``estimated_price`` for each hour without a price (role ``missing``) and each ``held_out`` one.
+def with_estimates(grid_demand: DataFrame, held_out: Column, *carried: str) -> DataFrame:
+    """Every hour's ``estimated_price`` beside its ``price``, its ``role`` and the ``carried`` columns.
 
-    Held-out prices are hidden before anything is fitted, so their rows measure the accuracy honestly. Pass
-    ``lit(False)`` to learn from every price.
+    The role is ``missing`` without a price, ``held_out`` if the price was hidden before anything was fitted, or null.
     """
-    price, hidden = F.col("price"), every_fifth_day() if held_out is None else held_out
+    price = F.col("price")
     gas_level = F.coalesce(F.floor(gas_reliance() * GAS_LEVELS), F.lit(GAS_LEVELS + 1)).cast("int")
     hours = materialize(
         grid_demand.select(
             *HOUR_KEY,
-            F.when(price.isNull(), "missing").when(hidden, "held_out").alias("role"),
+            F.when(price.isNull(), "missing").when(held_out, "held_out").alias("role"),
             price,
             gas_level.alias("gas_level"),
             F.floor(cheap_cover() / COVER_STEP).alias("cover_level"),
+            *carried,
         )
     ).withColumns(
         {
@@ -71,4 +68,13 @@ def estimate_prices(grid_demand: DataFrame, held_out: Column | None = None) -> D
         count = F.count("known").over(similar)
         correction = F.percentile(F.col("known") - estimate, 0.5).over(similar) * count / (count + DAMPING_HOURS)
         hours = hours.withColumn("estimated_price", estimate + F.coalesce(correction, F.lit(0.0)))
-    return hours.where(F.col("role").isNotNull()).select(*HOUR_KEY, "role", price, estimate)
+    return hours.select(*HOUR_KEY, "role", price, estimate, *carried)
+
+
+def estimate_prices(grid_demand: DataFrame, held_out: Column | None = None) -> DataFrame:
+    """An ``estimated_price`` for each hour without a price (role ``missing``) and each ``held_out`` one.
+
+    The held-out rows measure the accuracy honestly. Pass ``lit(False)`` to learn from every price.
+    """
+    estimates = with_estimates(grid_demand, every_fifth_day() if held_out is None else held_out)
+    return estimates.where(F.col("role").isNotNull())

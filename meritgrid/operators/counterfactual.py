@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import KG_PER_TONNE, UNITS_PER_DOLLAR, price_units, rounded_decimal
 from meritgrid.operators.merit_order import with_fills, with_hydro_ceiling
-from meritgrid.schemas import FACT_COUNTERFACTUAL
+from meritgrid.schemas import FACT_COUNTERFACTUAL, FACT_GRID_DEMAND
 
 
 def can_reprice() -> Column:
@@ -67,6 +67,12 @@ def with_counterfactual(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -
     return with_co2(with_prices(filled, assumptions), assumptions)
 
 
+def model_inputs(fact: DataFrame) -> DataFrame:
+    """Counterfactual rows as ``with_counterfactual`` takes them, to be modelled again under other assumptions."""
+    ceiling = (F.col("hydro_mw") + F.col("hydro_headroom_mw")).alias("hydro_ceiling_mw")
+    return fact.withColumnRenamed("actual_price", "price").select(*FACT_GRID_DEMAND.names, ceiling)
+
+
 def fact_counterfactual(grid_demand: DataFrame, ceilings: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The main hourly table, from ``fact_grid_demand`` and the hydro ceilings."""
     return with_counterfactual(with_hydro_ceiling(grid_demand, ceilings), assumptions).select(FACT_COUNTERFACTUAL.names)

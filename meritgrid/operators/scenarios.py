@@ -12,6 +12,7 @@ from meritgrid.functions.arithmetic import (
     BILLION,
     KG_PER_TONNE,
     UNITS_PER_DOLLAR,
+    mean_price,
     price_units,
     ratio,
     sum_or_zero,
@@ -28,22 +29,41 @@ SOURCES = ("hydro", "gas", "import")
 KG_PER_MEGATONNE = 1e9
 
 
+def _adjusted(reduction_pct: float, gas_cost: float, assumptions: Assumptions) -> dict[str, Column]:
+    lost = reduction_pct / 100
+    gap, gas_fill = F.col("nuclear_gap_mw") * lost, F.col("gas_fill_mw") * lost
+    rise = price_rise(gas_fill, gas_cost)
+    return {
+        "adj_nuclear_gap": gap,
+        **{f"adj_{source}_fill": F.col(f"{source}_fill_mw") * lost for source in SOURCES},
+        "adj_price_delta": rise,
+        "adj_cf_price": F.col("actual_price") + rise,
+        "adj_cost_delta": rise * F.col("demand_mw"),
+        "adj_co2_mt": net_co2_kg(gas_fill, gap, assumptions.gas_co2, assumptions.nuclear_co2) / KG_PER_MEGATONNE,
+    }
+
+
 def scenario_hours(
     hours: DataFrame, reduction_pct: float, gas_cost: float, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Reprice every hour for one setting by scaling the fills of the full outage. Nothing is rounded."""
-    lost = reduction_pct / 100
-    gap, gas_fill = F.col("nuclear_gap_mw") * lost, F.col("gas_fill_mw") * lost
-    rise = price_rise(gas_fill, gas_cost)
-    co2_kg = net_co2_kg(gas_fill, gap, assumptions.gas_co2, assumptions.nuclear_co2)
-    return hours.select(
-        *HOUR_KEY,
-        gap.alias("adj_nuclear_gap"),
-        *[(F.col(f"{source}_fill_mw") * lost).alias(f"adj_{source}_fill") for source in SOURCES],
-        rise.alias("adj_price_delta"),
-        (F.col("actual_price") + rise).alias("adj_cf_price"),
-        (rise * F.col("demand_mw")).alias("adj_cost_delta"),
-        (co2_kg / KG_PER_MEGATONNE).alias("adj_co2_mt"),
+    adjusted = _adjusted(reduction_pct, gas_cost, assumptions)
+    return hours.withColumns(adjusted).select(*HOUR_KEY, *adjusted)
+
+
+def what_if(hours: DataFrame, reduction_pct: float, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Per grid and year, the mean prices and fills and the total cost and CO2 of ``scenario_hours`` for one outage."""
+    return (
+        hours.withColumns(_adjusted(reduction_pct, assumptions.gas_cost, assumptions))
+        .groupBy("grid_id", "year")
+        .agg(
+            F.count("*").alias("hours"),
+            mean_price(F.col("actual_price")).alias("actual_price"),
+            F.avg("adj_cf_price").alias("cf_price"),
+            *[F.avg(f"adj_{source}_fill").alias(f"{source}_fill") for source in SOURCES],
+            sum_or_zero("adj_cost_delta").alias("cost_delta"),
+            F.sum("adj_co2_mt").alias("co2_mt"),
+        )
     )
 
 
@@ -149,11 +169,13 @@ def scenario_fill_layers(filled: DataFrame, scenarios: DataFrame, years: range =
     return _with_settings(annual, scenarios, years).select("scenario_id", "grid_id", "year", F.inline(layers))
 
 
-def _overflow_steps(hours: DataFrame, assumptions: Assumptions) -> DataFrame:
+def overflow_steps(hours: DataFrame, largest_pct: int, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Sum up the hours of a grid and year whose gap outgrows a supply limit at the same whole percentage.
 
     Every hour counts twice: against its spare hydro, and against its spare hydro and gas together (``with_gas``).
-    Beyond ``covered_pct`` an hour's overflow is linear in the percentage lost, so the sums give it exactly.
+    Beyond ``covered_pct`` an hour's overflow is linear in the percentage lost, so the sums give it exactly. No loss of
+    up to ``largest_pct`` can tell apart the hours that cover that much, so they share a step, and a grid and year has
+    at most ``largest_pct + 1`` steps for each limit and direction, however small its reactors are.
     """
     headroom, nuclear, limit = F.col("hydro_headroom_mw"), F.col("nuclear_gap_mw"), F.col("limit")
     both_limits = F.array(headroom, headroom + gas_headroom(assumptions))
@@ -163,12 +185,13 @@ def _overflow_steps(hours: DataFrame, assumptions: Assumptions) -> DataFrame:
         "billed": F.when(can_reprice(), 1),
         "by_price": F.when(can_reprice(), price_units(F.col("actual_price")).cast("double")),
     }
+    covered_pct = F.least(whole_quotient(limit * 100, F.abs(nuclear)), F.lit(largest_pct))
     return limits.groupBy(
         "grid_id",
         "year",
         (F.col("position") == 1).alias("with_gas"),
         F.signum(nuclear).cast("int").alias("direction"),
-        F.when(nuclear != 0, whole_quotient(limit * 100, F.abs(nuclear))).alias("covered_pct"),
+        F.when(nuclear != 0, covered_pct).alias("covered_pct"),
     ).agg(
         F.count("*").alias("hours"),
         F.sum("gas_fill_mw").alias("gas_mwh"),
@@ -198,7 +221,8 @@ def scenario_redispatch(
         return F.sum(F.when(with_gas, F.col(column)))
 
     outage = ["reduction_pct", "first_year", "last_year"]
-    steps = _overflow_steps(hours, assumptions).repartition("grid_id")
+    largest_pct = scenarios.agg(F.max(F.abs(pct))).first()[0] or 0
+    steps = overflow_steps(hours, largest_pct, assumptions).repartition("grid_id")
     totals = (
         _with_settings(steps, scenarios.select(outage).distinct(), years)
         .groupBy("grid_id", *outage)

@@ -10,9 +10,9 @@ from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import KG_PER_TONNE, sum_or_zero
 from meritgrid.functions.timestamps import year_of
 from meritgrid.operators.counterfactual import can_reprice, net_co2_kg
-from meritgrid.operators.joins import join_hours
 from meritgrid.operators.merit_order import dispatch, gas_headroom
-from meritgrid.schemas import HOUR_KEY
+
+COST_COLUMNS = ("demand_mw", "gas_fill_mw", "cost_delta_dollars")
 
 
 def one_at_a_time(base: Assumptions = DEFAULTS) -> dict[str, Assumptions]:
@@ -50,17 +50,16 @@ def assumption_sensitivity(hours: DataFrame, variants: Mapping[str, Assumptions]
     )
 
 
-def unpriced_hours_cost(fact: DataFrame, estimates: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def unpriced_hours_cost(hours: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Per grid and year, the cost avoided in priced hours and an estimate of it for the hours without a price.
 
-    ``fact`` is the counterfactual table and ``estimates`` has an ``estimated_price`` for its unpriced hours. Like a
+    ``hours`` have a ``price``, an ``estimated_price`` and the ``COST_COLUMNS`` of the counterfactual table. Like a
     priced hour, an unpriced one counts only if it has a non-zero demand.
     """
-    unpriced = F.col("actual_price").isNull() & (F.col("demand_mw") != 0)
+    unpriced = F.col("price").isNull() & (F.col("demand_mw") != 0)
     cost = F.when(unpriced, F.col("gas_fill_mw") * (assumptions.gas_cost - F.col("estimated_price")))
     return (
-        join_hours(fact, estimates.select(*HOUR_KEY, "estimated_price"))
-        .groupBy("grid_id", year_of("datetime").alias("year"))
+        hours.groupBy("grid_id", year_of("datetime").alias("year"))
         .agg(
             F.count("cost_delta_dollars").alias("priced_hours"),
             sum_or_zero("cost_delta_dollars").alias("cost_delta"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.operators import fleet, mix, refurbishments
-from meritgrid.plans.inputs import generation_hours, modelled_hours, priced_hours
+from meritgrid.plans.inputs import USUAL, Study, generation_hours, modelled_hours, priced_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL, OBSERVED_HOURS_SQL
 from meritgrid.plans.profiles import MIX_TIMELINE_SQL, mix_timeline
 from meritgrid.sources.scratch import materialize
@@ -17,9 +17,9 @@ FROM ({OBSERVED_HOURS_SQL}) hours GROUP BY grid_id, year
 """
 
 
-def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_factor(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The yearly nuclear capacity factor against nameplate capacity and the industry benchmark."""
-    return fleet.capacity_factor(mix.fuel_sums(generation_hours(spark, data_dir), "year"))
+    return fleet.capacity_factor(mix.fuel_sums(generation_hours(spark, data_dir, study), "year"), study.assumptions)
 
 
 SEASONAL_NUCLEAR_OUTPUT_SQL = f"""
@@ -29,9 +29,9 @@ FROM ({OBSERVED_HOURS_SQL}) hours GROUP BY ALL
 """
 
 
-def seasonal_nuclear_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_nuclear_output(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The mean and the 10th to 90th percentile band of nuclear output by month of the year."""
-    return fleet.seasonal_nuclear_output(generation_hours(spark, data_dir))
+    return fleet.seasonal_nuclear_output(generation_hours(spark, data_dir, study))
 
 
 OVERHAULS_SQL = "SELECT DISTINCT grid_id, unit_name, start_year, end_year FROM refurbishments"
@@ -44,10 +44,10 @@ LEFT JOIN ({OVERHAULS_SQL}) overhauls
 """
 
 
-def refurbishment_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def refurbishment_months(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each month of the output timeline, tagged with the overhauls shaded over it."""
     overhauls = read_table(spark, data_dir, "refurbishments")
-    return refurbishments.refurbishment_months(mix_timeline(spark, data_dir), overhauls)
+    return refurbishments.refurbishment_months(mix_timeline(spark, data_dir, study), overhauls, study.years)
 
 
 REFURBISHMENT_TIMELINE_SQL = """
@@ -58,9 +58,9 @@ FROM refurbishments
 """
 
 
-def refurbishment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def refurbishment_timeline(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each overhaul's shown duration and labels."""
-    return refurbishments.refurbishment_timeline(read_table(spark, data_dir, "refurbishments"))
+    return refurbishments.refurbishment_timeline(read_table(spark, data_dir, "refurbishments"), study.years)
 
 
 BASELINE_HOURS_SQL = f"""
@@ -84,10 +84,10 @@ SELECT * REPLACE (coalesce(baseline_hours, 0) AS baseline_hours) FROM during LEF
 """
 
 
-def refurbishment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def refurbishment_impact(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Nuclear output, gas output, gas CO2 and price during each overhaul and outside all of them."""
-    overhauls = read_table(spark, data_dir, "refurbishments")
-    return refurbishments.refurbishment_impact(priced_hours(spark, data_dir), overhauls)
+    hours, overhauls = priced_hours(spark, data_dir, study), read_table(spark, data_dir, "refurbishments")
+    return refurbishments.refurbishment_impact(hours, overhauls, study.years, study.assumptions)
 
 
 REFURBISHMENT_BACKTEST_SQL = f"""
@@ -104,7 +104,7 @@ GROUP BY grid_id, unit_name, start_year, end_year, shortfall_mw, observed_change
 """
 
 
-def refurbishment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def refurbishment_backtest(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The price rise that the model predicts for each overhaul's lost output, against the rise observed."""
-    impact = materialize(refurbishment_impact(spark, data_dir))
-    return refurbishments.refurbishment_backtest(modelled_hours(spark, data_dir), impact)
+    hours, impact = modelled_hours(spark, data_dir, study), materialize(refurbishment_impact(spark, data_dir, study))
+    return refurbishments.refurbishment_backtest(hours, impact, study.years, study.assumptions)

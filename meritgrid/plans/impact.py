@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.operators import counterfactual, impact
-from meritgrid.plans.inputs import filled_hours, generation_hours, modelled_hours
+from meritgrid.plans.inputs import USUAL, Study, filled_hours, generation_hours, modelled_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL, OBSERVED_HOURS_SQL
 from meritgrid.schemas import FUELS
 from meritgrid.sources.scratch import materialize
@@ -36,9 +36,10 @@ FROM ({_summary_sql("year, month")})
 """
 
 
-def monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_impact(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each month's actual price against the no-nuclear price band, with the cost and CO2 avoided."""
-    return impact.monthly_impact(impact.impact_sums(modelled_hours(spark, data_dir), "year", "month"))
+    sums = impact.impact_sums(modelled_hours(spark, data_dir, study), "year", "month")
+    return impact.monthly_impact(sums, study.assumptions)
 
 
 ANNUAL_IMPACT_SQL = f"""
@@ -46,9 +47,9 @@ SELECT *, co2_low * hours AS co2_low_total, co2_high * hours AS co2_high_total F
 """
 
 
-def annual_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_impact(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """How much consumer cost and CO2 nuclear output avoided in each year."""
-    return impact.annual_impact(impact.impact_sums(modelled_hours(spark, data_dir), "year"))
+    return impact.annual_impact(impact.impact_sums(modelled_hours(spark, data_dir, study), "year"), study.assumptions)
 
 
 CUMULATIVE_SAVINGS_SQL = f"""
@@ -60,9 +61,10 @@ WINDOW so_far AS (PARTITION BY grid_id ORDER BY year)
 """
 
 
-def cumulative_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_savings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Yearly and running consumer savings, in nominal and in inflation-adjusted dollars."""
-    return impact.cumulative_savings(annual_impact(spark, data_dir), read_table(spark, data_dir, "cpi_deflators"))
+    deflators = read_table(spark, data_dir, "cpi_deflators")
+    return impact.cumulative_savings(annual_impact(spark, data_dir, study), deflators)
 
 
 HEADLINE_TOTALS_SQL = f"""
@@ -79,10 +81,10 @@ SELECT * FROM (
 """
 
 
-def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_totals(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each grid's CO2 avoided with its range, consumer savings, and nuclear share of generation."""
-    sums = impact.impact_sums(modelled_hours(spark, data_dir), "year")
-    return impact.headline_totals(sums, read_table(spark, data_dir, "cpi_deflators"))
+    sums = impact.impact_sums(modelled_hours(spark, data_dir, study), "year")
+    return impact.headline_totals(sums, read_table(spark, data_dir, "cpi_deflators"), study.assumptions)
 
 
 CO2_ERROR_BARS_SQL = f"""
@@ -93,9 +95,10 @@ FROM ({ANNUAL_IMPACT_SQL})
 """
 
 
-def co2_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def co2_error_bars(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Yearly megatonnes of CO2 avoided, with error bars from the range of gas emission factors."""
-    return impact.co2_error_bars(counterfactual.with_co2(filled_hours(spark, data_dir)))
+    hours = counterfactual.with_co2(filled_hours(spark, data_dir, study), study.assumptions)
+    return impact.co2_error_bars(hours, study.assumptions)
 
 
 KEY_FINDINGS_SQL = f"""
@@ -107,9 +110,9 @@ FROM ({ANALYSIS_HOURS_SQL}) hours GROUP BY ALL
 """
 
 
-def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_findings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """How many times higher each grid's prices would have been, and its CO2 avoided as car-years."""
-    return impact.key_findings(modelled_hours(spark, data_dir))
+    return impact.key_findings(modelled_hours(spark, data_dir, study), study.assumptions)
 
 
 PEAK_PREMIUM_YEAR_SQL = f"""
@@ -123,9 +126,9 @@ QUALIFY row_number() OVER (PARTITION BY grid_id ORDER BY price_delta DESC, year)
 """
 
 
-def peak_premium_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_premium_year(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The year in which losing nuclear output would have raised each grid's price most."""
-    return impact.peak_premium_years(modelled_hours(spark, data_dir))
+    return impact.peak_premium_years(modelled_hours(spark, data_dir, study))
 
 
 GRID_IMPACT_RANKING_SQL = f"""
@@ -137,9 +140,9 @@ FROM ({ANNUAL_IMPACT_SQL}) LEFT JOIN grids USING (grid_id)
 """
 
 
-def grid_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_impact_ranking(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The grids of each year ranked by CO2 and cost avoided, with their share of the year's CO2."""
-    annual = materialize(annual_impact(spark, data_dir).select("grid_id", "year", "co2_base", "cost_delta"))
+    annual = materialize(annual_impact(spark, data_dir, study).select("grid_id", "year", "co2_base", "cost_delta"))
     return impact.grid_impact_ranking(annual, read_table(spark, data_dir, "grids"))
 
 
@@ -154,6 +157,7 @@ FROM (
 """
 
 
-def emissions_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def emissions_by_fuel(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The yearly energy and actual CO2 of each fuel."""
-    return impact.emissions_by_fuel(generation_hours(spark, data_dir), read_table(spark, data_dir, "fuel_co2_factors"))
+    factors = read_table(spark, data_dir, "fuel_co2_factors")
+    return impact.emissions_by_fuel(generation_hours(spark, data_dir, study), factors)

@@ -1,37 +1,82 @@
-"""The hours that analyses start from: the analysis years with calendar fields, computed straight from the raw tables.
+"""The hours that analyses start from: those of a study's years, with calendar fields.
 
-Each joins only the tables that its name promises, since Spark cannot drop an unused outer join by itself.
+From the raw tables, each function joins only the tables that its name promises, since Spark cannot drop an unused outer
+join by itself. From a built counterfactual table, nothing is joined at all.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meritgrid.operators import merit_order, staging
+from meritgrid.assumptions import ANALYSIS_YEARS, DEFAULTS, Assumptions
+from meritgrid.operators import counterfactual, merit_order, staging
 from meritgrid.plans import marts
+from meritgrid.sources.export import read_analysis_hours
 from meritgrid.sources.tables import read_table
 
 
-def generation_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generation alone."""
-    return staging.for_analysis(marts.stg_generation(spark, data_dir))
+@dataclass(frozen=True, eq=False)
+class Study:
+    """Which ``years`` an analysis covers and under which ``assumptions``.
 
+    With a ``built`` counterfactual table, such as the mart or an export, it reads that and no raw table or ceiling.
+    """
 
-def filled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generation with its hydro ceiling and merit-order fills."""
-    ceilings = read_table(spark, data_dir, "hydro_seasonal_capacity")
-    return merit_order.with_fills(merit_order.with_hydro_ceiling(generation_hours(spark, data_dir), ceilings))
+    years: range = ANALYSIS_YEARS
+    assumptions: Assumptions = DEFAULTS
+    built: DataFrame | None = None
+
+    @classmethod
+    def of_export(
+        cls, spark: SparkSession, path: str, years: range = ANALYSIS_YEARS, assumptions: Assumptions = DEFAULTS
+    ) -> Self:
+        """A study that reads an export, and of that only the folders of its years."""
+        return cls(years, assumptions, read_analysis_hours(spark, path, years))
 
+    def built_hours(self) -> DataFrame:
+        """The built table's hours as they were before they were modelled, with their hydro ceilings."""
+        return staging.for_analysis(counterfactual.model_inputs(self.built), self.years)
 
-def priced_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+
+USUAL = Study()
+
+
+def generation_hours(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
+    """Generation alone."""
+    if study.built is not None:
+        return study.built_hours()
+    return staging.for_analysis(marts.stg_generation(spark, data_dir), study.years)
+
+
+def priced_hours(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Generation with price."""
+    if study.built is not None:
+        return study.built_hours()
     generation, price = read_table(spark, data_dir, "raw_generation"), read_table(spark, data_dir, "raw_price")
-    return staging.for_analysis(staging.priced_generation(generation, price))
+    return staging.for_analysis(staging.priced_generation(generation, price), study.years)
 
 
-def observed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_hours(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Generation with demand and price."""
-    return staging.for_analysis(marts.fact_grid_demand(spark, data_dir))
+    if study.built is not None:
+        return study.built_hours().drop("hydro_ceiling_mw")
+    return staging.for_analysis(marts.fact_grid_demand(spark, data_dir), study.years)
+
+
+def _with_ceilings(hours: DataFrame, data_dir: str, study: Study) -> DataFrame:
+    if study.built is not None:
+        return study.built_hours()
+    return merit_order.with_hydro_ceiling(hours, read_table(hours.sparkSession, data_dir, "hydro_seasonal_capacity"))
+
+
+def filled_hours(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
+    """Generation with its hydro ceiling and merit-order fills."""
+    hours = _with_ceilings(generation_hours(spark, data_dir, study), data_dir, study)
+    return merit_order.with_fills(hours, study.assumptions)
 
 
-def modelled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelled_hours(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The full counterfactual table."""
-    return staging.for_analysis(marts.fact_counterfactual(spark, data_dir))
+    hours = _with_ceilings(observed_hours(spark, data_dir, study), data_dir, study)
+    return counterfactual.with_counterfactual(hours, study.assumptions).drop("hydro_ceiling_mw")

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from meritgrid.models import day_clusters, gas_cost, price_estimates, price_regression, surplus_classifier
 from meritgrid.models.overhaul_effects import overhaul_effects
 from meritgrid.operators import sensitivity
-from meritgrid.plans.inputs import generation_hours, observed_hours, priced_hours
+from meritgrid.plans.inputs import USUAL, Study, generation_hours, observed_hours, priced_hours
 from meritgrid.plans.marts import fact_counterfactual, fact_grid_demand
 from meritgrid.sources.tables import read_table
 
 
-def calibrate_gas_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_gas_cost(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The gas cost that best explains each grid's observed prices, undistorted by spikes."""
-    return gas_cost.calibrate_gas_cost(priced_hours(spark, data_dir))
+    return gas_cost.calibrate_gas_cost(priced_hours(spark, data_dir, study))
 
 
-def price_share_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_share_regression(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """How each grid's price moves with nuclear share and gas share once demand is held constant."""
-    return price_regression.price_share_regression(observed_hours(spark, data_dir))
+    return price_regression.price_share_regression(observed_hours(spark, data_dir, study))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,9 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_hours_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly savings that the totals miss because hours have no price, valued at estimated prices."""
-    estimates = price_estimates.estimate_prices(fact_grid_demand(spark, data_dir), held_out=F.lit(False))
-    return sensitivity.unpriced_hours_cost(fact_counterfactual(spark, data_dir), estimates)
+    hours = fact_counterfactual(spark, data_dir).withColumnRenamed("actual_price", "price")
+    estimated = price_estimates.with_estimates(hours, F.lit(False), *sensitivity.COST_COLUMNS)
+    return sensitivity.unpriced_hours_cost(estimated)
 
 
 def surplus_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +38,11 @@ def surplus_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return surplus_classifier.score_later_hours(fact_grid_demand(spark, data_dir))
 
 
-def mix_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_day_clusters(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The days of all grids grouped into five typical fuel mixes."""
-    return day_clusters.mix_day_clusters(generation_hours(spark, data_dir))
+    return day_clusters.mix_day_clusters(generation_hours(spark, data_dir, study))
 
 
-def refurbishment_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def refurbishment_causal_effect(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The gas output, CO2 and price that each overhaul itself caused, apart from what else changed meanwhile."""
-    return overhaul_effects(observed_hours(spark, data_dir), read_table(spark, data_dir, "refurbishments"))
+    return overhaul_effects(observed_hours(spark, data_dir, study), read_table(spark, data_dir, "refurbishments"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.operators import mix, prices, profiles
-from meritgrid.plans.inputs import generation_hours, observed_hours, priced_hours
+from meritgrid.plans.inputs import USUAL, Study, generation_hours, observed_hours, priced_hours
 from meritgrid.plans.marts import OBSERVED_HOURS_SQL
 from meritgrid.schemas import FUEL_COLUMNS
 
@@ -20,9 +20,9 @@ FROM ({HOURLY_SHARES_SQL}) GROUP BY ALL
 """
 
 
-def month_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_hour_profile(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Mean nuclear share, gas share and price for each month of the year and hour of the day."""
-    return profiles.month_hour_profile(priced_hours(spark, data_dir))
+    return profiles.month_hour_profile(priced_hours(spark, data_dir, study))
 
 
 HEATMAP_CELLS_SQL = f"""
@@ -37,9 +37,9 @@ FROM ({HEATMAP_CELLS_SQL}) GROUP BY ALL
 """
 
 
-def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def heatmap_matrix(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The month-by-hour profile as matrices with 24 hour columns."""
-    return profiles.heatmap_matrix(month_hour_profile(spark, data_dir))
+    return profiles.heatmap_matrix(month_hour_profile(spark, data_dir, study))
 
 
 HEATMAP_EXTREMES_SQL = f"""
@@ -52,9 +52,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def heatmap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def heatmap_extremes(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The highest and lowest cell of each heatmap, labelled."""
-    return profiles.heatmap_extremes(month_hour_profile(spark, data_dir))
+    return profiles.heatmap_extremes(month_hour_profile(spark, data_dir, study))
 
 
 def _correlations_sql(rows_sql: str, price: str) -> str:
@@ -73,9 +73,9 @@ FROM (
 SHARE_CORRELATIONS_SQL = _correlations_sql(MONTH_HOUR_PROFILE_SQL, "avg_price")
 
 
-def share_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_correlations(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Correlations of gas share, nuclear share and price across the month-by-hour cells."""
-    return profiles.share_correlations(month_hour_profile(spark, data_dir))
+    return profiles.share_correlations(month_hour_profile(spark, data_dir, study))
 
 
 HOURLY_CORRELATIONS_SQL = f"""
@@ -84,9 +84,9 @@ FROM ({_correlations_sql(HOURLY_SHARES_SQL, "price::DOUBLE")})
 """
 
 
-def hourly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_correlations(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Correlations of gas share, nuclear share and price across single hours, with their significance."""
-    return profiles.hourly_correlations(priced_hours(spark, data_dir))
+    return profiles.hourly_correlations(priced_hours(spark, data_dir, study))
 
 
 _FUEL_MEANS_SQL = ", ".join(f"avg({column}) AS {column}" for column in FUEL_COLUMNS)
@@ -94,9 +94,9 @@ _FUEL_MEANS_SQL = ", ".join(f"avg({column}) AS {column}" for column in FUEL_COLU
 MIX_BY_HOUR_SQL = f"SELECT grid_id, hour, {_FUEL_MEANS_SQL} FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL"
 
 
-def mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_by_hour(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The mean output of each fuel by hour of the day."""
-    return mix.mix_by_hour(mix.fuel_sums(generation_hours(spark, data_dir), "hour"))
+    return mix.mix_by_hour(mix.fuel_sums(generation_hours(spark, data_dir, study), "hour"))
 
 
 MIX_BY_MONTH_SQL = f"""
@@ -105,9 +105,9 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 """
 
 
-def mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_by_month(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The mean output of each fuel by month of the year."""
-    return mix.mix_by_month(mix.fuel_sums(generation_hours(spark, data_dir), "month"))
+    return mix.mix_by_month(mix.fuel_sums(generation_hours(spark, data_dir, study), "month"))
 
 
 MIX_TIMELINE_SQL = f"""
@@ -116,9 +116,9 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 """
 
 
-def mix_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_timeline(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The mean output of each fuel, month by month."""
-    return mix.mix_timeline(mix.fuel_sums(generation_hours(spark, data_dir), "year", "month"))
+    return mix.mix_timeline(mix.fuel_sums(generation_hours(spark, data_dir, study), "year", "month"))
 
 
 STACKED_MIX_LAYERS_SQL = f"""
@@ -142,9 +142,9 @@ WINDOW below AS (PARTITION BY grid_id, chart, bucket ORDER BY layer_no ROWS BETW
 """
 
 
-def stacked_mix_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_mix_layers(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The three fuel-mix tables as stacked chart layers with lower and upper bounds."""
-    return mix.stacked_mix_layers(generation_hours(spark, data_dir))
+    return mix.stacked_mix_layers(generation_hours(spark, data_dir, study))
 
 
 PRICE_DISTRIBUTION_SQL = f"""
@@ -155,14 +155,14 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 """
 
 
-def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_distribution(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Exact price percentiles and the mean price by hour of the day."""
-    return prices.price_distribution(priced_hours(spark, data_dir))
+    return prices.price_distribution(priced_hours(spark, data_dir, study))
 
 
-def approx_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_distribution(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Estimated price percentiles by hour of the day, over all grids together."""
-    return prices.approx_price_distribution(priced_hours(spark, data_dir))
+    return prices.approx_price_distribution(priced_hours(spark, data_dir, study))
 
 
 PRICE_EXTREMES_SQL = f"""
@@ -174,9 +174,9 @@ FROM ({OBSERVED_HOURS_SQL}) GROUP BY ALL
 """
 
 
-def price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_extremes(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each year's negative, zero and spike price hours, with its lowest and highest price."""
-    return prices.price_extremes(priced_hours(spark, data_dir))
+    return prices.price_extremes(priced_hours(spark, data_dir, study))
 
 
 SURPLUS_BASELOAD_PRICES_SQL = f"""
@@ -187,6 +187,6 @@ WHERE demand_mw > 0 AND price IS NOT NULL GROUP BY ALL
 """
 
 
-def surplus_baseload_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def surplus_baseload_prices(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Whether zero and negative prices go with hours when nuclear and hydro together exceed demand."""
-    return prices.surplus_baseload_prices(observed_hours(spark, data_dir))
+    return prices.surplus_baseload_prices(observed_hours(spark, data_dir, study))

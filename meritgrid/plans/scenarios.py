@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritgrid.assumptions import DEFAULTS
 from meritgrid.operators import episodes, hydro, merit_order, scenarios, sensitivity
-from meritgrid.plans.inputs import filled_hours, modelled_hours, observed_hours
+from meritgrid.plans.inputs import USUAL, Study, filled_hours, generation_hours, modelled_hours, observed_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL
 from meritgrid.sources.tables import read_table
 
@@ -33,11 +32,15 @@ FROM ({_adjusted_hours_sql("SELECT 50 AS reduction_pct, 95 AS gas_cost, 2015 AS
 """
 
 
-def scenario_hours(
-    spark: SparkSession, data_dir: str, reduction_pct: float = 50, gas_cost: float = DEFAULTS.gas_cost
-) -> DataFrame:
+def scenario_hours(spark: SparkSession, data_dir: str, study: Study = USUAL, reduction_pct: float = 50) -> DataFrame:
     """Every hour repriced for one setting; by default, half the nuclear output lost at the base gas cost."""
-    return scenarios.scenario_hours(modelled_hours(spark, data_dir), reduction_pct, gas_cost)
+    hours = modelled_hours(spark, data_dir, study)
+    return scenarios.scenario_hours(hours, reduction_pct, study.assumptions.gas_cost, study.assumptions)
+
+
+def what_if(spark: SparkSession, data_dir: str, study: Study = USUAL, reduction_pct: float = 100) -> DataFrame:
+    """Yearly prices, replacement supply, cost and CO2 for one setting; by default, all nuclear output lost."""
+    return scenarios.what_if(modelled_hours(spark, data_dir, study), reduction_pct, study.assumptions)
 
 
 SCENARIO_KPIS_SQL = f"""
@@ -50,10 +53,10 @@ FROM ({SWEPT_HOURS_SQL}) GROUP BY scenario_id, grid_id
 """
 
 
-def scenario_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_kpis(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Every what-if setting on every grid: price, extra cost and CO2 per year, and gas needed."""
-    basis = scenarios.scenario_basis(modelled_hours(spark, data_dir))
-    return scenarios.scenario_kpis(basis, read_table(spark, data_dir, "scenarios"))
+    basis = scenarios.scenario_basis(modelled_hours(spark, data_dir, study))
+    return scenarios.scenario_kpis(basis, read_table(spark, data_dir, "scenarios"), study.years, study.assumptions)
 
 
 SCENARIO_ANNUAL_SQL = f"""
@@ -65,10 +68,10 @@ FROM ({SWEPT_HOURS_SQL}) hours GROUP BY ALL
 """
 
 
-def scenario_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_annual(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The yearly price band and replacement supply of every what-if setting on every grid."""
-    basis = scenarios.scenario_basis(modelled_hours(spark, data_dir))
-    return scenarios.scenario_annual(basis, read_table(spark, data_dir, "scenarios"))
+    basis = scenarios.scenario_basis(modelled_hours(spark, data_dir, study))
+    return scenarios.scenario_annual(basis, read_table(spark, data_dir, "scenarios"), study.years, study.assumptions)
 
 
 SCENARIO_FILL_LAYERS_SQL = f"""
@@ -83,9 +86,10 @@ FROM (
 """
 
 
-def scenario_fill_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_fill_layers(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The hydro, gas and import fills of each setting and year, stacked to show how the gap gets filled."""
-    return scenarios.scenario_fill_layers(filled_hours(spark, data_dir), read_table(spark, data_dir, "scenarios"))
+    settings = read_table(spark, data_dir, "scenarios")
+    return scenarios.scenario_fill_layers(filled_hours(spark, data_dir, study), settings, study.years)
 
 
 SCENARIO_REDISPATCH_SQL = f"""
@@ -101,9 +105,11 @@ FROM (
 """
 
 
-def scenario_redispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_redispatch(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """Each partial outage dispatched afresh in merit order, beside the gas need that simple scaling gives."""
-    return scenarios.scenario_redispatch(modelled_hours(spark, data_dir), read_table(spark, data_dir, "scenarios"))
+    settings = read_table(spark, data_dir, "scenarios")
+    hours = modelled_hours(spark, data_dir, study)
+    return scenarios.scenario_redispatch(hours, settings, study.years, study.assumptions)
 
 
 ASSUMPTION_SENSITIVITY_SQL = f"""
@@ -123,9 +129,10 @@ FROM (
 """
 
 
-def assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def assumption_sensitivity(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """How each grid's total cost, CO2 and imports move when one assumption at a time is changed."""
-    return sensitivity.assumption_sensitivity(modelled_hours(spark, data_dir), sensitivity.one_at_a_time())
+    variants = sensitivity.one_at_a_time(study.assumptions)
+    return sensitivity.assumption_sensitivity(modelled_hours(spark, data_dir, study), variants)
 
 
 def runs_sql(hours_sql: str, measures: str) -> str:
@@ -144,9 +151,9 @@ IMPORT_EPISODES_SQL = runs_sql(
 )
 
 
-def import_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_episodes(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The unbroken stretches in which hydro and gas could not replace nuclear output."""
-    return episodes.import_episodes(filled_hours(spark, data_dir))
+    return episodes.import_episodes(filled_hours(spark, data_dir, study))
 
 
 TOLERABLE_NUCLEAR_LOSS_SQL = f"""
@@ -171,9 +178,9 @@ FROM bisection JOIN hours USING (grid_id) WHERE low = high GROUP BY ALL
 """
 
 
-def tolerable_nuclear_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerable_nuclear_loss(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The most nuclear output each grid could lose while imports stay within a thousandth of its generation."""
-    return merit_order.tolerable_nuclear_loss(filled_hours(spark, data_dir))
+    return merit_order.tolerable_nuclear_loss(filled_hours(spark, data_dir, study), assumptions=study.assumptions)
 
 
 DERIVE_HYDRO_CEILINGS_SQL = """
@@ -183,14 +190,14 @@ FROM raw_generation WHERE year(datetime) BETWEEN 2015 AND 2025 GROUP BY 1, 2, 3
 """
 
 
-def derive_hydro_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_hydro_ceilings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The monthly hydro ceilings rebuilt from history, as the 95th percentile of hourly hydro output."""
-    return hydro.derive_hydro_ceilings(read_table(spark, data_dir, "raw_generation"))
+    return hydro.derive_hydro_ceilings(generation_hours(spark, data_dir, study), years=study.years)
 
 
-def approx_hydro_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hydro_ceilings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The monthly hydro ceilings estimated from a sketch."""
-    return hydro.approx_hydro_ceilings(read_table(spark, data_dir, "raw_generation"))
+    return hydro.approx_hydro_ceilings(generation_hours(spark, data_dir, study), years=study.years)
 
 
 DERIVED_CEILINGS_IMPACT_SQL = f"""
@@ -206,8 +213,8 @@ FROM (
 """
 
 
-def derived_ceilings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_ceilings_impact(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """How the yearly results move when the listed hydro ceilings give way to ones derived from history."""
     listed = read_table(spark, data_dir, "hydro_seasonal_capacity")
-    derived = derive_hydro_ceilings(spark, data_dir)
-    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir), listed, derived)
+    derived = derive_hydro_ceilings(spark, data_dir, study)
+    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir, study), listed, derived, study.assumptions)

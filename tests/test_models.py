@@ -170,11 +170,11 @@ def test_overlapping_overhauls_are_told_apart_from_demand_wind_and_fuel_costs(sp
             # Demand and fuel costs both happen to be high during the first overhaul.
             fuel_cost, wind = 15 * first + int(random.integers(20)), int(random.integers(2000))
             load = 14_000 + 1500 * first + int(random.integers(2000))
-            lost = 800 * first + 2 * 300 * second
+            lost = 800 * first + (900 + 100) * second
             fuels = {"nuclear": 10_000 - lost, "gas": load - wind - 10_000 + lost, "wind": wind}
             history.append((at, 1, fuels, load, round(fuel_cost + load / 1000 + lost / 100, 4)))
             history.append((at + HOUR, 2, {"hydro": 5}, 5, fuel_cost))
-            history.append((at, 3, fuels, load, None))
+            history += [(at, grid, fuels, load, None) for grid in (3, 5)]
     overhauls = [
         (1, None, "first", 2017, 2020),
         (1, None, "twin a", 2019, 2022),
@@ -182,14 +182,34 @@ def test_overlapping_overhauls_are_told_apart_from_demand_wind_and_fuel_costs(sp
         (1, None, "unstarted", 2030, 2032),
         (3, None, "endless", 2000, 2050),
         (4, None, "unobserved", 2017, 2020),
+        (5, None, "unpriced a", 2017, 2020),
+        (5, None, "unpriced b", 2019, 2022),
     ]
     effects = models.refurbishment_causal_effect(spark, folder_of(tmp_path, history, refurbishments=overhauls * 2))
     measures = ["nuclear_effect_mw", "gas_effect_mw", "co2_effect_tonnes_per_hour", "price_effect"]
-    assert rows(effects, "unit_name", "status", *measures) == [
-        ("endless", "not_separable", *[None] * 4),
-        pytest.approx(("first", "estimated", -800, 800, 392, 8)),
-        pytest.approx(("twin a", "estimated", -300, 300, 147, 3)),
-        pytest.approx(("twin b", "estimated", -300, 300, 147, 3)),
-        ("unobserved", "no_data", *[None] * 4),
-        ("unstarted", "no_data", *[None] * 4),
+    assert rows(effects, "unit_name", "status", "price_status", "units", *measures) == [
+        ("endless", "not_separable", "not_separable", *[None] * 5),
+        pytest.approx(("first", "estimated", "estimated", 1, -800, 800, 392, 8)),
+        pytest.approx(("twin a", "joint", "joint", 2, -1000, 1000, 490, 10)),
+        pytest.approx(("twin b", "joint", "joint", 2, -1000, 1000, 490, 10)),
+        ("unobserved", "no_data", "no_data", *[None] * 5),
+        pytest.approx(("unpriced a", "estimated", "too_few_prices", 1, -800, 800, 392, None)),
+        pytest.approx(("unpriced b", "estimated", "too_few_prices", 1, -1000, 1000, 490, None)),
+        ("unstarted", "no_data", "no_data", *[None] * 5),
     ]
+
+
+def test_a_month_weighs_as_much_as_it_has_hours_in_an_overhaul_effect(spark, tmp_path):
+    januaries = {2015: (10, 1000), 2016: (10, 1000), 2017: (9, 900), 2018: (1, 0)}
+    history = [
+        (at, 1, {"nuclear": nuclear}, 5000, 30)
+        for year, (count, nuclear) in januaries.items()
+        for at in hours(count, datetime(year, 1, 1))
+    ]
+    data_dir = folder_of(tmp_path, history, refurbishments=[(1, None, "unit", 2017, 2019)])
+    assert models.refurbishment_causal_effect(spark, data_dir).first().nuclear_effect_mw == pytest.approx(810 - 1000)
+
+
+def test_prices_of_any_size_are_estimated_without_a_cap(spark, tmp_path):
+    history = [(at, 1, {"gas": 5}, 5, 50_000) for at in hours(3)] + [(hours(1)[0], 2, {"gas": 5}, 5, None)]
+    assert rows(models.estimate_missing_prices(spark, folder_of(tmp_path, history)), "estimated_price") == [(50_000,)]

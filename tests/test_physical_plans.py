@@ -79,3 +79,11 @@ def test_settings_are_multiplied_in_after_the_last_shuffle(plan_of):
 def test_each_line_is_parsed_once(plan_of):
     assert plan_of("parse_generation_reports").count("from_xml(") == 1
     assert plan_of("parse_demand_reports").count("split(") == 1
+
+
+def test_the_cost_of_unpriced_hours_joins_nothing_after_the_hours_are_modelled(plan_of):
+    assert not re.search("Join|raw_", plan_of("unpriced_hours_cost"))
+
+
+def test_ranks_return_to_their_rows_by_salted_joins(plan_of):
+    assert {"year, co2_base, salt", "year, cost_delta, salt"} <= set(shuffles(plan_of("grid_impact_ranking")))
