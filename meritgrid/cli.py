@@ -5,22 +5,26 @@ import logging
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from functools import partial
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meritgrid.assumptions import REPORT_YEARS
-from meritgrid.datasets import DATASETS
+from meritgrid.assumptions import ANALYSIS_YEARS, REPORT_YEARS, Assumptions
+from meritgrid.datasets import DATASETS, Dataset
 from meritgrid.jobs.dashboard import publish_dashboard
 from meritgrid.jobs.database import export_from_database, load_into_database
 from meritgrid.jobs.ingest import ingest
 from meritgrid.jobs.marts import COUNTERFACTUAL, FACT_SCHEMAS, Marts
 from meritgrid.jobs.quarantine import quarantine_lines
 from meritgrid.jobs.refresh import refresh_all
+from meritgrid.operators.manifest import folder_manifest
 from meritgrid.operators.ordering import in_period_order
 from meritgrid.plans.index import named_queries
+from meritgrid.plans.inputs import Study
 from meritgrid.schemas import FACT_COUNTERFACTUAL, LOOKUPS
 from meritgrid.session import build_session
 from meritgrid.sources import lookups
@@ -29,10 +33,10 @@ from meritgrid.sources.database import URL_VARIABLE, Database
 from meritgrid.sources.export import write_export
 from meritgrid.sources.partitioned_table import PartitionedTable
 from meritgrid.sources.raw_table import RawTable
-from meritgrid.sources.reports import ReportSource, reports_in_folder, reports_in_tables
+from meritgrid.sources.reports import ReportSource, files_in_folder, reports_in_folder, reports_in_tables
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.counterfactual import counterfactual_stream
-from meritgrid.streaming.ingest import ingest_stream
+from meritgrid.streaming.ingest import ingest_stream, watch_folder
 from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream
 from meritgrid.streaming.prices import SURPLUS_EPISODES, price_warning_stream, surplus_episode_stream
 
@@ -41,7 +45,7 @@ _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
 def _report_source(spark: SparkSession, args: Arguments, follow: bool = False) -> ReportSource:
     if args.reports:
-        return partial(reports_in_folder, spark, args.reports, grid_id=args.grid_id, follow=follow)
+        return partial(reports_in_folder, spark, args.reports, grid_id=args.grid_id)
     return partial(reports_in_tables, spark, args.report_tables or args.data, follow=follow)
 
 
@@ -49,25 +53,51 @@ def _marts(spark: SparkSession, args: Arguments) -> Marts:
     return Marts(args.data, Namespace(spark, args.namespace, f"{args.data}/{args.namespace}"))
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        in_period_order(result).show(args.rows, truncate=False)
+
+
+def _chosen_datasets(args: Arguments) -> Sequence[Dataset]:
+    return DATASETS if args.dataset == "all" else [_DATASETS[args.dataset]]
+
+
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Start the raw tables from the hours stored in another data folder."""
     for dataset in DATASETS:
         RawTable(spark, args.data, dataset).start_from(read_table(spark, args.history, dataset.raw_table))
 
 
+def _manifest(spark: SparkSession, args: Arguments) -> None:
+    """List the yearly reports that lie in a folder for each grid and dataset, and those that are missing."""
+    _deliver(folder_manifest(files_in_folder(spark, args.reports, args.grid_id), args.years), args)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate landed reports and load their new hours."""
-    dataset = _DATASETS[args.dataset]
-    landed = _report_source(spark, args)(dataset)
-    if args.database_table:
-        audit = load_into_database(dataset, landed, Database.from_environment(), args.database_table, args.years)
-    else:
-        table = RawTable(spark, args.data, dataset)
-        if not ingest(landed, table, args.years).new_reports:
-            return
-        audit = table.audit().where(F.col("load_id") == table.last_load())
-    counts = [F.sum(name).alias(name) for name in ("rows_inserted", "skipped_stored", "skipped_repeated")]
-    audit.groupBy("verdict").agg(F.count("*").alias("reports"), *counts).show()
+    if args.database_table and args.dataset == "all":
+        raise SystemExit("A database table holds one dataset")
+    for dataset in _chosen_datasets(args):
+        landed = _report_source(spark, args)(dataset)
+        if args.database_table:
+            audit = load_into_database(dataset, landed, Database.from_environment(), args.database_table, args.years)
+        else:
+            table = RawTable(spark, args.data, dataset)
+            before = table.last_load()
+            if not ingest(landed, table, args.years).new_reports:
+                continue
+            audit = table.audit().where(F.col("load_id") > before)
+        counts = [F.sum(name).alias(name) for name in ("rows_inserted", "skipped_stored", "skipped_repeated")]
+        audit.groupBy("dataset", "verdict").agg(F.count("*").alias("reports"), *counts).show()
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite each raw table's loads and their audits as one load of few files."""
+    for dataset in DATASETS:
+        for path in RawTable(spark, args.data, dataset).compact():
+            print(f"No longer read, and yours to delete: {path}")
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -82,7 +112,7 @@ def _load_lookup(spark: SparkSession, args: Arguments) -> None:
 
 
 def _default_lookups(spark: SparkSession, args: Arguments) -> None:
-    """Write the built-in lookups for one grid, where the data folder has none."""
+    """Write the built-in lookups that the data folder lacks, for all its grids."""
     lookups.publish_missing_defaults(spark, args.data, args.grid_id)
 
 
@@ -118,20 +148,26 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
-    """Load reports as they land."""
-    dataset = _DATASETS[args.dataset]
-    landing, table = _report_source(spark, args, follow=True)(dataset), RawTable(spark, args.data, dataset)
-    ingest_stream(landing, table, args.checkpoint, args.years, interval=args.interval).awaitTermination()
+    """Load reports as they land, and again whenever a file is republished."""
+    tables = [RawTable(spark, args.data, dataset) for dataset in _chosen_datasets(args)]
+    settings = {"checkpoint": args.checkpoint, "years": args.years, "interval": args.interval}
+    if args.reports:
+        stream = watch_folder(args.reports, tables, grid_id=args.grid_id, **settings)
+    elif args.dataset == "all":
+        raise SystemExit("Report tables are followed one dataset at a time")
+    else:
+        stream = ingest_stream(_report_source(spark, args, follow=True)(tables[0].dataset), tables[0], **settings)
+    stream.awaitTermination()
 
 
 def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
-    table = partial(PartitionedTable, spark, args.to, buckets=args.buckets)
+    table = partial(PartitionedTable, spark, args.to)
     progress = {"checkpoint": args.checkpoint, "interval": args.interval}
     if args.result == "counterfactual":
         return counterfactual_stream(args.data, table(FACT_COUNTERFACTUAL), **progress)
     if args.result == "monthly-impact":
         return monthly_impact_stream(args.data, table(MONTHLY_TOTALS), **progress)
-    prices = stream_table(spark, args.data, "raw_price")
+    prices = stream_table(spark, args.data, "raw_price", checkpoint=args.checkpoint)
     if args.result == "surplus-episodes":
         return surplus_episode_stream(prices, table(SURPLUS_EPISODES), **progress)
     return price_warning_stream(prices, args.to, **progress)
@@ -142,13 +178,24 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     _start_stream(spark, args).awaitTermination()
 
 
+def _study(spark: SparkSession, args: Arguments) -> Study | None:
+    """The study that the options describe; None if they leave everything as usual."""
+    changed = {f.name: value for f in fields(Assumptions) if (value := getattr(args, f.name)) is not None}
+    years, assumptions = args.years or ANALYSIS_YEARS, Assumptions(**changed)
+    if args.export:
+        return Study.of_export(spark, args.export, years, assumptions)
+    if args.namespace:
+        return Study(years, assumptions, _marts(spark, args).read(COUNTERFACTUAL))
+    return Study(years, assumptions) if args.years or changed else None
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and show its first rows or write all of them."""
-    result = named_queries()[args.name].run(spark, args.data)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        in_period_order(result).show(args.rows, truncate=False)
+    run, options = named_queries()[args.name].run, {"study": _study(spark, args), "reduction_pct": args.reduction_pct}
+    given = {name: value for name, value in options.items() if value is not None}
+    if not set(given) <= set(signature(run).parameters):
+        raise SystemExit(f"{args.name} does not take these options")
+    _deliver(run(spark, args.data, **given), args)
 
 
 def _year_range(text: str) -> range:
@@ -169,15 +216,29 @@ def _options(*options: tuple[str, dict]) -> ArgumentParser:
 def build_parser() -> ArgumentParser:
     """The command line. Each command's ``run`` is the function that carries it out."""
     data = _options(("--data", {"required": True, "help": "the data folder, with a <name>.parquet for each table"}))
-    dataset = _options(("dataset", {"choices": _DATASETS}))
+    dataset = _options(("dataset", {"choices": [*_DATASETS, "all"]}))
     target = _options(("--to", {"required": True, "help": "where to write"}))
     namespace = _options(("--namespace", {"default": "marts", "help": "the catalog namespace of the marts"}))
     database = _options(("--database-table", {"help": f"use this table of the database at ${URL_VARIABLE}"}))
+    selection = [
+        ("--grid-id", {"type": int, "help": "the grid of files that do not name one"}),
+        ("--years", {"type": _year_range, "default": REPORT_YEARS, "help": "such as 2024 or 2015-2025"}),
+    ]
     landing = _options(
         ("--reports", {"help": "a folder of XML and CSV report files"}),
         ("--report-tables", {"help": "or a data folder with the reports as tables (default: --data)"}),
-        ("--grid-id", {"type": int, "help": "the grid of files that do not name one"}),
-        ("--years", {"type": _year_range, "default": REPORT_YEARS, "help": "such as 2024 or 2015-2025"}),
+        *selection,
+    )
+    delivery = _options(
+        ("--to", {"help": "write the result to this new Parquet folder"}),
+        ("--rows", {"type": int, "default": 20, "help": "or show this many rows"}),
+    )
+    study = _options(
+        ("--years", {"type": _year_range, "help": "the years to analyse (default: 2015-2024)"}),
+        ("--export", {"help": "read the hours from this export and not from the raw tables"}),
+        ("--namespace", {"help": "or from the built marts of this namespace"}),
+        ("--reduction-pct", {"type": float, "help": "the nuclear output lost, for what_if and scenario_hours"}),
+        *[(f"--{f.name.replace('_', '-')}", {"type": f.type, "metavar": str(f.default)}) for f in fields(Assumptions)],
     )
     progress = _options(
         ("--checkpoint", {"required": True, "help": "where the stream saves its progress"}),
@@ -189,34 +250,33 @@ def build_parser() -> ArgumentParser:
 
     def command(run: Callable[[SparkSession, Arguments], None], *parents: ArgumentParser, **details) -> ArgumentParser:
         name, summary = run.__name__.strip("_").replace("_", "-"), run.__doc__
-        added = commands.add_parser(name, parents=[data, *parents], help=summary, description=summary, **details)
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary, **details)
         added.set_defaults(run=run)
         return added
 
-    command(_adopt).add_argument("--history", required=True, help="the data folder to copy from")
-    command(_ingest, dataset, landing, database)
-    command(_quarantine, landing, target)
-    lookup = command(_load_lookup)
+    command(_adopt, data).add_argument("--history", required=True, help="the data folder to copy from")
+    command(_manifest, _options(*selection), delivery).add_argument("reports", help="a folder of report files")
+    command(_ingest, data, dataset, landing, database)
+    command(_compact, data)
+    command(_quarantine, data, landing, target)
+    lookup = command(_load_lookup, data)
     lookup.add_argument("name", choices=LOOKUPS)
     lookup.add_argument("csv")
     lookup.add_argument("--grid-id", type=int, help="the grid of a file without that column")
-    command(_default_lookups).add_argument("--grid-id", type=int, required=True)
-    command(_build_marts, namespace).add_argument("--incremental", action="store_true")
-    command(_export, namespace, database, target)
-    refresh = command(_refresh, landing, namespace, target)
+    command(_default_lookups, data).add_argument("--grid-id", type=int, help="a grid that has not been loaded yet")
+    command(_build_marts, data, namespace).add_argument("--incremental", action="store_true")
+    command(_export, data, namespace, database, target)
+    refresh = command(_refresh, data, landing, namespace, target)
     refresh.add_argument("--lookup", nargs=2, action="append", default=[], metavar=("NAME", "CSV"))
-    command(_dashboard, target).add_argument("--export", required=True)
-    command(_stream_ingest, dataset, landing, progress)
-    stream = command(_stream, target, progress)
+    command(_dashboard, data, target).add_argument("--export", required=True)
+    command(_stream_ingest, data, dataset, landing, progress)
+    stream = command(_stream, data, target, progress)
     stream.add_argument("result", choices=["counterfactual", "monthly-impact", "price-warnings", "surplus-episodes"])
-    stream.add_argument("--buckets", type=int, default=1, help="for a new table: about one per 500 grids")
 
     queries = named_queries()
     listing = "\n".join(f"  {name:30} {query.run.__doc__}" for name, query in queries.items())
-    query = command(_query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("--to", help="write the result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20)
+    details = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
+    command(_query, data, study, delivery, **details).add_argument("name", choices=queries, metavar="name")
     return parser
 
 

@@ -40,6 +40,11 @@ def year_of(timestamp: str) -> Column:
     return F.year(day_of(timestamp))
 
 
+def first_hour_of_month(timestamp: str) -> Column:
+    """The start of the month that a timestamp lies in."""
+    return F.trunc(day_of(timestamp), "month").cast("timestamp_ntz")
+
+
 def date_parts(timestamp: str) -> dict[str, Column]:
     """The ``year``, ``month`` and ``hour`` (0 to 23)."""
     hour = F.pmod(hour_number(timestamp), F.lit(24)).cast("int")

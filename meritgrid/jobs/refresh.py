@@ -5,13 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from meritgrid.assumptions import REPORT_YEARS
-from meritgrid.datasets import DATASETS
-from meritgrid.jobs.ingest import ingest
+from meritgrid.jobs.ingest import ingest_all
 from meritgrid.jobs.marts import COUNTERFACTUAL, Marts
 from meritgrid.jobs.parallel import side_by_side
 from meritgrid.sources.export import ExportSize, write_export
 from meritgrid.sources.lookups import publish_lookup
-from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import ReportSource
 
 
@@ -32,7 +30,7 @@ def refresh_all(
         publish_lookup(lookups[name], data_dir, name)
         marts.namespace.publish_view(name, data_dir, name)
 
-    side_by_side(spark, lambda dataset: ingest(source(dataset), RawTable(spark, data_dir, dataset), years), DATASETS)
+    ingest_all(spark, source, data_dir, years)
     side_by_side(spark, load_lookup, lookups)
     marts.build()
     return write_export(marts.read(COUNTERFACTUAL), export_path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.assumptions import REPORT_YEARS
-from meritgrid.datasets import Dataset
+from meritgrid.datasets import DATASETS, Dataset
 from meritgrid.schemas import REPORT_KEY
 
 
@@ -57,3 +57,22 @@ def report_manifest(
             F.col("latest.bytes").alias("latest_bytes"),
         )
     )
+
+
+def folder_manifest(files: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """For each grid with any of the ``files_in_folder``, dataset and year: the latest file of that report, if any."""
+    slot = ["grid_id", "dataset", "source_year"]
+    issues = [landed_reports(dataset, files, years).withColumn("dataset", F.lit(dataset.name)) for dataset in DATASETS]
+    latest = F.max(F.struct("landed_at", "file_path", "size_bytes")).alias("latest")
+    return (
+        _expected(files.select("grid_id").dropna().distinct(), years)
+        .withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
+        .join(reduce(DataFrame.union, issues).groupBy(slot).agg(latest), slot, "left")
+        .select(
+            *slot,
+            F.when(F.col("latest").isNull(), "missing").otherwise("found").alias("status"),
+            "latest.file_path",
+            "latest.size_bytes",
+            F.col("latest.landed_at").alias("modified_at"),
+        )
+    )

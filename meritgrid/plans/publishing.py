@@ -5,18 +5,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritgrid.datasets import DATASETS, Dataset
 from meritgrid.functions.arithmetic import mean_price, sum_or_zero
 from meritgrid.jobs import refresh
 from meritgrid.jobs.dashboard import publish_dashboard
-from meritgrid.jobs.ingest import ingest
+from meritgrid.jobs.ingest import ingest_all
 from meritgrid.jobs.marts import COUNTERFACTUAL, Marts
-from meritgrid.jobs.parallel import side_by_side
 from meritgrid.plans import fleet, impact, loads, marts, profiles, scenarios
 from meritgrid.sources.catalog import Namespace
 from meritgrid.sources.export import read_analysis_hours, read_export, write_export
 from meritgrid.sources.lookups import publish_lookup
-from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import reports_in_tables
 from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table
@@ -26,11 +23,6 @@ def _namespace_in(scratch: Scratch) -> Namespace:
     return Namespace(scratch.spark, scratch.name.replace("-", "_"), scratch.child("marts").path)
 
 
-def _copy_raw_tables(data_dir: str, scratch: Scratch) -> None:
-    copy = partial(loads.writable_copy, scratch.spark, data_dir, target_dir=scratch.path)
-    side_by_side(scratch.spark, copy, DATASETS)
-
-
 def _exported(spark: SparkSession, data_dir: str) -> str:
     path = Scratch(spark).child("export").path
     write_export(marts.fact_counterfactual(spark, data_dir), path)
@@ -117,7 +109,7 @@ FROM ({_after_loading_sql(marts.ANALYSIS_HOURS_SQL)}) h GROUP BY ALL
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from landed reports to the export, and give the yearly cost and CO2 that nuclear avoided."""
     scratch = Scratch(spark)
-    _copy_raw_tables(data_dir, scratch)
+    loads.writable_copies(spark, data_dir, scratch.path)
     lookups = {name: read_table(spark, data_dir, name) for name in ("hydro_seasonal_capacity", "fuel_co2_factors")}
     source, export = partial(reports_in_tables, spark, data_dir), scratch.child("export").path
     refresh.refresh_all(source, lookups, Marts(scratch.path, _namespace_in(scratch)), export)
@@ -147,15 +139,11 @@ WHERE old.total_mw IS NULL OR (new.demand_mw, new.actual_price) IS DISTINCT FROM
 def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counterfactual table, load the reports, merge what they touch, and give the hours that changed."""
     scratch = Scratch(spark)
-    _copy_raw_tables(data_dir, scratch)
+    loads.writable_copies(spark, data_dir, scratch.path)
     publish_lookup(read_table(spark, data_dir, "hydro_seasonal_capacity"), scratch.path, "hydro_seasonal_capacity")
     published = Marts(scratch.path, _namespace_in(scratch))
     published.rebuild(COUNTERFACTUAL)
-
-    def load(dataset: Dataset) -> None:
-        ingest(reports_in_tables(spark, data_dir, dataset), RawTable(spark, scratch.path, dataset))
-
-    side_by_side(spark, load, DATASETS)
+    ingest_all(spark, partial(reports_in_tables, spark, data_dir), scratch.path)
     return published.refresh(COUNTERFACTUAL).select("grid_id", "datetime", "change_kind", *_CHANGED_VALUES)
 
 

@@ -1,7 +1,6 @@
 """The streaming jobs, run over everything that has arrived in a data folder, with their tables in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meritgrid.datasets import DEMAND, GENERATION, PRICE, Dataset
@@ -9,10 +8,10 @@ from meritgrid.plans.loads import inserted_hours_sql, loaded_columns, writable_c
 from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL
 from meritgrid.plans.scenarios import runs_sql
 from meritgrid.schemas import FACT_COUNTERFACTUAL
-from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for
+from meritgrid.sources.partitioned_table import PartitionedTable
 from meritgrid.sources.reports import reports_in_tables
 from meritgrid.sources.scratch import Scratch
-from meritgrid.sources.tables import read_table, stream_table
+from meritgrid.sources.tables import stream_table
 from meritgrid.streaming.counterfactual import counterfactual_stream
 from meritgrid.streaming.ingest import ingest_stream
 from meritgrid.streaming.monthly_impact import MONTHLY_TOTALS, monthly_impact_stream, read_monthly_totals
@@ -32,7 +31,7 @@ def _streamed_in(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     table = writable_copy(spark, data_dir, dataset, scratch.path)
     copied, landing = table.last_load(), reports_in_tables(spark, data_dir, dataset, follow=True)
     ingest_stream(landing, table, scratch.child("checkpoint").path).awaitTermination()
-    return table.read().where(F.col("load_id") > copied).select(loaded_columns(dataset))
+    return table.read(after_load=copied).select(loaded_columns(dataset))
 
 
 STREAM_INGEST_GENERATION_SQL = inserted_hours_sql(GENERATION, _LANDING_ORDER)
@@ -59,10 +58,10 @@ def stream_ingest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_in(spark, data_dir, PRICE)
 
 
-def _target(spark: SparkSession, data_dir: str, source: Dataset, schema: StructType) -> tuple[PartitionedTable, str]:
-    """A new table with buckets to suit the size of its source, and a checkpoint folder for it."""
-    scratch, buckets = Scratch(spark), buckets_for(read_table(spark, data_dir, source.raw_table).count())
-    return PartitionedTable(spark, scratch.child("table").path, schema, buckets), scratch.child("checkpoint").path
+def _target(spark: SparkSession, schema: StructType) -> tuple[PartitionedTable, str]:
+    """A new table, and a checkpoint folder for it."""
+    scratch = Scratch(spark)
+    return PartitionedTable(spark, scratch.child("table").path, schema), scratch.child("checkpoint").path
 
 
 STREAM_COUNTERFACTUAL_SQL = FACT_COUNTERFACTUAL_SQL
@@ -70,7 +69,7 @@ STREAM_COUNTERFACTUAL_SQL = FACT_COUNTERFACTUAL_SQL
 
 def stream_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counterfactual table as kept current from separate streams of generation, demand and price."""
-    fact, checkpoint = _target(spark, data_dir, GENERATION, FACT_COUNTERFACTUAL)
+    fact, checkpoint = _target(spark, FACT_COUNTERFACTUAL)
     counterfactual_stream(data_dir, fact, checkpoint).awaitTermination()
     return fact.read()
 
@@ -86,7 +85,7 @@ FROM ({FACT_COUNTERFACTUAL_SQL}) h GROUP BY ALL
 
 def stream_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of avoided cost and CO2, as kept current from a stream of generation hours."""
-    totals, checkpoint = _target(spark, data_dir, GENERATION, MONTHLY_TOTALS)
+    totals, checkpoint = _target(spark, MONTHLY_TOTALS)
     monthly_impact_stream(data_dir, totals, checkpoint).awaitTermination()
     return read_monthly_totals(totals)
 
@@ -114,6 +113,6 @@ STREAM_SURPLUS_EPISODES_SQL = runs_sql(
 
 def stream_surplus_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of zero or negative prices, as kept current from a stream of prices."""
-    pieces, checkpoint = _target(spark, data_dir, PRICE, SURPLUS_EPISODES)
+    pieces, checkpoint = _target(spark, SURPLUS_EPISODES)
     surplus_episode_stream(stream_table(spark, data_dir, "raw_price"), pieces, checkpoint).awaitTermination()
     return read_surplus_episodes(pieces)

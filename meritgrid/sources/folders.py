@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -42,18 +43,30 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The URI, size and modification time in milliseconds of every file below. Spark's readers skip empty ones."""
+        folders = [self._location]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    # An empty authority is left out, as in the paths that Spark reports.
+                    uri = entry.getPath().toUri().toString().replace(":///", ":/", 1)
+                    yield uri, entry.getLen(), entry.getModificationTime()
+
     def holds_only(self, *prefixes: str) -> bool:
         """Whether every entry that readers would see has a name that starts with one of the prefixes."""
         return all(name.startswith((*prefixes, "_", ".")) for name in self.names())
 
     def size_bytes(self) -> int:
-        """The total size of the files below."""
-        return self._files.getContentSummary(self._location).getLength()
+        """The total size of the files below; 0 if there is no such folder."""
+        return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
 
     def read_note(self, name: str) -> Any:
         """A small value saved by ``write_note``; None if there is none or its writing was cut short."""
         note = self.child(f".{name}.json")
-        if not note.exists() or note.size_bytes() == 0:
+        if note.size_bytes() == 0:
             return None
         stream = self._files.open(note._location)
         try:
@@ -69,22 +82,23 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that must still be free, so that all its files appear there at once."""
+        renamed = not target.exists() and self._files.rename(self._location, target._location)
+        # Renaming onto a folder that appeared in the meantime moves this one inside it instead of failing.
+        if not renamed or target.child(self._location.getName()).exists():
+            raise FileExistsError(f"{target.path} was written by another run")
+        self.path, self._location = target.path, target._location
+
 
 class NewFolder(Folder):
-    """A uniquely named folder made by this run. It is the only kind that the library ever moves or removes."""
+    """A uniquely named folder made by this run. It is the only kind that the library ever removes."""
 
     def __init__(self, parent: Folder, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
         self.create()
 
-    def publish_as(self, target: Folder) -> None:
-        """Rename the folder to a path that must still be free, so that all its files appear at once."""
-        renamed = not target.exists() and self._files.rename(self._location, target._location)
-        # Renaming onto a folder that appeared in the meantime moves this one inside it instead of failing.
-        if not renamed or target.child(self.name).exists():
-            raise FileExistsError(f"{target.path} was written by another run")
-
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._files.cancelDeleteOnExit(self._location)

@@ -1,18 +1,20 @@
-"""Landed reports, from tables of their lines or from a folder of XML and CSV files, in batch or as a stream."""
+"""Landed reports, from tables of their lines or from a folder of XML and CSV files."""
 
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritgrid.datasets import GENERATION, Dataset
-from meritgrid.schemas import REPORT_FILES, REPORT_KEY
-from meritgrid.sources.tables import file_stream, literal_path, read_table, stream_table
+from meritgrid.schemas import REPORT_FILES, REPORT_KEY, REPORT_LINES
+from meritgrid.sources.folders import Folder
+from meritgrid.sources.tables import literal_path, read_table, stream_table
+from meritgrid.sources.xml_days import day_lines
 
-# Up to this many files are opened by name. For more, the whole folder is read and filtered.
-MAX_NAMED_FILES = 10_000
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTING = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 
 
 class Reports(NamedTuple):
@@ -31,54 +33,49 @@ def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset, foll
 
     To ``follow`` them makes ``files`` a stream. A report's lines must be in their table before it is listed.
     """
-
-    def lines_of(_: DataFrame) -> DataFrame:
-        lines, cores = read_table(spark, data_dir, dataset.lines_table), spark.sparkContext.defaultParallelism
-        # Report text compresses so well that a table with plenty to parse can be too small for Spark to split.
-        return lines.repartition(cores, "report_id", "line_no") if lines.rdd.getNumPartitions() * 2 < cores else lines
-
     files = (stream_table if follow else read_table)(spark, data_dir, "report_files")
-    return Reports(files.select(REPORT_FILES.names), lines_of)
+    return Reports(files.select(REPORT_FILES.names), lambda _: read_table(spark, data_dir, dataset.lines_table))
 
 
-def reports_in_folder(
-    spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None, follow: bool = False
-) -> Reports:
-    """The dataset's report files anywhere below a folder.
+def files_in_folder(spark: SparkSession, folder: str, grid_id: int | None = None) -> DataFrame:
+    """Every file below a folder, empty ones too, as rows of ``report_files`` with ``file_path`` and ``size_bytes``.
 
     A file belongs to the grid named by a ``grid_id=<n>`` folder on its path, or else to ``grid_id``. Its modification
-    time is its landing time, so a file written again counts as a new issue. A file of zero bytes has not landed. To
-    ``follow`` the folder makes ``files`` a stream, which sees a path once: revisions then need a new subfolder.
+    time in UTC is its landing time, and a file written again is a new report. ``file_path`` starts at the folder.
     """
-    search = {"recursiveFileLookup": "true", "pathGlobFilter": f"{dataset.file_prefix}????.{dataset.file_format}"}
-    reader = file_stream(spark, MAX_NAMED_FILES) if follow else spark.read
-    listing = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**search).load(literal_path(folder))
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * unix_millis(modificationTime)")
-    key = _report_key(grid_id)
+    root = Folder(spark, folder)
+    listed = pa.Table.from_pylist([dict(zip(_LISTING.names, file, strict=True)) for file in root.files()], _LISTING)
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return spark.createDataFrame(listed).select(
+        *_report_key(F.col("uri"), F.timestamp_millis("modified_ms"), grid_id),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * modified_ms AS landed_at"),
+        F.substr(path, F.lit(len(root.uri()) + 2)).alias("file_path"),
+        "size_bytes",
+        "uri",
+    )
+
+
+def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_id: int | None = None) -> Reports:
+    """The dataset's reports among the ``files_in_folder`` at this moment. Only the files asked for are opened."""
 
     def lines_of(reports: DataFrame) -> DataFrame:
-        named = [row.path for row in reports.select("path").limit(MAX_NAMED_FILES + 1).collect()]
-        paths = named if 0 < len(named) <= MAX_NAMED_FILES else [folder]
+        # These are some of the names that listing the folder has brought here already.
+        paths = [literal_path(unquote(uri)) for uri in reports.select("uri").toArrow()["uri"].to_pylist()]
+        if not paths:
+            return spark.createDataFrame([], REPORT_LINES)
         # A file holds one year of one grid, some megabytes, so the work is spread over files rather than within them.
-        texts = spark.read.options(**search).text(list(map(literal_path, paths)), wholetext=True)
-        lines = texts.select(*key, F.posexplode(_lines(dataset, F.col("value"))).alias("position", "line_text"))
+        text = day_lines("content") if dataset == GENERATION else F.split(F.col("content").cast("string"), r"\r?\n")
+        key = _report_key(F.col("_metadata.file_path"), F.col("modificationTime"), grid_id)
+        files = spark.read.format("binaryFile").load(paths).select(*key, text.alias("lines"))
+        lines = files.select(*REPORT_KEY, F.posexplode("lines").alias("position", "line_text"))
         return lines.select(*REPORT_KEY, (F.col("position") + 1).alias("line_no"), "line_text")
 
-    return Reports(listing.select(*key, "_metadata.file_name", in_utc.alias("landed_at"), "path"), lines_of)
-
-
-def _report_key(grid_id: int | None) -> list[Column]:
-    path = F.col("_metadata.file_path")
-    from_path = F.regexp_extract(path, r"/grid_id=(-?\d+)/", 1).try_cast("long")
-    unknown = F.raise_error(F.concat(F.lit("No grid_id was given and none is in the path "), path))
-    return [
-        F.xxhash64(path, "_metadata.file_modification_time").alias("report_id"),
-        F.coalesce(from_path, unknown if grid_id is None else F.lit(grid_id)).alias("grid_id"),
-    ]
+    unknown = F.raise_error(F.concat(F.lit("No grid_id was given and none is in the path "), "uri"))
+    named = files_in_folder(spark, folder, grid_id).where(F.col("file_name").startswith(dataset.file_prefix))
+    return Reports(named.withColumn("grid_id", F.coalesce("grid_id", unknown)), lines_of)
 
 
-def _lines(dataset: Dataset, text: Column) -> Column:
-    """A file's lines. XML may be laid out in any way, so it is unwrapped and then cut before and after each day."""
-    if dataset != GENERATION:
-        return F.split(text, r"\r?\n")
-    return F.split(F.regexp_replace(text, r">[ \t\r]*+\n\s*+<", "><"), "(?=<DailyData)|(?<=</DailyData>)")
+def _report_key(uri: Column, modified: Column, grid_id: int | None) -> list[Column]:
+    from_path = F.regexp_extract(uri, r"/grid_id=(-?\d+)/", 1).try_cast("long")
+    return [F.xxhash64(uri, modified).alias("report_id"), F.coalesce(from_path, F.lit(grid_id)).alias("grid_id")]

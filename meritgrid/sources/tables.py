@@ -4,13 +4,19 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meritgrid.schemas import TABLES
+from meritgrid.schemas import INT, TABLES, schema_of
 from meritgrid.sources.folders import Folder
 
 # Neighbouring hours differ little, so delta encoding makes files half the size of dictionary encoding, and faster.
 PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+FILE_BYTES = 256 << 20
+
+# A raw table is a folder for each load. One with this mark inside holds all the loads before it as well.
+LOAD_PREFIX = "load_id="
+COMPACTED_MARK = "_compacted"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,22 +29,48 @@ def literal_path(path: str) -> str:
     return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", str(path))
 
 
+def files_for(size_bytes: int) -> int:
+    """How many files to write this much Parquet into."""
+    return size_bytes // FILE_BYTES + 1
+
+
+def last_compaction(table: Folder) -> int:
+    """The number of a raw table's latest compacted load, which replaces all before it; 0 if there is none."""
+    marks = table.find(f"{LOAD_PREFIX}*/{COMPACTED_MARK}")
+    return max((int(mark.split("/")[-2].removeprefix(LOAD_PREFIX)) for mark in marks), default=0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Partition folders, if it has any, follow as further columns."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return rows.where(F.col("load_id") >= last_compaction(Folder(spark, path))) if "load_id" in rows.columns else rows
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of new files, oldest first. By default Spark would skip one that is a week older than the newest."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Read a table's files as a stream, oldest first, with its declared schema.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, with its declared schema."""
-    reader = file_stream(spark, files_per_batch).schema(TABLES[name]).option("recursiveFileLookup", True)
+    A raw table is followed from the compaction that was its last when the stream with that ``checkpoint`` first ran.
+    Later ones only repeat rows that the stream has had, and are passed over.
+    """
+    # By default Spark would skip a file that is a week older than the newest.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    first_load = last_compaction(Folder(spark, table_path(data_dir, name)))
+    if checkpoint:
+        progress = Folder(spark, checkpoint).create()
+        if progress.read_note(name) is None:
+            progress.write_note(name, first_load)
+        first_load = progress.read_note(name)
+    path = F.col("_metadata.file_path")
+    load = F.regexp_extract(path, rf"/{LOAD_PREFIX}(\d+)/year=[^/]*/[^/]*$", 1).try_cast("int")
+    is_news = load.isNull() | (load == first_load) | (load > first_load) & F.col("first_load").isNull()
+    reader = reader.schema(StructType([*TABLES[name], *schema_of(first_load=INT)]))
     # A file stream insists on a folder unless it is given a pattern, so name the table by one that only it matches.
-    return reader.parquet(table_path(literal_path(data_dir), f"{{{name}}}"))
+    return reader.parquet(table_path(literal_path(data_dir), f"{{{name}}}")).where(is_news).drop("first_load")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> None:

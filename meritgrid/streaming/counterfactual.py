@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.datasets import DATASETS
+from meritgrid.jobs.parallel import side_by_side
 from meritgrid.operators.changes import assemble_hours
 from meritgrid.operators.counterfactual import fact_counterfactual
 from meritgrid.operators.staging import stage
 from meritgrid.schemas import FACT_GRID_DEMAND
 from meritgrid.sources.partitioned_table import PartitionedTable
+from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table, stream_table
 from meritgrid.streaming.runner import for_each_batch
 
@@ -28,16 +30,20 @@ def counterfactual_stream(
     """Follow a data folder's three raw tables and keep ``fact``, a ``FACT_COUNTERFACTUAL`` table, equal to a rebuild.
 
     What is known of each hour, including demand and price that still wait for their generation, is kept in a table
-    beside the checkpoint. A batch is merged into that, and the partitions it touched are then modelled afresh.
+    beside the checkpoint. A batch completes its own hours from that, and only those are modelled and written.
     """
     spark = fact.spark
-    known = PartitionedTable(spark, f"{checkpoint}/known_hours", FACT_GRID_DEMAND, fact.buckets())
-    parts = [stage(dataset, stream_table(spark, data_dir, dataset.raw_table, files_per_batch)) for dataset in DATASETS]
+    known = PartitionedTable(spark, f"{checkpoint}/known_hours", FACT_GRID_DEMAND)
+    follow = partial(stream_table, spark, data_dir, files_per_batch=files_per_batch, checkpoint=checkpoint)
+    parts = [stage(dataset, follow(dataset.raw_table)) for dataset in DATASETS]
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(FACT_GRID_DEMAND.names)
 
     def update(batch: DataFrame, _: int) -> None:
-        generated = known.merge(batch, assemble_hours).where(F.col("total_mw").isNotNull())
         ceilings = read_table(spark, data_dir, "hydro_seasonal_capacity")
-        fact.replace_partitions(fact_counterfactual(generated, ceilings, assumptions))
+        with Scratch(spark) as scratch:
+            hours = scratch.keep(assemble_hours(known.rows_with_keys_of(batch), batch))
+            generated = hours.where(F.col("total_mw").isNotNull())
+            updates = {known: hours, fact: fact_counterfactual(generated, ceilings, assumptions)}
+            side_by_side(spark, lambda table: table.update(updates[table]), updates)
 
     return for_each_batch(arrivals, update, checkpoint, interval)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meritgrid.assumptions import REPORT_YEARS
 from meritgrid.jobs.ingest import load_reports
+from meritgrid.jobs.parallel import side_by_side
 from meritgrid.operators.loading import Precedence
 from meritgrid.operators.validation import DEFAULT_RULES, QualityRules
 from meritgrid.sources.raw_table import RawTable
-from meritgrid.sources.reports import Reports
+from meritgrid.sources.reports import Reports, reports_in_folder
 from meritgrid.streaming.runner import for_each_batch
 
 
@@ -32,3 +33,28 @@ def ingest_stream(
         load_reports(table, Reports(batch, landing.lines_of), years, Precedence.EARLIEST_LANDED, rules)
 
     return for_each_batch(landing.files, load, checkpoint, interval)
+
+
+def watch_folder(
+    folder: str,
+    tables: Sequence[RawTable],
+    checkpoint: str,
+    grid_id: int | None = None,
+    years: Sequence[int] = REPORT_YEARS,
+    rules: QualityRules = DEFAULT_RULES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load the new and the republished report files below a folder into the tables of their datasets.
+
+    A year's report is republished under one name, and Spark's file source sees a path only once. So each trigger lists
+    the folder and opens the files whose path and modification time are not in the table's audit yet. That audit is the
+    saved progress, and it appears together with the hours.
+    """
+    spark = tables[0].spark
+
+    def load(table: RawTable) -> None:
+        landed = reports_in_folder(spark, folder, table.dataset, grid_id)
+        load_reports(table, landed, years, Precedence.EARLIEST_FILE, rules)
+
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(triggers, lambda *_: side_by_side(spark, load, tables), checkpoint, interval)

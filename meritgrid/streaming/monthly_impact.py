@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from meritgrid.assumptions import DEFAULTS, Assumptions
 from meritgrid.functions.arithmetic import sum_or_zero
-from meritgrid.functions.timestamps import day_of
+from meritgrid.functions.timestamps import first_hour_of_month
 from meritgrid.operators.counterfactual import fact_counterfactual
 from meritgrid.operators.joins import Reach
 from meritgrid.operators.staging import fact_grid_demand
-from meritgrid.schemas import LONG, schema_of
+from meritgrid.schemas import LONG, TIME, schema_of
 from meritgrid.sources.partitioned_table import PartitionedTable
 from meritgrid.sources.scratch import Scratch
 from meritgrid.sources.tables import read_table, stream_table
@@ -25,12 +25,12 @@ _MEASURES = {
     "cost_delta_dollars": DecimalType(28, 2),
     "co2_avoided_tonnes": DecimalType(28, 2),
 }
-MONTHLY_TOTALS = schema_of(grid_id=LONG, period=DateType(), **_MEASURES, last_batch=LONG)
+MONTHLY_TOTALS = schema_of(grid_id=LONG, period=TIME, **_MEASURES, last_batch=LONG)
 
 
 def monthly_totals(hours: DataFrame) -> DataFrame:
     """The totals of counterfactual hours by grid and month. Totals of different hours simply add up."""
-    return hours.groupBy("grid_id", F.trunc(day_of("datetime"), "month").alias("period")).agg(
+    return hours.groupBy("grid_id", first_hour_of_month("datetime").alias("period")).agg(
         F.count("*").alias("hours"),
         F.count("cost_delta_dollars").alias("priced_hours"),
         F.sum("gas_fill_mw").alias("gas_fill_mwh"),
@@ -68,9 +68,9 @@ def monthly_impact_stream(
         hours = fact_counterfactual(fact_grid_demand(generation, demand, price), ceilings, assumptions)
         with Scratch(spark) as scratch:
             arrived = scratch.keep(monthly_totals(hours).withColumn("last_batch", F.lit(batch_id).cast(LONG)))
-            totals.merge(arrived, add_once)
+            totals.update(add_once(totals.rows_with_keys_of(arrived), arrived))
 
-    arrivals = stream_table(spark, data_dir, "raw_generation", files_per_batch)
+    arrivals = stream_table(spark, data_dir, "raw_generation", files_per_batch, checkpoint)
     return for_each_batch(arrivals, update, checkpoint, interval)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, ShortType
 
+from meritgrid.functions.timestamps import first_hour_of_month
 from meritgrid.operators.episodes import SURPLUS_MEASURES, join_across_months, join_within_months, surplus_hours
 from meritgrid.operators.validation import DEFAULT_RULES, QualityRules
 from meritgrid.schemas import LONG, PRICE, TEXT, TIME, schema_of
@@ -13,7 +14,7 @@ from meritgrid.streaming.runner import for_each_batch, start
 
 PRICE_WARNINGS = schema_of(grid_id=LONG, datetime=TIME, warning=TEXT, price=PRICE, source_year=ShortType())
 SURPLUS_EPISODES = schema_of(
-    grid_id=LONG, start_hour=TIME, end_hour=TIME, hours=LONG, min_price=PRICE, price_sum=DecimalType(20, 4)
+    grid_id=LONG, period=TIME, start_hour=TIME, end_hour=TIME, hours=LONG, min_price=PRICE, price_sum=DecimalType(20, 4)
 )
 
 
@@ -41,16 +42,18 @@ def surplus_episode_stream(
 ) -> StreamingQuery:
     """Track the runs of zero or negative prices in ``pieces``, a ``SURPLUS_EPISODES`` table; no hour is kept.
 
-    Runs are stored cut at the ends of months, so a late hour extends or links runs within its own partition only.
+    Runs are stored cut at the ends of months, so a late hour extends or links runs within its own grid and month only.
     ``read_surplus_episodes`` gives them whole.
     """
 
-    def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return join_within_months(stored.unionByName(arrived), SURPLUS_MEASURES)
+    def extend(arrived: DataFrame, _: int) -> None:
+        period = first_hour_of_month("start_hour")
+        stored = pieces.rows_with_keys_of(arrived.withColumn("period", period)).drop("period")
+        pieces.update(join_within_months(stored.unionByName(arrived), SURPLUS_MEASURES).withColumn("period", period))
 
-    return for_each_batch(surplus_hours(prices), lambda batch, _: pieces.merge(batch, extend), checkpoint, interval)
+    return for_each_batch(surplus_hours(prices), extend, checkpoint, interval)
 
 
 def read_surplus_episodes(pieces: PartitionedTable) -> DataFrame:
     """The episodes that ``surplus_episode_stream`` has seen so far, including those that are still open."""
-    return join_across_months(pieces.read(), SURPLUS_MEASURES)
+    return join_across_months(pieces.read().drop("period"), SURPLUS_MEASURES)

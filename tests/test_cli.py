@@ -1,13 +1,22 @@
 """The command line from a folder of made-up reports to dashboard tables."""
 
 from datetime import date, timedelta
+from inspect import signature
 
 import pytest
 
 from meritgrid.cli import build_parser, main
 from meritgrid.datasets import DEMAND, GENERATION, PRICE
+from meritgrid.jobs import refresh
+from meritgrid.jobs.marts import Marts
+from meritgrid.jobs.parallel import side_by_side
+from meritgrid.plans.index import named_queries
+from meritgrid.plans.inputs import Study
+from meritgrid.sources.raw_table import RawTable
 from tests.support import (
     START,
+    Stop,
+    assert_same_table,
     csv_line,
     data_folder,
     day_xml,
@@ -24,11 +33,17 @@ def run(command, **paths):
     main([word.format(**paths) for word in command.split()])
 
 
-def test_one_grid_from_report_files_to_results(spark, tmp_path, capsys):
+def write_a_year(folder):
     records = [regular_record_xml(hour, (10_000, 0, 6000, 0, 0, 0)) for hour in range(1, 25)]
+    write_report(folder, GENERATION, [day_xml(date(2020, 1, 1) + timedelta(n), *records) for n in range(348)])
+    write_report(folder, DEMAND, [csv_line(at, 21_000, 20_000) for at in hours(8352)])
+
+
+def test_one_grid_from_report_files_to_results(spark, tmp_path, capsys):
     year, paths = hours(8352), {name: tmp_path / name for name in ("landed", "data", "export", "out")}
-    write_report(paths["landed"], GENERATION, [day_xml(date(2020, 1, 1) + timedelta(n), *records) for n in range(348)])
-    write_report(paths["landed"], DEMAND, [csv_line(at, 21_000, 20_000) for at in year])
+    write_a_year(paths["landed"])
+    run("manifest {landed} --grid-id 1 --years 2020", **paths)
+    assert capsys.readouterr().out.count("missing") == 1
 
     run("default-lookups --data {data} --grid-id 1", **paths)
     run("refresh --data {data} --reports {landed} --grid-id 1 --namespace cli --to {export}", **paths)
@@ -45,6 +60,59 @@ def test_one_grid_from_report_files_to_results(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(paths["out"])), "year", "cost_delta") == [(2020, len(year) * 10_000 * 80)]
 
 
+@pytest.fixture(scope="module")
+def quick_start(spark, tmp_path_factory):
+    """The folders of the quick start, whose refresh is stopped after each of its stages in turn and run again."""
+    paths = {name: tmp_path_factory.mktemp(name) for name in ("landed", "data", "export")}
+    write_a_year(paths["landed"])
+    write_report(paths["landed"], PRICE, [csv_line(at, 15) for at in hours(8352)])
+    (paths["landed"] / "cpi.csv").write_text("cpi_year,cpi\n2020,2.00")
+    run("default-lookups --data {data} --grid-id 1", **paths)
+    command = "refresh --data {data} --reports {landed} --grid-id 1 --namespace quick --to {export}"
+    command += " --lookup cpi_deflators {landed}/cpi.csv"
+    stages = [(RawTable, "_write"), (refresh, "publish_lookup"), (Marts, "_replace"), (refresh, "write_export")]
+    for owner, name in stages:
+
+        def finish_and_stop(*arguments, stage=getattr(owner, name)):
+            stage(*arguments)
+            raise Stop
+
+        with pytest.MonkeyPatch.context() as patched, pytest.raises(Stop):
+            patched.setattr(owner, name, finish_and_stop)
+            run(command, **paths)
+    run(command, **paths)
+    return paths
+
+
+def test_a_refresh_restarted_after_every_stage_loses_and_doubles_nothing(spark, quick_start, tmp_path):
+    run("query cumulative_savings --data {data} --namespace quick --to {out}", out=tmp_path / "out", **quick_start)
+    savings = 8352 * 10_000 * 80
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "cost_delta", "cost_real") == [(savings, 2 * savings)]
+    assert spark.read.parquet(str(quick_start["export"])).count() == 8352
+    assert rows(RawTable(spark, quick_start["data"], PRICE).audit(), "load_id", "rows_inserted") == [(1, 8352)]
+
+
+def test_every_analysis_runs_after_the_quick_start_and_gives_the_same_from_the_export(spark, quick_start):
+    data_dir, study = str(quick_start["data"]), Study.of_export(spark, str(quick_start["export"]))
+
+    def compare(analysis):
+        from_export = analysis(spark, data_dir, study)
+        assert not any("raw_" in path for path in from_export.inputFiles())
+        assert_same_table(from_export.toArrow(), analysis(spark, data_dir).toArrow())
+
+    side_by_side(spark, compare, [run for run, _ in named_queries().values() if "study" in signature(run).parameters])
+
+
+def test_a_query_takes_what_if_settings_and_years(spark, quick_start, tmp_path):
+    settings = "--reduction-pct 50 --gas-cost 115 --gas-ceiling-mw 4000"
+    for years, expected in {"2019-2020": [(2020, 25, 2000, 3000)], "2021": []}.items():
+        out = tmp_path / years
+        run(f"query what_if --data none --export {{export}} {settings} --years {years} --to {out}", **quick_start)
+        assert rows(spark.read.parquet(str(out)), "year", "cf_price", "gas_fill", "import_fill") == expected
+    with pytest.raises(SystemExit, match="options"):
+        run("query annual_impact --data {data} --reduction-pct 5", **quick_start)
+
+
 @pytest.mark.parametrize("result", ["counterfactual", "monthly-impact", "price-warnings", "surplus-episodes"])
 def test_each_stream_writes_its_table(spark, tmp_path, result):
     data = data_folder(tmp_path / "data", raw_generation=[generation(START)], raw_price=[price(START, -500)])
@@ -57,6 +125,8 @@ def test_adopting_twice_copies_the_history_once(spark, tmp_path):
     for _ in range(2):
         run("adopt --data {data} --history {history}", data=tmp_path, history=history)
     assert rows(spark.read.parquet(str(tmp_path / "raw_price.parquet")), "price", "load_id") == [(7, 1)]
+    run("compact --data {data}", data=tmp_path)
+    assert rows(spark.read.parquet(str(tmp_path / "raw_price.parquet")), "price", "first_load") == [(7, 1)]
 
 
 @pytest.mark.parametrize("command", ["query no_such_query --data d", "ingest price --data d --years 2020-2015"])

@@ -1,30 +1,30 @@
 """Reports read straight from files, which are made up for the tests."""
 
-from datetime import date
+import os
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from meritgrid.datasets import DEMAND, GENERATION
 from meritgrid.jobs.ingest import ingest
-from meritgrid.sources import reports
+from meritgrid.operators.manifest import folder_manifest
 from meritgrid.sources.raw_table import RawTable
-from meritgrid.sources.reports import reports_in_folder
+from meritgrid.sources.reports import files_in_folder, reports_in_folder
 from tests.support import ANY_LENGTH, PREAMBLE, csv_line, day_xml, hours, regular_record_xml, rows, write_report
 
 
-@pytest.mark.parametrize(("max_named_files", "files_opened"), [(2, 2), (1, 3)])
-def test_the_lines_of_the_wanted_files_keep_their_order(spark, tmp_path, monkeypatch, max_named_files, files_opened):
-    monkeypatch.setattr(reports, "MAX_NAMED_FILES", max_named_files)
+def test_only_the_wanted_files_are_opened_and_their_lines_keep_their_order(spark, tmp_path):
     lines = [csv_line(at, 20, number) for number, at in enumerate(hours(5000))]
     lines[70] = ""
-    write_report(tmp_path / "grid_id=3" / "issue [1]", DEMAND, lines, newline="\r\n")
+    write_report(tmp_path / "grid_id=3" / "issue [1] + 50% é", DEMAND, lines, newline="\r\n")
     write_report(tmp_path / "grid_id=4", DEMAND, lines)
     write_report(tmp_path, DEMAND, lines[:1])
     files, lines_of = reports_in_folder(spark, tmp_path, DEMAND, grid_id=8)
     wanted = files.where("grid_id <> 4")
     text = lines_of(wanted)
-    assert len(text.inputFiles()) == files_opened
+    assert len(text.inputFiles()) == 2
     assert rows(text.join(wanted, ["report_id", "grid_id"]), "grid_id", "line_no", "line_text") == [
         *[(3, number, line) for number, line in enumerate([*PREAMBLE, *lines, ""], 1)],
         *[(8, number, line) for number, line in enumerate([*PREAMBLE, lines[0], ""], 1)],
@@ -42,12 +42,46 @@ def test_indented_xml_loads_and_damaged_files_do_not(spark, tmp_path):
 
     table = RawTable(spark, tmp_path, GENERATION)
     landed = reports_in_folder(spark, tmp_path / "landed", GENERATION, grid_id=1)
-    assert rows(ingest(landed, table, range(2020, 2024), ANY_LENGTH).missing) == [(1, 2023)]
+    assert rows(ingest(landed, table, range(2020, 2025), ANY_LENGTH).missing) == [(1, 2024)]
     assert rows(table.read(), "datetime", *GENERATION.value_columns) == [(at, 1, 2, 3, 4, 5, 6) for at in hours(120)]
     assert rows(table.audit(), "source_year", "verdict", "row_count") == [
         (2020, "accepted", 120),
         (2021, "malformed", 96),
         (2022, "too_few_rows", 0),
+        (2023, "too_few_rows", 0),
+    ]
+
+
+def test_an_xml_file_is_judged_as_one_document(spark, tmp_path):
+    day, other = (day_xml(date(2020, 1, number), regular_record_xml(1)) for number in (1, 2))
+    changes = {
+        2015: (lambda text: re.sub("<(/?)(?=[A-Z])", r"<\1r:", text).replace("xmlns", "xmlns:r"), "accepted"),
+        2016: (lambda text: text.replace("<DocBody>", f"<?style a?>{other}<DocBody><!--\n{other}\n-->"), "accepted"),
+        2017: (lambda text: text.replace("</Document>", ""), "malformed"),
+        2018: (lambda text: text + "junk", "malformed"),
+    }
+    for year, (change, _) in changes.items():
+        path = write_report(tmp_path / "landed", GENERATION, [day], year)
+        path.write_text(change(path.read_text()), newline="\r\n")
+    table = RawTable(spark, tmp_path, GENERATION)
+    ingest(reports_in_folder(spark, tmp_path / "landed", GENERATION, grid_id=1), table, rules=ANY_LENGTH)
+    expected = [(year, verdict, 1) for year, (_, verdict) in changes.items()]
+    assert rows(table.audit(), "source_year", "verdict", "row_count") == expected
+
+
+def test_the_manifest_of_a_folder_has_empty_files_and_grids_with_strays_only(spark, tmp_path):
+    folder = tmp_path / "landed + more"
+    files = {"grid_id=7/PUB_Demand_2020.csv": "", "grid_id=7/PUB_Demand_2021.csv": "é", "grid_id=8/.a": "", "notes": ""}
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+        os.utime(folder / name, (86_400, 86_400))
+    manifest = folder_manifest(files_in_folder(spark, folder), range(2020, 2023))
+    counts = rows(manifest.groupBy("grid_id", "status").count())
+    assert counts == [(7, "found", 2), (7, "missing", 7), (8, "missing", 9)]
+    assert rows(manifest.dropna(), "dataset", "file_path", "size_bytes", "modified_at") == [
+        ("demand", "grid_id=7/PUB_Demand_2020.csv", 0, datetime(1970, 1, 2)),
+        ("demand", "grid_id=7/PUB_Demand_2021.csv", 2, datetime(1970, 1, 2)),
     ]
 
 

@@ -10,70 +10,84 @@ from meritgrid.jobs.dashboard import publish_dashboard
 from meritgrid.jobs.quarantine import quarantine_lines
 from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL, fact_counterfactual
 from meritgrid.plans.publishing import DASHBOARD_TABLES_SQL
-from meritgrid.schemas import FACT_COUNTERFACTUAL, HOUR_KEY, RAW_PRICE
+from meritgrid.schemas import FACT_COUNTERFACTUAL, RAW_PRICE
 from meritgrid.sources import lookups
 from meritgrid.sources.export import read_export, write_export
-from meritgrid.sources.folders import Folder
-from meritgrid.sources.partitioned_table import PartitionedTable, buckets_for, replace_by_key
+from meritgrid.sources.partitioned_table import PartitionedTable
 from meritgrid.sources.scratch import Scratch, shared_folder
 from meritgrid.sources.tables import read_table
-from tests.support import START, Landing, Stop, assert_matches_sql, data_folder, frame, price, rows, stop
-
-UPSERT = replace_by_key(HOUR_KEY)
+from tests.support import (
+    START,
+    Landing,
+    Stop,
+    assert_matches_sql,
+    data_folder,
+    frame,
+    hours,
+    parquet_rows,
+    price,
+    rows,
+    session_settings,
+)
 
 
 def prices(spark, dollars, grids, at=START):
     return frame(spark, "raw_price", [price(at, dollars, grid) for grid in grids])
 
 
-def test_a_merge_rewrites_only_its_partitions_and_keeps_the_saved_layout(spark, tmp_path):
-    history = prices(spark, 1, range(20)).union(prices(spark, 1, range(20), datetime(2016, 1, 1)))
-    PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=3 * 12).replace(history)
-    before = set(tmp_path.glob("year=*/*/*.parquet"))
-    reopened = PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=7)
-    reopened.merge(prices(spark, 2, [5]), UPSERT)
-    assert (len(before), len(before - set(tmp_path.glob("year=*/*/*.parquet")))) == (6, 1)
-    assert reopened.read().count() == 40
-    assert rows(reopened.read().where("price = 2"), *HOUR_KEY) == [(5, START)]
+@pytest.fixture
+def table(spark, tmp_path):
+    """A price of 1 for every hour of a year in twenty grids, and for one hour of an earlier year."""
+    year = frame(spark, "raw_price", [price(at, 1) for at in hours(8000)]).drop("grid_id", "loaded_at")
+    noise = "timestamp_micros(xxhash64(grid_id, datetime) % 1000000000000)::TIMESTAMP_NTZ AS loaded_at"
+    grids = year.selectExpr("explode(sequence(0L, 19L)) AS grid_id", "*").selectExpr("*", noise)
+    table = PartitionedTable(spark, tmp_path, RAW_PRICE)
+    table.replace(grids.union(prices(spark, 1, [0], datetime(2016, 1, 1))))
+    return table
 
 
-def test_a_month_of_all_grids_or_a_year_of_one_grid_touches_few_buckets(spark, tmp_path):
-    year = frame(spark, "raw_price", [price(datetime(2020, m, 9), 1, grid) for m in range(1, 13) for grid in range(20)])
-    table = PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=2 * 12)
-    table.replace(year)
-    may = year.where("month(datetime) = 5")
-    assert rows(table.read(table.partitions_of(may))) == rows(may)
-    neighbours = table.read(table.partitions_of(year.where("grid_id = 3"))).groupBy("grid_id").count()
-    assert (3, 12) in rows(neighbours) and neighbours.count() < 20
+def test_small_updates_write_only_their_own_rows_and_stay_few_layers(spark, table, tmp_path):
+    before = parquet_rows(tmp_path)
+    for dollars in range(2, 8):
+        table.update(prices(spark, dollars, [5, dollars + 15]))
+    after = parquet_rows(tmp_path)
+    assert before.items() <= after.items() and sum(after.values()) - sum(before.values()) <= 12
+    assert len(list(tmp_path.glob("_changes/*"))) <= 3
+    reopened = PartitionedTable(spark, tmp_path, RAW_PRICE)
+    assert rows(reopened.read().where("price > 1"), "grid_id", "price") == [(5, 7), *[(n + 15, n) for n in range(2, 8)]]
+    assert reopened.read().count() == 160_001 + 3
+    assert rows(reopened.rows_with_keys_of(prices(spark, 0, [4, 5, 99])), "grid_id", "price") == [(4, 1), (5, 7)]
 
 
-def test_a_merge_that_stops_with_a_partition_half_swapped_loses_nothing(spark, tmp_path, monkeypatch):
-    table, write = PartitionedTable(spark, tmp_path, RAW_PRICE), PartitionedTable._write
-    table.replace(prices(spark, 1, [1, 2]))
+def test_a_compaction_that_stops_with_a_year_half_swapped_loses_nothing(spark, table, tmp_path, monkeypatch):
+    write, other_year = PartitionedTable._write, parquet_rows(tmp_path / "year=2016")
 
-    def stop_while_swapping(self, new_rows, target, whole):
+    def stop_while_swapping(self, new_rows, target, whole=True):
+        write(self, new_rows if whole else new_rows.where("grid_id = 2"), target, whole)
         if not whole:
-            write(self, new_rows.where("grid_id = 2"), target, whole)
             raise Stop
-        write(self, new_rows, target, whole)
 
+    table.update(prices(spark, 2, [2]))
     with monkeypatch.context() as patched, pytest.raises(Stop):
         patched.setattr(PartitionedTable, "_write", stop_while_swapping)
-        table.merge(prices(spark, 2, [2]), UPSERT)
-    table.merge(prices(spark, 3, [3]), UPSERT)
-    assert rows(table.read(), "grid_id", "price") == [(1, 1), (2, 2), (3, 3)]
-
-
-def test_nothing_is_merged_into_a_table_whose_layout_was_never_saved(spark, tmp_path, monkeypatch):
-    with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(Folder, "write_note", stop)
-        PartitionedTable(spark, tmp_path, RAW_PRICE, buckets=36).replace(prices(spark, 1, [1, 2]))
-    with pytest.raises(RuntimeError, match="cut short"):
-        PartitionedTable(spark, tmp_path, RAW_PRICE).merge(prices(spark, 2, [2]), UPSERT)
-
-
-def test_buckets_grow_with_the_data_up_to_a_limit():
-    assert [buckets_for(hours) for hours in (0, 10**6, 10**9, 10**13)] == [1, 1, 20, 4096]
+        table.compact()
+    reopened = PartitionedTable(spark, tmp_path, RAW_PRICE)
+    assert rows(reopened.read().groupBy("price").count()) == [(1, 160_000), (2, 1)]
+    reopened.update(prices(spark, 3, [3]))
+    assert rows(spark.read.parquet(str(tmp_path)).groupBy("price").count()) == [(1, 159_999), (2, 1), (3, 1)]
+    assert parquet_rows(tmp_path / "year=2016") == other_year
+
+
+def test_a_table_that_starts_empty_gets_more_files_as_it_grows(spark, table, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("growing")
+    growing, files = PartitionedTable(spark, folder, RAW_PRICE), []
+    sizes = ["spark.sql.adaptive.coalescePartitions.minPartitionSize", "spark.sql.files.maxPartitionBytes"]
+    small_files = dict.fromkeys([*sizes, "spark.sql.adaptive.advisoryPartitionSizeInBytes"], "300k")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20", **small_files}):
+        for grids in ("grid_id = 1", "grid_id > 1"):
+            growing.update(table.read().where(grids))
+            files.append(len(parquet_rows(folder)))
+    assert files[0] == 1 and files[1] > 4 and growing.read().count() == 19 * 8000
 
 
 def test_an_export_replaces_the_last_and_feeds_every_dashboard_table(spark, sample_dir, tmp_path):
