@@ -62,11 +62,10 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 
 def _join_salted(salted: DataFrame, copies: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    # A session may let a join reuse a partitioning by the keys alone, which would undo the salt. Passing them through a
-    # generator makes Spark forget that it has one.
-    both = [*keys, "salt"]
-    renewed = copies.select(F.inline(F.array(F.struct(*both))), *[name for name in copies.columns if name not in both])
-    return salted.join(renewed.hint("merge"), both, how).drop("salt")
+    # A session may let a join reuse a partitioning by the keys alone, which would undo the salt. Deriving them anew,
+    # though to the same values, makes Spark forget that it has one.
+    renewed = copies.withColumns({key: F.when(F.col("salt") >= 0, F.col(key)) for key in keys})
+    return salted.join(renewed.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_group_totals(
