@@ -23,6 +23,8 @@ FEATURE_BITS = 18
 # The intercept follows the hashed features.
 INTERCEPT = 1 << FEATURE_BITS
 EXAMPLES_PER_SHARD = 2_500
+# Counts are divided by this many words more than a text has, so that one or two words are weak evidence.
+DAMPING_WORDS = 4
 _SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -33,7 +35,7 @@ class Training:
     max_examples: int = 20_000
     rounds: int = 2
     passes_per_round: int = 3
-    learning_rate: float = 2.0
+    learning_rate: float = 6.0
     smoothing: float = 0.1
     l1: float = 1e-3
     l2: float = 1e-3
@@ -55,7 +57,7 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
-    """For each text, the feature of every n-gram in it, and the number of words that their counts are divided by."""
+    """For each text, the feature of every n-gram in it, and the number that their counts are divided by."""
     words = Words(texts)
     streams = [
         ((gram_hashes(tokens, length) * _SCRAMBLE >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), length)
@@ -64,7 +66,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
     ]
     for start, stop in zip(words.offsets, words.offsets[1:]):
         grams = [stream[start : max(stop - length + 1, start)] for stream, length in streams]
-        yield np.concatenate(grams), max(stop - start, 1)
+        yield np.concatenate(grams), stop - start + DAMPING_WORDS
 
 
 def _sigmoid(margin: float) -> float:

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from meritgrid.llm import neighbours
 from meritgrid.llm.neighbours import GraphShape, build_index, robust_prune, search_index
