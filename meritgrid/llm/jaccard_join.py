@@ -26,7 +26,7 @@ from meritgrid.llm import shingles
 from meritgrid.llm.components import connected_components
 from meritgrid.llm.frames import Workspace, look_up, saved, shuffle_partitions, texts_of, with_group_totals
 
-PIVOTS_PER_REGION = 16
+PIVOTS_PER_REGION = 32
 # In the size of a block, a member counts once more for each so many shingles of its delta.
 SHINGLES_PER_MEMBER = 2_048
 _MATRIX_COLUMNS = 4_096
@@ -59,16 +59,16 @@ def _distance(differing: Column, sizes: Column) -> Column:
 def _pivots_in_sight(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
     """Each document with the first-level pivots to measure it against, and whether one is ``eligible`` as its home.
 
-    A document nominates the first document that shares a probe with it, so a group of near copies has few pivots
-    however large it is. Through each probe it sees the nominees of all who hold that probe. It may reside only with a
-    pivot that it sees through every probe, such as its own nominee, as each of its partners is sure to see that too.
+    A document nominates the most central one that shares a probe with it, so a group of near copies has few pivots
+    however large it is, and they lie in its middle. Through each probe it sees the nominees of all who hold that probe.
+    It may reside only with a pivot that it sees through every probe, such as its own nominee, as each of its partners
+    is sure to see that too.
     """
     probes = workspace.keep(shingles.shared_probes(sets, percent))
-    shared = with_group_totals(
-        probes, ["shingle"], ["doc_id"], having="holders > 1", holders=F.count("*"), first_holder=F.min("doc_id")
-    )
+    totals = {"holders": F.count("*"), "favourite": F.max(F.struct("centrality", "doc_id"))}
+    shared = with_group_totals(probes, ["shingle"], ["doc_id"], having="holders > 1", **totals)
     own = Window.partitionBy("doc_id")
-    nominee, count = F.min("first_holder").over(own).alias("nominee"), F.count("*").over(own).alias("probes")
+    nominee, count = F.max("favourite").over(own)["doc_id"].alias("nominee"), F.count("*").over(own).alias("probes")
     nominations = workspace.keep(shared.select("doc_id", "shingle", nominee, count))
     return (
         with_group_totals(nominations, ["shingle"], ["doc_id"], pivots=F.collect_set("nominee"))
@@ -92,28 +92,42 @@ def _measure_first_level(sets: DataFrame, in_sight: DataFrame, percent: int) ->
     )
 
 
-def _measure_next_level(members: DataFrame, reach: float) -> DataFrame:
-    """Draw pivots from each region's residents, and give a member's ``distance`` to those whose window it may be in.
+def _between(one: Column, other: Column) -> Column:
+    """The distance of two members of a region."""
+    shared = F.size(F.array_intersect(one["delta"], other["delta"]))
+    return _distance(F.size(one["delta"]) + F.size(other["delta"]) - 2 * shared, one["size"] + other["size"])
 
-    A partner of a resident is at most ``reach`` from that region, so at most twice that farther from the region's
-    pivot than from its own nearest one.
-    """
+
+def _draw_pivots(members: DataFrame, reach: float) -> DataFrame:
+    """Some residents of each region, less those so near an earlier one that each would lie in the other's window."""
     draw = F.xxhash64("region", "doc_id")
-    pivots = (
+
+    def stands_apart(pivot: Column, place: Column) -> Column:
+        return F.forall(F.slice("drawn", 1, place), lambda earlier: _between(pivot, earlier) > 2 * reach)
+
+    return (
         members.where("NOT guest")
         .groupBy("region", F.pmod(draw, F.lit(PIVOTS_PER_REGION)))
-        .agg(F.min_by(F.struct("doc_id", "size", "delta"), draw).alias("pivot"))
+        .agg(F.min_by(F.struct(draw.alias("draw"), "doc_id", "size", "delta"), draw).alias("pivot"))
         .groupBy("region")
-        .agg(F.collect_list("pivot").alias("pivots"))
+        .agg(F.sort_array(F.collect_list("pivot")).alias("drawn"))
+        .select("region", F.filter("drawn", stands_apart).alias("pivots"))
     )
 
+
+def _measure_next_level(members: DataFrame, reach: float) -> DataFrame:
+    """Each member's ``distance`` to those new pivots of its region whose window it may be in.
+
+    A partner of a resident is at most ``reach`` from that region, so at most twice that farther from the region's
+    pivot than from its own nearest one.
+    """
+
     def measure(pivot: Column) -> Column:
-        differing = F.size("delta") + F.size(pivot["delta"]) - 2 * F.size(F.array_intersect("delta", pivot["delta"]))
-        distance = _distance(differing, F.col("size") + pivot["size"])
+        distance = _between(F.struct("size", "delta"), pivot)
         return F.struct(pivot["doc_id"].alias("pivot"), distance.alias("distance"), F.lit(True).alias("eligible"))
 
     return (
-        look_up(members, pivots, ["region"], ["doc_id"])
+        look_up(members, _draw_pivots(members, reach), ["region"], ["doc_id"])
         .withColumn("measured", F.explode(F.array(F.transform("pivots", measure))))
         .select("region", *_MEMBER, F.array_min("measured.distance").alias("nearest"), F.inline("measured"))
         .where(F.col("distance") <= F.col("nearest") + 2 * reach)

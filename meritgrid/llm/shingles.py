@@ -80,14 +80,19 @@ def unshared_witnesses(summaries: DataFrame) -> DataFrame:
 
 
 def shared_probes(sets: DataFrame, percent: int) -> DataFrame:
-    """A row with ``doc_id`` and ``shingle`` for each probe of each set, unless no other set holds that shingle."""
+    """A row with ``doc_id`` and ``shingle`` for each probe of each set, unless no other set holds that shingle.
+
+    A set's ``centrality`` is how often its probes are held in all. Among near copies, the original has the highest.
+    """
     holders = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = with_group_totals(holders, ["shingle"], ["doc_id"], having="holders > 1", holders=F.count("*"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
     spare = F.expr(f"int(greatest(size(shared) - (size * {percent}L + 99) DIV 100 + 1, 0))")
     return (
         shared.repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(rarest_first.alias("shared"))
-        .select("doc_id", F.explode(F.slice("shared", 1, spare)).alias("shingle"))
+        .select("doc_id", F.slice("shared", 1, spare).alias("probes"))
+        .withColumn("centrality", F.expr("aggregate(probes.holders, 0L, (total, holders) -> total + holders)"))
+        .select("doc_id", "centrality", F.explode("probes.shingle").alias("shingle"))
     )

@@ -45,7 +45,9 @@ def test_clusters_chains_and_shared_passages_in_regions_that_must_be_divided(spa
         *[edited(base, 1 + seed % 3, seed, vocabulary=3) for seed in range(150)],
         *[" ".join(drifting[start : start + 60]) for start in range(0, 340, 4)],
         *[f"{passage} {prose(seed % 30, seed)}" for seed in range(100, 160)],
-        *[prose(4 + seed % 9, seed, vocabulary=3) for seed in range(200, 500)],
+        *[prose(4 + seed % 9, seed, vocabulary=3) for seed in range(200, 400)],
+        # Clusters that lie far apart, but whose rarest shingles are those that they share.
+        *[f"{prose(40, 1000 + cluster)} the end {end}" for cluster in range(8) for end in range(40)],
     ]
     random.Random(4).shuffle(texts)
     tiles, depths = jaccard_join._tiles, []
@@ -59,6 +61,20 @@ def test_clusters_chains_and_shared_passages_in_regions_that_must_be_divided(spa
     assert depths[0] > 1
 
 
+def test_near_copies_of_one_original_are_grouped_without_being_compared_with_each_other(spark, monkeypatch):
+    original, tiles, compared = prose(150, 1), jaccard_join._tiles, []
+    texts = [edited(original, 1 + seed % 3, seed) for seed in range(3000)]
+    texts[1234] = original
+
+    def counting(members, block_size):
+        compared.append(members.count())
+        return tiles(members, block_size)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    assert set(by_id(similarity_groups(documents(spark, enumerate(texts))), "component_id").values()) == {0}
+    assert compared == [0]
+
+
 def test_the_threshold_itself_short_texts_and_long_ones(spark):
     twelve, long = words(12, 1), prose(100_000, 2)
     texts = [" ".join(twelve), " ".join(twelve[:11]), prose(11, 3), prose(10, 3), long, edited(long, 1500, 4)]
