@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -43,17 +42,9 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """The URI, size and modification time in milliseconds of every file below. Spark's readers skip empty ones."""
-        folders = [self._location]
-        while folders:
-            for entry in self._files.listStatus(folders.pop()):
-                if entry.isDirectory():
-                    folders.append(entry.getPath())
-                else:
-                    # An empty authority is left out, as in the paths that Spark reports.
-                    uri = entry.getPath().toUri().toString().replace(":///", ":/", 1)
-                    yield uri, entry.getLen(), entry.getModificationTime()
+    def modified_ms(self) -> int:
+        """When what lies at this path was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._location).getModificationTime()
 
     def holds_only(self, *prefixes: str) -> bool:
         """Whether every entry that readers would see has a name that starts with one of the prefixes."""

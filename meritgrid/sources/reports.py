@@ -1,8 +1,9 @@
 """Landed reports, from tables of their lines or from a folder of XML and CSV files."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,16 +38,34 @@ def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset, foll
     return Reports(files.select(REPORT_FILES.names), lambda _: read_table(spark, data_dir, dataset.lines_table))
 
 
-def files_in_folder(spark: SparkSession, folder: str, grid_id: int | None = None) -> DataFrame:
+def _listing(root: Folder, pattern: str | None) -> DataFrame:
+    """The ``uri``, ``size_bytes`` and ``modified_ms`` of the files below a folder, which Spark lists in parallel.
+
+    Spark gives no row for an empty file and does not list a hidden one, so those few are looked up one by one.
+    """
+    spark, search = root.spark, {"recursiveFileLookup": "true", "pathGlobFilter": pattern or "*"}
+    scan = spark.read.format("binaryFile").options(**search).load(literal_path(root.path))
+    filled = scan.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*_LISTING.names)
+    known = spark.createDataFrame(pa.table([pa.array(scan.inputFiles(), pa.string())], ["uri"]))
+    empty = known.select(F.regexp_replace("uri", ":///", ":/")).subtract(filled.select("uri")).collect()
+    skipped = [*[unquote(row[0]) for row in empty], *([] if pattern else root.find("grid_id=*/[._]*"))]
+    looked_up = [(quote(f.path, "/:="), f.size_bytes(), f.modified_ms()) for f in map(partial(Folder, spark), skipped)]
+    others = pa.Table.from_pylist([dict(zip(_LISTING.names, file, strict=True)) for file in looked_up], _LISTING)
+    return filled.union(spark.createDataFrame(others))
+
+
+def files_in_folder(
+    spark: SparkSession, folder: str, grid_id: int | None = None, pattern: str | None = None
+) -> DataFrame:
     """Every file below a folder, empty ones too, as rows of ``report_files`` with ``file_path`` and ``size_bytes``.
 
     A file belongs to the grid named by a ``grid_id=<n>`` folder on its path, or else to ``grid_id``. Its modification
     time in UTC is its landing time, and a file written again is a new report. ``file_path`` starts at the folder.
+    A glob ``pattern`` keeps only the files with such a name.
     """
     root = Folder(spark, folder)
-    listed = pa.Table.from_pylist([dict(zip(_LISTING.names, file, strict=True)) for file in root.files()], _LISTING)
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return spark.createDataFrame(listed).select(
+    return _listing(root, pattern).select(
         *_report_key(F.col("uri"), F.timestamp_millis("modified_ms"), grid_id),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * modified_ms AS landed_at"),
@@ -72,7 +91,7 @@ def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_i
         return lines.select(*REPORT_KEY, (F.col("position") + 1).alias("line_no"), "line_text")
 
     unknown = F.raise_error(F.concat(F.lit("No grid_id was given and none is in the path "), "uri"))
-    named = files_in_folder(spark, folder, grid_id).where(F.col("file_name").startswith(dataset.file_prefix))
+    named = files_in_folder(spark, folder, grid_id, f"{dataset.file_prefix}????.{dataset.file_format}")
     return Reports(named.withColumn("grid_id", F.coalesce("grid_id", unknown)), lines_of)
 
 
