@@ -199,6 +199,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
         .repartition(shuffle_partitions(members), "region", "tile")
         .groupBy("region", "tile")
         .agg(F.collect_list("members").alias("sides"))
+        .where("size(sides) = size(array_distinct(tile))")
         .select("sides")
     )
 

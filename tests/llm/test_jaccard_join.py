@@ -80,7 +80,7 @@ def test_the_threshold_itself_short_texts_and_long_ones(spark):
     texts = [" ".join(twelve), " ".join(twelve[:11]), prose(11, 3), prose(10, 3), long, edited(long, 1500, 4)]
     texts += [edited(long, 2000, 5), None, None, "", " "]
     texts += ["a", "A", "a b", "A\n\tB ", "b a", "É", "é", "x x x x", "x x x"]
-    assert_exact(spark, texts, Similarity(3, 90), count_links=True)
+    assert_exact(spark, texts, Similarity(3, 90), count_links=True, block_size=1)
 
 
 def test_repeated_rows_count_once_and_an_empty_table_has_no_groups(spark):
