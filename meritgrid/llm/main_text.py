@@ -22,15 +22,18 @@ from meritgrid.llm.wrappers import TEXT, Term
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.9
 MENU_LINK_SHARE = 0.7
-# The article is looked for inside any box that holds this share of the content around it.
+# The box around the title is the article once its paragraphs make up this share of the page's content.
+TITLED_SHARE = 0.25
+# Failing that, the article is looked for inside any box that holds this share of the content around it.
 DOMINANT_SHARE = 0.75
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav"}
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer form hidden menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer form gdpr hidden "
+    "login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_WORDS = {"header", "masthead"}
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote", "figure"}
@@ -40,10 +43,18 @@ _WRAPPERS = "host STRING, stripe LONG, wrapper STRING"
 
 def _is_furniture(term: Term, in_article: bool) -> bool:
     tag, *words = term.label.partition(">")[0].split(".")
-    names = {tag, *words}
-    if tag in FURNITURE_TAGS or not in_article and names & HEADER_WORDS and not _frames_article(term):
+    if tag in FURNITURE_TAGS:
         return True
-    return tag != "main" and bool(names & FURNITURE_WORDS) and not _frames_article(term)
+    if FURNITURE_WORDS & {tag, *words}:
+        return not _frames_article(term)
+    if HEADER_WORDS & {tag, *words} and not in_article:
+        # A title that differs from page to page heads the article and not the site.
+        return not _frames_article(term) and all(slot.constant is not None for slot in _title_slots(term))
+    return False
+
+
+def _title_slots(term: Term) -> list[Term]:
+    return [slot for part in term.walk() if tag_of(part) == "h1" for slot in part.walk() if slot.label == TEXT]
 
 
 def _frames_article(term: Term) -> bool:
@@ -76,18 +87,26 @@ def _slot_weights(wrapper: Term) -> dict[Term, float]:
 
 
 def _article(wrapper: Term, weights: dict[Term, float]) -> Term:
-    """The article element that holds most of the content, or else the innermost box that holds nearly all of it."""
+    """The innermost box with the title and a good part of the content, or else the one with nearly all content."""
 
     def weight(term: Term) -> float:
         return sum(weights.get(part, 0) for part in term.walk())
 
-    def belongs_beside(term: Term, box: Term) -> bool:
-        has_title = any(tag_of(part) == "h1" and weight(part) for part in term.walk())
-        return term.is_group or term.label == box.label or tag_of(term) in _PROSE_TAGS or has_title
+    def has_title(term: Term) -> bool:
+        return any(slot in weights for slot in _title_slots(term))
 
-    for term in wrapper.walk():
-        if tag_of(term) == "article" and 2 * weight(term) > weight(wrapper):
-            return term
+    def belongs_beside(term: Term, box: Term) -> bool:
+        return term.is_group or term.label == box.label or tag_of(term) in _PROSE_TAGS or has_title(term)
+
+    total, articles = weight(wrapper), [term for term in wrapper.walk() if tag_of(term) == "article"]
+    if declared := [term for term in articles if has_title(term) or 2 * weight(term) > total]:
+        return max(declared, key=weight)
+    around_title = [wrapper]
+    while inner := [term for term in around_title[-1].inner if has_title(term)]:
+        around_title.append(max(inner, key=weight))
+    for box in reversed(around_title[1:]):
+        if weight(box) >= TITLED_SHARE * total and any(part.repeated and weight(part) for part in box.walk()):
+            return box
     region = wrapper
     while True:
         *others, box = sorted((part for part in region.inner if weight(part)), key=weight)

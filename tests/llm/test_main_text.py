@@ -25,6 +25,9 @@ SITES = {
     "nameless.example": """<div><h1>The site</h1></div><div>{menu}</div><table><tr><td><p>We sell nothing, and we say so
         on every single page of this site, at great length.</td><td><h1>{title}</h1>{body}</td></table>
         <div>Written by the people of the site.</div>""",
+    "cryptic.example": """<header><h1>The site</h1></header><div class="k"><div class="q"><header><h1>{title}</h1>
+        </header><div class="z">{body}</div></div><div class="w"><div class="v"><p>{noise}<p>{noise}</div>
+        <div class="v"><p>{noise}<p>{noise}</div></div></div><div class="y">{noise}</div>""",
 }
 
 
@@ -43,8 +46,8 @@ def wrapper_of(*pages):
     return reduce(Term.absorb, (read_layout(text)[0] for text in pages))
 
 
-def test_the_articles_of_three_kinds_of_site_come_back_exactly(spark):
-    hosts = [*["semantic.example"] * 150, *["named.example"] * 20, *["nameless.example"] * 20]
+def test_the_articles_of_four_kinds_of_site_come_back_exactly(spark):
+    hosts = ["semantic.example"] * 110 + list(SITES) * 20
     listed, expected = zip(*map(page, range(1, 191), hosts))
     pages = table(spark, PAGES, listed)
     assert by_id(extract_main_text(pages), "text") == dict(enumerate(expected, start=1))

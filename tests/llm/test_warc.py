@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from meritgrid.llm import warc
@@ -87,6 +88,16 @@ def test_the_whole_records_before_any_damage_are_kept(spark, tmp_path):
         warc.normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
+def test_a_task_that_is_run_again_leaves_the_same_files(tmp_path):
+    (source := tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(1, b"first") + record(2, b"second")))
+    (target := tmp_path / "out").mkdir()
+    attempts = []
+    for _ in range(2):
+        list(warc._normalise([pa.record_batch({"file_path": [source.as_uri()]})], target.as_uri(), level=1))
+        attempts.append({path.name: path.read_bytes() for path in target.iterdir()})
+    assert attempts[0] == attempts[1] and len(attempts[0]) == 2
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(table(spark, PAGES, []), str(tmp_path), CAPTURED)
     assert read_back(spark, tmp_path).isEmpty()
