@@ -45,4 +45,5 @@ def mix_day_clusters(spark: SparkSession, data_dir: str, study: Study = USUAL) -
 
 def refurbishment_causal_effect(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
     """The gas output, CO2 and price that each overhaul itself caused, apart from what else changed meanwhile."""
-    return overhaul_effects(observed_hours(spark, data_dir, study), read_table(spark, data_dir, "refurbishments"))
+    hours, overhauls = observed_hours(spark, data_dir, study), read_table(spark, data_dir, "refurbishments")
+    return overhaul_effects(hours, overhauls, study.years, study.assumptions)
