@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from meritgrid.sources.scratch import Scratch
 
+# Salts go to partitions by hash, so it takes several for each to even them out.
+SALTS_PER_PARTITION = 8
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,7 +60,8 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(shuffle_partitions(rows))))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    return rows.withColumn("salt", F.pmod(F.hash(F.xxhash64(*spread_by)), F.lit(salts)))
 
 
 def _join_salted(salted: DataFrame, copies: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
