@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meritgrid.operators import episodes, hydro, merit_order, scenarios, sensitivity
-from meritgrid.plans.inputs import USUAL, Study, filled_hours, generation_hours, modelled_hours, observed_hours
+from meritgrid.plans.inputs import USUAL, Study, filled_hours, modelled_hours, observed_hours
 from meritgrid.plans.marts import ANALYSIS_HOURS_SQL
 from meritgrid.sources.tables import read_table
 
@@ -190,14 +190,14 @@ FROM raw_generation WHERE year(datetime) BETWEEN 2015 AND 2025 GROUP BY 1, 2, 3
 """
 
 
-def derive_hydro_ceilings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
+def derive_hydro_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly hydro ceilings rebuilt from history, as the 95th percentile of hourly hydro output."""
-    return hydro.derive_hydro_ceilings(generation_hours(spark, data_dir, study), years=study.years)
+    return hydro.derive_hydro_ceilings(read_table(spark, data_dir, "raw_generation"))
 
 
-def approx_hydro_ceilings(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
+def approx_hydro_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly hydro ceilings estimated from a sketch."""
-    return hydro.approx_hydro_ceilings(generation_hours(spark, data_dir, study), years=study.years)
+    return hydro.approx_hydro_ceilings(read_table(spark, data_dir, "raw_generation"))
 
 
 DERIVED_CEILINGS_IMPACT_SQL = f"""
@@ -213,8 +213,8 @@ FROM (
 """
 
 
-def derived_ceilings_impact(spark: SparkSession, data_dir: str, study: Study = USUAL) -> DataFrame:
+def derived_ceilings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the yearly results move when the listed hydro ceilings give way to ones derived from history."""
     listed = read_table(spark, data_dir, "hydro_seasonal_capacity")
-    derived = derive_hydro_ceilings(spark, data_dir, study)
-    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir, study), listed, derived, study.assumptions)
+    derived = derive_hydro_ceilings(spark, data_dir)
+    return hydro.derived_ceilings_impact(observed_hours(spark, data_dir), listed, derived)
