@@ -23,6 +23,7 @@ FEATURE_BITS = 18
 # The intercept follows the hashed features.
 INTERCEPT = 1 << FEATURE_BITS
 EXAMPLES_PER_SHARD = 2_500
+BYTES_PER_SHARD = 32 << 20
 # Counts are divided by this many words more than a text has, so that one or two words are weak evidence.
 DAMPING_WORDS = 4
 _SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
@@ -121,7 +122,8 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     state = np.zeros((2, INTERCEPT + 1))
     with Workspace(documents.sparkSession) as workspace:
         examples = workspace.keep(texts.join(F.broadcast(chosen), "doc_id"))
-        shards = max(math.ceil(examples.count() / EXAMPLES_PER_SHARD), 1)
+        count, size = examples.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
+        shards = math.ceil(max(count / EXAMPLES_PER_SHARD, size / BYTES_PER_SHARD, 1))
         sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
         for _ in range(training.rounds):
             changes = _train_round(sharded, documents.sparkSession.sparkContext.broadcast(state), training)
