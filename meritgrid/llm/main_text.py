@@ -105,7 +105,8 @@ def _article(wrapper: Term, weights: dict[Term, float]) -> Term:
     while inner := [term for term in around_title[-1].inner if has_title(term)]:
         around_title.append(max(inner, key=weight))
     for box in reversed(around_title[1:]):
-        if weight(box) >= TITLED_SHARE * total and any(part.repeated and weight(part) for part in box.walk()):
+        has_paragraphs = any(part.repeated and weight(part) for part in box.walk())
+        if has_paragraphs and weight(box) >= TITLED_SHARE * total and tag_of(box) != "section":
             return box
     region = wrapper
     while True:

@@ -91,6 +91,7 @@ def test_no_text_is_lost_however_little_a_page_fits_its_trimmed_wrapper(monkeypa
         ("<p>kept<script>never closed <p>code", "kept"),
         ("<p>kept<!-- never closed <p>remark", "kept"),
         ("<p>one<br>two</span></div><svg/> three<p hidden>four<p style='display: none'>five<p", "one\ntwo\nthree"),
+        ("<section><h1>a</h1><p>b<p>c</section><section><h2>d</h2><p>e</section>", "a\nb\nc\nd\ne"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<h2>a</h2><p>b</p>" * 20_000, "\n".join("ab" * 20_000), id="long"),
