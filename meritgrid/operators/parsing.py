@@ -47,17 +47,14 @@ def report_hours(dataset: Dataset, reports: DataFrame, records: DataFrame) -> Da
 
 def malformed_lines(dataset: Dataset, reports: DataFrame, records: DataFrame) -> DataFrame:
     """The lines that get their report rejected, unchanged, each with the ``reason``."""
-    return (
-        records.where(F.col("fault").isNotNull())
-        .join(reports, REPORT_KEY)
-        .select(
-            *REPORT_KEY,
-            F.lit(dataset.name).alias("dataset"),
-            "source_year",
-            "line_no",
-            "line_text",
-            F.col("fault").alias("reason"),
-        )
+    faulty = records.where(F.col("fault").isNotNull())
+    return join_lookup(faulty, reports.select(*REPORT_KEY, "source_year"), REPORT_KEY, "line_no").select(
+        *REPORT_KEY,
+        F.lit(dataset.name).alias("dataset"),
+        "source_year",
+        "line_no",
+        "line_text",
+        F.col("fault").alias("reason"),
     )
 
 

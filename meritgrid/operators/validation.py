@@ -14,7 +14,7 @@ from meritgrid.functions.arithmetic import mean_price
 from meritgrid.schemas import REPORT_KEY
 
 ACCEPTED = "accepted"
-_SUMMARY = [*REPORT_KEY, "source_year", "first_hour", "last_hour", "row_count", "malformed_lines"]
+_SUMMARY = [*REPORT_KEY, "source_year", "landed_at", "first_hour", "last_hour", "row_count", "malformed_lines"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ def _summarise(reports: DataFrame, records: DataFrame, tests: dict[str, Column],
         F.max("datetime").alias("last_hour"),
         *profile,
     )
-    return reports.select(*REPORT_KEY, "source_year").join(totals, REPORT_KEY, "left").fillna(0, list(tests))
+    listed = reports.select(*REPORT_KEY, "source_year", "landed_at")
+    return listed.join(totals, REPORT_KEY, "left").fillna(0, list(tests))
 
 
 def _of_hours(column: str) -> Column:

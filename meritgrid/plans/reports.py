@@ -21,7 +21,7 @@ def _parsed(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[Datas
 
 
 def _verdicts(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    return validation.validate(*_parsed(spark, data_dir, dataset)).drop("first_hour", "last_hour")
+    return validation.validate(*_parsed(spark, data_dir, dataset)).drop("landed_at", "first_hour", "last_hour")
 
 
 def reports_sql(dataset: Dataset) -> str:

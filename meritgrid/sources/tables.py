@@ -47,6 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.where(F.col("load_id") >= last_compaction(Folder(spark, path))) if "load_id" in rows.columns else rows
 
 
+def _compaction_at_start(table: Folder, name: str, checkpoint: str | None) -> int:
+    if checkpoint is None:
+        return last_compaction(table)
+    progress = Folder(table.spark, checkpoint).create()
+    if progress.read_note(name) is None:
+        progress.write_note(name, last_compaction(table))
+    return progress.read_note(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -55,22 +64,18 @@ def stream_table(
     A raw table is followed from the compaction that was its last when the stream with that ``checkpoint`` first ran.
     Later ones only repeat rows that the stream has had, and are passed over.
     """
+    is_new = F.col("first_load").isNull()
+    if start := _compaction_at_start(Folder(spark, table_path(data_dir, name)), name, checkpoint):
+        load = F.substring_index(F.substring_index("_metadata.file_path", LOAD_PREFIX, -1), "/", 1).cast("int")
+        is_new = F.when(is_new, load > start).otherwise(load == start)
     # By default Spark would skip a file that is a week older than the newest.
     reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    first_load = last_compaction(Folder(spark, table_path(data_dir, name)))
-    if checkpoint:
-        progress = Folder(spark, checkpoint).create()
-        if progress.read_note(name) is None:
-            progress.write_note(name, first_load)
-        first_load = progress.read_note(name)
-    path = F.col("_metadata.file_path")
-    load = F.regexp_extract(path, rf"/{LOAD_PREFIX}(\d+)/year=[^/]*/[^/]*$", 1).try_cast("int")
-    is_news = load.isNull() | (load == first_load) | (load > first_load) & F.col("first_load").isNull()
-    reader = reader.schema(StructType([*TABLES[name], *schema_of(first_load=INT)]))
     # A file stream insists on a folder unless it is given a pattern, so name the table by one that only it matches.
-    return reader.parquet(table_path(literal_path(data_dir), f"{{{name}}}")).where(is_news).drop("first_load")
+    pattern = table_path(literal_path(data_dir), f"{{{name}}}")
+    rows = reader.schema(StructType([*TABLES[name], *schema_of(first_load=INT)])).parquet(pattern)
+    return rows.where(is_new).drop("first_load")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = True) -> None:
