@@ -6,24 +6,29 @@ are equal byte for byte and no digest is trusted. Most documents are alone after
 eightfold, so a megabyte of common text takes six levels.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from meritgrid.llm.frames import Workspace, saved, texts_of, with_group_totals
+from meritgrid.llm.words import slices
 
 DIGIT_GROWTH = 8
 WIDEST_DIGIT_BYTES = 4 << 20
 
 
-@F.arrow_udf(StringType())
-def lower_ascii(texts: pa.Array) -> pa.Array:
-    """Texts with A to Z in lower case and every other character as it is."""
-    return pc.ascii_lower(texts)
+def lower_ascii(texts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and its ``text``, with A to Z in lower case and every other character as it is."""
+
+    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pc.ascii_lower(batch["text"])})
+
+    return texts.mapInArrow(lower, "doc_id LONG, text STRING")
 
 
 def _split_groups(members: DataFrame, width: int) -> DataFrame:
@@ -49,8 +54,8 @@ def equal_text_groups(documents: DataFrame, ignore_case: bool = True, first_digi
     """
     if first_digit_bytes < 1:
         raise ValueError("A digit needs at least one byte")
-    text = lower_ascii("text") if ignore_case else F.col("text")
-    members = texts_of(documents).select("doc_id", F.lit(0).alias("keep_id"), text.cast("binary").alias("rest"))
+    texts = lower_ascii(texts_of(documents)) if ignore_case else texts_of(documents)
+    members = texts.selectExpr("doc_id", "0 AS keep_id", "binary(text) AS rest")
     width, closed = first_digit_bytes, []
     with Workspace(documents.sparkSession) as workspace:
         while not closed or not members.isEmpty():

@@ -29,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the last one whose text is the same but for the case of A to Z, and that text's digest."""
     documents = read_corpus_table(spark, data_dir)
-    digests = texts_of(documents).select("doc_id", F.sha2(exact_dedup.lower_ascii("text"), 256).alias("text_sha256"))
+    digests = exact_dedup.lower_ascii(texts_of(documents)).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     return exact_dedup.equal_text_groups(documents).join(digests.hint("merge"), "doc_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Arrays per word take some twenty times the memory of their text, so tasks work through this much text at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,6 +26,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // SLICE_BYTES
         for start, stop in pairwise([*np.flatnonzero(run_starts(filled)), len(batch)]):
             yield batch.slice(start, stop - start)
+        # A worker lives on between tasks, and Arrow would otherwise hold on to all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
