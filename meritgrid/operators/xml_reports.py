@@ -5,7 +5,7 @@ one of the six fuels exactly and has an output. The last counting entry of a fue
 
 Nearly every record is regular: the six fuels in order, with plain numbers. Each run of those is packed into one
 attribute, as a JSON array, before the line is parsed, which makes parsing several times faster. Anything else reaches
-the XML parser untouched, so the parser alone decides what is well formed.
+the XML parser as it is, so the parser decides whether a day is well formed.
 """
 
 from pyspark.sql import Column, DataFrame
