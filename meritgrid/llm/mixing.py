@@ -27,36 +27,56 @@ LAST_DOCUMENTS = 256
 _TOLERANCE = 1e-9
 
 
-def _weight(weights: Weights) -> Column:
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(values) < 0:
-        raise ValueError("A mix needs weights, and none may be negative")
+def _with_places(sources: DataFrame, workspace: Workspace) -> DataFrame:
+    """Number the sources from 0 in code-point order with null last, a range of them to each task."""
+    order = F.asc_nulls_last("source")
+    ranges = workspace.keep(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    offsets = ranges.groupBy("part").count().select("part", earlier.alias("offset"))
+    in_range = F.row_number().over(Window.partitionBy("part").orderBy(order))
+    return ranges.join(offsets, "part").withColumn("place", F.col("offset") + in_range - 1)
+
+
+def _with_weights(sources: DataFrame, weights: Weights, workspace: Workspace) -> DataFrame:
+    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
+    if not values or not all(0 <= weight < math.inf for weight in values):
+        raise ValueError("A mix needs finite weights, and none may be negative")
     if isinstance(weights, Mapping):
-        named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        named = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in zip(weights, values)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    return _with_places(sources, workspace).withColumn("weight", F.get(F.lit(values), F.col("place") % len(values)))
 
 
-def source_targets(sizes: DataFrame, weights: Weights, total_share: float, max_repeats: int) -> DataFrame:
+def _words_per_weight(sources: DataFrame, total_share: float) -> float:
+    """What a unit of weight is worth once the excess of every source above its ``stop`` has gone to the others.
+
+    Each pass takes two rows of whole numbers for each different weight, so the result is the same in every run.
+    """
+    totals = F.count("*").alias("sources"), F.sum("stop").alias("stop"), F.sum("source_size").alias("size")
+    worth = 0.0
+    while True:
+        is_full = F.col("stop") <= F.col("weight") * worth
+        groups = sorted(sources.groupBy("weight", is_full.alias("is_full")).agg(*totals).collect())
+        stopped = sum(group.stop for group in groups if group.is_full)
+        wanted = total_share * sum(group.size for group in groups) - stopped
+        open_weight = sum(group.weight * group.sources for group in groups if not group.is_full)
+        if not (open_weight and wanted / open_weight > worth):
+            return worth
+        worth = wanted / open_weight
+
+
+def source_targets(
+    sizes: DataFrame, weights: Weights, total_share: float, max_repeats: int, workspace: Workspace
+) -> DataFrame:
     """Per ``source``, its ``source_size`` and its ``target``: its weight's part of ``total_share`` times all sizes.
 
-    A target stops at ``max_repeats`` times the source's size, and the excess goes to the others by weight. Sources
-    reach their stop in the order of stop over weight, so running sums over one row per source give the final share.
+    A target stops at ``max_repeats`` times the source's size, and the excess goes to the others by weight. The sources
+    never meet in one task, so there may be as many as there are web domains.
     """
-    fills_first = Window.orderBy(F.try_divide("stop", "weight").asc_nulls_last(), "source")
-    everyone = fills_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stopped = F.sum("stop").over(fills_first) - F.col("stop")
-    unstopped_weight = F.sum("weight").over(everyone) - F.sum("weight").over(fills_first) + F.col("weight")
-    share = F.try_divide(F.sum("source_size").over(everyone) * total_share - stopped, unstopped_weight)
-    target = F.least("stop", F.col("weight") * F.coalesce(F.max("share").over(everyone), F.lit(0.0)))
-    return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumns({"weight": _weight(weights), "stop": F.col("source_size") * max_repeats})
-        .withColumn("share", F.when(F.col("weight") > 0, share))
-        .select("source", "source_size", target.alias("target"))
-    )
+    weighted = _with_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, workspace)
+    sources = workspace.keep(weighted.withColumn("stop", F.col("source_size") * max_repeats))
+    target = F.least("stop", F.col("weight") * _words_per_weight(sources, total_share))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _is_undecided(chances: np.ndarray) -> np.ndarray:
@@ -149,7 +169,8 @@ def mix_sources(
         sizes = workspace.keep(unique.select("doc_id", F.col("source").cast("string"), size))
         # Wrapped in a struct, a null source joins like any other.
         key = F.struct("source").alias("key")
-        targets = source_targets(sizes, weights, total_share, max_repeats).select(key, "source_size", "target")
+        sources = source_targets(sizes, weights, total_share, max_repeats, workspace)
+        targets = sources.select(key, "source_size", "target")
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         rated = look_up(sizes.select("*", key), targets, ["key"], ["doc_id"]).drop("key").withColumns(
             {"certain": F.floor(rate), "chance": rate - F.floor(rate), "draw": F.xxhash64("doc_id", F.lit(seed))}

@@ -5,7 +5,7 @@ import pytest
 
 from meritgrid.llm.mixing import fly, land, mix_sources
 from tests.llm.corpus import by_id, documents
-from tests.support import rows
+from tests.support import rows, session_settings
 
 
 def reshared(sizes, weights, total, repeats):
@@ -38,6 +38,19 @@ def test_each_source_is_balanced_on_words_and_on_documents(spark):
     assert set(again) == set(mix)
 
 
+def test_thousands_of_sources_are_weighted_across_many_tasks(spark):
+    pick = random.Random(8)
+    names = [*sorted({f"{pick.choice('aZé😀')}{pick.randrange(10**6)}" for _ in range(2000)}), None]
+    sizes = {name: int(pick.lognormvariate(3, 1.5)) for name in names}
+    listed = [(number, "w " * size, name) for number, (name, size) in enumerate(sizes.items())]
+    weights = {name: (0.3, 0.1, 0.2)[place % 3] for place, name in enumerate(names)}
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        mix = mix_sources(documents(spark, pick.sample(listed, len(listed))), (0.3, 0.1, 0.2), 1.5, 2)
+        targets = by_id(mix.select("source", "target"), "target")
+    assert targets == pytest.approx(reshared(sizes, weights, 1.5 * sum(sizes.values()), 2))
+
+
 def test_the_flight_keeps_every_chance_and_both_totals():
     sizes, sources = np.array([5, 5, 5, 1, 90, 14, 0, 3, 8, 40, 2, 7], float), np.repeat([0, 1], 6)
     start = np.repeat([0.3, 0.8], 6)
