@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritgrid.llm.frames import saved
+from meritgrid.llm.frames import saved, shuffle_partitions
 from meritgrid.llm.words import slices, word_count
 
+COPIES_PER_RUN = 4_096
+
 
 def tokenizer_count(tokenizer_file: str) -> Callable[[Column], Column]:
     """A counter of tokens by a ``tokenizers`` JSON file, which only the calling process needs to reach."""
@@ -57,14 +59,19 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
 
 
 def _sequences(sizes: DataFrame, max_length: int) -> DataFrame:
-    """Number the rows of each document as its ``copy``, and cut each copy into consecutive pieces."""
+    """Number the rows of each document as its ``copy``, and cut each copy into consecutive pieces.
+
+    Equal rows are counted before they are shuffled and unrolled in runs, so no task holds all rows of one id.
+    """
     copies_so_far = F.sum("count").over(Window.partitionBy("doc_id").orderBy("size"))
     start = F.col("piece") * max_length
     return (
         sizes.groupBy("doc_id", "size")
         .count()
-        .withColumn("copies", F.sequence(copies_so_far - F.col("count"), copies_so_far - 1))
-        .withColumn("copy", F.explode("copies"))
+        .withColumn("until", copies_so_far)
+        .withColumn("run", F.expr(f"explode(sequence(until - count, until - 1, {COPIES_PER_RUN}L))"))
+        .repartition(shuffle_partitions(sizes), "doc_id", "run")
+        .withColumn("copy", F.expr(f"explode(sequence(run, least(run + {COPIES_PER_RUN}, until) - 1))"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.expr(f"greatest(size - 1, 0) DIV {max_length}"))))
         .withColumns({"token_start": start, "n_tokens": F.least(F.col("size") - start, F.lit(max_length))})
         .select("doc_id", "copy", "piece", "token_start", "n_tokens")

@@ -5,7 +5,9 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from meritgrid.llm import packing
 from meritgrid.llm.packing import optimal_boundaries, pack_batches, tokenizer_count
 from tests.llm.corpus import by_id, documents
 from tests.support import rows
@@ -59,6 +61,14 @@ def test_repeated_rows_are_all_packed_and_empty_texts_are_in_no_batch(spark):
     assert pack_batches(documents(spark, [])).isEmpty()
 
 
+def test_the_rows_of_one_id_are_numbered_in_several_tasks(spark):
+    sequences = packing._sequences(spark.range(200_000).selectExpr("7L AS doc_id", "1 + id % 2 AS size"), 64)
+    assert rows(sequences.selectExpr("count(*)", "count(DISTINCT copy)", "min(copy)", "max(copy)")) == [
+        (200_000, 200_000, 0, 199_999)
+    ]
+    assert max(count for _, count in sequences.groupBy(F.spark_partition_id()).count().collect()) < 100_000
+
+
 def test_a_batch_must_hold_the_longest_sequence(spark):
     with pytest.raises(ValueError, match="max_length"):
         pack_batches(documents(spark, []), max_length=10, batch_tokens=9)
