@@ -1,4 +1,4 @@
-"""The licence wordings that a scan looks for by default: one-line notices, and the key passages of licence texts."""
+"""The licence wordings that a scan looks for by default: one-line notices, SPDX tags and key passages of licences."""
 
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ _LICENSES = {
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GNU GPL v2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GNU GPL v3"]),
+    "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
     "CC-BY-SA-4.0": (
@@ -36,6 +37,10 @@ _LICENSES = {
         "restricted",
         ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     ),
+    "CC-BY-NC-ND-4.0": (
+        "restricted",
+        ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    ),
     "CC-BY-ND-4.0": (
         "restricted",
         ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
@@ -93,5 +98,11 @@ TEMPLATES = (
         for name in names
         for opening in _OPENINGS
     ),
+    *(
+        Template(identifier, category, f"SPDX-License-Identifier: {identifier}{versions}")
+        for identifier, (category, names) in _LICENSES.items()
+        if names
+        for versions in (["", "-only", "-or-later"] if "GPL" in identifier else [""])
+    ),
     *(Template(identifier, _LICENSES[identifier][0], passage) for identifier, passage in _PASSAGES.items()),
 )

@@ -21,6 +21,11 @@ def test_notices_are_found_however_they_are_laid_out(spark):
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "This work is licensed under the GNU General\r\nPublic License, version 3.": ["GPL-3.0"],
         "Licensed under the Apache License, Version 2.0. All rights reserved.": ["All-Rights-Reserved", "Apache-2.0"],
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{prose(50, 6)}": ["GPL-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1"],
+        "<!-- SPDX-License-Identifier: MIT -->": ["MIT"],
+        "SPDX-License-Identifier: Zlib": [],
+        "This work is licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
         "They reserved all the tables under the license of the landlord.": [],
         "license": [],
         "": [],
