@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritgrid.llm.frames import look_up, one_per_id, saved
+from meritgrid.llm.frames import look_up, one_per_id, saved, shuffle_partitions
 from meritgrid.llm.words import as_lists, run_starts
 
 QUERIES_PER_BLOCK = 8_192
 ENTRY_POINTS = 32
+# Beyond this many tasks for each of the session's shuffle partitions, groups share tasks and are worked in turn.
+TASKS_PER_PARTITION = 32
 _SEARCHES_AT_ONCE = 256
 _OPENED_PER_STEP = 4
 _NODES = "dimensions INT, shard LONG, node INT, vec_ids ARRAY<LONG>, vector ARRAY<DOUBLE>, edges ARRAY<INT>"
@@ -186,7 +188,7 @@ def _dealt(vectors: DataFrame, parts: DataFrame, name: str) -> DataFrame:
 
 def _spread(rows: DataFrame, groups: int | None, *keys: str) -> DataFrame:
     """Give most groups a task of their own. They are small for their work, so Spark would pack them together."""
-    return rows.repartition(4 * (groups or 1), *keys)
+    return rows.repartition(min(4 * (groups or 1), TASKS_PER_PARTITION * shuffle_partitions(rows)), *keys)
 
 
 def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> DataFrame:
