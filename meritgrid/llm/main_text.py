@@ -1,12 +1,14 @@
 """The article text of web pages, read through a wrapper that is inferred from all pages of the same host.
 
-A wrapper shows which places of a site's template hold the same text everywhere, which hold mostly links, and where the
-bulk of the varying text stands. With what elements say about themselves, that tells the article from its surroundings.
+A wrapper shows which places of a site's template hold the same text everywhere, which hold mostly links, which repeat
+like records, and where the bulk of the varying text stands. With what elements say about themselves (see
+``furniture``), that tells the article from its surroundings.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.llm.frames import look_up, one_per_id, saved
-from meritgrid.llm.page_layout import HEADINGS, read_layout, tag_of
+from meritgrid.llm.furniture import FURNITURE_TAGS, HEADER_WORDS, names_furniture
+from meritgrid.llm.page_layout import CAPTIONED, HEADINGS, read_layout, tag_of
 from meritgrid.llm.words import slices
 from meritgrid.llm.wrappers import TEXT, Term
 
@@ -26,16 +29,10 @@ MENU_LINK_SHARE = 0.7
 TITLED_SHARE = 0.25
 # Failing that, the article is looked for inside any box that holds this share of the content around it.
 DOMINANT_SHARE = 0.75
+# A record's first field is a byline if it has less than this share of the record's text.
+BYLINE_SHARE = 0.3
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav"}
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer form gdpr hidden "
-    "login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-HEADER_WORDS = {"header", "masthead"}
+_RECORD_TAGS = {"article", "div", "li", "section"}
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote", "figure"}
 
 _WRAPPERS = "host STRING, stripe LONG, wrapper STRING"
@@ -45,14 +42,43 @@ def _is_furniture(term: Term, in_article: bool) -> bool:
     tag, *words = term.label.partition(">")[0].split(".")
     if tag in FURNITURE_TAGS:
         return True
-    if FURNITURE_WORDS & {tag, *words}:
+    if names_furniture([tag, *words]):
         return not _frames_article(term)
+    if tag == "div" and any(part.label == CAPTIONED and not part.optional for part in _opening(term)):
+        return not any(part.repeated or tag_of(part) in HEADINGS for part in term.walk() if part is not term)
     if HEADER_WORDS & {tag, *words} and not in_article:
         # A title that differs from page to page heads the article and not the site.
         return not _frames_article(term) and all(slot.constant is not None for slot in _title_slots(term))
     return False
 
 
+def _opening(term: Term) -> list[Term]:
+    """The terms inside a box on the way to its first text."""
+    return [term.inner[0], *_opening(term.inner[0])] if term.inner else []
+
+
+def _is_links(slot: Term) -> bool:
+    return slot.linked >= MENU_LINK_SHARE * slot.characters
+
+
+def _is_record(box: Term, in_article: bool) -> bool:
+    """Whether a box that recurs is a teaser, which opens with a link, or a comment, which opens with a byline.
+
+    An article's sections recur too, but they open with prose or have headings of their own.
+    """
+    if tag_of(box) not in _RECORD_TAGS or not box.inner or _title_slots(box):
+        return False
+    *around, lead = opening = _opening(box)
+    slots = [part for part in box.walk() if part.label == TEXT]
+    headings = [slot for part in box.walk() if tag_of(part) in HEADINGS for slot in part.inner if slot.label == TEXT]
+    opens_alike = lead.label == TEXT and not any(part.optional for part in opening)
+    if not opens_alike or len(slots) < 2 or not all(map(_is_links, headings)):
+        return False
+    is_prose = any(tag_of(part) in _PROSE_TAGS for part in around)
+    is_byline = not is_prose and lead.characters < BYLINE_SHARE * sum(slot.characters for slot in slots)
+    return bool(around or tag_of(box) != "li") and (_is_links(lead) or is_byline and not in_article)
+
+
 def _title_slots(term: Term) -> list[Term]:
     return [slot for part in term.walk() if tag_of(part) == "h1" for slot in part.walk() if slot.label == TEXT]
 
@@ -64,15 +90,17 @@ def _frames_article(term: Term) -> bool:
     return "main" in tags or "h1" in tags and ("article" in tags or ("p", True) in parts)
 
 
-def _content_slots(term: Term, in_article: bool = False, in_heading: bool = False) -> Iterator[tuple[Term, bool]]:
-    """The slots that this page fills, outside furniture and menus, and whether each is a heading of an article."""
+def _content_slots(term: Term, inside: frozenset[str] = frozenset()) -> Iterator[tuple[Term, bool]]:
+    """The slots that this page fills, outside furniture, menus and records, and if each is a heading of an article."""
+    in_article, in_heading = "article" in inside or "main" in inside, not inside.isdisjoint(HEADINGS)
     if term.label == TEXT:
-        if term.blocks and (in_heading or term.linked < MENU_LINK_SHARE * term.characters):
+        if term.blocks and (in_heading or not _is_links(term)):
             yield term, in_article and in_heading
     elif term.is_group or not _is_furniture(term, in_article):
-        tag = tag_of(term)
+        inside, alike = inside | {tag_of(term)}, Counter(part.label for part in term.inner)
         for part in term.inner:
-            yield from _content_slots(part, in_article or tag in ("article", "main"), in_heading or tag in HEADINGS)
+            if not ((part.repeated or alike[part.label] > 1) and _is_record(part, "article" in inside)):
+                yield from _content_slots(part, inside)
 
 
 def _slot_weights(wrapper: Term) -> dict[Term, float]:
@@ -98,23 +126,32 @@ def _article(wrapper: Term, weights: dict[Term, float]) -> Term:
     def belongs_beside(term: Term, box: Term) -> bool:
         return term.is_group or term.label == box.label or tag_of(term) in _PROSE_TAGS or has_title(term)
 
+    def has_prose(term: Term) -> bool:
+        return any(part.inner and tag_of(part) in (*_PROSE_TAGS, "table") and weight(part) for part in term.walk())
+
+    def is_continued(box: Term, parent: Term) -> bool:
+        sequels = (term for term in parent.inner if term.label == box.label and not has_title(term))
+        return tag_of(box) == "section" or any(map(weight, sequels))
+
     total, articles = weight(wrapper), [term for term in wrapper.walk() if tag_of(term) == "article"]
     if declared := [term for term in articles if has_title(term) or 2 * weight(term) > total]:
         return max(declared, key=weight)
     around_title = [wrapper]
     while inner := [term for term in around_title[-1].inner if has_title(term)]:
         around_title.append(max(inner, key=weight))
-    for box in reversed(around_title[1:]):
+    for box, parent in pairwise(reversed(around_title)):
         has_paragraphs = any(part.repeated and weight(part) for part in box.walk())
-        if has_paragraphs and weight(box) >= TITLED_SHARE * total and tag_of(box) != "section":
+        if has_paragraphs and weight(box) >= TITLED_SHARE * total and not is_continued(box, parent):
             return box
     region = wrapper
     while True:
-        *others, box = sorted((part for part in region.inner if weight(part)), key=weight)
-        if box.label == TEXT or weight(box) < DOMINANT_SHARE * weight(region):
-            return region
-        if box.is_group or tag_of(box) in _PROSE_TAGS or any(belongs_beside(other, box) for other in others):
-            return region
+        parts = [part for part in region.inner if weight(part)]
+        *others, box = sorted(parts, key=weight)
+        is_piece = box.is_group or tag_of(box) in _PROSE_TAGS or any(belongs_beside(other, box) for other in others)
+        if is_piece or weight(box) < DOMINANT_SHARE * weight(region):
+            # Boxes of bare text belong to the article only where they stand between its title and its prose.
+            places = [place for place, part in enumerate(parts) if belongs_beside(part, box) or has_prose(part)]
+            return Term(region.label, parts[places[0] : places[-1] + 1] if has_prose(box) else parts)
         region = box
 
 

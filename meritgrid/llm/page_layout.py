@@ -5,11 +5,14 @@ import re
 
 import xxhash
 
+from meritgrid.llm.furniture import CAPTION, COMMENTS_CAPTION, is_inline_furniture, naming_words
 from meritgrid.llm.wrappers import TEXT, Term, append_folding
 
 # Elements deeper than this still end a block of text but add nothing to the layout.
 MAX_DEPTH = 80
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# The label of a box that the layout puts around a block that announces furniture, such as "Advertisement".
+CAPTIONED = "aside.captioned"
 
 # The HTML elements that say nothing about their content, and all that start a block of text.
 _PLAIN_BOXES = {"div", "section", "center", "table", "tbody", "tr", "td"}
@@ -17,6 +20,9 @@ _BLOCKS = HEADINGS | _PLAIN_BOXES | set(
     "address article aside blockquote br button caption dd details dialog dl dt fieldset figcaption figure footer form "
     "header hgroup hr legend li main menu nav ol p pre summary tfoot th thead ul".split()
 )
+# The elements that may be furniture inside a block, and those whose whole text may be a caption.
+_PHRASES = {"a", "ins", "label", "small", "span"}
+_CAPTION_HOLDERS = HEADINGS - {"h1"} | {"p", "div", "section"}
 # The open elements, besides a paragraph, whose end each start tag implies.
 _ENDS = {
     "li": {"li"},
@@ -35,20 +41,6 @@ _MARKUP = re.compile(
            | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-
-def _label(name: str, attributes: str) -> str:
-    """An element's name and the words of its class, id and role, without the numbers that vary from page to page."""
-    words = []
-    for attribute, value in _ATTRIBUTE.findall(attributes):
-        attribute = attribute.lower()
-        if attribute in ("class", "id", "role"):
-            words += _NAME_PART.findall(value)
-        elif attribute == "hidden" or attribute == "style" and "display:none" in value.replace(" ", ""):
-            words.append("hidden")
-    return ".".join([name, *words]).lower()
 
 
 def tag_of(term: Term) -> str:
@@ -65,9 +57,23 @@ class _Nesting:
     def open(self, name: str, attributes: str) -> None:
         while self.names[-1] == "p" and name != "button" or self.names[-1] in _ENDS.get(name, ()):
             self.close_last()
+        # What stands under a caption ends at the next heading of the same or a higher rank.
+        if name in HEADINGS and self.terms[-1].label == CAPTIONED and f"under {name}" <= self.names[-1]:
+            self.close_last()
         if len(self.names) <= MAX_DEPTH:
             self.names.append(name)
-            self.terms.append(Term(_label(name, attributes) if attributes else name))
+            self.terms.append(Term(".".join([name, *naming_words(attributes)]) if attributes else name))
+
+    def add(self, slot: Term, block: str) -> None:
+        """Put a block's slot into the innermost element. A heading over comments takes all under it into its box."""
+        name = self.names[-1]
+        is_subheading = name in HEADINGS and name != "h1" and not slot.linked
+        if is_subheading and len(self.names) <= MAX_DEPTH and COMMENTS_CAPTION.fullmatch(block):
+            self.names.insert(-1, f"under {name}")
+            self.terms.insert(-1, Term(CAPTIONED))
+        elif name in _CAPTION_HOLDERS and CAPTION.fullmatch(block) or name in _PLAIN_BOXES and block.startswith("©"):
+            slot = Term(CAPTIONED, [slot])
+        append_folding(self.terms[-1].inner, slot)
 
     def close(self, name: str) -> None:
         if name in self.names:
@@ -90,27 +96,32 @@ def read_layout(page: str, weight: int = 1) -> tuple[Term, list[str]]:
     """A page's layout, counted as ``weight`` pages, and its blocks of text in order, decoded and with spaces collapsed.
 
     Missing end tags are supplied and stray ones ignored. Scripts, styles and comments hold no text, closed or not.
+    Furniture inside a block is left out up to its end tag, or else to the end of the block.
     """
     nesting, blocks = _Nesting(), []
     first_text, *parts = _MARKUP.split(page)
-    pieces, linked, in_link = [first_text] if first_text else [], 0, False
+    pieces, linked, in_link, muted = [first_text] if first_text else [], 0, False, []
     tokens = zip([*parts[1::5], ""], [*parts[2::5], "br"], [*parts[3::5], ""], [*parts[4::5], ""])
     for closing, name, attributes, text_after in tokens:
         name = name and name.lower()
         if name in _BLOCKS:
             if pieces and (block := " ".join("".join(map(html.unescape, pieces)).split())):
                 slot = Term(TEXT, characters=len(block), linked=min(linked, len(block)), blocks=[len(blocks)])
-                append_folding(nesting.terms[-1].inner, slot)
+                nesting.add(slot, block)
                 blocks.append(block)
-            pieces, linked = [], 0
+            pieces, linked, muted = [], 0, []
             if closing:
                 nesting.close(name)
                 in_link = False
             elif name not in ("br", "hr"):
                 nesting.open(name, attributes)
+        elif name in muted:
+            muted = muted[1:] if closing else [*muted, name]
+        elif name in _PHRASES and not closing and not muted and is_inline_furniture(name, attributes):
+            muted = [name]
         elif name == "a":
             in_link = not closing and "href" in attributes.lower()
-        if text_after:
+        if text_after and not muted:
             pieces.append(text_after)
             linked += in_link * len(text_after)
     while len(nesting.terms) > 1:

@@ -93,6 +93,13 @@ def test_no_text_is_lost_however_little_a_page_fits_its_trimmed_wrapper(monkeypa
         ("<p>one<br>two</span></div><svg/> three<p hidden>four<p style='display: none'>five<p", "one\ntwo\nthree"),
         ("<section><h1>a</h1><p>b<p>c</section><section><h2>d</h2><p>e</section>", "a\nb\nc\nd\ne"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
+        ("<p>a<span hidden>b<span>c</span>d</span> e<label>f</label><p>g<span class=ad>h<p>i", "a e\ng\ni"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<article><h1>a</h1><p>b<h2>2 Comments</h2><h3>c</h3><p>d<h2>e</h2><p>f</article>", "a\nb\ne\nf"),
+        ("<article><h1>Comments</h1><h4><a href=#c>2 comments</a></h4><p>a</article>", "Comments\na"),
+        ("<article><h2>Related work</h2><p>© is a sign<td>Comments</article>", "Related work\n© is a sign\nComments"),
+        ("<div><p>Advertisement<p>a<p>b</div>", "a\nb"),
+        pytest.param("<p>a<h2>" + "Comments<br>" * 5000, "a", id="many captions"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<h2>a</h2><p>b</p>" * 20_000, "\n".join("ab" * 20_000), id="long"),
     ],
