@@ -2,13 +2,14 @@
 
 A notice is usually a small part of its document, so the whole text and each of its paragraphs, lines and sentences is
 compared. Two sets can reach a given coefficient only if their sizes are close, so a passage meets just the templates
-of about its own size. Everything here is built-in Spark functions.
+of about its own size. A notice may also share its sentence with other words, so each template is compared with every
+window of as many words as it has itself. Everything here is built-in Spark functions.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meritgrid.llm.frames import texts_of
@@ -25,10 +26,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\p{N}+"), 0)
 
 
+def _pairs(words: Column) -> Column:
+    """The bigrams of some words, in order and with repeats."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+
 def _with_bigrams(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its distinct ``bigrams``. Generators keep later filters from working them out again."""
-    words, count = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+    pairs = _pairs(F.col("words"))
     split = rows.withColumn("words", F.explode(F.array(_words(F.col("text")))))
     return split.withColumn("bigrams", F.explode(F.array(F.array_distinct(pairs)))).drop("text", "words")
 
@@ -38,13 +44,14 @@ def _size_class(size: Column) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], percent: int) -> DataFrame:
-    """Each template's ``wording`` as bigrams, with the ``fewest`` and ``most`` that a matching passage can have."""
+    """Each template's ``span`` in words and ``wording`` as bigrams, with the ``fewest`` and ``most`` of a match."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates hold more than {MAX_TEMPLATE_CHARACTERS} characters")
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
     parsed = F.from_json(listed, "ARRAY<STRUCT<license: STRING, category: STRING, text: STRING>>")
+    rows = spark.range(1, numPartitions=1).select(F.inline(parsed))
     return (
-        _with_bigrams(spark.range(1, numPartitions=1).select(F.inline(parsed)))
+        _with_bigrams(rows.withColumn("span", F.size(_words(F.col("text")))))
         .withColumnRenamed("bigrams", "wording")
         .where("size(wording) > 0")
         .withColumn("fewest", F.expr(f"int((size(wording) * {percent} + {199 - percent}) DIV {200 - percent})"))
@@ -52,23 +59,23 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], percent:
     )
 
 
-def _telltale_words(templates: DataFrame) -> list[str]:
-    """Words of which every matching passage holds at least one.
+def _telltales(table: DataFrame) -> DataFrame:
+    """A row for each telltale ``pair`` of each template, with its longer ``word``. Every match holds at least one.
 
     A match shares ``fewest`` bigrams with its template, so it cannot avoid all of any ``size - fewest + 1`` of them.
     Those with the longest words are taken, as they are the rarest in ordinary prose.
     """
-    longer_words = "transform(wording, pair -> array_max(transform(split(pair, ' '), word -> (length(word), word))))"
-    telltale = f"explode(slice(sort_array({longer_words}, false), 1, size(wording) - fewest + 1).word)"
-    return sorted({row[0] for row in templates.selectExpr(telltale).collect()})
+    longer = "array_max(transform(split(pair, ' '), word -> (length(word) AS letters, word AS word, pair AS pair)))"
+    telltale = f"slice(sort_array(transform(wording, pair -> {longer}), false), 1, size(wording) - fewest + 1)"
+    return table.selectExpr("*", f"inline({telltale})").drop("letters")
 
 
-def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> DataFrame:
-    if not 0 < percent <= 100:
-        raise ValueError("min_dice_percent must lie between 1 and 100")
-    table = _template_table(texts.sparkSession, templates, percent)
-    telltale = _telltale_words(table)
-    may_match = F.exists(_words(F.col("text")), lambda word: word.isin(telltale))
+def _holds_any(words: Column, wanted: list[str]) -> Column:
+    return F.exists(words, lambda word: word.isin(wanted))
+
+
+def _passage_matches(texts: DataFrame, table: DataFrame, telltale: list[str], percent: int) -> DataFrame:
+    may_match = _holds_any(_words(F.col("text")), telltale)
     pieces = F.concat(F.array("text"), *[F.split("text", pattern) for pattern in _PASSAGE_BREAKS])
     trimmed = F.array_distinct(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\r\n.!?"))))
     passages = texts.where(may_match).select("doc_id", F.explode(trimmed).alias("text")).where(may_match)
@@ -88,6 +95,72 @@ def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> D
     )
 
 
+def _stretches(texts: DataFrame, telltale: list[str], reach: int) -> DataFrame:
+    """The ``words`` and ``pairs`` of overlapping stretches of the texts, so that no later row carries a whole text.
+
+    A stretch follows ``offset`` words and holds all windows of up to ``reach`` words that start in its first ``reach``.
+    """
+    offsets = f"sequence(0, size(words) - 1, {reach})"
+    cut = f"transform({offsets}, at -> (at AS offset, slice(words, at + 1, {2 * reach - 1}) AS words))"
+    return (
+        texts.select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"))
+        .where(_holds_any(F.col("words"), telltale))
+        .selectExpr("doc_id", "size(words) AS n_words", f"inline({cut})")
+        .where(_holds_any(F.col("words"), telltale))
+        .withColumn("pairs", F.explode(F.array(_pairs(F.col("words")))))
+    )
+
+
+def _window_matches(texts: DataFrame, table: DataFrame, telltale: list[str], percent: int, reach: int) -> DataFrame:
+    """The template-sized windows that match, at any offset around a telltale pair. A shorter text is one window."""
+    span, place = F.col("span"), F.col("place")
+    first = F.greatest(place + 3 - span, F.lit(1))
+    last = F.least(place + 1, F.lit(reach), F.greatest(F.col("n_words") - span + 1, F.lit(1)) - F.col("offset"))
+    shared_nearby = F.size(F.array_intersect(F.slice("pairs", first, place + span - first), "wording"))
+
+    size = F.size("bigrams")
+    shared, sizes = F.size(F.array_intersect("bigrams", "wording")), size + F.size("wording")
+    passage = F.array_join(F.slice("words", F.col("start"), span), " ")
+    windows = (
+        _stretches(texts, telltale, reach)
+        .select("*", F.posexplode("pairs").alias("place", "pair"))
+        .join(F.broadcast(_telltales(table)), "pair")
+        .where((first <= last) & (shared_nearby >= F.col("fewest")))
+        .withColumn("start", F.explode(F.sequence(first, last)))
+        .withColumn("bigrams", F.explode(F.array(F.array_distinct(F.slice("pairs", F.col("start"), span - 1)))))
+        .where(size.between(F.col("fewest"), F.col("most")) & (200 * shared >= percent * sizes))
+        .withColumns({"passage": passage, "dice": 2 * shared / sizes})
+        .selectExpr("doc_id", "passage", "license", "category", "dice", "span", "offset + start AS start")
+        .distinct()
+    )
+    return _unbeaten(windows, reach).drop("span", "start")
+
+
+def _unbeaten(windows: DataFrame, reach: int) -> DataFrame:
+    """The windows that do not lie mostly in a better one, as one does that stops just short of a version number."""
+    start, end = F.col("start"), F.col("start") + F.col("span")
+    rank = F.struct(-F.col("dice"), "license", -F.col("span"), "start")
+
+    def beats(rival: Column) -> Column:
+        overlap = F.least(end, rival["end"]) - F.greatest(start, rival["start"])
+        return (2 * overlap > F.col("span")) & (rival["rank"] < F.col("rank"))
+
+    nearby = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-reach, reach)
+    rivals = F.collect_list(F.struct("rank", "start", end.alias("end"))).over(nearby)
+    ranked = windows.withColumn("rank", rank).withColumn("rivals", rivals)
+    return ranked.where(~F.exists("rivals", beats)).drop("rank", "rivals")
+
+
+def _matches(texts: DataFrame, templates: Sequence[Template], percent: int) -> tuple[DataFrame, DataFrame]:
+    """The matching passages and the matching windows."""
+    if not 0 < percent <= 100:
+        raise ValueError("min_dice_percent must lie between 1 and 100")
+    table = _template_table(texts.sparkSession, templates, percent)
+    listed = _telltales(table).select("word", "span").collect()
+    telltale, reach = sorted({row.word for row in listed}), max((row.span for row in listed), default=1)
+    return _passage_matches(texts, table, telltale, percent), _window_matches(texts, table, telltale, percent, reach)
+
+
 def _best(match: Column) -> Column:
     return F.min_by(match, F.struct(-match["dice"], match["license"]))
 
@@ -95,8 +168,13 @@ def _best(match: Column) -> Column:
 def license_passages(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice_percent: int = 85
 ) -> DataFrame:
-    """A scan's evidence: each distinct matching ``passage`` with its best ``license``, ``category`` and ``dice``."""
-    return _matches(texts_of(documents), templates, min_dice_percent)
+    """A scan's evidence: each distinct matching ``passage`` with its best ``license``, ``category`` and ``dice``.
+
+    A notice that is only part of a passage is given as its words, in lower case and without punctuation.
+    """
+    passages, windows = _matches(texts_of(documents), templates, min_dice_percent)
+    worded = passages.select("doc_id", F.array_join(_words(F.col("passage")), " ").alias("passage"))
+    return passages.unionByName(windows.distinct().join(worded, ["doc_id", "passage"], "left_anti"))
 
 
 def scan_licenses(
@@ -109,8 +187,9 @@ def scan_licenses(
     once, with their greatest text.
     """
     texts = texts_of(documents)
+    passages, windows = _matches(texts, templates, min_dice_percent)
     found = (
-        _matches(texts, templates, min_dice_percent)
+        passages.unionByName(windows)
         .groupBy("doc_id")
         .agg(_best(F.struct("license", "category", "dice")).alias("best"), F.collect_set("license").alias("licenses"))
     )

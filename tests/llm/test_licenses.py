@@ -2,6 +2,7 @@ import random
 import re
 import textwrap
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
@@ -37,14 +38,43 @@ def test_notices_are_found_however_they_are_laid_out(spark):
     }
 
 
+def test_notices_are_found_inside_longer_sentences(spark):
+    # The notices and their owners are made up for the test.
+    header = next(template.text for template in TEMPLATES if "either version 3" in template.text)
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This article is licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This project is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "Copyright 2024 Acme, all rights reserved.": ["All-Rights-Reserved"],
+        "Code released under the ISC\nLicense and logo with all rights reserved": ["All-Rights-Reserved", "ISC"],
+        f"{prose(9, 1)} this work is licensed under the GNU General Public License version 3 for now": ["GPL-3.0"],
+        f"{prose(99, 3)} {header.replace('and/or', 'or').rstrip('.')} {prose(99, 4)}": ["GPL-3.0"],
+        "We note that this work is licensed under the Zlib License for now.": [],
+        "so all rights reserved " * 5000: ["All-Rights-Reserved"],
+        **{f"{prose(count, 5)} {header.rstrip('.')} {prose(30, 6)}": ["GPL-3.0"] for count in range(140)},
+    }
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert by_id(scanned, "licenses") == dict(enumerate(texts.values()))
+    evidence = license_passages(documents(spark, [(1, "Our tool is Released under the MIT License, as ever.")]))
+    assert rows(evidence) == [(1, "released under the mit license", "MIT", "permissive", 1.0)]
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, percent):
     pick = random.Random(percent)
     lines = [pick.choices(["a", "bb", "ccc", "dddd", "eeeee"], k=pick.randrange(1, 14)) for _ in range(330)]
-    bigrams = [set(zip(line, line[1:])) for line in lines]
+
+    def dice(passage, template):
+        own, wording = set(pairwise(passage)), set(pairwise(template))
+        return Fraction(2 * len(own & wording), len(own) + len(wording) or 1)
+
+    def score(line, template):
+        windows = [line[start : start + len(template)] for start in range(len(line) - len(template) + 1)]
+        return max(dice(passage, template) for passage in [line, *windows])
+
     expected = {}
-    for number, own in enumerate(bigrams[30:]):
-        scores = [Fraction(2 * len(own & wording), len(own) + len(wording) or 1) for wording in bigrams[:30]]
+    for number, line in enumerate(lines[30:]):
+        scores = [score(line, template) for template in lines[:30]]
         best = max(scores)
         expected[number] = (f"{scores.index(best):02}", float(best)) if 100 * best >= percent else (None, None)
     templates = [Template(f"{number:02}", "any", " ".join(line)) for number, line in enumerate(lines[:30])]
