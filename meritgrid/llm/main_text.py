@@ -12,10 +12,11 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritgrid.llm.frames import look_up, one_per_id, saved
+from meritgrid.llm.frames import Workspace, look_up, one_per_id, saved
 from meritgrid.llm.furniture import FURNITURE_TAGS, HEADER_WORDS, names_furniture
 from meritgrid.llm.page_layout import CAPTIONED, HEADINGS, read_layout, tag_of
 from meritgrid.llm.words import slices
@@ -176,10 +177,18 @@ def _hosted(pages: DataFrame) -> DataFrame:
     )
 
 
+def _digested_layout(page: str) -> tuple[bytes, str]:
+    """A digest of a page's titles and content, which copies share whatever furniture they show, and its layout."""
+    layout, blocks = read_layout(page)
+    slots = [*_title_slots(layout), *dict(_content_slots(layout))]
+    content = [blocks[number] for number in sorted({number for slot in slots for number in slot.blocks})]
+    return xxhash.xxh3_128_digest("\n".join(content or blocks).encode()), layout.to_json()
+
+
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        layouts = [read_layout(page)[0].to_json() for page in batch["html"].to_pylist()]
-        yield batch.select(["host", "page_id"]).append_column("wrapper", pa.array(layouts))
+        digests, layouts = map(pa.array, zip(*map(_digested_layout, batch["html"].to_pylist())))
+        yield batch.select(["host"]).append_column("digest", digests).append_column("wrapper", layouts)
 
 
 def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,19 +206,21 @@ def _generalised(wrappers: DataFrame, order: str) -> DataFrame:
 
 
 def _infer(hosted: DataFrame) -> DataFrame:
-    counts = hosted.groupBy("host").agg(F.ceil(F.sqrt(F.count("*"))).alias("stripes"))
-    layouts = look_up(hosted.select("host", "page_id"), counts, ["host"], ["page_id"]).join(
-        hosted.mapInArrow(_layouts, "host STRING, page_id LONG, wrapper STRING").hint("merge"), ["host", "page_id"]
-    )
-    partial = _generalised(layouts.withColumn("stripe", F.pmod(F.xxhash64("page_id"), "stripes")), "page_id")
-    by_host = partial.selectExpr("host", "0L AS stripe", "wrapper", "stripe AS place")
-    return saved(_generalised(by_host, "place").drop("stripe"))
+    layouts = hosted.mapInArrow(_layouts, "host STRING, digest BINARY, wrapper STRING")
+    with Workspace(hosted.sparkSession) as workspace:
+        distinct = workspace.keep(layouts.groupBy("host", "digest").agg(F.min("wrapper").alias("wrapper")))
+        counts = distinct.groupBy("host").agg(F.ceil(F.sqrt(F.count("*"))).alias("stripes"))
+        counted = look_up(distinct, counts, ["host"], ["digest"])
+        partial = _generalised(counted.withColumn("stripe", F.pmod(F.xxhash64("digest"), "stripes")), "digest")
+        by_host = partial.selectExpr("host", "0L AS stripe", "wrapper", "stripe AS place")
+        return saved(_generalised(by_host, "place").drop("stripe"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The ``wrapper`` of each ``host``, as JSON for ``Term.from_json``, inferred from all its pages.
+    """The ``wrapper`` of each ``host``, as JSON for ``Term.from_json``, inferred from all its distinct pages.
 
     A host's n pages are aligned in √n stripes and then the stripes with each other, so a large host is spread out.
+    Pages with the same titles and content count once, so that no number of copies makes their text look constant.
     """
     return _infer(_hosted(pages))
 

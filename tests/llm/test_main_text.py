@@ -114,3 +114,15 @@ def test_copies_nulls_and_repeated_rows(spark):
     extracted = extract_main_text(table(spark, PAGES, listed))
     assert by_id(extracted, "text") == {**dict.fromkeys(range(1, 6), text), 6: "", 7: ""}
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
+
+
+@pytest.mark.parametrize("advert", ["", "<div class=ad>Offer {}</div>"], ids=["exact", "with other adverts"])
+def test_a_large_group_of_copies_does_not_turn_its_article_into_template(spark, advert):
+    def markup(number, more=""):
+        return f"<article><h1>T{number}</h1><p>{prose(60, number)}</p>{more}<div>Tell a friend</div></article>"
+
+    copies = [markup(0, "<ul><li>own list</li></ul>") + advert.format(number) for number in range(200)]
+    pages = [*copies, *map(markup, range(1, 6))]
+    texts = [f"T0\n{prose(60, 0)}\nown list"] * 200 + [f"T{number}\n{prose(60, number)}" for number in range(1, 6)]
+    listed = [(number, f"https://copies.example/{number}", text) for number, text in enumerate(pages)]
+    assert by_id(extract_main_text(table(spark, PAGES, listed)), "text") == dict(enumerate(texts))
