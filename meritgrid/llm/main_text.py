@@ -32,6 +32,8 @@ TITLED_SHARE = 0.25
 DOMINANT_SHARE = 0.75
 # A record's first field is a byline if it has less than this share of the record's text.
 BYLINE_SHARE = 0.3
+# A teaser is a headline and a summary of some 55 words. Inside an article, longer boxes are the article's own.
+TEASER_CHARACTERS = 400
 
 _RECORD_TAGS = {"article", "div", "li", "section"}
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote", "figure"}
@@ -80,6 +82,20 @@ def _is_record(box: Term, in_article: bool) -> bool:
     return bool(around or tag_of(box) != "li") and (_is_links(lead) or is_byline and not in_article)
 
 
+def _records(siblings: list[Term], in_article: bool) -> set[Term]:
+    """The teasers and comments among siblings. In an article, one long box shows all of its kind to be sections."""
+    alike = Counter(part.label for part in siblings)
+    records = [part for part in siblings if (part.repeated or alike[part.label] > 1) and _is_record(part, in_article)]
+    sections = {part.label for part in siblings if in_article and part.longest > TEASER_CHARACTERS}
+    return {part for part in records if part.label not in sections}
+
+
+def _is_caption(term: Term) -> bool:
+    """Whether all that an element holds on this page is a caption of furniture, such as "Read next"."""
+    filled = (part.label for part in term.inner if any(slot.blocks for slot in part.walk()))
+    return any(part.label == CAPTIONED for part in term.inner) and set(filled) == {CAPTIONED}
+
+
 def _title_slots(term: Term) -> list[Term]:
     return [slot for part in term.walk() if tag_of(part) == "h1" for slot in part.walk() if slot.label == TEXT]
 
@@ -91,17 +107,29 @@ def _frames_article(term: Term) -> bool:
     return "main" in tags or "h1" in tags and ("article" in tags or ("p", True) in parts)
 
 
-def _content_slots(term: Term, inside: frozenset[str] = frozenset()) -> Iterator[tuple[Term, bool]]:
-    """The slots that this page fills, outside furniture, menus and records, and if each is a heading of an article."""
+def _content_slots(
+    term: Term, inside: frozenset[str] = frozenset(), own_links: bool = False
+) -> Iterator[tuple[Term, bool]]:
+    """The slots that this page fills, outside furniture, menus and records, and if each is a heading of an article.
+
+    An article with a title or text of its own has its ``own_links`` too, unless a caption announces them as furniture.
+    """
     in_article, in_heading = "article" in inside or "main" in inside, not inside.isdisjoint(HEADINGS)
     if term.label == TEXT:
-        if term.blocks and (in_heading or not _is_links(term)):
+        if term.blocks and (in_heading or own_links or not _is_links(term)):
             yield term, in_article and in_heading
     elif term.is_group or not _is_furniture(term, in_article):
-        inside, alike = inside | {tag_of(term)}, Counter(part.label for part in term.inner)
-        for part in term.inner:
-            if not ((part.repeated or alike[part.label] > 1) and _is_record(part, "article" in inside)):
-                yield from _content_slots(part, inside)
+        inside = inside | {tag_of(term)}
+        if tag_of(term) == "article":
+            own_links = any(tag_of(part) == "h1" or part.label == TEXT and not _is_links(part) for part in term.walk())
+        # A short box of bare links, outside any prose, is a menu even there.
+        is_bare = tag_of(term) == "div" and inside.isdisjoint(_PROSE_TAGS) and term.longest <= TEASER_CHARACTERS
+        records, announced = _records(term.inner, "article" in inside), False
+        for place, part in enumerate(term.inner):
+            keeps_links = own_links and not announced and not (is_bare and part.label == TEXT)
+            slots = [] if part in records else list(_content_slots(part, inside, keeps_links))
+            announced = announced and not slots or _is_caption(part) and (place == 0 or tag_of(part) in _PROSE_TAGS)
+            yield from slots
 
 
 def _slot_weights(wrapper: Term) -> dict[Term, float]:

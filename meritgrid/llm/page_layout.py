@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Iterable
 
 import xxhash
 
@@ -23,6 +24,8 @@ _BLOCKS = HEADINGS | _PLAIN_BOXES | set(
 # The elements that may be furniture inside a block, and those whose whole text may be a caption.
 _PHRASES = {"a", "ins", "label", "small", "span"}
 _CAPTION_HOLDERS = HEADINGS - {"h1"} | {"p", "div", "section"}
+# In these, an anchor to a place on the same page is ordinary text. Elsewhere it navigates, as "Skip to content" does.
+_ANCHOR_HOLDERS = HEADINGS | {"article", "dt", "main", "section", "summary"}
 # The open elements, besides a paragraph, whose end each start tag implies.
 _ENDS = {
     "li": {"li"},
@@ -41,6 +44,8 @@ _MARKUP = re.compile(
            | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# A bare "#" is a script's button, and "#/" and "#!" lead to a script's other pages.
+_SAME_PAGE = re.compile(r"""(?<![\w-])href\s*=\s*["']?\s*#[^\s"'/!]""", re.IGNORECASE)
 
 
 def tag_of(term: Term) -> str:
@@ -64,10 +69,13 @@ class _Nesting:
             self.names.append(name)
             self.terms.append(Term(".".join([name, *naming_words(attributes)]) if attributes else name))
 
-    def add(self, slot: Term, block: str) -> None:
+    def is_inside(self, names: Iterable[str]) -> bool:
+        return any(name in self.names for name in names)
+
+    def add(self, slot: Term, block: str, anchored: bool) -> None:
         """Put a block's slot into the innermost element. A heading over comments takes all under it into its box."""
         name = self.names[-1]
-        is_subheading = name in HEADINGS and name != "h1" and not slot.linked
+        is_subheading = name in HEADINGS and name != "h1" and not anchored
         if is_subheading and len(self.names) <= MAX_DEPTH and COMMENTS_CAPTION.fullmatch(block):
             self.names.insert(-1, f"under {name}")
             self.terms.insert(-1, Term(CAPTIONED))
@@ -83,6 +91,8 @@ class _Nesting:
     def close_last(self) -> str:
         """Close the innermost element and return its name. One that holds no text is left out of the layout."""
         term = self.terms.pop()
+        if self.is_inside(["article"]):
+            term.longest = sum(part.characters for part in term.walk())
         if term.inner and term.label in _PLAIN_BOXES:
             # Nameless boxes are told apart by how they begin, and only differences between pages show that they repeat.
             term.label += ">" + term.inner[0].label.strip("(").split()[0]
@@ -101,18 +111,19 @@ def read_layout(page: str, weight: int = 1) -> tuple[Term, list[str]]:
     nesting, blocks = _Nesting(), []
     first_text, *parts = _MARKUP.split(page)
     pieces, linked, in_link, muted = [first_text] if first_text else [], 0, False, []
+    anchored = in_anchor = False
     tokens = zip([*parts[1::5], ""], [*parts[2::5], "br"], [*parts[3::5], ""], [*parts[4::5], ""])
     for closing, name, attributes, text_after in tokens:
         name = name and name.lower()
         if name in _BLOCKS:
             if pieces and (block := " ".join("".join(map(html.unescape, pieces)).split())):
                 slot = Term(TEXT, characters=len(block), linked=min(linked, len(block)), blocks=[len(blocks)])
-                nesting.add(slot, block)
+                nesting.add(slot, block, anchored)
                 blocks.append(block)
-            pieces, linked, muted = [], 0, []
+            pieces, linked, anchored, muted = [], 0, False, []
             if closing:
                 nesting.close(name)
-                in_link = False
+                in_link = in_anchor = False
             elif name not in ("br", "hr"):
                 nesting.open(name, attributes)
         elif name in muted:
@@ -120,10 +131,12 @@ def read_layout(page: str, weight: int = 1) -> tuple[Term, list[str]]:
         elif name in _PHRASES and not closing and not muted and is_inline_furniture(name, attributes):
             muted = [name]
         elif name == "a":
-            in_link = not closing and "href" in attributes.lower()
+            in_anchor = not closing and "href" in attributes.lower()
+            in_link = in_anchor and not (_SAME_PAGE.search(attributes) and nesting.is_inside(_ANCHOR_HOLDERS))
         if text_after and not muted:
             pieces.append(text_after)
             linked += in_link * len(text_after)
+            anchored |= in_anchor
     while len(nesting.terms) > 1:
         nesting.close_last()
     for term in nesting.terms[0].walk():

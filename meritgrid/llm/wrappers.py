@@ -21,7 +21,8 @@ class Term:
     """An element with the terms inside it, a group of sibling terms, or a text slot; seen on so many ``pages``.
 
     A slot counts its ``characters`` and the ``linked`` ones among them, and keeps a hash of its ``constant`` text for
-    as long as all pages agree on it. ``blocks`` are the texts of the page at hand that it holds.
+    as long as all pages agree on it. ``blocks`` are the texts of the page at hand that it holds. An element inside an
+    article knows the characters of its ``longest`` occurrence on that page.
     """
 
     label: str
@@ -33,6 +34,7 @@ class Term:
     linked: int = 0
     constant: int | None = None
     blocks: list[int] = field(default_factory=list)
+    longest: int = 0
 
     def __str__(self) -> str:
         inside = "".join(map(str, self.inner))
@@ -56,6 +58,7 @@ class Term:
         self.optional |= other.optional
         self.repeated |= other.repeated
         self.pages += other.pages
+        self.longest = max(self.longest, other.longest)
         if self.label == TEXT:
             self.characters += other.characters
             self.linked += other.linked

@@ -126,3 +126,27 @@ def test_a_large_group_of_copies_does_not_turn_its_article_into_template(spark,
     texts = [f"T0\n{prose(60, 0)}\nown list"] * 200 + [f"T{number}\n{prose(60, number)}" for number in range(1, 6)]
     listed = [(number, f"https://copies.example/{number}", text) for number, text in enumerate(pages)]
     assert by_id(extract_main_text(table(spark, PAGES, listed)), "text") == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    ("box", "target", "lengths"),
+    [("article", "#part", (5, 8, 3)), ("main", "#part", (5, 8, 3)), ("article", "/elsewhere", (150, 4, 90))],
+)
+def test_sections_with_linked_headings_are_not_taken_for_teasers(box, target, lengths):
+    pages = {}
+    for number in range(4):
+        parts = [(prose(2, f"{number} {length}"), prose(length, number)) for length in lengths]
+        body = "".join(f'<section><h2><a href="{target}">{head}</a></h2><p>{text}</section>' for head, text in parts)
+        lines = [f"T{number}", f"intro {number}", *(line for part in parts for line in part)]
+        pages[f"<{box}><h1>T{number}</h1><p>intro {number}</p>{body}</{box}>"] = "\n".join(lines)
+    for wrapper in (None, wrapper_of(*pages).to_json()):
+        assert {markup: article_text(markup, wrapper) for markup in pages} == pages
+
+
+def test_an_article_keeps_its_own_links_but_not_its_menus():
+    layout = """<a href="#top">Skip to content</a><article><div><a href=/>Home</a> <a href=/s>Shelf {0}</a></div>
+        <h1>T{0}</h1><p>See <a href=/a>the whole report {0}</a></p><ul><li><a href=/b>Source {0}</a></ul>
+        <h3>Related</h3><ol><li><a href=/c>Other {0}</a></ol><div class=share><p><a href=/d>Post {0}</a></div>"""
+    pages = {layout.format(number): f"T{number}\nSee the whole report {number}\nSource {number}" for number in range(4)}
+    for wrapper in (None, wrapper_of(*pages).to_json()):
+        assert {markup: article_text(markup, wrapper) for markup in pages} == pages
