@@ -2,14 +2,16 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 import xxhash
 
-from meritgrid.llm.furniture import CAPTION, COMMENTS_CAPTION, is_inline_furniture, naming_words
+from meritgrid.llm.furniture import CAPTION, COMMENTS_CAPTION, is_inline_furniture, names_furniture, naming_words
 from meritgrid.llm.wrappers import TEXT, Term, append_folding
 
-# Elements deeper than this still end a block of text but add nothing to the layout.
+# Layouts are aligned by recursion. So below this depth, an element that stands inside another of its kind there gets
+# no box of its own. Its text is kept and its end tag is paired all the same.
 MAX_DEPTH = 80
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The label of a box that the layout puts around a block that announces furniture, such as "Advertisement".
@@ -54,10 +56,11 @@ def tag_of(term: Term) -> str:
 
 
 class _Nesting:
-    """The elements that are open at a point of the page."""
+    """The elements that are open at a point of the page. One without a box of its own has its parent's term."""
 
     def __init__(self):
         self.names, self.terms = [""], [Term("page")]
+        self.counts, self.deep_kinds = Counter(), {}
 
     def open(self, name: str, attributes: str) -> None:
         while self.names[-1] == "p" and name != "button" or self.names[-1] in _ENDS.get(name, ()):
@@ -65,32 +68,46 @@ class _Nesting:
         # What stands under a caption ends at the next heading of the same or a higher rank.
         if name in HEADINGS and self.terms[-1].label == CAPTIONED and f"under {name}" <= self.names[-1]:
             self.close_last()
-        if len(self.names) <= MAX_DEPTH:
-            self.names.append(name)
-            self.terms.append(Term(".".join([name, *naming_words(attributes)]) if attributes else name))
+        words = naming_words(attributes) if attributes else []
+        self.insert(len(self.names), name, Term(".".join([name, *words])))
+
+    def insert(self, depth: int, name: str, term: Term) -> None:
+        """Open an element at a depth. Its kind is its name and whether it is called furniture."""
+        if depth > MAX_DEPTH:
+            kind = name, names_furniture(term.label.split("."))
+            if kind in self.deep_kinds.values():
+                term = self.terms[depth - 1]
+            else:
+                self.deep_kinds[term] = kind
+        self.names.insert(depth, name)
+        self.terms.insert(depth, term)
+        self.counts[name] += 1
 
     def is_inside(self, names: Iterable[str]) -> bool:
-        return any(name in self.names for name in names)
+        return any(map(self.counts.get, names))
 
     def add(self, slot: Term, block: str, anchored: bool) -> None:
         """Put a block's slot into the innermost element. A heading over comments takes all under it into its box."""
         name = self.names[-1]
         is_subheading = name in HEADINGS and name != "h1" and not anchored
-        if is_subheading and len(self.names) <= MAX_DEPTH and COMMENTS_CAPTION.fullmatch(block):
-            self.names.insert(-1, f"under {name}")
-            self.terms.insert(-1, Term(CAPTIONED))
+        if is_subheading and self.terms[-1] is not self.terms[-2] and COMMENTS_CAPTION.fullmatch(block):
+            self.insert(len(self.names) - 1, f"under {name}", Term(CAPTIONED))
         elif name in _CAPTION_HOLDERS and CAPTION.fullmatch(block) or name in _PLAIN_BOXES and block.startswith("©"):
             slot = Term(CAPTIONED, [slot])
         append_folding(self.terms[-1].inner, slot)
 
     def close(self, name: str) -> None:
-        if name in self.names:
+        if self.counts[name]:
             while self.close_last() != name:
                 pass
 
     def close_last(self) -> str:
         """Close the innermost element and return its name. One that holds no text is left out of the layout."""
-        term = self.terms.pop()
+        name, term = self.names.pop(), self.terms.pop()
+        self.counts[name] -= 1
+        if term is self.terms[-1]:
+            return name
+        self.deep_kinds.pop(term, None)
         if self.is_inside(["article"]):
             term.longest = sum(part.characters for part in term.walk())
         if term.inner and term.label in _PLAIN_BOXES:
@@ -99,7 +116,7 @@ class _Nesting:
             self.terms[-1].inner.append(term)
         elif term.inner:
             append_folding(self.terms[-1].inner, term)
-        return self.names.pop()
+        return name
 
 
 def read_layout(page: str, weight: int = 1) -> tuple[Term, list[str]]:

@@ -150,3 +150,11 @@ def test_an_article_keeps_its_own_links_but_not_its_menus():
     pages = {layout.format(number): f"T{number}\nSee the whole report {number}\nSource {number}" for number in range(4)}
     for wrapper in (None, wrapper_of(*pages).to_json()):
         assert {markup: article_text(markup, wrapper) for markup in pages} == pages
+
+
+@pytest.mark.parametrize("depth", [78, 79, 80, 100, 5000])
+def test_deep_elements_pair_with_their_end_tags_and_deep_furniture_is_dropped(depth):
+    deep = "<p>b</p><nav>menu</nav><div class=comments><div><p>remark</div>more</div><p>c</p><h2>Comments</h2><p>reply"
+    markup = f"<div><article><h1>a</h1>{'<div>' * depth}{deep}{'</div>' * depth}<p>d</p></article></div><p>outside"
+    for wrapper in (None, wrapper_of(markup).to_json()):
+        assert article_text(markup, wrapper) == "a\nb\nc\nd"
