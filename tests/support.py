@@ -194,6 +194,21 @@ def rows_scanned(result, table):
     return total
 
 
+def stages_of(spark, work):
+    """Do some work, and return the metrics of the stages that it ran."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+
+
+def rows_shuffled(spark, work):
+    """Do some work, and return how many rows it wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from meritgrid.jobs.quarantine import quarantine_lines
 from meritgrid.plans.marts import FACT_COUNTERFACTUAL_SQL, fact_counterfactual
 from meritgrid.plans.publishing import DASHBOARD_TABLES_SQL
 from meritgrid.schemas import FACT_COUNTERFACTUAL, RAW_PRICE
+from meritgrid.session import session_defaults
 from meritgrid.sources import lookups
 from meritgrid.sources.export import read_export, write_export
 from meritgrid.sources.partitioned_table import PartitionedTable
@@ -27,6 +29,7 @@ from tests.support import (
     parquet_rows,
     price,
     rows,
+    rows_shuffled,
     session_settings,
 )
 
@@ -78,6 +81,22 @@ def test_a_compaction_that_stops_with_a_year_half_swapped_loses_nothing(spark, t
     assert parquet_rows(tmp_path / "year=2016") == other_year
 
 
+def test_a_compaction_shuffles_only_the_grids_that_changed(spark, table, tmp_path):
+    table.update(prices(spark, 2, [2, 99]))
+    assert rows_shuffled(spark, table.compact) < 3 * 8000
+    assert rows(spark.read.parquet(str(tmp_path)).groupBy("price").count()) == [(1, 160_000), (2, 2)]
+
+
+def test_defaults_last_as_long_as_any_job_and_give_way_to_the_session(spark):
+    free, chosen = "meritgrid.test.setting", "spark.sql.shuffle.partitions"
+    with ExitStack() as first:
+        first.enter_context(session_defaults(spark, {free: "on"}))
+        with session_defaults(spark, {free: "on", chosen: "77"}):
+            first.close()
+            assert (spark.conf.get(free), spark.conf.get(chosen)) == ("on", "3")
+    assert (spark.conf.get(free, None), spark.conf.get(chosen)) == (None, "3")
+
+
 def test_a_table_that_starts_empty_gets_more_files_as_it_grows(spark, table, tmp_path_factory):
     folder = tmp_path_factory.mktemp("growing")
     growing, files = PartitionedTable(spark, folder, RAW_PRICE), []
