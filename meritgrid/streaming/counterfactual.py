@@ -44,6 +44,6 @@ def counterfactual_stream(
             hours = scratch.keep(assemble_hours(known.rows_with_keys_of(batch), batch))
             generated = hours.where(F.col("total_mw").isNotNull())
             updates = {known: hours, fact: fact_counterfactual(generated, ceilings, assumptions)}
-            side_by_side(spark, lambda table: table.update(updates[table]), updates)
+            side_by_side(spark, lambda table: table.update(updates[table], clustered=True), updates)
 
     return for_each_batch(arrivals, update, checkpoint, interval)
