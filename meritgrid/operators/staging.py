@@ -10,7 +10,7 @@ from meritgrid.datasets import DEMAND, GENERATION, PRICE, Dataset
 from meritgrid.functions.arithmetic import percentage
 from meritgrid.functions.timestamps import date_parts, in_years
 from meritgrid.operators.joins import by_grid_month, join_hours
-from meritgrid.schemas import FUEL_COLUMNS, FUELS, HOUR_KEY
+from meritgrid.schemas import FACT_GRID_DEMAND, FUEL_COLUMNS, FUELS, HOUR_KEY
 
 _TOTAL_MW = " + ".join(f"BIGINT({column})" for column in FUEL_COLUMNS)
 
@@ -36,8 +36,10 @@ def staging_query(dataset: Dataset, relation: str) -> str:
 
 def fact_grid_demand(generation: DataFrame, demand: DataFrame, price: DataFrame) -> DataFrame:
     """Combine the raw tables into one row per generation hour. Missing demand or price is null."""
-    hours = join_hours(by_grid_month(stage(GENERATION, generation)), stage(DEMAND, demand).drop("market_demand_mw"))
-    return join_hours(hours, stage(PRICE, price))
+    # The total is cheaper to add up after the shuffle than to carry through it.
+    fuels = by_grid_month(stage(GENERATION, generation).drop("total_mw"))
+    hours = join_hours(join_hours(fuels, stage(DEMAND, demand).drop("market_demand_mw")), stage(PRICE, price))
+    return hours.withColumn("total_mw", F.expr(_TOTAL_MW)).select(FACT_GRID_DEMAND.names)
 
 
 def priced_generation(generation: DataFrame, price: DataFrame) -> DataFrame:
