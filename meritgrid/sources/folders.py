@@ -6,6 +6,9 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# Asked for by its whole name, a class takes one call to the JVM and not one for each package.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder on any file system that the session can reach: local, HDFS or an object store."""
@@ -13,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, _HADOOP_PATH)(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meritgrid.datasets import GENERATION, Dataset
 from meritgrid.schemas import REPORT_FILES, REPORT_KEY, REPORT_LINES
+from meritgrid.session import session_defaults
 from meritgrid.sources.folders import Folder
 from meritgrid.sources.tables import literal_path, read_table, stream_table
 from meritgrid.sources.xml_days import day_lines
@@ -38,13 +39,20 @@ def reports_in_tables(spark: SparkSession, data_dir: str, dataset: Dataset, foll
     return Reports(files.select(REPORT_FILES.names), lambda _: read_table(spark, data_dir, dataset.lines_table))
 
 
+def _binary_files(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    """The files at or below the paths, listed by two tasks for each core. Spark would start one for each path."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, tasks):
+        return spark.read.format("binaryFile").options(**options).load([literal_path(path) for path in paths])
+
+
 def _listing(root: Folder, pattern: str | None) -> DataFrame:
     """The ``uri``, ``size_bytes`` and ``modified_ms`` of the files below a folder, which Spark lists in parallel.
 
     Spark gives no row for an empty file and does not list a hidden one, so those few are looked up one by one.
     """
     spark, search = root.spark, {"recursiveFileLookup": "true", "pathGlobFilter": pattern or "*"}
-    scan = spark.read.format("binaryFile").options(**search).load(literal_path(root.path))
+    scan = _binary_files(spark, [root.path], **search)
     filled = scan.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*_LISTING.names)
     known = spark.createDataFrame(pa.table([pa.array(scan.inputFiles(), pa.string())], ["uri"]))
     empty = known.select(F.regexp_replace("uri", ":///", ":/")).subtract(filled.select("uri")).collect()
@@ -80,13 +88,13 @@ def reports_in_folder(spark: SparkSession, folder: str, dataset: Dataset, grid_i
 
     def lines_of(reports: DataFrame) -> DataFrame:
         # These are some of the names that listing the folder has brought here already.
-        paths = [literal_path(unquote(uri)) for uri in reports.select("uri").toArrow()["uri"].to_pylist()]
+        paths = [unquote(uri) for uri in reports.select("uri").toArrow()["uri"].to_pylist()]
         if not paths:
             return spark.createDataFrame([], REPORT_LINES)
         # A file holds one year of one grid, some megabytes, so the work is spread over files rather than within them.
         text = day_lines("content") if dataset == GENERATION else F.split(F.col("content").cast("string"), r"\r?\n")
         key = _report_key(F.col("_metadata.file_path"), F.col("modificationTime"), grid_id)
-        files = spark.read.format("binaryFile").load(paths).select(*key, text.alias("lines"))
+        files = _binary_files(spark, paths).select(*key, text.alias("lines"))
         lines = files.select(*REPORT_KEY, F.posexplode("lines").alias("position", "line_text"))
         return lines.select(*REPORT_KEY, (F.col("position") + 1).alias("line_no"), "line_text")
 

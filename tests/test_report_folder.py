@@ -12,7 +12,17 @@ from meritgrid.jobs.ingest import ingest
 from meritgrid.operators.manifest import folder_manifest
 from meritgrid.sources.raw_table import RawTable
 from meritgrid.sources.reports import files_in_folder, reports_in_folder
-from tests.support import ANY_LENGTH, PREAMBLE, csv_line, day_xml, hours, regular_record_xml, rows, write_report
+from tests.support import (
+    ANY_LENGTH,
+    PREAMBLE,
+    csv_line,
+    day_xml,
+    hours,
+    regular_record_xml,
+    rows,
+    stages_of,
+    write_report,
+)
 
 
 def test_only_the_wanted_files_are_opened_and_their_lines_keep_their_order(spark, tmp_path):
@@ -85,6 +95,17 @@ def test_the_manifest_of_a_folder_has_empty_files_and_grids_with_strays_only(spa
     ]
 
 
+def test_many_folders_and_files_are_listed_by_few_tasks(spark, tmp_path):
+    for grid in range(60):
+        write_report(tmp_path / f"grid_id={grid}", DEMAND, [])
+
+    def list_all():
+        files, lines_of = reports_in_folder(spark, tmp_path, DEMAND)
+        assert len(lines_of(files).inputFiles()) == 60
+
+    assert max(stage.numTasks() for stage in stages_of(spark, list_all)) < 20
+
+
 def test_a_file_of_no_known_grid_is_an_error(spark, tmp_path):
     write_report(tmp_path, DEMAND, [])
     with pytest.raises(SparkRuntimeException, match="No grid_id"):
