@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meritgrid.operators.manifest import landed_reports
@@ -201,7 +202,15 @@ def stages_of(spark, work):
     work()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    return [context.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    store, stages = context.statusStore(), {}
+    for job in jobs:
+        for number in job.stageIds:
+            # A long session forgets skipped stages first, even recent ones.
+            with suppress(Py4JJavaError):
+                stages[number] = store.lastStageAttempt(number)
+        tasks = sum(stages[number].numCompleteTasks() for number in job.stageIds if number in stages)
+        assert tasks >= store.job(job.jobId).numCompletedTasks(), "The metrics of a stage that ran are missing"
+    return list(stages.values())
 
 
 def rows_shuffled(spark, work):
